@@ -1,0 +1,274 @@
+"""Parquet tables whose every write happens wholly or not at all.
+
+Overwriting a Parquet folder destroys it first, so a failed write loses the table. Here each write
+is an ordinary Spark write into a new numbered folder, `table_version=N`, and counts only once a
+marker file has been put there. Readers never see half a write, and a DataFrame that was read
+earlier keeps showing the table as it was. A table has one writer at a time.
+
+Nothing is deleted. `unused_folders` lists what a retention job may remove.
+"""
+
+import json
+from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import date
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from keelsync.functions.clock import date_of
+from keelsync.layout import Layout
+from keelsync.operators import merge
+from keelsync.sources.folders import Folder
+
+VERSION = "table_version"
+
+_NOTES = "_notes.json"
+_MARKER = "_COMMITTED"
+
+Check = Callable[[DataFrame], object]
+
+
+class VersionedTable:
+    """What all the tables share: numbered folders, each with a small file of notes."""
+
+    file_format = "parquet"
+    file_options: Mapping[str, str] = {}
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+
+    def exists(self) -> bool:
+        return self._newest() is not None
+
+    def read(self) -> DataFrame:
+        return self._scan([self._at(version) for version in self._used()]).drop(VERSION)
+
+    def notes(self) -> dict[str, Any]:
+        """What writes have recorded. Notes are published with their rows and kept until changed."""
+        newest = self._newest()
+        return {} if newest is None else json.loads(self._at(newest).read_text(_NOTES))
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced and abandoned writes, which new reads no longer need."""
+        newest, used = self._newest() or 0, set(self._used())
+        started = map(_version_in, self.folder.glob(f"{VERSION}=*"))
+        return [self._at(n).path for n in started if n < newest and n not in used]
+
+    def _used(self) -> list[int]:
+        return self._committed()
+
+    def _committed(self) -> list[int]:
+        return [_version_in(path) for path in self.folder.glob(f"{VERSION}=*/{_MARKER}")]
+
+    def _newest(self) -> int | None:
+        path = self.folder.last_match(f"{VERSION}=*/{_MARKER}")
+        return _version_in(path) if path else None
+
+    def _at(self, version: int) -> Folder:
+        return self.folder / f"{VERSION}={version:08d}"
+
+    def _write(
+        self,
+        rows: DataFrame,
+        notes: dict[str, Any],
+        partition_by: Sequence[str] = (),
+        check: Check | None = None,
+    ) -> int:
+        """Write a new version, and publish it unless `check` raises on the rows as written."""
+        started = self.folder.last_match(f"{VERSION}=*")
+        version = _version_in(started) + 1 if started else 1
+        target = self._at(version)
+        # Creating the notes claims the number, so the files of two writers never mix.
+        all_notes = self.notes() | {"schema": rows.schema.jsonValue()} | notes
+        target.create_text(_NOTES, json.dumps(all_notes))
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer = writer.format(self.file_format).options(**self.file_options)
+        writer.mode("append").partitionBy(*partition_by).save(target.path)
+        if check is not None:
+            check(self._load([target], rows.schema.fields).drop(VERSION))
+        target.create_text(_MARKER, "")
+        return version
+
+    def _scan(self, folders: Sequence[Folder], *extra: T.StructField) -> DataFrame:
+        """The rows of some folders in the newest schema, with the `VERSION` that wrote each."""
+        notes = self.notes()
+        if not notes:
+            raise FileNotFoundError(f"there is no table at {self.folder.path}")
+        return self._load(folders, [*T.StructType.fromJson(notes["schema"]), *extra])
+
+    def _load(self, folders: Sequence[Folder], fields: Sequence[T.StructField]) -> DataFrame:
+        schema = T.StructType([*fields, T.StructField(VERSION, T.IntegerType())])
+        reader = self.folder.spark.read.options(basePath=self.folder.path, **self.file_options)
+        rows = reader.load([folder.path for folder in folders], self.file_format, schema)
+        return rows.select(*(f"`{name}`" for name in schema.names))
+
+
+class SnapshotTable(VersionedTable):
+    """A table that is replaced as a whole."""
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
+        """Publish `rows` in place of the current content, and return them as stored."""
+        self._write(rows, notes, partition_by)
+        return self.read()
+
+    def _used(self) -> list[int]:
+        newest = self._newest()
+        return [] if newest is None else [newest]
+
+
+class CsvTable(SnapshotTable):
+    """A snapshot in CSV files with a header, for readers outside Spark. Text is kept exactly."""
+
+    file_format = "csv"
+    file_options = {
+        "header": "true",
+        "quoteAll": "true",
+        "escape": '"',
+        "lineSep": "\n",
+        "multiLine": "true",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "mode": "FAILFAST",
+    }
+
+
+class AppendTable(VersionedTable):
+    """A table that only grows."""
+
+    def append(self, rows: DataFrame, batch_id: str | None = None) -> None:
+        """Add rows, unless `batch_id` is the last one added, as that of a replayed batch is."""
+        if batch_id is None or self.notes().get("batch_id") != batch_id:
+            self._write(rows, {"batch_id": batch_id} if batch_id else {})
+
+
+class KeyedTable(VersionedTable):
+    """A table that is merged into by key.
+
+    A merge writes only the rows that it touches, so its cost follows the batch and not the table.
+    Reads take the last whole copy and let later rows hide those with the same key. After
+    `compact_after` merges, a day of polls by default, a new whole copy is written.
+    """
+
+    def __init__(self, folder: Folder, key: str, compact_after: int = 72):
+        super().__init__(folder)
+        self.key = key
+        self.compact_after = compact_after
+
+    def read(self) -> DataFrame:
+        folders = [self._at(version) for version in self._used()]
+        rows = self._scan(folders)
+        if len(folders) > 1:
+            merged = self._scan(folders[1:]).select(self.key, VERSION).toDF("_key", "_version")
+            is_hidden = (F.col(self.key) == F.col("_key")) & (F.col(VERSION) < F.col("_version"))
+            rows = rows.join(merged.distinct(), is_hidden, "left_anti")
+        return rows.drop(VERSION)
+
+    def create_if_absent(self, rows: DataFrame) -> bool:
+        """Start the table with `rows`, unless it exists. Returns whether it was created."""
+        absent = not self.exists()
+        if absent:
+            self.replace(rows)
+        return absent
+
+    def replace(self, rows: DataFrame, check: Check | None = None, **notes: Any) -> None:
+        """Write a new whole copy, and publish it unless `check` raises on it."""
+        self._write(rows, notes | {"whole_copy": None}, check=check)
+
+    def upsert(
+        self,
+        changes: DataFrame,
+        update: Sequence[str] | None = None,
+        only_if: Column | None = None,
+    ) -> DataFrame:
+        """Merge as `merge.upsert` describes. Columns that only `changes` has are added.
+
+        `changes` is read twice and must be the same both times. Returns the rows that were
+        inserted or updated, with their `merge.ACTION`.
+        """
+        if len(self._used()) > self.compact_after:
+            self.replace(self.read())
+        touched = merge.touched_rows(self.read(), changes, self.key, update, only_if)
+        version = self._write(
+            touched.where(F.col(merge.ACTION) != merge.IGNORED),
+            {"schema": touched.drop(merge.ACTION).schema.jsonValue(), "whole_copy": self._used()[0]},
+        )
+        action = T.StructField(merge.ACTION, T.StringType())
+        return self._scan([self._at(version)], action).drop(VERSION)
+
+    def _used(self) -> list[int]:
+        committed = self._committed()
+        if not committed:
+            return []
+        notes = json.loads(self._at(committed[-1]).read_text(_NOTES))
+        whole_copy = notes["whole_copy"] or committed[-1]
+        return [version for version in committed if version >= whole_copy]
+
+
+class DatedTable(VersionedTable):
+    """A table with one folder per date. A write replaces some dates and leaves the rest alone."""
+
+    def __init__(self, folder: Folder, date_column: str):
+        super().__init__(folder)
+        self.date_column = date_column
+
+    def read(self) -> DataFrame:
+        return self._scan([self.folder / path for path in self._date_folders()]).drop(VERSION)
+
+    def replace_dates(
+        self, rows: DataFrame, also_clear: Collection[date] = (), **notes: Any
+    ) -> None:
+        """Replace the dates that occur in `rows`, and empty the other dates of `also_clear`."""
+        cleared = self.notes().get("cleared_through", {})
+        cleared |= {f"{self.date_column}={day}": self._newest() or 0 for day in also_clear}
+        # Rebalancing gathers small dates into few files and splits a date that is too large.
+        balanced = rows.hint("rebalance", self.date_column)
+        self._write(balanced, notes | {"cleared_through": cleared}, [self.date_column])
+
+    def _date_folders(self) -> list[str]:
+        """The newest committed folder of each date that has not been cleared since."""
+        committed, cleared = set(self._committed()), self.notes().get("cleared_through", {})
+        newest = {}
+        for path in self.folder.glob(f"{VERSION}=*/{self.date_column}=*"):
+            version, day = _version_in(path), path.split("/")[1]
+            if version in committed and version > cleared.get(day, 0):
+                newest[day] = path
+        return list(newest.values())
+
+    def _used(self) -> list[int]:
+        return sorted({_version_in(path) for path in self._date_folders()})
+
+
+class WatermarkDatedTable(DatedTable):
+    """A sync destination that is laid out by the date of its watermark."""
+
+    def __init__(self, folder: Folder, layout: Layout, date_column: str = "updated_date"):
+        super().__init__(folder, date_column)
+        self.layout = layout
+
+    def with_date(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.date_column, date_of(self.layout.watermark))
+
+    def create_if_absent(self, rows: DataFrame) -> bool:
+        """Start the table with `rows`, unless it exists. Returns whether it was created."""
+        absent = not self.exists()
+        if absent:
+            self.replace_dates(self.with_date(rows))
+        return absent
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Merge by key, rewriting only the dates that gain a row or hold an old one.
+
+        An update moves a row to a later date, so old rows are looked for under every date.
+        """
+        key, stored, changes = self.layout.key, self.read(), self.with_date(changes)
+        replaced = stored.join(changes.select(key), key, "left_semi")
+        dates = replaced.select(self.date_column).union(changes.select(self.date_column))
+        touched = [day for (day,) in dates.distinct().collect()]
+        merged = merge.upsert(stored.where(F.col(self.date_column).isin(touched)), changes, key)
+        self.replace_dates(merged.drop(merge.ACTION), also_clear=touched)
+
+
+def _version_in(path: str) -> int:
+    return int(path.split("/")[0].removeprefix(f"{VERSION}="))
