@@ -12,6 +12,15 @@ from pyspark.sql import types as T
 from keelsync.errors import UnreadableCursor
 from keelsync.layout import Layout
 
+
+def _zoneless_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    if time.tzinfo is not None or not text.startswith(time.date().isoformat()):
+        raise ValueError(f"{text!r} is not a time without a zone, written as YYYY-MM-DD HH:MM:SS")
+    return time
+
+
+# The column types that a cursor can hold, and how each is read from text.
 _FROM_TEXT = {
     T.ShortType: int,
     T.IntegerType: int,
@@ -20,7 +29,7 @@ _FROM_TEXT = {
     T.DecimalType: Decimal,
     T.StringType: str,
     T.DateType: date.fromisoformat,
-    T.TimestampNTZType: datetime.fromisoformat,
+    T.TimestampNTZType: _zoneless_time,
     T.TimestampType: lambda text: datetime.fromisoformat(text).astimezone(UTC),
 }
 

@@ -1,4 +1,4 @@
-"""Exact division of counts. Spark's `/` gives a double, which rounds large integers."""
+"""Exact division of counts. Spark's `/` gives a double, which is inexact for large integers."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -14,6 +14,7 @@ from keelsync.jobs.sync import SyncJob
 from keelsync.layout import Layout
 from keelsync.operators.conform import project
 from keelsync.operators.extract import backlog
+from keelsync.operators.quality import enforce_constraints
 from keelsync.sources.folders import Folder
 from keelsync.sources.tables import SnapshotTable, WatermarkDatedTable
 
@@ -87,7 +88,9 @@ class Backfill:
         )
         is_due = F.col(self.table.date_column).isin([F.lit(day).cast("date") for day in dates])
         rows = self._dated_source().where(is_due & is_between(Cursor(), self._end(), layout))
-        self.table.replace_dates(rows, backfill=asdict(after))
+        self.table.replace_dates(
+            rows, check=lambda written: enforce_constraints(written, layout), backfill=asdict(after)
+        )
         self.progress = after
 
     def _plan(self) -> BackfillProgress:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from keelsync.errors import DataError
 from keelsync.jobs.sync import RunReport, SyncJob
@@ -31,7 +32,12 @@ class JobOutcome:
         return "refused" if isinstance(self.error, DataError) else "failed"
 
 
-def run_jobs(jobs: Sequence[SyncJob], until_caught_up: bool = False) -> list[JobOutcome]:
+def run_jobs(
+    jobs: Sequence[SyncJob],
+    until_caught_up: bool = False,
+    run_ts: datetime | None = None,
+    try_number: int = 1,
+) -> list[JobOutcome]:
     """Run the jobs side by side. One that fails is reported and does not stop the others."""
     if len({job.name for job in jobs}) < len(jobs):
         raise ValueError("jobs that run together must have different names")
@@ -39,7 +45,8 @@ def run_jobs(jobs: Sequence[SyncJob], until_caught_up: bool = False) -> list[Job
     def run(job: SyncJob) -> JobOutcome:
         outcome = JobOutcome(job)
         try:
-            for report in job.run_until_caught_up() if until_caught_up else [job.run()]:
+            runs = job.run_until_caught_up() if until_caught_up else [job.run(run_ts, try_number)]
+            for report in runs:
                 outcome.runs.append(report)
         except Exception as error:
             log.error("%s stopped: %s", job.name, error)

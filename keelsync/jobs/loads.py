@@ -84,8 +84,8 @@ def sort_lines(
 ) -> tuple[DataFrame, DataFrame]:
     """Parse export lines once, and give the accepted as typed rows and the rest with a verdict."""
     is_accepted = F.col("verdict") == ACCEPTED
-    parsed = conform_json(lines, layout)
-    staged = staging.replace(parsed.withColumn("line_text", F.when(~is_accepted, F.col("line_text"))))
+    text_if_rejected = F.when(~is_accepted, F.col("line_text"))
+    staged = staging.replace(conform_json(lines, layout).withColumn("line_text", text_if_rejected))
     return (
         staged.where(is_accepted).select("file_name", "line_id", *layout.columns),
         staged.where(~is_accepted).select("file_name", "line_id", "line_text", "verdict"),

@@ -126,7 +126,7 @@ class SyncJob:
         return batch
 
     def commit(self, cursor: Cursor) -> GateReport:
-        """Check the whole destination, not only the last batch, and save the cursor if it passes."""
+        """Check the whole destination, not only the batch, and save the cursor if it passes."""
         with self.run_log.attempt(self.name, "check"):
             report = enforce_gate(self.destination.read(), self.layout)
         with self.run_log.attempt(self.name, "save") as record:

@@ -105,18 +105,18 @@ class Layout:
         return self.schema[name].dataType
 
 
-# The two standard tables.
-EVENTS = Layout.declare(
-    [
-        ("event_id", "bigint"),
-        ("event_ts", "timestamp"),
-        ("payload", "text"),
-        ("updated_ts", "timestamp"),
-    ],
-    key="event_id",
-    watermark="updated_ts",
-)
-CLIENTS = Layout.declare(
-    [("client_id", "bigint"), ("client_score", "decimal(10, 2)"), ("time_zone", "text")],
-    key="client_id",
-)
+# The columns of the two standard tables, events and clients.
+EVENT_COLUMNS = [
+    ("event_id", "bigint"),
+    ("event_ts", "timestamp"),
+    ("payload", "text"),
+    ("updated_ts", "timestamp"),
+]
+CLIENT_COLUMNS = [
+    ("client_id", "bigint"),
+    ("client_score", "decimal(10, 2)"),
+    ("time_zone", "text"),
+]
+
+EVENTS = Layout.declare(EVENT_COLUMNS, key="event_id", watermark="updated_ts")
+CLIENTS = Layout.declare(CLIENT_COLUMNS, key="client_id")

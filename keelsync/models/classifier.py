@@ -39,7 +39,8 @@ class Classifier:
         return cls(model.intercept, dict(zip(features, model.coefficients.tolist(), strict=True)))
 
     def probability(self) -> Column:
-        terms = (F.col(name).cast("double") * weight for name, weight in self.weights.items())
+        # A fixed order of terms makes a stored model give the same doubles as the fitted one.
+        terms = (F.col(name).cast("double") * self.weights[name] for name in sorted(self.weights))
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 

@@ -66,7 +66,8 @@ def learn_propensity(
     The model learns to predict the last week before the cutoff from the time before that, and is
     then applied one week on. The stored quality compares it with counting earlier orders.
     """
-    weeks = materialize(weekly_examples(clients, events, {"past": cutoff - _WEEK, "coming": cutoff}))
+    cutoffs = {"past": cutoff - _WEEK, "coming": cutoff}
+    weeks = materialize(weekly_examples(clients, events, cutoffs))
     model = Classifier.fit(weeks.select("past.*"), _FEATURES, "ordered")
     store.save_classifiers(propensity=model)
     scored = weeks.select("client_id", "coming.*").withColumn("propensity", model.probability())
@@ -120,7 +121,7 @@ def learn_uplift(
 
 def _observed_effects(tested: DataFrame) -> DataFrame:
     """The order rate of contacts less that of holdouts, among the targets and among everyone."""
-    audiences = F.when(F.col("is_target"), F.lit(["targets", "everyone"])).otherwise(F.lit(["everyone"]))
+    audiences = F.array_compact(F.array(F.lit("everyone"), F.when(F.col("is_target"), "targets")))
     contact, holdout = (
         F.when(F.col("is_contact") == flag, F.col("ordered").cast("int")) for flag in (True, False)
     )

@@ -24,7 +24,8 @@ def hourly_counts(rows: DataFrame, time: str, cutoff: datetime, weeks_back: int)
     """
     counts = rows.groupBy(window_start(time, _HOUR).alias("hour_start")).count()
     hours = rows.sparkSession.range(-weeks_back * _WEEK_HOURS, _WEEK_HOURS, numPartitions=1).select(
-        F.col("id").alias("hour_no"), (moment(cutoff) + F.col("id") * F.lit(_HOUR)).alias("hour_start")
+        F.col("id").alias("hour_no"),
+        (moment(cutoff) + F.col("id") * F.lit(_HOUR)).alias("hour_start"),
     )
     return hours.join(counts, "hour_start", "left").select(
         "hour_no",
@@ -55,7 +56,8 @@ def fit_volume(hours: DataFrame) -> DataFrame:
     # The trend is fitted to each day's volume relative to a typical day, with bursts cut down.
     without_burst = F.least("records", 3 * F.col("typical") + 3)
     days = history.groupBy(F.floor(F.col("hour_no") / 24)).agg(
-        F.avg("hour_no").alias("at"), F.try_divide(F.sum(without_burst), F.sum("typical")).alias("ratio")
+        F.avg("hour_no").alias("at"),
+        F.try_divide(F.sum(without_burst), F.sum("typical")).alias("ratio"),
     )
     has_trend = F.count("ratio") >= 14
     trend = days.agg(

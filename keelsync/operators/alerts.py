@@ -66,15 +66,15 @@ def long_retries(
     attempts: DataFrame, longer_than: timedelta = timedelta(hours=2), max_retries: int = MAX_RETRIES
 ) -> DataFrame:
     """The retried tasks that held up their run for too long, and whether they ran out of tries."""
-    is_exhausted = has_outcome("failed") & (F.col("try_number") > max_retries)
-    last = F.max(F.struct("try_number", "attempt_id", "outcome", is_exhausted.alias("is_exhausted")))
+    gave_up = has_outcome("failed") & (F.col("try_number") > max_retries)
+    last = F.max(F.struct("try_number", "attempt_id", "outcome", gave_up.alias("gave_up")))
     return (
         attempts.groupBy(*RUN, "task_name")
         .agg(
             F.count("*").alias("tries"),
             seconds_between(F.min("started_ts"), F.max(try_end())).alias("window_seconds"),
             last["outcome"].alias("last_outcome"),
-            last["is_exhausted"].alias("is_exhausted"),
+            last["gave_up"].alias("is_exhausted"),
         )
         .where((F.col("tries") > 1) & (F.col("window_seconds") > longer_than.total_seconds()))
     )

@@ -54,7 +54,9 @@ def next_batches(
     numbered = materialize(order.measure(reached, _before=sum_before((~is_job).cast("int"))))
     page = divide_down("_before", size)
     starts = numbered.where(is_job).select(
-        "job_name", F.col("_before").alias("_start"), F.explode(F.array(page, page + 1)).alias("_page")
+        "job_name",
+        F.col("_before").alias("_start"),
+        F.explode(F.array(page, page + 1)).alias("_page"),
     )
     paged = numbered.where(~is_job).select(*layout.columns, "_before", page.alias("_page"))
     row_no = F.col("_before") - F.col("_start") + 1
@@ -80,7 +82,11 @@ def freshness(
     spans = (
         with_next_mark(pairs, _row_place(layout), cuts, F.col("_at"), "_end")
         .groupBy(F.col("_end._at").alias("_at"))
-        .agg(F.count("*").alias("rows"), F.min(watermark).alias("first"), F.max(watermark).alias("last"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.min(watermark).alias("first"),
+            F.max(watermark).alias("last"),
+        )
     )
     # A span sorts just before the cursor that ends it, and the span beyond all cursors last.
     is_job = F.isnotnull("job_name")

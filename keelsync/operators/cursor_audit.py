@@ -28,7 +28,8 @@ def decode_cursors(commits: DataFrame) -> DataFrame:
     """Add `is_readable`, and `last_watermark` and `last_key`, which are null if it is false."""
     saved = F.col("_saved")
     watermark_token, key_token = (saved[name] for name in _FIELDS)
-    watermark = js.parse_matching(js.string_value(watermark_token), js.DATE_AND_TIME, "timestamp_ntz")
+    watermark_text = js.string_value(watermark_token)
+    watermark = js.parse_matching(watermark_text, js.DATE_AND_TIME, "timestamp_ntz")
     key = js.parse_integer(key_token)
     is_readable = (
         saved.isNotNull()
@@ -40,7 +41,8 @@ def decode_cursors(commits: DataFrame) -> DataFrame:
         "last_watermark": F.when(is_readable, watermark),
         "last_key": F.when(is_readable, key),
     }
-    return js.with_fields(commits, "cursor_json", _FIELDS, "_saved").withColumns(decoded).drop("_saved")
+    parsed = js.with_fields(commits, "cursor_json", _FIELDS, "_saved")
+    return parsed.withColumns(decoded).drop("_saved")
 
 
 def cursor_movements(commits: DataFrame) -> DataFrame:
@@ -105,7 +107,8 @@ def load_lineage(table: DataFrame, layout: Layout, commits: DataFrame, job_name:
 def unbacked_commits(commits: DataFrame, attempts: DataFrame) -> DataFrame:
     """Commits made by hand, or before their run had both a good load and a passed check."""
     first_passes = attempts.groupBy(*RUN).agg(
-        *(F.min(F.when(succeeded(task), F.col("ended_ts"))).alias(task) for task in ("load", "check"))
+        F.min(F.when(succeeded("load"), F.col("ended_ts"))).alias("load"),
+        F.min(F.when(succeeded("check"), F.col("ended_ts"))).alias("check"),
     )
     reason = (
         F.when(F.isnull("run_ts"), "manual")

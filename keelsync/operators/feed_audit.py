@@ -23,7 +23,9 @@ def arrival_lag(layout: Layout) -> Column:
     return seconds_between(layout.watermark, "landed_ts")
 
 
-def late_arrivals(feed: DataFrame, layout: Layout, interval: timedelta = POLL_INTERVAL) -> DataFrame:
+def late_arrivals(
+    feed: DataFrame, layout: Layout, interval: timedelta = POLL_INTERVAL
+) -> DataFrame:
     """The records that landed at or behind the cursor of the polls before them, and are skipped.
 
     One `is_harmless` if the same or a later version of its key had landed in an earlier window.

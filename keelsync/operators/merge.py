@@ -70,7 +70,7 @@ def upsert(
     `changes` must hold each key once. A new key is inserted with all its values. Every target row
     with a matching key takes the `update` columns, by default all that `changes` has, nulls
     included; where `only_if` is given and does not hold, the change is ignored instead. Other
-    rows and other columns are kept.
+    rows, other columns and the target's column types are kept.
     """
     return _resolve(target, changes, key, "full", update, only_if)
 
@@ -128,7 +128,9 @@ def _resolve(
         if name not in changes.columns:
             return old(name)
         takes_new = (accepted | ~exists(old)) if name in update else ~exists(old)
-        return F.when(takes_new, new(name)).otherwise(old(name) if name in target.columns else None)
+        if name not in target.columns:
+            return F.when(takes_new, new(name))
+        return F.when(takes_new, new(name).cast(target.schema[name].dataType)).otherwise(old(name))
 
     action = (
         F.when(~exists(old), INSERTED)

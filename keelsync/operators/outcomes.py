@@ -78,8 +78,8 @@ def effect_per_decile(
         ranked.join(activity_per_client(events), "client_id", "left")
         .groupBy(decile.alias("decile"))
         .agg(
-            *(F.count_if(member).alias(f"{side}_count") for side, member in sides.items()),
-            *(F.avg(F.when(member, bought)).alias(f"{side}_rate") for side, member in sides.items()),
+            *(F.count_if(is_in).alias(f"{side}_count") for side, is_in in sides.items()),
+            *(F.avg(F.when(is_in, bought)).alias(f"{side}_rate") for side, is_in in sides.items()),
         )
         .withColumns(
             {

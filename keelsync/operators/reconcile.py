@@ -114,8 +114,9 @@ def gaps_in_keys(source: DataFrame, destination: DataFrame, key: str) -> DataFra
 
 def source_statuses(source: DataFrame, destination: DataFrame, layout: Layout) -> DataFrame:
     """Each source key with its `status` in the destination: 'missing', 'changed' or 'equal'."""
-    pairs = paired(_comparable(destination, layout), _comparable(source, layout), layout.key, "right")
-    return pairs.select(new(layout.key).alias(layout.key), _status(layout).alias("status"))
+    key = layout.key
+    pairs = paired(_comparable(destination, layout), _comparable(source, layout), key, "right")
+    return pairs.select(new(key).alias(key), _status(layout).alias("status"))
 
 
 def sampled_statuses(

@@ -12,7 +12,7 @@ from keelsync.operators.ordering import group_size, in_order, row_number
 
 def summarize_runs(attempts: DataFrame) -> DataFrame:
     """One row per run: its tries, loaded rows, duration, and 'committed', 'running' or 'failed'."""
-    last_load = F.max(F.when(succeeded("load"), F.struct("started_ts", "attempt_id", "loaded_rows")))
+    good_load = F.when(succeeded("load"), F.struct("started_ts", "attempt_id", "loaded_rows"))
     status = (
         F.when(F.bool_or(succeeded("save")), "committed")
         .when(F.bool_or(has_outcome("running")), "running")
@@ -21,7 +21,7 @@ def summarize_runs(attempts: DataFrame) -> DataFrame:
     return attempts.groupBy(*RUN).agg(
         F.count("*").alias("tries"),
         F.count_if(F.col("try_number") > 1).alias("retries"),
-        last_load["loaded_rows"].alias("loaded_rows"),
+        F.max(good_load)["loaded_rows"].alias("loaded_rows"),
         seconds_between(F.min("started_ts"), F.max("ended_ts")).alias("duration_seconds"),
         status.alias("status"),
     )

@@ -62,8 +62,10 @@ def hot_values(rows: DataFrame, column: str, share: float = 0.01) -> DataFrame:
         )
     )
     top = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")
+    # Merging no sketches at all is an error, which a constant group avoids for an empty table.
     return (
-        partial.agg(
+        partial.groupBy(F.lit(True))
+        .agg(
             F.sum("rows").alias("rows"),
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         )

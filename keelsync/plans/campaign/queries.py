@@ -39,7 +39,7 @@ def flag_contact_groups(spark: SparkSession, data_dir: str, rule: SplitRule = _R
 
 
 def client_split(spark: SparkSession, data_dir: str, rule: SplitRule = _RULE) -> DataFrame:
-    """The split report: every client with group and contact flag, contacts and best scores first."""
+    """Every client with group and contact flag, contacts first and best scores first."""
     return split.split_report(_clients(spark, data_dir), rule)
 
 

@@ -16,7 +16,11 @@ from keelsync.sources.dataset import read_table
 from keelsync.sources.tables import SnapshotTable
 
 # The columns that merges, joins and batches group by, as (table, column).
-_SKEW_PRONE = [("event_feed", "event_id"), ("src_events", "client_id"), ("src_events", "updated_ts")]
+_SKEW_PRONE = [
+    ("event_feed", "event_id"),
+    ("src_events", "client_id"),
+    ("src_events", "updated_ts"),
+]
 
 
 def freshness_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +30,7 @@ def freshness_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batches of a full load, and the rows that a cursor without a key would lose after each."""
+    """The batches of a full load, and the rows that a keyless cursor would lose after each."""
     return capacity.planned_batches(read_table(spark, data_dir, "src_events"), EVENTS)
 
 
@@ -46,7 +50,7 @@ def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def versions_missed_by_polling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per date, the versions that are overwritten between two polls and never reach a destination."""
+    """Per date, the versions that are overwritten between two polls and so never loaded."""
     return feed_audit.missed_versions(read_table(spark, data_dir, "event_feed"), EVENTS)
 
 
@@ -78,6 +82,6 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_change_volume(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 3, 23)
 ) -> DataFrame:
-    """The feed's hourly volume in the week from `cutoff`, forecast from earlier weeks and actual."""
+    """The feed's hourly volume in the week from `cutoff`, as it was and as it was forecast."""
     store = ModelStore(scratch_folder(spark, "volume"))
     return forecast_week(read_table(spark, data_dir, "event_feed"), "landed_ts", cutoff, store)

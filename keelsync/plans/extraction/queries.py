@@ -37,7 +37,7 @@ def filter_after_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_after_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job's whole backlog, written to one folder per date for a bulk load and read back."""
+    """The main job's whole backlog, as written to one folder per date for a bulk load."""
     workspace = Workspace(spark, data_dir)
     dump = Extract(workspace.folder / "extract", EVENTS)
     dump.write(workspace.table("src_events"), saved_cursor(spark, data_dir))

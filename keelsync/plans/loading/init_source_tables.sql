@@ -16,7 +16,8 @@ WITH event_seeds AS (
     FROM src_events t FULL JOIN event_seeds s ON s.event_id = t.event_id
     UNION ALL
     SELECT 'scored_clients', 1, count(t.client_id), count(*) FILTER (t.client_id IS NULL),
-           count(*) FILTER (t.client_score <> s.client_score OR t.time_zone <> s.time_zone), count(*)
+           count(*) FILTER (t.client_score <> s.client_score OR t.time_zone <> s.time_zone),
+           count(*)
     FROM scored_clients t FULL JOIN client_seeds s ON s.client_id = t.client_id
 )
 SELECT * FROM first_run

@@ -42,7 +42,8 @@ def init_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         table = workspace.stored_copy(name, layout.key)
         complete = workspace.table(incoming).where(is_complete(layout))
         seeds = merge.latest_per_key(complete, [layout.key], [order])
-        return stack({run_no: loads.seed_table(table, layout, seeds) for run_no in (1, 2)}, "run_no")
+        runs = {run_no: loads.seed_table(table, layout, seeds) for run_no in (1, 2)}
+        return stack(runs, "run_no")
 
     reports = side_by_side(spark, seed_twice, _SEEDS)
     return stack(dict(zip(_SEEDS, reports, strict=True)), "table_name")

@@ -50,7 +50,7 @@ def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cursor_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every saved cursor decoded, and whether it is corrupt or moved forward, back or not at all."""
+    """Every saved cursor decoded, and whether it is corrupt or which way it moved."""
     return cursor_audit.cursor_movements(_commits(spark, data_dir))
 
 

@@ -1,6 +1,7 @@
 -- uses: export_objects, export_fields
 WITH declared AS (
-    SELECT line_id, unnest(['event_id', 'event_ts', 'payload', 'updated_ts']) AS name, true AS wanted
+    SELECT line_id, unnest(['event_id', 'event_ts', 'payload', 'updated_ts']) AS name,
+           true AS wanted
     FROM export_objects WHERE object IS NOT NULL
 ), findings AS (
     SELECT line_id, '' AS field_name, 'not_object' AS problem

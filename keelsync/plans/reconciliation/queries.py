@@ -40,13 +40,13 @@ def sampled_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all source rows that the destination lacks, found from a stored summary of its keys."""
+    """Nearly all source rows that the destination lacks, from a stored summary of its keys."""
     source, destination = _sides(spark, data_dir)
     blocks = key_summary.blocks_for(destination.count())
     summary = SnapshotTable(scratch_folder(spark, "keys"))
     summary.replace(key_summary.summarize_keys(destination, EVENTS.key, blocks), blocks=blocks)
     pairs = source.select(*EVENTS.checked_columns)
-    return key_summary.certainly_absent(pairs, EVENTS.key, summary.read(), summary.notes()["blocks"])
+    return key_summary.certainly_absent(pairs, EVENTS.key, summary.read(), blocks)
 
 
 def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -1,7 +1,8 @@
 -- uses: export_objects, export_fields
 WITH given AS (
     SELECT *,
-           CASE WHEN regexp_full_match(text, '-?[0-9]+') THEN try_cast(text AS BIGINT) END AS number,
+           CASE WHEN regexp_full_match(text, '-?[0-9]+')
+                THEN try_cast(text AS BIGINT) END AS number,
            CASE WHEN kind = 'VARCHAR' AND text NOT LIKE '0000%' AND regexp_full_match(
                text, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?'
            ) THEN try_cast(text AS TIMESTAMP) END AS moment

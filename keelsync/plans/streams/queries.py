@@ -30,7 +30,8 @@ def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     destination, source = workspace.stored_copy(), workspace.table("src_events")
     workspace.adopt_main_cursor()
     landing = Landing(workspace.folder / "landing", EVENTS.schema)
-    job = replication.follow_source(MAIN_JOB, landing.stream(), destination, EVENTS, workspace.state)
+    files = landing.stream()
+    job = replication.follow_source(MAIN_JOB, files, destination, EVENTS, workspace.state)
 
     stop = batch_end(source, EVENTS, Cursor(), size=source.count() * 3 // 4 + 1)
     _replay(job, {landing: _parts(source, is_between(Cursor(), stop, EVENTS))})

@@ -11,7 +11,8 @@ WITH attempts(attempt, read_from, merged_through, saved_through) AS (
     LEFT JOIN backlog b ON b.event_id = s.event_id
 )
 SELECT attempt,
-       (SELECT count(*) FROM backlog b WHERE b.place - read_from BETWEEN 1 AND 10000) AS staged_rows,
+       (SELECT count(*) FROM backlog b WHERE b.place - read_from BETWEEN 1 AND 10000)
+           AS staged_rows,
        (SELECT count(*) FROM keys k WHERE was_stored OR k.place <= merged_through)
            AS destination_rows,
        (SELECT count(*) FROM keys k WHERE was_current OR k.place <= merged_through) AS current_rows,

@@ -195,7 +195,7 @@ def sync_with_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partitioned_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the backlog into a destination laid out by date, and count what each date loses and gains."""
+    """Load the backlog into a dated destination, and count what each date loses and gains."""
     workspace = Workspace(spark, data_dir)
     table = WatermarkDatedTable(workspace.folder / "destination", EVENTS)
     table.create_if_absent(workspace.table("dst_events"))
@@ -226,7 +226,8 @@ def resumable_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.octet_length("payload")).alias("payload_bytes"),
         *pair_columns(greatest_pair(EVENTS)),
     )
-    return local_frame(spark, finished, "updated_date date, attempt int").join(stored, "updated_date")
+    attempts = local_frame(spark, finished, "updated_date date, attempt int")
+    return attempts.join(stored, "updated_date")
 
 
 def sync_many_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,7 +248,8 @@ def sync_many_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     jobs = side_by_side(spark, define, _SYNCED_TABLES)
     outcomes = zip(run_jobs(jobs), run_jobs(jobs), strict=True)
-    return stack({first.job.name: _summary(first, again) for first, again in outcomes}, "table_name")
+    summaries = {first.job.name: _summary(first, again) for first, again in outcomes}
+    return stack(summaries, "table_name")
 
 
 def database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,7 +275,8 @@ def database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _marking_batch(destination: DataFrame, run: RunReport) -> DataFrame:
-    return with_label(destination, run.batch.select(EVENTS.key, F.lit(True).alias("in_batch")), False)
+    batch_keys = run.batch.select(EVENTS.key, F.lit(True).alias("in_batch"))
+    return with_label(destination, batch_keys, default=False)
 
 
 def _summary(first: JobOutcome, again: JobOutcome) -> DataFrame:
@@ -283,8 +286,12 @@ def _summary(first: JobOutcome, again: JobOutcome) -> DataFrame:
             raise outcome.error
     job = first.job
     watermark, key = job.saved_cursor().literals(job.layout)
-    tables = {"source_rows": job.source, "set_aside_rows": job.quarantine, "stored_rows": job.destination}
-    return count_each({name: table.read() for name, table in tables.items()}).withColumns(
+    tables = {
+        "source_rows": job.source.read(),
+        "set_aside_rows": job.quarantine.read(),
+        "stored_rows": job.destination.read(),
+    }
+    return count_each(tables).withColumns(
         {
             "status": F.lit(first.status),
             "cursor_watermark": watermark.cast("timestamp_ntz"),

@@ -76,7 +76,7 @@ def local_frame(
 def side_by_side(
     spark: SparkSession, work: Callable[[_Item], _Result], items: Iterable[_Item], at_once: int = 8
 ) -> list[_Result]:
-    """Do independent pieces of work at the same time, so that their Spark jobs share the cluster."""
+    """Do independent pieces of work at once, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

@@ -26,6 +26,7 @@ VERSION = "table_version"
 
 _NOTES = "_notes.json"
 _MARKER = "_COMMITTED"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 Check = Callable[[DataFrame], object]
 
@@ -40,7 +41,7 @@ class VersionedTable:
         self.folder = folder
 
     def exists(self) -> bool:
-        return self._newest() is not None
+        return self._newest() > 0
 
     def read(self) -> DataFrame:
         return self._scan([self._at(version) for version in self._used()]).drop(VERSION)
@@ -48,11 +49,11 @@ class VersionedTable:
     def notes(self) -> dict[str, Any]:
         """What writes have recorded. Notes are published with their rows and kept until changed."""
         newest = self._newest()
-        return {} if newest is None else json.loads(self._at(newest).read_text(_NOTES))
+        return json.loads(self._at(newest).read_text(_NOTES)) if newest else {}
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and abandoned writes, which new reads no longer need."""
-        newest, used = self._newest() or 0, set(self._used())
+        newest, used = self._newest(), set(self._used())
         started = map(_version_in, self.folder.glob(f"{VERSION}=*"))
         return [self._at(n).path for n in started if n < newest and n not in used]
 
@@ -62,9 +63,10 @@ class VersionedTable:
     def _committed(self) -> list[int]:
         return [_version_in(path) for path in self.folder.glob(f"{VERSION}=*/{_MARKER}")]
 
-    def _newest(self) -> int | None:
+    def _newest(self) -> int:
+        """The last committed version, or 0 if there is none."""
         path = self.folder.last_match(f"{VERSION}=*/{_MARKER}")
-        return _version_in(path) if path else None
+        return _version_in(path) if path else 0
 
     def _at(self, version: int) -> Folder:
         return self.folder / f"{VERSION}={version:08d}"
@@ -115,7 +117,7 @@ class SnapshotTable(VersionedTable):
 
     def _used(self) -> list[int]:
         newest = self._newest()
-        return [] if newest is None else [newest]
+        return [newest] if newest else []
 
 
 class CsvTable(SnapshotTable):
@@ -190,10 +192,11 @@ class KeyedTable(VersionedTable):
         if len(self._used()) > self.compact_after:
             self.replace(self.read())
         touched = merge.touched_rows(self.read(), changes, self.key, update, only_if)
-        version = self._write(
-            touched.where(F.col(merge.ACTION) != merge.IGNORED),
-            {"schema": touched.drop(merge.ACTION).schema.jsonValue(), "whole_copy": self._used()[0]},
-        )
+        notes = {
+            "schema": touched.drop(merge.ACTION).schema.jsonValue(),
+            "whole_copy": self._used()[0],
+        }
+        version = self._write(touched.where(F.col(merge.ACTION) != merge.IGNORED), notes)
         action = T.StructField(merge.ACTION, T.StringType())
         return self._scan([self._at(version)], action).drop(VERSION)
 
@@ -217,14 +220,18 @@ class DatedTable(VersionedTable):
         return self._scan([self.folder / path for path in self._date_folders()]).drop(VERSION)
 
     def replace_dates(
-        self, rows: DataFrame, also_clear: Collection[date] = (), **notes: Any
+        self,
+        rows: DataFrame,
+        also_clear: Collection[date | None] = (),
+        check: Check | None = None,
+        **notes: Any,
     ) -> None:
         """Replace the dates that occur in `rows`, and empty the other dates of `also_clear`."""
-        cleared = self.notes().get("cleared_through", {})
-        cleared |= {f"{self.date_column}={day}": self._newest() or 0 for day in also_clear}
+        folders = (f"{self.date_column}={day or _NULL_FOLDER}" for day in also_clear)
+        cleared = self.notes().get("cleared_through", {}) | dict.fromkeys(folders, self._newest())
         # Rebalancing gathers small dates into few files and splits a date that is too large.
         balanced = rows.hint("rebalance", self.date_column)
-        self._write(balanced, notes | {"cleared_through": cleared}, [self.date_column])
+        self._write(balanced, notes | {"cleared_through": cleared}, [self.date_column], check)
 
     def _date_folders(self) -> list[str]:
         """The newest committed folder of each date that has not been cleared since."""
@@ -266,7 +273,10 @@ class WatermarkDatedTable(DatedTable):
         replaced = stored.join(changes.select(key), key, "left_semi")
         dates = replaced.select(self.date_column).union(changes.select(self.date_column))
         touched = [day for (day,) in dates.distinct().collect()]
-        merged = merge.upsert(stored.where(F.col(self.date_column).isin(touched)), changes, key)
+        is_touched = F.when(F.isnull(self.date_column), None in touched).otherwise(
+            F.col(self.date_column).isin(touched)
+        )
+        merged = merge.upsert(stored.where(is_touched), changes, key)
         self.replace_dates(merged.drop(merge.ACTION), also_clear=touched)
 
 

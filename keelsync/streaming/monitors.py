@@ -118,8 +118,8 @@ class CommitWatch:
         loads = _with_stored(rows.where(is_load).select(*self._loads.columns), self._waiting)
         self._waiting.replace(unconfirmed_loads(loads.distinct(), commits, self.within))
         if self.lateness is not None:
-            newest_commit = commits.agg(F.max("saved_ts")).scalar()
-            self._raise_alerts(F.col("ended_ts") + F.lit(self.within + self.lateness) < newest_commit)
+            given_up_at = F.col("ended_ts") + F.lit(self.within + self.lateness)
+            self._raise_alerts(given_up_at < commits.agg(F.max("saved_ts")).scalar())
 
     def _raise_alerts(self, is_overdue: Column) -> None:
         overdue = self._waiting.read().where(is_overdue)

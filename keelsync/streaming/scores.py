@@ -26,7 +26,7 @@ class LiveSplit:
         self.quarantine = AppendTable(folder / "quarantine")
 
     def follow(self, first_clients: DataFrame, rescores: DataFrame) -> StreamJob:
-        """The stream job. On first use the table starts as `first_clients`, older than any score."""
+        """The stream job. A new table starts as `first_clients`, older than any score."""
         never = {name: F.lit(None).cast(rescores.schema[name].dataType) for name in RESCORE_ORDER}
         self.clients.create_if_absent(first_clients.withColumns(never))
         if not self.split.exists():
