@@ -22,6 +22,7 @@ _END = "end"
 _CORRUPT = "corrupt"
 # A string from behind its opening quote. Nothing in it backtracks, so long texts are safe.
 _STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
+_ALL_FIELDS = T.MapType(T.StringType(), T.StringType())
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -48,21 +49,19 @@ def with_fields(rows: DataFrame, text: Column | str, names: Sequence[str], name:
 
 def with_kinds(rows: DataFrame, text: Column | str, name: str) -> DataFrame:
     """Add a map from each top-level field to its kind; null if `text` is not one JSON object."""
-    parsed = _with_object(rows, text, T.MapType(T.StringType(), T.StringType()), name)
-    names, tokens = F.map_keys(name), F.map_values(name)
+    kinds = F.transform_values(_without_repeats(name), lambda _, token: kind_of(token))
+    named = F.transform_keys(kinds, lambda field, _: _unmarked(field))
+    return _with_object(rows, text, _ALL_FIELDS, name).withColumn(name, named)
 
-    def entry(field: Column, token: Column) -> Column:
-        return F.struct(_unmarked(field).alias("name"), kind_of(token).alias("kind"))
 
-    def last_entry(field: Column) -> Column:
-        from_end = F.array_position(F.reverse(names), field).cast("int")
-        return entry(field, F.element_at(tokens, -from_end))
-
-    distinct_names = F.array_distinct(names)
-    entries = F.when(
-        F.size(distinct_names) < F.size(names), F.transform(distinct_names, last_entry)
-    ).otherwise(F.zip_with(names, tokens, entry))
-    return parsed.withColumn(name, F.map_from_entries(entries))
+def explode_kinds(rows: DataFrame, text: Column | str, field: str, kind: str) -> DataFrame:
+    """One row per top-level field, with its name and kind, where `text` is one JSON object."""
+    members = F.explode(_without_repeats("_members")).alias(field, kind)
+    return (
+        _with_object(rows, text, _ALL_FIELDS, "_members")
+        .select(*rows.columns, members)
+        .withColumns({field: _unmarked(F.col(field)), kind: kind_of(F.col(kind))})
+    )
 
 
 def kind_of(token: Column) -> Column:
@@ -113,5 +112,17 @@ def _with_object(rows: DataFrame, text: Column | str, shape: T.DataType, name: s
     return parsed.withColumn(name, F.when(is_whole, F.get(items, 0)))
 
 
+def _without_repeats(members: str) -> Column:
+    """A parsed map, which may hold a name several times, with only the last token of each."""
+    names, tokens = F.map_keys(members), F.map_values(members)
+    distinct = F.array_distinct(names)
+
+    def last_token(name: Column) -> Column:
+        return F.element_at(tokens, -F.array_position(F.reverse(names), name).cast("int"))
+
+    rebuilt = F.map_from_arrays(distinct, F.transform(distinct, last_token))
+    return F.when(F.size(distinct) < F.size(names), rebuilt).otherwise(F.col(members))
+
+
 def _unmarked(text: Column) -> Column:
     return F.substr(text, F.lit(len(_MARK) + 1))

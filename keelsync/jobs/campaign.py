@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelsync.layout import CLIENTS
-from keelsync.operators.ordering import SlicedOrder, row_number
-from keelsync.operators.split import SplitRule, best_first, moves_between, rank_clients
+from keelsync.operators.split import SplitRule, moves_between, rank_clients
 from keelsync.session import materialize
 from keelsync.sources.folders import Folder
 from keelsync.sources.tables import AppendTable, CsvTable, KeyedTable, SnapshotTable
@@ -55,9 +54,11 @@ class CallLists:
             dealt.where(F.col("is_contact") == flag).select(*CLIENTS.columns, "split_id")
             for flag in (True, False)
         )
-        contacts = contacts.withColumn("zone", _folder_name("time_zone"))
-        order = SlicedOrder(contacts, best_first(), ["time_zone"])
-        lists = order.measure_sorted(contacts, call_order=row_number())
+        lists = (
+            rank_clients(contacts, within=["time_zone"])
+            .withColumnRenamed("rn", "call_order")
+            .withColumn("zone", _folder_name("time_zone"))
+        )
         self.holdouts.replace(holdouts)
         self.contacts.replace(lists.sortWithinPartitions("zone", "call_order"), ["zone"])
 

@@ -1,4 +1,4 @@
-"""Work on a destination outside the regular sync: repairing, mirroring and migrating it."""
+"""Work on a destination outside the regular sync: repairs, roll-backs and migrations."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -6,11 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelsync.cursor import Cursor
 from keelsync.errors import DataError
 from keelsync.functions.predicates import is_complete
+from keelsync.jobs.sync import SyncJob
 from keelsync.layout import Layout
-from keelsync.operators.merge import mirror
+from keelsync.operators.conform import project
+from keelsync.operators.history import undo_changes
+from keelsync.operators.merge import differs, mirror
 from keelsync.operators.quality import enforce_gate
+from keelsync.operators.reconcile import RANGE_WIDTH, key_range_matches, range_start
+from keelsync.session import materialize
 from keelsync.sources.tables import AppendTable, KeyedTable
 
 
@@ -74,6 +80,30 @@ def mirror_table(table: KeyedTable, snapshot: DataFrame, layout: Layout) -> None
     table.replace(mirror(table.read(), snapshot, layout), check=check_counts)
 
 
+def recopy_ranges(
+    table: KeyedTable, source: DataFrame, layout: Layout, width: int = RANGE_WIDTH
+) -> DataFrame:
+    """Heal what the cursor has passed over, merging only the key ranges whose checksums differ.
+
+    Like the sync it deletes nothing. Returns the rows that were written.
+    """
+    matches = key_range_matches(source, table.read(), layout, width)
+    differing = materialize(matches.where(~F.col("rows_match")).select("range_start"))
+    is_inside = range_start(layout.key, width) == differing["range_start"]
+    suspects = project(source, layout).join(differing, is_inside, "left_semi")
+    return table.upsert(suspects, only_if=differs(layout.value_columns))
+
+
+def roll_back(job: SyncJob, log: DataFrame, cursor: Cursor) -> None:
+    """Undo the job's loads since `cursor` from their change log. It needs a `KeyedTable`.
+
+    The cursor goes back first, so a stop in between only makes the next run load the rows again.
+    """
+    job.cursors.save(job.name, cursor)
+    restored = undo_changes(job.destination.read(), log, job.layout)
+    job.destination.replace(restored, check=lambda written: enforce_gate(written, job.layout))
+
+
 def schema_version(table: KeyedTable) -> int:
     return table.notes().get("schema_version", 1)
 

@@ -39,7 +39,7 @@ class Source(Protocol):
 
 
 class Destination(Protocol):
-    """A `KeyedTable`, `WatermarkDatedTable` or `DatabaseTable`. Its upsert is all or nothing."""
+    """A table with an all-or-nothing upsert, such as a `KeyedTable` or a `DatabaseTable`."""
 
     def read(self) -> DataFrame: ...
 
@@ -50,7 +50,7 @@ class Destination(Protocol):
 
 @dataclass(frozen=True)
 class RunReport:
-    """What a finished run did. `batch` can be read until the same job object stages another."""
+    """What a finished run did. `batch` can be read until the job stages another."""
 
     batch: DataFrame
     loaded_rows: int
@@ -83,7 +83,7 @@ class SyncJob:
             raise ValueError(f"job {self.name!r} needs a layout with a watermark")
         self.cursors = CursorStore(self.state)
         self.run_log = RunLog(self.state)
-        self.staging = StagingArea(self.state)
+        self.staging = StagingArea(self.state, self.name)
 
     def run(self, run_ts: datetime | None = None, try_number: int = 1) -> RunReport:
         """One run. A scheduler may pass its slot and try number for the run log."""

@@ -6,14 +6,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from keelsync.defaults import MAX_RETRIES
-from keelsync.functions.arithmetic import divide_up
+from keelsync.defaults import MAX_RETRIES, POLL_INTERVAL
+from keelsync.functions.arithmetic import divide_down, divide_up
 from keelsync.functions.clock import seconds_between
 from keelsync.functions.tries import RUN, has_outcome, is_counted_load, is_decided, try_end
 from keelsync.operators.ordering import (
     SlicedOrder,
     in_order,
     max_before,
+    previous,
     row_number,
     sum_before,
     with_trailing,
@@ -112,6 +113,20 @@ def overlaps(attempts: DataFrame) -> DataFrame:
     )
 
 
+def schedule_gaps(attempts: DataFrame, interval: timedelta = POLL_INTERVAL) -> DataFrame:
+    """The stretches between two runs of a job in which at least one slot passed without a run."""
+    elapsed = seconds_between("last_run_ts", "run_ts").cast("bigint")
+    missed = divide_down(elapsed, int(interval.total_seconds())) - 1
+    return (
+        SlicedOrder(attempts, ["run_ts"], _JOB)
+        .measure(attempts.select(*RUN).distinct(), last_run_ts=previous(F.col("run_ts")))
+        .select(
+            *_JOB, "last_run_ts", F.col("run_ts").alias("next_run_ts"), missed.alias("missed_slots")
+        )
+        .where(F.col("missed_slots") > 0)
+    )
+
+
 def _spells(tries: DataFrame, order_by: Sequence[str], ended_by: Column) -> GroupedData:
     """Group each job's tries into spells, each together with the try that ends it."""
     numbered = in_order(tries, order_by, _JOB, spell=sum_before(ended_by.cast("int")))

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from keelsync.cursor import Cursor
 from keelsync.defaults import BATCH_SIZE
-from keelsync.functions.pairs import greatest_pair, pair_columns
+from keelsync.functions.pairs import greatest_pair, pair_columns, pair_of
 from keelsync.functions.predicates import any_null, is_after, is_between
 from keelsync.layout import Layout
 from keelsync.operators.conform import project
 from keelsync.operators.ordering import SLICE, SlicedOrder, row_number
 
 _MAX_PAIRS_TO_SORT = 1_000_000
+_PROBES = 16
+# Spark adds the partition number to a seed, so this one is far from that of the sample.
+_PROBE_SEED = 2**40
 
 
 def backlog(source: DataFrame, layout: Layout, cursor: Cursor) -> DataFrame:
@@ -37,31 +40,21 @@ def batch_end(
     """The pair of the backlog's row number `size`, or None if the batch takes the whole backlog.
 
     Sorting and limiting would send `size` whole rows from every split to one task. Knowing the
-    end makes the batch a plain filter instead. It is found from the two cursor columns alone, by
-    narrowing to the slice of the order that holds it until few enough pairs are left to sort.
+    end makes the batch a plain filter instead. It is found from the two cursor columns alone, and
+    the backlog is first narrowed so that about `max_pairs_to_sort` pairs at most are sorted.
     """
     if size is None:
         return None
     check_batch_size(size)
-    order_by = [layout.watermark, layout.key]
     pairs = backlog(source, layout, cursor).select(*layout.checked_columns)
-    pairs = pairs.where(~any_null(order_by))
-    position, candidates = size, pairs.count()
-    if candidates < size:
-        return None
+    pairs = pairs.where(~any_null(pairs.columns))
 
-    while candidates > max_pairs_to_sort:
-        sliced = SlicedOrder(pairs, order_by, row_count=candidates).with_slice(pairs)
-        for number, slice_rows in sorted(sliced.groupBy(SLICE).count().collect()):
-            if position <= slice_rows:
-                break
-            position -= slice_rows
-        if slice_rows == candidates:
-            break  # Copies of one pair cannot be sliced further.
-        pairs, candidates = sliced.where(F.col(SLICE) == number).drop(SLICE), slice_rows
-
-    last = pairs.orderBy(*order_by).limit(position).agg(greatest_pair(layout)).first()[0]
-    return Cursor.of(*last, layout)
+    if size * _PROBES <= max_pairs_to_sort:
+        bound = _likely_bound(pairs, layout, size)
+        end = _nth_by_sorting(pairs.where(is_between(Cursor(), bound, layout)), layout, size)
+        if end is not None or bound is None:
+            return end
+    return _nth_by_slicing(pairs, layout, size, max_pairs_to_sort)
 
 
 def check_batch_size(size: int | None) -> None:
@@ -80,5 +73,46 @@ def batch_cursors(rows: DataFrame, layout: Layout, batch: str) -> DataFrame:
 
 def in_cursor_order(rows: DataFrame, layout: Layout, group_by: tuple[str, ...] = ()) -> DataFrame:
     """The rows sorted by group, watermark and key, and numbered from 1 per group as `row_no`."""
-    order = SlicedOrder(rows, [layout.watermark, layout.key], group_by)
-    return order.measure_sorted(rows, row_no=row_number())
+    order_by = [layout.watermark, layout.key]
+    order = SlicedOrder(rows, order_by, group_by)
+    numbered = order.measure(order.with_slice(rows), row_no=row_number())
+    # The partitions are consecutive ranges already, so no second shuffle is needed to sort them.
+    return numbered.sortWithinPartitions(SLICE, *group_by, *order_by).drop(SLICE)
+
+
+def _likely_bound(pairs: DataFrame, layout: Layout, position: int) -> Cursor | None:
+    """A pair a few times further on than `position`, or None if there are hardly that many.
+
+    Each probe samples one pair in twice `position` and keeps its lowest. The highest of those
+    falls short of `position` less than once in a million tries.
+    """
+    sample = pairs.sample(min(1.0, _PROBES / (2 * position)), seed=0)
+    probes = sample.groupBy(F.floor(F.rand(seed=_PROBE_SEED) * _PROBES)).agg(F.min(pair_of(layout)))
+    lowest = [Cursor.of(*pair, layout) for _, pair in probes.collect()]
+    return max(lowest) if len(lowest) == _PROBES else None
+
+
+def _nth_by_slicing(
+    pairs: DataFrame, layout: Layout, position: int, max_pairs_to_sort: int
+) -> Cursor | None:
+    """Narrow down to the slice of the order that holds `position`, until few pairs are left."""
+    candidates = pairs.count()
+    if candidates < position:
+        return None
+    while candidates > max_pairs_to_sort:
+        order = SlicedOrder(pairs, [layout.watermark, layout.key], row_count=candidates)
+        sliced = order.with_slice(pairs)
+        for number, slice_rows in sorted(sliced.groupBy(SLICE).count().collect()):
+            if position <= slice_rows:
+                break
+            position -= slice_rows
+        if slice_rows == candidates:
+            break  # Copies of one pair cannot be sliced further.
+        pairs, candidates = sliced.where(F.col(SLICE) == number).drop(SLICE), slice_rows
+    return _nth_by_sorting(pairs, layout, position)
+
+
+def _nth_by_sorting(pairs: DataFrame, layout: Layout, position: int) -> Cursor | None:
+    lowest = pairs.orderBy(layout.watermark, layout.key).limit(position)
+    found, last = lowest.agg(F.count("*"), greatest_pair(layout)).first()
+    return Cursor.of(*last, layout) if found == position else None

@@ -61,6 +61,25 @@ def late_arrivals(
     )
 
 
+def lookback_gains(late: DataFrame, hours: Sequence[int] = (1, 3, 6, 12, 24, 72, 168)) -> DataFrame:
+    """Per length of look-back, how many of the harmful `late_arrivals` it would have recovered."""
+    behind = F.col("behind_seconds")
+    gains = (
+        F.struct(
+            F.lit(length).alias("lookback_hours"),
+            F.count("*").alias("harmful_records"),
+            F.count_if(behind <= length * 3_600).alias("recovered_records"),
+        )
+        for length in hours
+    )
+    return (
+        late.where(~F.col("is_harmless"))
+        .agg(F.array(*gains).alias("gains"))
+        .select(F.inline("gains"))
+        .withColumn("recovered_share", F.try_divide("recovered_records", "harmful_records"))
+    )
+
+
 def missed_versions(
     feed: DataFrame, layout: Layout, interval: timedelta = POLL_INTERVAL
 ) -> DataFrame:

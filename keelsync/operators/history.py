@@ -1,13 +1,15 @@
 """Records of change: what a merge would alter, and every version that a row has had."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelsync.functions.clock import moment
 from keelsync.functions.predicates import is_complete
 from keelsync.layout import Layout
-from keelsync.operators.merge import differs, exists, latest_per_key, new, old, paired
+from keelsync.operators.merge import differs, exists, latest_per_key, new, old, paired, upsert
 from keelsync.operators.ordering import SlicedOrder, following, previous, row_number
 
 
@@ -32,6 +34,16 @@ def change_log(target: DataFrame, changes: DataFrame, layout: Layout) -> DataFra
     )
 
 
+def undo_changes(merged: DataFrame, log: DataFrame, layout: Layout) -> DataFrame:
+    """The table as it was before the merge that a `change_log` describes."""
+    is_insert = F.col("change_kind") == "insert"
+    old_rows = log.where(~is_insert).select(
+        layout.key, *(F.col(f"old_{name}").alias(name) for name in layout.value_columns)
+    )
+    without_inserts = merged.join(log.where(is_insert), layout.key, "left_anti")
+    return upsert(without_inserts, old_rows, layout.key).select(*merged.columns)
+
+
 def version_history(records: DataFrame, layout: Layout, tie_break: Sequence[str]) -> DataFrame:
     """Every version of each key, valid from `valid_from` until just before `valid_to`.
 
@@ -46,7 +58,9 @@ def version_history(records: DataFrame, layout: Layout, tie_break: Sequence[str]
     content = F.struct(*layout.content_columns)
     changes = order.measure(states, before=previous(content))
     changes = changes.where(~content.eqNullSafe(F.col("before")))
-    versions = order.measure(changes, version_no=row_number(), valid_to=following(F.col(watermark)))
+    versions = order.measure_again(
+        changes, version_no=row_number(), valid_to=following(F.col(watermark))
+    )
     return versions.select(
         key,
         "version_no",
@@ -55,3 +69,9 @@ def version_history(records: DataFrame, layout: Layout, tie_break: Sequence[str]
         "valid_to",
         F.isnull("valid_to").alias("is_current"),
     )
+
+
+def as_of(versions: DataFrame, time: datetime) -> DataFrame:
+    """The rows of a `version_history` that were valid at a time: at most one per key."""
+    has_ended = ~F.col("is_current") & (F.col("valid_to") <= moment(time))
+    return versions.where((F.col("valid_from") <= moment(time)) & ~has_ended)

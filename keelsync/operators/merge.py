@@ -82,12 +82,8 @@ def touched_rows(
     update: Sequence[str] | None = None,
     only_if: Column | None = None,
 ) -> DataFrame:
-    """The rows of `upsert` that have a key from `changes`.
-
-    The target is first cut down to those keys, so a small batch does not make it shuffle.
-    """
-    matched = target.join(changes.select(key), key, "left_semi").select(*target.columns)
-    return _resolve(matched, changes, key, "right", update, only_if)
+    """The rows of `upsert` that have a key from `changes`."""
+    return _resolve(target, changes, key, "right", update, only_if)
 
 
 def mirror(target: DataFrame, snapshot: DataFrame, layout: Layout) -> DataFrame:

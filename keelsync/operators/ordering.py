@@ -19,7 +19,6 @@ from keelsync.operators.pivots import PLACE, Pivots
 SLICE = "_slice"
 
 _ROWS_PER_SLICE = 500_000
-_SLICES_PER_CORE = 2
 _ROWS_PER_BLOCK = 4_096
 
 
@@ -115,10 +114,8 @@ class SlicedOrder:
         self._order_by = list(order_by)
         self._group_by = list(group_by)
         row_count = like.count() if row_count is None else row_count
-        slices = max(
-            _SLICES_PER_CORE * like.sparkSession.sparkContext.defaultParallelism,
-            math.ceil(row_count / _ROWS_PER_SLICE),
-        )
+        cores = like.sparkSession.sparkContext.defaultParallelism
+        slices = max(cores, math.ceil(row_count / _ROWS_PER_SLICE))
         places = like.select(self._place().alias(PLACE))
         self._pivots = Pivots.of_sample(places, row_count, slices - 1)
 
@@ -129,18 +126,17 @@ class SlicedOrder:
     def measure(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure, shuffling the rows once.
 
-        `rows` is also read for the slice totals and must be the same both times. Rows that
-        already have their `SLICE` keep it, so several calls in a row share one shuffle.
+        Slice n becomes partition n, so the result comes sorted by group and order. `rows` is also
+        read for the slice totals and must be the same both times. Rows that already have their
+        `SLICE` keep it.
         """
         if SLICE not in rows.columns:
             return self.measure(self.with_slice(rows), **measures).drop(SLICE)
-        return self._measure(rows, rows, measures)
+        return self._measure(rows.repartitionById(len(self._pivots) + 1, SLICE), rows, measures)
 
-    def measure_sorted(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Like `measure`, with the result sorted by group and order in the same shuffle."""
-        sliced = self.with_slice(rows)
-        measured = self._measure(sliced.repartitionByRange(SLICE), sliced, measures)
-        return measured.orderBy(SLICE, *self._group_by, *self._order_by).drop(SLICE)
+    def measure_again(self, measured: DataFrame, **measures: Measure) -> DataFrame:
+        """Add measures, with no new shuffle, to rows from `measure` that kept their `SLICE`."""
+        return self._measure(measured, measured, measures)
 
     def _measure(
         self, rows: DataFrame, for_totals: DataFrame, measures: dict[str, Measure]

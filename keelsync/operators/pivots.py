@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 MAX_PIVOTS = 16_383
 PLACE = "_place"
 
-_SAMPLES_PER_PIVOT = 32
+_SAMPLES_PER_PIVOT = 256
+_MAX_SAMPLES = 500_000
 _TO_THE_MICROSECOND = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -33,15 +34,15 @@ class Pivots:
     @classmethod
     def of_all(cls, rows: DataFrame, limit: int = MAX_PIVOTS) -> Self | None:
         """Every row as a pivot, or None if there are more than `limit`."""
-        lowest = rows.orderBy(PLACE).limit(limit + 1)
-        found = lowest.select(F.to_json(F.struct("*"), _TO_THE_MICROSECOND)).collect()
+        some = rows.limit(limit + 1).orderBy(PLACE)
+        found = some.select(F.to_json(F.struct("*"), _TO_THE_MICROSECOND)).collect()
         return cls([row[0] for row in found], rows.schema) if len(found) <= limit else None
 
     @classmethod
     def of_sample(cls, rows: DataFrame, row_count: int, wanted: int) -> Self:
         """Up to `wanted` pivots that cut the rows into ranges of about equal size."""
         ranges = min(wanted, MAX_PIVOTS) + 1
-        share = min(1.0, ranges * _SAMPLES_PER_PIVOT / max(row_count, 1))
+        share = min(1.0, min(ranges * _SAMPLES_PER_PIVOT, _MAX_SAMPLES) / max(row_count, 1))
         sample = rows.sample(share, seed=0).agg(
             F.sort_array(F.collect_list(F.struct("*"))).alias("sample")
         )
@@ -60,12 +61,14 @@ class Pivots:
         This is a binary search with one projection per level, which stays in generated code.
         """
         node = F.lit(0)
-        for level in reversed(range(max(len(self).bit_length(), 1))):
+        for level in reversed(range(len(self).bit_length())):
             middles = self._array(self._encoded_rows[2**level - 1 :: 2 ** (level + 1)])
             goes_right = F.when(F.get(middles, node)[PLACE] < F.col(PLACE), 1).otherwise(0)
             rows = rows.withColumn(name, node * 2 + goes_right)
             node = F.col(name)
-        return rows
+        # A filter pushed through these projections would double in size at every level. The
+        # generator holds filters back.
+        return rows.withColumn(name, F.explode(F.array(node)))
 
     def _array(self, encoded_rows: Sequence[str]) -> Column:
         text = F.lit(f"[{','.join(encoded_rows)}]")

@@ -14,9 +14,16 @@ from keelsync.operators.merge import differs, exists, new, old, paired
 from keelsync.operators.ordering import in_order, previous
 from keelsync.operators.stacking import count_each
 
+RANGE_WIDTH = 128
 SAMPLE_STATUSES = ("missing", "changed", "equal")
 
 
+def comparable(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The declared columns with each text replaced by its digest, which is all a join must move."""
+    texts = [name for name in layout.content_columns if layout.type_of(name) == T.StringType()]
+    return project(rows, layout).withColumns({name: text_digest(name) for name in texts})
+
+
 def daily_counts(
     source: DataFrame, destination: DataFrame, layout: Layout, cursor: Cursor, event_time: str
 ) -> DataFrame:
@@ -38,10 +45,10 @@ def differing_rows(
     `will_heal` says whether the key is in the backlog, so that the regular sync will load it.
     """
     key, watermark = layout.key, layout.watermark
-    incoming = _comparable(source, layout).withColumn("_is_pending", is_after(cursor, layout))
+    incoming = comparable(source, layout).withColumn("_is_pending", is_after(cursor, layout))
     on_both_sides = exists(old) & exists(new)
     return (
-        paired(_comparable(destination, layout), incoming, key)
+        paired(comparable(destination, layout), incoming, key)
         .select(
             F.coalesce(new(key), old(key)).alias(key),
             _status(layout).alias("difference"),
@@ -63,7 +70,7 @@ def range_start(key: str, width: int) -> Column:
 
 
 def key_range_matches(
-    source: DataFrame, destination: DataFrame, layout: Layout, width: int = 128
+    source: DataFrame, destination: DataFrame, layout: Layout, width: int = RANGE_WIDTH
 ) -> DataFrame:
     """Per range of `width` keys: each side's rows, and whether their keys and values are equal.
 
@@ -115,7 +122,7 @@ def gaps_in_keys(source: DataFrame, destination: DataFrame, key: str) -> DataFra
 def source_statuses(source: DataFrame, destination: DataFrame, layout: Layout) -> DataFrame:
     """Each source key with its `status` in the destination: 'missing', 'changed' or 'equal'."""
     key = layout.key
-    pairs = paired(_comparable(destination, layout), _comparable(source, layout), key, "right")
+    pairs = paired(comparable(destination, layout), comparable(source, layout), key, "right")
     return pairs.select(new(key).alias(key), _status(layout).alias("status"))
 
 
@@ -149,9 +156,3 @@ def _status(layout: Layout) -> Column:
         .when(differs(layout.value_columns), "changed")
         .otherwise("equal")
     )
-
-
-def _comparable(rows: DataFrame, layout: Layout) -> DataFrame:
-    """The declared columns with each text replaced by its digest, which is all a join must move."""
-    texts = [name for name in layout.content_columns if layout.type_of(name) == T.StringType()]
-    return project(rows, layout).withColumns({name: text_digest(name) for name in texts})

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keelsync.functions.json_values import with_kinds
+from keelsync.functions.json_values import explode_kinds, with_kinds
 from keelsync.layout import Layout
 
 
@@ -52,9 +52,7 @@ def field_drift(rows: DataFrame, text: str, seen_at: str) -> DataFrame:
     # After the aggregate a field has at most six rows, one per kind.
     real_kinds = F.count_if(F.col("value_kind") != "null").over(Window.partitionBy("field_name"))
     return (
-        with_kinds(rows, text, "_kinds")
-        .select(seen_at, F.explode_outer("_kinds").alias("field_name", "value_kind"))
-        .where(F.isnotnull("field_name"))
+        explode_kinds(rows, text, "field_name", "value_kind")
         .groupBy("field_name", "value_kind")
         .agg(
             F.count("*").alias("event_count"),

@@ -47,16 +47,14 @@ class SplitRule:
         return ranked.withColumns({"split_id": split_id, "is_contact": self.is_contact(split_id)})
 
 
-def best_first(score: str = "client_score") -> list[Column | str]:
-    """The ranking order: by score descending, then by id."""
-    return [-F.col(score), CLIENTS.key]
-
-
 def rank_clients(
     clients: DataFrame, score: str = "client_score", within: Sequence[str] = (), **more: Measure
 ) -> DataFrame:
-    """Add `rn`, the rank from 1 overall or `within` some columns, and any `more` measures."""
-    return in_order(clients, best_first(score), within, rn=row_number(), **more)
+    """Add `rn`, the rank from 1 by score descending and then id, overall or `within` some columns.
+
+    Any `more` measures are taken along the same order.
+    """
+    return in_order(clients, [-F.col(score), CLIENTS.key], within, rn=row_number(), **more)
 
 
 def split_report(clients: DataFrame, rule: SplitRule = SplitRule()) -> DataFrame:

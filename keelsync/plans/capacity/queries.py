@@ -49,6 +49,11 @@ def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.late_arrivals(read_table(spark, data_dir, "event_feed"), EVENTS)
 
 
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of skipped changes that look-backs from an hour to a week would recover."""
+    return feed_audit.lookback_gains(late_arrival_audit(spark, data_dir))
+
+
 def versions_missed_by_polling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, the versions that are overwritten between two polls and so never loaded."""
     return feed_audit.missed_versions(read_table(spark, data_dir, "event_feed"), EVENTS)

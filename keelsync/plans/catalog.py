@@ -33,19 +33,21 @@ def all_plans() -> dict[str, Plan]:
 def equivalent_sql(plan: Plan) -> str | None:
     """The DuckDB query beside a plan, or None for an estimate or model that SQL cannot state."""
     path = Path(inspect.getfile(plan)).with_name(f"{plan.__name__}.sql")
-    return _with_shared_tables(path) if path.exists() else None
+    return _with_used_tables(path) if path.exists() else None
 
 
-def _with_shared_tables(path: Path) -> str:
-    """A file's query, led by the tables in `shared/` that its "-- uses:" line names."""
+def _with_used_tables(path: Path) -> str:
+    """A file's query, led by those that its "-- uses:" line names, beside it or in `shared/`."""
     text = path.read_text()
     uses = _USES.match(text)
     if uses is None:
         return text
-    tables = ",\n".join(
-        f"{name} AS (\n{_with_shared_tables(_FOLDER / 'shared' / f'{name}.sql')})"
-        for name in uses[1].split(", ")
-    )
+    tables = []
+    for name in uses[1].split(", "):
+        beside = path.with_stem(name)
+        used = beside if beside.exists() else _FOLDER / "shared" / beside.name
+        tables.append(f"{name} AS (\n{_with_used_tables(used)})")
     query = text[uses.end() :]
-    joint = ",\n" if query.startswith("WITH ") else "\n"
-    return f"WITH {tables}{joint}{query.removeprefix('WITH ')}"
+    if query.startswith("WITH "):
+        return "WITH " + ",\n".join([*tables, query.removeprefix("WITH ")])
+    return "WITH " + ",\n".join(tables) + f"\n{query}"

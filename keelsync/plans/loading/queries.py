@@ -1,5 +1,7 @@
 """Plans that merge rows into tables by key, and that set up, repair and migrate those tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from keelsync.operators import history, merge
 from keelsync.operators.extract import backlog
 from keelsync.operators.split import current_scores
 from keelsync.operators.stacking import stack
-from keelsync.plans.workspace import Workspace, with_label
+from keelsync.plans.workspace import Workspace, with_cursor, with_label
 from keelsync.session import local_frame, side_by_side, use_all_cores
 from keelsync.sources.dataset import read_table, saved_cursor
 from keelsync.sources.landing import ExportLanding
@@ -136,8 +138,34 @@ def merge_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return SnapshotTable(workspace.folder / "change_log").replace(changes)
 
 
+def roll_back_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored destination and cursor after one run has been undone from its change log."""
+    workspace = Workspace(spark, data_dir)
+    job = workspace.main_job(workspace.stored_copy())
+    before, cursor = job.destination.read(), job.saved_cursor()
+    changes = history.change_log(before, job.run().batch, EVENTS)
+    log = SnapshotTable(workspace.folder / "change_log").replace(changes)
+    maintenance.roll_back(job, log, cursor)
+    return with_cursor(job.destination.read(), job.saved_cursor())
+
+
+def recopy_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that healing the destination writes, after checksums have ruled out equal ranges."""
+    workspace = Workspace(spark, data_dir)
+    table, source = workspace.stored_copy(), workspace.table("src_events")
+    written = maintenance.recopy_ranges(table, source, EVENTS)
+    return written.withColumnRenamed(merge.ACTION, "action")
+
+
 def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of every version of each event, with the interval in which it was valid."""
     workspace = Workspace(spark, data_dir)
     versions = history.version_history(workspace.table("event_feed"), EVENTS, ["delivery_id"])
     return SnapshotTable(workspace.folder / "history").replace(versions)
+
+
+def events_as_of(
+    spark: SparkSession, data_dir: str, time: datetime = datetime(2026, 3, 16)
+) -> DataFrame:
+    """Each event in the version that was valid at a past time, read from the stored history."""
+    return history.as_of(event_version_history(spark, data_dir), time)

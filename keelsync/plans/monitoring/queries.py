@@ -44,6 +44,11 @@ def alert_unusual_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.unusual_loads(_attempts(spark, data_dir))
 
 
+def alert_missed_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a job did not run at all, which no failed try would show."""
+    return alerts.schedule_gaps(_attempts(spark, data_dir))
+
+
 def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that broke the rule of one writer per job at a time."""
     return alerts.overlaps(_attempts(spark, data_dir))

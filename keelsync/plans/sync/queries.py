@@ -18,7 +18,7 @@ from keelsync.jobs.sync import RunReport, SyncJob
 from keelsync.layout import EVENTS, Layout
 from keelsync.operators.extract import backlog
 from keelsync.operators.merge import differs, latest_per_key, new, old, paired
-from keelsync.operators.reconcile import source_statuses
+from keelsync.operators.reconcile import comparable, source_statuses
 from keelsync.operators.stacking import count_each, stack
 from keelsync.plans.workspace import CURSOR_COLUMNS, Workspace, with_cursor, with_label
 from keelsync.session import local_frame, materialize, side_by_side
@@ -111,10 +111,10 @@ def idempotent_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     for number, attempt in enumerate(attempts, start=1):
         job = workspace.job(destination)
         progress.append((number, attempt(job), *job.saved_cursor()))
-        states[number] = destination.read()
+        states[number] = comparable(destination.read(), EVENTS)
 
     stored = (
-        paired(stack(states, "attempt"), source, EVENTS.key, "left")
+        paired(stack(states, "attempt"), comparable(source, EVENTS), EVENTS.key, "left")
         .groupBy("attempt")
         .agg(
             F.count("*").alias("destination_rows"),

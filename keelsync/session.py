@@ -25,6 +25,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the step after it must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A run generates more classes than the default of 100, and the next run needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

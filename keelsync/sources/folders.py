@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,10 @@ class Folder:
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
+    def for_job(self, job_name: str) -> Folder:
+        """The subfolder of a job, whatever characters its name holds."""
+        return self / f"job-{quote(job_name, safe='')}"
+
     def create(self) -> None:
         file_system, path = self._locate()
         file_system.mkdirs(path)
@@ -33,6 +38,10 @@ class Folder:
         matches = self._matches(pattern)
         return _relative(matches[len(matches) - 1], pattern) if len(matches) else None
 
+    def size_in_bytes(self) -> int:
+        file_system, path = self._locate()
+        return file_system.getContentSummary(path).getLength()
+
     def read_text(self, name: str) -> str:
         file_system, path = self._locate(name)
         stream = file_system.open(path)

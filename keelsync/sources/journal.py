@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
@@ -31,7 +30,7 @@ class CursorStore:
 
     def load(self, job_name: str, layout: Layout) -> Cursor:
         """The job's last saved cursor, or the start if it has none. Raises if it is damaged."""
-        commits = _folder_of(self.folder, job_name)
+        commits = self.folder.for_job(job_name)
         newest = commits.last_match("*.json")
         if newest is None:
             return Cursor()
@@ -43,7 +42,7 @@ class CursorStore:
 
     def save(self, job_name: str, cursor: Cursor, run_ts: datetime | None = None) -> None:
         """Add a commit. Without a `run_ts` it counts as an edit by hand."""
-        commits = _folder_of(self.folder, job_name)
+        commits = self.folder.for_job(job_name)
         number = int((commits.last_match("*.json") or "0").removesuffix(".json")) + 1
         commit = {
             "commit_id": _new_id(),
@@ -86,7 +85,7 @@ class RunLog:
             raise
         finally:
             text = json.dumps(record | {"ended_ts": _utc_now()}, default=datetime.isoformat)
-            _folder_of(self.folder, job_name).create_text(f"{record['attempt_id']}.json", text)
+            self.folder.for_job(job_name).create_text(f"{record['attempt_id']}.json", text)
 
     def history(self) -> DataFrame:
         return _read(self.folder, SCHEMAS["task_attempts"])
@@ -101,10 +100,6 @@ def _new_id() -> int:
     return time.time_ns() // 1_000 << 10 | secrets.randbits(10)
 
 
-def _folder_of(table: Folder, job_name: str) -> Folder:
-    return table / f"job-{quote(job_name, safe='')}"
-
-
 def _read(table: Folder, schema: str) -> DataFrame:
     if table.last_match("job-*") is None:
         return local_frame(table.spark, [], schema)

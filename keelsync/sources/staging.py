@@ -1,28 +1,33 @@
 """The staging area, where a batch is held still between reading and merging it."""
 
+from typing import ClassVar
+
 from pyspark.sql import DataFrame
 
 from keelsync.sources.folders import Folder, ScratchFolder
 
 
 class StagingArea:
-    """Holds one batch at a time.
+    """Holds one batch of one job at a time.
 
     A DataFrame reads its source anew for every action, so the check, the merge and the cursor
     could each see different rows of a live table. They all read the staged copy instead.
     """
 
-    def __init__(self, state: Folder):
-        self.folder = state / "staging"
-        self._current: ScratchFolder | None = None
+    # The batch that this process last put into each area, and so may remove.
+    _own_batches: ClassVar[dict[str, ScratchFolder]] = {}
+
+    def __init__(self, state: Folder, job_name: str = ""):
+        self.folder = (state / "staging").for_job(job_name)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Stage `rows` and return the copy, which can be read until the next call.
+        """Stage `rows` in place of the earlier batch, and return the copy.
 
-        Every batch gets a folder of its own, so whatever a stopped run left is never read again.
+        Every batch gets a folder of its own, so what a killed process left is never read again.
         """
-        earlier, self._current = self._current, ScratchFolder(self.folder, "batch")
-        rows.write.mode("append").parquet(self._current.path)
-        if earlier is not None:
+        batch = ScratchFolder(self.folder, "batch")
+        if earlier := self._own_batches.get(self.folder.path):
             earlier.discard()
-        return self.folder.spark.read.schema(rows.schema).parquet(self._current.path)
+        self._own_batches[self.folder.path] = batch
+        rows.write.mode("append").parquet(batch.path)
+        return self.folder.spark.read.schema(rows.schema).parquet(batch.path)

@@ -9,6 +9,7 @@ Nothing is deleted. `unused_folders` lists what a retention job may remove.
 """
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 from typing import Any
@@ -31,7 +32,7 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 Check = Callable[[DataFrame], object]
 
 
-class VersionedTable:
+class VersionedTable(ABC):
     """What all the tables share: numbered folders, each with a small file of notes."""
 
     file_format = "parquet"
@@ -44,12 +45,13 @@ class VersionedTable:
         return self._newest() > 0
 
     def read(self) -> DataFrame:
-        return self._scan([self._at(version) for version in self._used()]).drop(VERSION)
+        folders = [self._at(version) for version in self._used()]
+        return self._load(folders, self._schema()).drop(VERSION)
 
     def notes(self) -> dict[str, Any]:
         """What writes have recorded. Notes are published with their rows and kept until changed."""
         newest = self._newest()
-        return json.loads(self._at(newest).read_text(_NOTES)) if newest else {}
+        return self._notes_of(newest) if newest else {}
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and abandoned writes, which new reads no longer need."""
@@ -57,8 +59,9 @@ class VersionedTable:
         started = map(_version_in, self.folder.glob(f"{VERSION}=*"))
         return [self._at(n).path for n in started if n < newest and n not in used]
 
+    @abstractmethod
     def _used(self) -> list[int]:
-        return self._committed()
+        """The versions that make up the table now."""
 
     def _committed(self) -> list[int]:
         return [_version_in(path) for path in self.folder.glob(f"{VERSION}=*/{_MARKER}")]
@@ -68,6 +71,9 @@ class VersionedTable:
         path = self.folder.last_match(f"{VERSION}=*/{_MARKER}")
         return _version_in(path) if path else 0
 
+    def _notes_of(self, version: int) -> dict[str, Any]:
+        return json.loads(self._at(version).read_text(_NOTES))
+
     def _at(self, version: int) -> Folder:
         return self.folder / f"{VERSION}={version:08d}"
 
@@ -89,22 +95,23 @@ class VersionedTable:
         writer = writer.format(self.file_format).options(**self.file_options)
         writer.mode("append").partitionBy(*partition_by).save(target.path)
         if check is not None:
-            check(self._load([target], rows.schema.fields).drop(VERSION))
+            check(self._load([target], rows.schema).drop(VERSION))
         target.create_text(_MARKER, "")
         return version
 
-    def _scan(self, folders: Sequence[Folder], *extra: T.StructField) -> DataFrame:
-        """The rows of some folders in the newest schema, with the `VERSION` that wrote each."""
+    def _schema(self) -> T.StructType:
         notes = self.notes()
         if not notes:
             raise FileNotFoundError(f"there is no table at {self.folder.path}")
-        return self._load(folders, [*T.StructType.fromJson(notes["schema"]), *extra])
+        return T.StructType.fromJson(notes["schema"])
 
-    def _load(self, folders: Sequence[Folder], fields: Sequence[T.StructField]) -> DataFrame:
-        schema = T.StructType([*fields, T.StructField(VERSION, T.IntegerType())])
+    def _load(self, folders: Sequence[Folder], schema: T.StructType) -> DataFrame:
+        """The rows of some folders, with the `VERSION` that wrote each."""
+        schema = T.StructType([*schema, T.StructField(VERSION, T.IntegerType())])
         reader = self.folder.spark.read.options(basePath=self.folder.path, **self.file_options)
         rows = reader.load([folder.path for folder in folders], self.file_format, schema)
-        return rows.select(*(f"`{name}`" for name in schema.names))
+        # Spark moves partition columns to the end.
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
 class SnapshotTable(VersionedTable):
@@ -144,13 +151,21 @@ class AppendTable(VersionedTable):
         if batch_id is None or self.notes().get("batch_id") != batch_id:
             self._write(rows, {"batch_id": batch_id} if batch_id else {})
 
+    def compact(self) -> None:
+        """Gather everything that has been appended into one folder."""
+        self._write(self.read(), {"replaces_through": self._newest()})
+
+    def _used(self) -> list[int]:
+        replaced = self.notes().get("replaces_through", 0)
+        return [version for version in self._committed() if version > replaced]
+
 
 class KeyedTable(VersionedTable):
     """A table that is merged into by key.
 
     A merge writes only the rows that it touches, so its cost follows the batch and not the table.
-    Reads take the last whole copy and let later rows hide those with the same key. After
-    `compact_after` merges, a day of polls by default, a new whole copy is written.
+    Reads take the last whole copy and let the rows of later merges hide those with the same key.
+    The table is compacted after `compact_after` merges, which by default is a day of polls.
     """
 
     def __init__(self, folder: Folder, key: str, compact_after: int = 72):
@@ -159,13 +174,7 @@ class KeyedTable(VersionedTable):
         self.compact_after = compact_after
 
     def read(self) -> DataFrame:
-        folders = [self._at(version) for version in self._used()]
-        rows = self._scan(folders)
-        if len(folders) > 1:
-            merged = self._scan(folders[1:]).select(self.key, VERSION).toDF("_key", "_version")
-            is_hidden = (F.col(self.key) == F.col("_key")) & (F.col(VERSION) < F.col("_version"))
-            rows = rows.join(merged.distinct(), is_hidden, "left_anti")
-        return rows.drop(VERSION)
+        return self._visible(self._used())
 
     def create_if_absent(self, rows: DataFrame) -> bool:
         """Start the table with `rows`, unless it exists. Returns whether it was created."""
@@ -176,7 +185,7 @@ class KeyedTable(VersionedTable):
 
     def replace(self, rows: DataFrame, check: Check | None = None, **notes: Any) -> None:
         """Write a new whole copy, and publish it unless `check` raises on it."""
-        self._write(rows, notes | {"whole_copy": None}, check=check)
+        self._write(rows, notes | {"on_top_of": []}, check=check)
 
     def upsert(
         self,
@@ -190,23 +199,48 @@ class KeyedTable(VersionedTable):
         inserted or updated, with their `merge.ACTION`.
         """
         if len(self._used()) > self.compact_after:
-            self.replace(self.read())
-        touched = merge.touched_rows(self.read(), changes, self.key, update, only_if)
-        notes = {
-            "schema": touched.drop(merge.ACTION).schema.jsonValue(),
-            "whole_copy": self._used()[0],
-        }
+            self.compact()
+        used = self._used()
+        matched = self._visible(used, only_keys=changes.select(self.key))
+        touched = merge.touched_rows(matched, changes, self.key, update, only_if)
+        notes = {"schema": touched.drop(merge.ACTION).schema.jsonValue(), "on_top_of": used}
         version = self._write(touched.where(F.col(merge.ACTION) != merge.IGNORED), notes)
-        action = T.StructField(merge.ACTION, T.StringType())
-        return self._scan([self._at(version)], action).drop(VERSION)
+        return self._load([self._at(version)], touched.schema).drop(VERSION)
+
+    def compact(self, rewrite_at: float = 0.1) -> None:
+        """Gather the merges into one, or into a new whole copy once they are that share of it."""
+        whole_copy, *merges = self._used()
+        merged_bytes = sum(self._at(version).size_in_bytes() for version in merges)
+        if merged_bytes > rewrite_at * self._at(whole_copy).size_in_bytes():
+            self.replace(self.read())
+        elif len(merges) > 1:
+            self._write(self._visible(merges), {"on_top_of": [whole_copy]})
+
+    def _visible(self, versions: Sequence[int], only_keys: DataFrame | None = None) -> DataFrame:
+        """The rows of some versions that no later one of them hides.
+
+        `only_keys` is applied first, so looking up a small batch shuffles nothing else.
+        """
+        schema = self._schema()
+
+        def scan(some: Sequence[int]) -> DataFrame:
+            rows = self._load([self._at(version) for version in some], schema)
+            if only_keys is None:
+                return rows
+            return rows.join(only_keys, self.key, "left_semi").select(*rows.columns)
+
+        rows = scan(versions[-1:])
+        if len(versions) > 1:
+            later = scan(versions[1:]).select(self.key, VERSION).toDF("_key", "_version")
+            # Copies of a key that is on both sides would otherwise all be compared with each other.
+            later = later.distinct() if len(versions) > 2 else later
+            is_hidden = (F.col(self.key) == F.col("_key")) & (F.col(VERSION) < F.col("_version"))
+            rows = scan(versions[:-1]).join(later, is_hidden, "left_anti").union(rows)
+        return rows.drop(VERSION)
 
     def _used(self) -> list[int]:
-        committed = self._committed()
-        if not committed:
-            return []
-        notes = json.loads(self._at(committed[-1]).read_text(_NOTES))
-        whole_copy = notes["whole_copy"] or committed[-1]
-        return [version for version in committed if version >= whole_copy]
+        newest = self._newest()
+        return [*self._notes_of(newest)["on_top_of"], newest] if newest else []
 
 
 class DatedTable(VersionedTable):
@@ -217,7 +251,8 @@ class DatedTable(VersionedTable):
         self.date_column = date_column
 
     def read(self) -> DataFrame:
-        return self._scan([self.folder / path for path in self._date_folders()]).drop(VERSION)
+        folders = [self.folder / path for path in self._date_folders()]
+        return self._load(folders, self._schema()).drop(VERSION)
 
     def replace_dates(
         self,

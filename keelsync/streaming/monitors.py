@@ -31,7 +31,7 @@ def track_feed(feed: DataFrame, table: KeyedTable, layout: Layout, state: Folder
     def apply(changed_windows: DataFrame, _batch_id: str) -> None:
         table.upsert(staging.replace(changed_windows))
 
-    return StreamJob(metrics, apply, state / "checkpoint", output_mode="update")
+    return StreamJob(metrics, apply, state / "checkpoint", output_mode="update", state_partitions=4)
 
 
 def track_health(
@@ -116,16 +116,20 @@ class CommitWatch:
         self._commits.append(rows.where(~is_load).select(*RUN, "saved_ts"), batch_id)
         commits = self._commits.read()
         loads = _with_stored(rows.where(is_load).select(*self._loads.columns), self._waiting)
-        self._waiting.replace(unconfirmed_loads(loads.distinct(), commits, self.within))
+        loads = self._not_yet_reported(loads)
+        recent = commits.where(F.col("saved_ts") >= loads.agg(F.min("ended_ts")).scalar())
+        self._waiting.replace(unconfirmed_loads(loads.distinct(), recent, self.within))
         if self.lateness is not None:
             given_up_at = F.col("ended_ts") + F.lit(self.within + self.lateness)
             self._raise_alerts(given_up_at < commits.agg(F.max("saved_ts")).scalar())
 
     def _raise_alerts(self, is_overdue: Column) -> None:
-        overdue = self._waiting.read().where(is_overdue)
-        if self.alerts.exists():
-            overdue = overdue.join(self.alerts.read(), "attempt_id", "left_anti")
-        self.alerts.append(overdue)
+        self.alerts.append(self._not_yet_reported(self._waiting.read().where(is_overdue)))
+
+    def _not_yet_reported(self, loads: DataFrame) -> DataFrame:
+        if not self.alerts.exists():
+            return loads
+        return loads.join(self.alerts.read(), "attempt_id", "left_anti")
 
 
 def _with_stored(rows: DataFrame, table: SnapshotTable) -> DataFrame:

@@ -36,7 +36,7 @@ def follow_source(
         job.source = FrameSource.of(latest_per_key(pending, [layout.key], newest_last))
         job.run()
 
-    return StreamJob(stream, apply, state / "checkpoints" / name)
+    return StreamJob(stream, apply, (state / "checkpoints").for_job(name))
 
 
 def follow_feed(

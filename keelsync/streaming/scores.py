@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from keelsync.jobs.loads import load_newer
 from keelsync.layout import CLIENTS
 from keelsync.operators.split import RESCORE_ORDER, SplitRule, rank_clients
+from keelsync.session import materialize
 from keelsync.sources.folders import Folder
 from keelsync.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from keelsync.streaming.runner import StreamJob
@@ -29,14 +30,13 @@ class LiveSplit:
         """The stream job. A new table starts as `first_clients`, older than any score."""
         never = {name: F.lit(None).cast(rescores.schema[name].dataType) for name in RESCORE_ORDER}
         self.clients.create_if_absent(first_clients.withColumns(never))
-        if not self.split.exists():
-            self._publish()
         return StreamJob(rescores, self._apply, self.folder / "checkpoint")
 
+    def publish(self) -> None:
+        """Split the clients as they are now. The stream does this after every micro-batch."""
+        ranked = rank_clients(materialize(self.clients.read().select(*CLIENTS.columns)))
+        self.split.replace(self.rule.deal(ranked).drop("rn"))
+
     def _apply(self, rows: DataFrame, batch_id: str) -> None:
         load_newer(rows, self.clients, CLIENTS, RESCORE_ORDER, self.quarantine, batch_id)
-        self._publish()
-
-    def _publish(self) -> None:
-        ranked = rank_clients(self.clients.read().select(*CLIENTS.columns))
-        self.split.replace(self.rule.deal(ranked).drop("rn"))
+        self.publish()

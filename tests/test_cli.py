@@ -103,17 +103,18 @@ def test_a_plan_is_run_by_name(run, typical_dir):
     assert code == 0 and "replica_events" in shown
 
 
-def test_the_example_file_defines_its_three_jobs(spark, tmp_path, monkeypatch):
+def test_the_example_file_defines_its_jobs(spark, tmp_path, monkeypatch):
     monkeypatch.setenv("DATA_ROOT", str(tmp_path))
     # The logins are made up.
     for name in ("SOURCE_USER", "SOURCE_PASSWORD", "WAREHOUSE_USER", "WAREHOUSE_PASSWORD"):
         monkeypatch.setenv(name, "made up")
     file = JobFile(spark, str(EXAMPLE))
-    between_databases, archive, invoices = map(file.job, file.job_names)
+    between_databases, archive, invoices, lake = map(file.job, file.job_names)
     assert (between_databases.layout, between_databases.batch_size) == (EVENTS, 10_000)
     assert between_databases.source.database.properties["password"] == "made up"
     assert isinstance(archive.destination, WatermarkDatedTable) and archive.batch_size is None
     assert invoices.layout.required_columns == ["number", "total", "changed"]
+    assert lake.destination.table_format == "iceberg"
 
 
 @pytest.mark.parametrize(

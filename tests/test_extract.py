@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from keelsync.cursor import Cursor
 from keelsync.errors import UnreadableCursor
 from keelsync.layout import EVENTS, Layout
+from keelsync.operators import extract
 from keelsync.operators.extract import batch_after, batch_cursors, batch_end
 from tests.building import FIVE_EVENTS, at, event, events, feed
 from tests.comparing import rows_of, values_of
@@ -33,14 +34,20 @@ def test_batch_after_each_shape_of_cursor(spark, cursor, size, expected):
     assert values_of(batch, "event_id") == expected
 
 
-@pytest.mark.parametrize("size", [1, 777, 2_000])
-def test_narrowing_finds_the_same_end_as_sorting(spark, size):
+@pytest.mark.parametrize("max_pairs_to_sort", [20, 1_000], ids=["sliced", "probed"])
+@pytest.mark.parametrize("size", [1, 40, 777, 2_000])
+def test_narrowing_finds_the_same_end_as_sorting(spark, size, max_pairs_to_sort):
     pick = random.Random(size).choice
     rows = [event(key, pick(["09:00", "09:00", f"10:{key % 60:02d}"])) for key in range(2_000)]
-    end = batch_end(events(spark, rows), EVENTS, Cursor(), size, max_pairs_to_sort=20)
+    end = batch_end(events(spark, rows), EVENTS, Cursor(), size, max_pairs_to_sort)
     assert end == sorted((row[3], row[0]) for row in rows)[size - 1]
 
 
+def test_a_bound_that_falls_short_does_not_cut_the_batch(spark, monkeypatch):
+    monkeypatch.setattr(extract, "_likely_bound", lambda *_: Cursor(at("09:05"), 1))
+    assert batch_end(events(spark, FIVE_EVENTS), EVENTS, Cursor(), 3) == (at("09:20"), 3)
+
+
 def test_narrowing_stops_at_copies_of_one_pair(spark):
     source = events(spark, [event(1, "09:00")] * 50)
     assert batch_end(source, EVENTS, Cursor(), 10, max_pairs_to_sort=5) == (at("09:00"), 1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from keelsync.operators import ordering
 from keelsync.operators.joins import salted_lookup, with_next_mark
 from keelsync.operators.ordering import SLICE, SlicedOrder
-from keelsync.operators.pivots import PLACE, Pivots
+from keelsync.operators.pivots import MAX_PIVOTS, PLACE, Pivots
 from keelsync.session import local_frame
 from tests.comparing import rows_of, values_of
 
@@ -99,6 +99,12 @@ def test_the_search_counts_the_pivots_below_each_row(spark, count):
     assert rows_of(located) == [(n, (n + 1) // 2) for n in range(-1, 2 * count + 1)]
 
 
+def test_a_filter_on_the_deepest_search_is_not_folded_into_it(spark):
+    pivots = Pivots.of_all(spark.range(MAX_PIVOTS).toDF(PLACE))
+    located = pivots.locate(spark.range(20_000).toDF(PLACE), "below")
+    assert values_of(located.where("below = 12345"), PLACE) == [12_345]
+
+
 def test_trailing_values_reach_across_blocks(spark):
     rows = spark.range(1, 9_001).withColumn("grp", F.lit("a"))
     trailing = ordering.with_trailing(rows, ["grp"], "id", F.col("id"), 3, "before")

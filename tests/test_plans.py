@@ -1,10 +1,12 @@
 """Every plan against the SQL beside it, on typical, awkward and empty tables."""
 
 import inspect
+from functools import partial
 
 import pytest
 
 from keelsync.plans.catalog import all_plans, equivalent_sql
+from keelsync.session import side_by_side
 from tests.awkward import awkward_tables, write_tables
 from tests.comparing import assert_matches_sql, query
 
@@ -13,13 +15,17 @@ EXACT = sorted(name for name, plan in PLANS.items() if equivalent_sql(plan))
 
 
 def assert_plan_matches(spark, name, data_dir):
-    assert_matches_sql(PLANS[name](spark, data_dir), data_dir, equivalent_sql(PLANS[name]))
+    try:
+        assert_matches_sql(PLANS[name](spark, data_dir), data_dir, equivalent_sql(PLANS[name]))
+    except Exception as error:
+        error.add_note(f"on the tables in {data_dir}")
+        raise
 
 
-@pytest.mark.parametrize("tables", ["typical_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", EXACT)
-def test_plan_matches_its_sql(spark, request, name, tables):
-    assert_plan_matches(spark, name, request.getfixturevalue(tables))
+def test_plan_matches_its_sql(spark, typical_dir, awkward_dir, empty_dir, name):
+    check = partial(assert_plan_matches, spark, name)
+    side_by_side(spark, check, [typical_dir, awkward_dir, empty_dir])
 
 
 @pytest.mark.parametrize("name", ["sync_until_caught_up", "batch_plan", "schedule_capacity"])

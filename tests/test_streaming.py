@@ -178,6 +178,7 @@ def test_the_split_follows_the_newest_score_not_the_last_to_arrive(spark, folder
 
     landing, live = landing_for(folder, "client_rescores"), LiveSplit(folder / "live")
     job = live.follow(clients(spark, {1: "50", 2: "40"}), landing.stream())
+    live.publish()
     assert rows_of(live.split.read(), "client_id", "split_id") == [(1, 1), (2, 2)]
     landing.land(rescores((1, 2, "60", "10:00"), (2, None, "60", "10:00")))
     job.drain()

@@ -2,6 +2,7 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from keelsync.cursor import Cursor
@@ -13,6 +14,7 @@ from keelsync.layout import EVENTS, Layout
 from keelsync.operators.cursor_audit import cursor_movements, unbacked_commits
 from keelsync.operators.run_metrics import summarize_runs
 from keelsync.session import local_frame
+from keelsync.sources.catalog import CatalogTable
 from keelsync.sources.frames import FrameSource
 from keelsync.sources.tables import KeyedTable, SnapshotTable, WatermarkDatedTable
 from tests.building import FIVE_EVENTS, at, event, events
@@ -189,6 +191,14 @@ def test_a_catalog_source_sees_rows_added_between_runs(spark, folder):
     assert job.run().loaded_rows == 3
 
 
+def test_a_catalog_destination_in_a_format_that_cannot_merge_saves_no_cursor(spark, job_over):
+    table = CatalogTable(spark, "default.plain_events", EVENTS.key, "parquet")
+    job = job_over(FIVE_EVENTS, destination=table)
+    with pytest.raises(PySparkException, match="UNSUPPORTED_FEATURE.*MERGE INTO"):
+        job.run()
+    assert (table.read().columns, job.saved_cursor()) == (EVENTS.columns, Cursor())
+
+
 def test_one_failing_job_does_not_stop_the_others(spark, folder, job_over):
     quarantine = SnapshotTable(folder / "quarantine")
     unreachable = job_over([], "unreachable")

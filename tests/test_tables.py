@@ -88,6 +88,18 @@ def test_compaction_keeps_the_rows_and_frees_the_older_folders(table, changes):
     assert not any(path in file for path in unused for file in table.read().inputFiles())
 
 
+def test_small_merges_are_gathered_without_rewriting_a_large_table(spark, folder, changes):
+    large = KeyedTable(folder, "id", compact_after=2)
+    large.replace(spark.range(20_000).withColumn("value", F.md5(F.col("id").cast("string"))))
+    whole_copy = set(large.read().inputFiles())
+    for step in range(3):
+        large.upsert(changes((7, f"step {step}"), (step, f"step {step}")))
+    assert whole_copy < set(large.read().inputFiles()) and len(large.unused_folders()) == 2
+    merged = large.read().where("value LIKE 'step%'")
+    assert rows_of(merged) == [(0, "step 0"), (1, "step 1"), (2, "step 2"), (7, "step 2")]
+    assert large.read().count() == 20_000
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, changes):
     before = rows_of(table.read())
     with pytest.raises(Exception, match="lost"):
@@ -139,6 +151,17 @@ def test_a_replayed_append_adds_nothing(spark, folder):
     assert values_of(AppendTable(folder).read(), "id") == [0, 1]
 
 
+def test_compacting_appends_keeps_the_rows_and_the_last_batch_id(spark, folder):
+    log = AppendTable(folder)
+    log.append(spark.range(1), "a")
+    log.append(spark.range(1, 2), "b")
+    log.compact()
+    log.append(spark.range(1, 2), "b")
+    log.append(spark.range(2, 3), "c")
+    assert values_of(log.read(), "id") == [0, 1, 2]
+    assert len(log.unused_folders()) == 2
+
+
 def test_writing_a_date_again_replaces_only_that_date(spark, folder):
     first, second = date(2026, 1, 1), date(2026, 1, 2)
     dated = DatedTable(folder, "day")
@@ -177,14 +200,17 @@ def test_a_row_without_a_watermark_moves_out_of_its_folder_too(spark, folder):
     assert rows_of(dated.read(), *EVENTS.columns) == [event(1, "10:00"), event(2, "10:00")]
 
 
-def test_staging_holds_a_batch_still_and_removes_only_its_own_earlier_one(spark, folder):
-    left_by_another = StagingArea(folder).replace(spark.range(1))
-    staging = StagingArea(folder)
-    staging.replace(spark.range(2))
-    staged = staging.replace(spark.range(3).withColumn("now", F.current_timestamp()))
+def test_staging_holds_a_batch_still_and_removes_only_what_this_process_staged(spark, folder):
+    StagingArea(folder, "main").replace(spark.range(1))
+    of_another_job = StagingArea(folder, "other").replace(spark.range(2))
+    restarted = StagingArea(folder, "main")
+    left_by_a_killed_process = Path(restarted.folder.path, "batch-0")
+    left_by_a_killed_process.mkdir()
+
+    staged = restarted.replace(spark.range(3).withColumn("now", F.current_timestamp()))
     assert rows_of(staged) == rows_of(staged.select("*"))
-    assert (staged.count(), left_by_another.count()) == (3, 1)
-    assert len(list(Path(staging.folder.path).iterdir())) == 2
+    assert (staged.count(), of_another_job.count()) == (3, 2)
+    assert left_by_a_killed_process.exists() and len(restarted.folder.glob("*")) == 2
 
 
 def test_a_file_is_never_created_over_another(folder):
