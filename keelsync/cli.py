@@ -7,11 +7,11 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keelsync.config import ConfigError, JobFile
+from keelsync.config import JobFile
 from keelsync.cursor import Cursor
 from keelsync.defaults import CONTACT_GROUPS, GROUP_COUNT, POLL_INTERVAL
-from keelsync.errors import DataError
 from keelsync.jobs.bulk import Backfill
 from keelsync.jobs.campaign import CallLists
 from keelsync.jobs.fleet import run_jobs
@@ -20,6 +20,7 @@ from keelsync.layout import CLIENTS, EVENTS
 from keelsync.operators.conform import project
 from keelsync.operators.quality import enforce_gate
 from keelsync.operators.reconcile import differing_rows
+from keelsync.operators.run_metrics import summarize_runs
 from keelsync.operators.split import SplitRule, split_report
 from keelsync.plans.catalog import all_plans
 from keelsync.session import build_session, materialize, scratch_folder
@@ -42,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("keelsync").setLevel(logging.INFO)
     try:
         return options.command(build_session(), options) or 0
-    except (ConfigError, DataError) as error:
+    except (FileNotFoundError, ValueError) as error:
         log.error("%s", error)
         return 1
 
@@ -68,8 +69,8 @@ def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a job's destination current from the Parquet files that land in a folder."""
     job = JobFile(spark, options.file).job(options.job)
-    files = Landing(Folder(spark, options.landing), job.layout.schema).stream()
-    follower = follow_source(job.name, files, job.destination, job.layout, job.state)
+    landing = Landing(Folder(spark, options.landing), job.layout.schema, max_bytes_per_batch=None)
+    follower = follow_source(job.name, landing.stream(), job.destination, job.layout, job.state)
     if options.drain:
         follower.drain()
     else:
@@ -97,10 +98,17 @@ def cursor(spark: SparkSession, options: argparse.Namespace) -> None:
     print(job.saved_cursor().to_json())
 
 
+def runs(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List a job's runs, newest first, with their status, loaded rows and duration."""
+    job = JobFile(spark, options.file).job(options.job)
+    attempts = job.run_log.history().where(F.col("job_name") == job.name)
+    _deliver(summarize_runs(attempts).orderBy(F.desc("run_ts")), options.output)
+
+
 def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge JSON-lines exports of events into a keyed table, and quarantine the bad lines."""
     load_export(
-        read_plain_files(Folder(spark, options.exports)),
+        read_plain_files(spark, options.exports),
         KeyedTable(Folder(spark, options.table), EVENTS.key),
         EVENTS,
         StagingArea(scratch_folder(spark, "ingest")),
@@ -170,11 +178,12 @@ def _parser() -> argparse.ArgumentParser:
 
     add(check, for_job=True)
     add(reconcile, for_job=True, gives_rows=True)
+    add(runs, for_job=True, gives_rows=True)
     sub = add(cursor, for_job=True)
     sub.add_argument("--set", metavar="JSON", help="an object with last_watermark and last_key")
 
     sub = add(ingest)
-    sub.add_argument("exports", help="a file or folder of JSON lines")
+    sub.add_argument("exports", help="a file, folder or pattern of JSON-lines files")
     sub.add_argument("table", help="the folder of the keyed table")
     sub.add_argument("quarantine", help="the folder of the table for bad lines")
 

@@ -9,51 +9,54 @@ from keelsync.cursor import Cursor
 from keelsync.errors import ConstraintViolation
 from keelsync.functions.clock import date_of
 from keelsync.functions.pairs import greatest_pair, pair_columns
-from keelsync.functions.predicates import is_between
 from keelsync.jobs.sync import SyncJob
 from keelsync.layout import Layout
 from keelsync.operators.conform import project
 from keelsync.operators.extract import backlog
 from keelsync.operators.quality import enforce_constraints
 from keelsync.sources.folders import Folder
-from keelsync.sources.tables import SnapshotTable, WatermarkDatedTable
+from keelsync.sources.tables import Notes, SnapshotTable, WatermarkDatedTable
 
 
-class Extract:
-    """A backlog in one folder per date, with its row count and greatest pair beside it."""
+class Extract(SnapshotTable):
+    """A backlog in one folder per date. Its notes give its `row_count` and its `last_pair`."""
 
     def __init__(self, folder: Folder, layout: Layout, date_column: str = "updated_date"):
+        super().__init__(folder)
         self.layout = layout
         self.date_column = date_column
-        self.rows = SnapshotTable(folder / "rows")
-        self.summary = SnapshotTable(folder / "summary")
 
-    def write(self, source: DataFrame, cursor: Cursor) -> None:
+    def take(self, source: DataFrame, cursor: Cursor) -> None:
         """Replace the extract. No cursor is saved; that is for whoever loads it."""
         dated = backlog(source, self.layout, cursor).withColumn(
             self.date_column, date_of(self.layout.watermark)
         )
-        stored = self.rows.replace(dated.hint("rebalance", self.date_column), [self.date_column])
-        self.summary.replace(
-            stored.agg(F.count("*").alias("row_count"), *pair_columns(greatest_pair(self.layout)))
-        )
+        self._write(dated.hint("rebalance", self.date_column), self._summary, [self.date_column])
+
+    def _summary(self, written: DataFrame) -> Notes:
+        count, *last = written.agg(F.count("*"), *pair_columns(greatest_pair(self.layout))).first()
+        return {"row_count": count, "last_pair": Cursor.of(*last, self.layout).to_json()}
 
 
 @dataclass
 class BackfillProgress:
-    """Where a backfill ends, the dates still to copy, and which attempt copied each other one."""
+    """A backfill's state, with dates and cursors as text.
+
+    `pending` gives the last pair of each date still to copy, `finished` the attempt that copied
+    each other date, and `copied_through` the last pair of the last of those.
+    """
 
-    end: str
-    pending: list[str]
+    pending: dict[str, str]
     finished: dict[str, int] = field(default_factory=dict)
+    copied_through: str = Cursor().to_json()
     attempts: int = 0
 
 
 class Backfill:
     """Copies a job's whole source into its dated destination, some dates at a time.
 
-    The end is fixed at the start. A row that changes later moves past it, so it is never copied
-    under two dates, and the regular sync finds it after the cursor that the backfill hands over.
+    The end of each date is fixed at the start. A row that changes later moves past the last end,
+    so it is never copied twice, and the regular sync finds it after the cursor handed over.
     Progress is kept in the destination's notes, and so is published together with the rows.
     """
 
@@ -71,23 +74,25 @@ class Backfill:
         Returns whether the backfill is complete.
         """
         if self.progress.pending or not self.table.exists():
-            self._copy(self.progress.pending[:max_dates])
+            self._copy(sorted(self.progress.pending)[:max_dates])
         if self.progress.pending:
             return False
         if self.job.saved_cursor() == Cursor():
-            self.job.commit(self._end())
+            self.job.commit(Cursor.from_json(self.progress.copied_through, self.job.layout))
         return True
 
     def _copy(self, dates: list[str]) -> None:
         layout, before = self.job.layout, self.progress
         after = BackfillProgress(
-            end=before.end,
-            pending=before.pending[len(dates) :],
+            pending={day: last for day, last in before.pending.items() if day not in dates},
             finished=before.finished | dict.fromkeys(dates, before.attempts + 1),
+            copied_through=before.pending[dates[-1]] if dates else before.copied_through,
             attempts=before.attempts + 1,
         )
-        is_due = F.col(self.table.date_column).isin([F.lit(day).cast("date") for day in dates])
-        rows = self._dated_source().where(is_due & is_between(Cursor(), self._end(), layout))
+        start, end = (Cursor.from_json(state.copied_through, layout) for state in (before, after))
+        # A row that has come late for a finished date would otherwise replace that whole date.
+        is_due = F.col(self.table.date_column).cast("string").isin(dates)
+        rows = self.table.with_date(self.job.source.between(layout, start, end)).where(is_due)
         self.table.replace_dates(
             rows, check=lambda written: enforce_constraints(written, layout), backfill=asdict(after)
         )
@@ -97,15 +102,10 @@ class Backfill:
         layout = self.job.layout
         if self.table.exists() and not self.table.read().isEmpty():
             raise ValueError(f"a backfill needs an empty destination: {self.table.folder.path}")
-        per_date = self._dated_source().groupBy(self.table.date_column).agg(greatest_pair(layout))
-        last_pairs = dict(per_date.collect())
+        dates = project(self.job.source.read(), layout).groupBy(date_of(layout.watermark))
+        last_pairs = dict(dates.agg(greatest_pair(layout)).collect())
         if None in last_pairs.values():
             raise ConstraintViolation(f"some rows lack a {layout.watermark} or a {layout.key}")
-        end = Cursor.of(*last_pairs[max(last_pairs)], layout) if last_pairs else Cursor()
-        return BackfillProgress(end.to_json(), [day.isoformat() for day in sorted(last_pairs)])
-
-    def _dated_source(self) -> DataFrame:
-        return self.table.with_date(project(self.job.source.read(), self.job.layout))
-
-    def _end(self) -> Cursor:
-        return Cursor.from_json(self.progress.end, self.job.layout)
+        return BackfillProgress(
+            {str(day): Cursor.of(*last, layout).to_json() for day, last in last_pairs.items()}
+        )

@@ -9,6 +9,7 @@ from keelsync.functions.predicates import is_complete
 from keelsync.layout import Layout
 from keelsync.operators import merge
 from keelsync.operators.conform import ACCEPTED, conform_json, project
+from keelsync.operators.joins import sized_lookup
 from keelsync.operators.quality import batch_verdicts, enforce_gate
 from keelsync.session import local_frame, materialize
 from keelsync.sources.staging import StagingArea
@@ -49,7 +50,8 @@ def load_batches(
     """
     staged = staging.replace(records.select("batch_id", *layout.columns))
     verdicts = materialize(batch_verdicts(staged, layout, "batch_id"))
-    accepted = staged.join(verdicts.where(~F.col("is_refused")), "batch_id", "left_semi")
+    judged = sized_lookup(staged, verdicts, ["batch_id"], F.struct(*layout.checked_columns))
+    accepted = judged.where(~F.col("is_refused")).select(*staged.columns)
     last_rows = merge.latest_per_key(accepted, [layout.key], ["batch_id"])
     table.upsert(last_rows.withColumnRenamed("batch_id", "last_batch_id"))
     batch_log.append(verdicts)

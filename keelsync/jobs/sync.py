@@ -31,21 +31,27 @@ log = logging.getLogger(__name__)
 class Source(Protocol):
     """A table with one current row per key, such as a `FrameSource` or a `DatabaseTable`."""
 
-    def read(self) -> DataFrame: ...
+    def read(self) -> DataFrame:
+        """All rows."""
 
-    def extract(
-        self, layout: Layout, cursor: Cursor, size: int | None, start: Cursor
-    ) -> DataFrame: ...
+    def between(self, layout: Layout, start: Cursor, end: Cursor | None) -> DataFrame:
+        """The declared columns of the rows after `start`, through `end` if one is given."""
+
+    def extract(self, layout: Layout, cursor: Cursor, size: int | None, start: Cursor) -> DataFrame:
+        """The same through the row `size` places after `cursor`. A look-back starts before it."""
 
 
 class Destination(Protocol):
     """A table with an all-or-nothing upsert, such as a `KeyedTable` or a `DatabaseTable`."""
 
-    def read(self) -> DataFrame: ...
+    def read(self) -> DataFrame:
+        """All rows."""
 
-    def create_if_absent(self, rows: DataFrame) -> bool: ...
+    def create_if_absent(self, rows: DataFrame) -> bool:
+        """Start the table with `rows`, unless it exists. Returns whether it was created."""
 
-    def upsert(self, changes: DataFrame) -> object: ...
+    def upsert(self, changes: DataFrame) -> object:
+        """Overwrite the columns of `changes` for known keys, and insert the other keys."""
 
 
 @dataclass(frozen=True)
@@ -90,7 +96,7 @@ class SyncJob:
         self.run_log.begin(run_ts, try_number)
         batch = self.load()
         report = self.commit(batch.cursor)
-        log.info("%s loaded %d rows and is at %s", self.name, batch.row_count, batch.cursor)
+        log.info("%s loaded %d rows through %s", self.name, batch.row_count, batch.cursor.to_json())
         return RunReport(batch.rows, batch.row_count, report.total_rows, batch.cursor)
 
     def run_until_caught_up(self) -> Iterator[RunReport]:

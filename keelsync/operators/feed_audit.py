@@ -14,6 +14,7 @@ from keelsync.functions.clock import date_of, seconds_between, window_start
 from keelsync.functions.pairs import pair_of
 from keelsync.functions.predicates import any_null, is_complete, is_true
 from keelsync.layout import Layout
+from keelsync.operators.joins import sized_lookup
 from keelsync.operators.ordering import SlicedOrder, max_before
 from keelsync.session import materialize
 
@@ -49,9 +50,9 @@ def late_arrivals(
     # Within a window a key's records are taken oldest first, and of equal watermarks the earlier
     # window ranks higher. So only a record from an earlier window can outrank a later one.
     rank = F.struct(F.col(watermark), (-F.col("poll_no")).alias("earliness"))
-    ranked = SlicedOrder(records, ["window_start", watermark, "delivery_id"], [key]).measure(
-        records.distinct().join(polls, "window_start"), best_before=max_before(rank)
-    )
+    polled = sized_lookup(records.distinct(), polls, ["window_start"], spread_by="delivery_id")
+    order = SlicedOrder(records, ["window_start", watermark, "delivery_id"], [key])
+    ranked = order.measure(polled, best_before=max_before(rank))
     return ranked.where(pair_of(layout) <= F.col("cursor")).select(
         "delivery_id",
         key,

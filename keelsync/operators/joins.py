@@ -9,9 +9,11 @@ from keelsync.operators.ordering import following, in_order
 from keelsync.operators.pivots import MAX_PIVOTS, PLACE, Pivots
 from keelsync.session import materialize
 
+_MAX_BROADCAST_ROWS = 500_000
+
 
 def salted_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Column | str
 ) -> DataFrame:
     """Left-join `rows` to a table with one row per key, spreading each key over many tasks.
 
@@ -22,8 +24,20 @@ def salted_lookup(
     salted_key = [*on, "_salt"]
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(*salted_key).distinct().join(lookup, list(on))
-    looked_up = [name for name in lookup.columns if name not in on]
-    return salted.join(copies, salted_key, "left").select(*rows.columns, *looked_up)
+    return _rows_first(rows, salted.join(copies, salted_key, "left").drop("_salt"))
+
+
+def sized_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Column | str,
+    max_broadcast_rows: int = _MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """`salted_lookup` on a stored table of a few short columns, or a broadcast if it is small."""
+    if lookup.count() > max_broadcast_rows:
+        return salted_lookup(rows, lookup, on, spread_by)
+    return _rows_first(rows, rows.join(F.broadcast(lookup), list(on), "left"))
 
 
 def with_next_mark(
@@ -51,3 +65,8 @@ def with_next_mark(
     )
     matched = in_order(mixed, ["_at", F.isnotnull("_mark")], **{name: following(F.col("_mark"))})
     return matched.where(F.isnull("_mark")).drop("_at", "_mark")
+
+
+def _rows_first(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    """Undo the move of the join columns to the front."""
+    return joined.select(*dict.fromkeys(rows.columns + joined.columns))

@@ -10,6 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelsync.functions.arithmetic import single_bit
 from keelsync.functions.predicates import any_of
 
 # Each key sets one bit in each 64-bit word of its block. At 16 bits per key, about one absent key
@@ -42,5 +43,4 @@ def _block(key: str, blocks: int) -> Column:
 
 
 def _bit(key: str, word: int) -> Column:
-    position = F.shiftright(F.xxhash64(F.lit("bits"), key), 6 * word).bitwiseAND(63)
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
+    return single_bit(F.shiftright(F.xxhash64(F.lit("bits"), key), 6 * word))

@@ -5,10 +5,12 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from keelsync.cursor import Cursor
 from keelsync.defaults import POLL_INTERVAL
 from keelsync.errors import ConstraintViolation, QualityCheckFailed
+from keelsync.functions.arithmetic import single_bit
 from keelsync.functions.clock import window_start
 from keelsync.functions.pairs import pair_of
 from keelsync.functions.predicates import any_null, is_after
@@ -71,7 +73,12 @@ def gate_report(table: DataFrame, layout: Layout) -> DataFrame:
 
 
 def enforce_gate(table: DataFrame, layout: Layout) -> GateReport:
-    """Run `gate_report` and raise `QualityCheckFailed` at the first check that fails."""
+    """Give the `gate_report` of a sound table, or raise `QualityCheckFailed` with it."""
+    if isinstance(table.schema[layout.key].dataType, IntegralType):
+        total_rows, sound_keys = _count_rows_and_sound_keys(table, layout)
+        if total_rows == sound_keys:
+            return GateReport(total_rows, 0, 0, PASSED)
+
     report = GateReport(*gate_report(table, layout).first())
     if report.duplicate_keys:
         sample = dict(lowest_repeated_keys(table, layout.key).collect())
@@ -158,6 +165,20 @@ def checks_by_load_window(
     )
 
 
+def _count_rows_and_sound_keys(table: DataFrame, layout: Layout) -> tuple[int, int]:
+    """All rows, and the distinct integer keys that have a watermark; equal in a sound table.
+
+    Every run checks the whole destination, so this is made cheap: keys are shuffled as single
+    bits, 64 neighbours to a word.
+    """
+    key = F.col(layout.key).cast("bigint")
+    bit = F.when(~any_null(layout.checked_columns), single_bit(key))
+    words = table.groupBy(F.shiftright(key, 6)).agg(
+        F.count("*").alias("_rows"), F.bit_count(F.bit_or(bit)).alias("_keys")
+    )
+    return words.agg(_total("_rows"), _total("_keys")).first()
+
+
 def _profile_keys(rows: DataFrame, layout: Layout) -> DataFrame:
     """Per key: its rows, its nulls in each required column and its latest watermark."""
     return rows.groupBy(layout.key).agg(

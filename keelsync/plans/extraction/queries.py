@@ -40,8 +40,8 @@ def filter_after_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job's whole backlog, as written to one folder per date for a bulk load."""
     workspace = Workspace(spark, data_dir)
     dump = Extract(workspace.folder / "extract", EVENTS)
-    dump.write(workspace.table("src_events"), saved_cursor(spark, data_dir))
-    return dump.rows.read()
+    dump.take(workspace.table("src_events"), saved_cursor(spark, data_dir))
+    return dump.read()
 
 
 def initial_batch(spark: SparkSession, data_dir: str) -> DataFrame:

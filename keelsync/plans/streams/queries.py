@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelsync.cursor import Cursor
+from keelsync.defaults import BATCH_SIZE
 from keelsync.functions.hashing import is_sampled
 from keelsync.functions.predicates import is_between
 from keelsync.layout import EVENTS
@@ -29,11 +30,12 @@ def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     destination, source = workspace.stored_copy(), workspace.table("src_events")
     workspace.adopt_main_cursor()
-    landing = Landing(workspace.folder / "landing", EVENTS.schema)
+    landing = Landing(workspace.folder / "landing", EVENTS.schema, max_bytes_per_batch=None)
     files = landing.stream()
     job = replication.follow_source(MAIN_JOB, files, destination, EVENTS, workspace.state)
 
-    stop = batch_end(source, EVENTS, Cursor(), size=source.count() * 3 // 4 + 1)
+    # The first delivery ends half a batch past the saved cursor, if need be inside a tie.
+    stop = batch_end(source, EVENTS, workspace.cursors.load(MAIN_JOB, EVENTS), BATCH_SIZE // 2)
     _replay(job, {landing: _parts(source, is_between(Cursor(), stop, EVENTS))})
     return with_cursor(destination.read(), workspace.cursors.load(MAIN_JOB, EVENTS))
 

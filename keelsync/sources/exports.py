@@ -1,6 +1,6 @@
 """JSON-lines export files, read as raw lines: `line_id`, `file_name` and `line_text`."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelsync.operators.ordering import in_order, row_number
@@ -11,9 +11,9 @@ from keelsync.sources.folders import Folder
 _ESCAPES = [("%", "%25"), ("\t", "%09"), ("\n", "%0A"), ("\r", "%0D")]
 
 
-def read_plain_files(folder: Folder) -> DataFrame:
+def read_plain_files(spark: SparkSession, path: str) -> DataFrame:
     """The lines of ordinary text files, numbered from 1 by file path and then by position."""
-    lines = folder.spark.read.text(folder.path).select(
+    lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("scan_order"),

@@ -14,6 +14,9 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        # Hadoop would read these as a pattern, and so would not find what was stored here.
+        if set(self.path) & set("*?[]{}\\"):
+            raise ValueError(f"a folder's path may not hold wildcard characters: {self.path}")
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")

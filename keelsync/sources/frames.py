@@ -42,13 +42,17 @@ class FrameSource:
 
         return cls(read, date_column)
 
-    def extract(
-        self, layout: Layout, cursor: Cursor, size: int | None, start: Cursor
-    ) -> DataFrame:
-        """The rows from `start` through the `size`-th row after `cursor`."""
+    def between(self, layout: Layout, start: Cursor, end: Cursor | None) -> DataFrame:
+        return self._cut(self.read(), layout, start, end)
+
+    def extract(self, layout: Layout, cursor: Cursor, size: int | None, start: Cursor) -> DataFrame:
         rows = self.read()
+        end = batch_end(self._cut(rows, layout, cursor, None), layout, Cursor(), size)
+        return self._cut(rows, layout, start, end)
+
+    def _cut(self, rows: DataFrame, layout: Layout, start: Cursor, end: Cursor | None) -> DataFrame:
         if self.date_column and start.watermark is not None:
-            watermark, _ = start.literals(layout)
-            rows = rows.where(F.col(self.date_column) >= date_of(watermark))
-        end = batch_end(rows, layout, cursor, size)
+            rows = rows.where(F.col(self.date_column) >= date_of(start.literals(layout)[0]))
+        if self.date_column and end is not None:
+            rows = rows.where(F.col(self.date_column) <= date_of(end.literals(layout)[0]))
         return project(rows, layout).where(is_between(start, end, layout))

@@ -11,7 +11,11 @@ _MAX_BYTES_PER_BATCH = 256 * 2**30
 
 
 class Landing:
-    """Parquet files with a declared schema. Each micro-batch takes the oldest unread files."""
+    """Parquet files with a declared schema. Each micro-batch takes the oldest unread files.
+
+    The files of one delivery are in no order. A stream that depends on order must take them
+    together, with a `max_bytes_per_batch` of None.
+    """
 
     def __init__(
         self,

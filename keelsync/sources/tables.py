@@ -25,10 +25,12 @@ from keelsync.sources.folders import Folder
 
 VERSION = "table_version"
 
-_NOTES = "_notes.json"
+# The first file of a version claims its number, and the last publishes it and holds its notes.
+_CLAIM = "_STARTED"
 _MARKER = "_COMMITTED"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+Notes = dict[str, Any]
 Check = Callable[[DataFrame], object]
 
 
@@ -48,7 +50,7 @@ class VersionedTable(ABC):
         folders = [self._at(version) for version in self._used()]
         return self._load(folders, self._schema()).drop(VERSION)
 
-    def notes(self) -> dict[str, Any]:
+    def notes(self) -> Notes:
         """What writes have recorded. Notes are published with their rows and kept until changed."""
         newest = self._newest()
         return self._notes_of(newest) if newest else {}
@@ -71,8 +73,8 @@ class VersionedTable(ABC):
         path = self.folder.last_match(f"{VERSION}=*/{_MARKER}")
         return _version_in(path) if path else 0
 
-    def _notes_of(self, version: int) -> dict[str, Any]:
-        return json.loads(self._at(version).read_text(_NOTES))
+    def _notes_of(self, version: int) -> Notes:
+        return json.loads(self._at(version).read_text(_MARKER))
 
     def _at(self, version: int) -> Folder:
         return self.folder / f"{VERSION}={version:08d}"
@@ -80,23 +82,30 @@ class VersionedTable(ABC):
     def _write(
         self,
         rows: DataFrame,
-        notes: dict[str, Any],
+        notes: Notes | Callable[[DataFrame], Notes],
         partition_by: Sequence[str] = (),
         check: Check | None = None,
     ) -> int:
         """Write a new version, and publish it unless `check` raises on the rows as written."""
-        started = self.folder.last_match(f"{VERSION}=*")
+        builds_on, started = self._newest(), self.folder.last_match(f"{VERSION}=*")
         version = _version_in(started) + 1 if started else 1
         target = self._at(version)
-        # Creating the notes claims the number, so the files of two writers never mix.
-        all_notes = self.notes() | {"schema": rows.schema.jsonValue()} | notes
-        target.create_text(_NOTES, json.dumps(all_notes))
+        target.create_text(_CLAIM, "")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         writer = writer.format(self.file_format).options(**self.file_options)
         writer.mode("append").partitionBy(*partition_by).save(target.path)
+
+        def written() -> DataFrame:
+            return self._load([target], rows.schema).drop(VERSION)
+
         if check is not None:
-            check(self._load([target], rows.schema).drop(VERSION))
-        target.create_text(_MARKER, "")
+            check(written())
+        if callable(notes):
+            notes = notes(written())
+        if self._newest() != builds_on:
+            raise FileExistsError(f"a second writer has changed {self.folder.path} meanwhile")
+        all_notes = self.notes() | {"schema": rows.schema.jsonValue()} | notes
+        target.create_text(_MARKER, json.dumps(all_notes))
         return version
 
     def _schema(self) -> T.StructType:
@@ -232,10 +241,8 @@ class KeyedTable(VersionedTable):
         rows = scan(versions[-1:])
         if len(versions) > 1:
             later = scan(versions[1:]).select(self.key, VERSION).toDF("_key", "_version")
-            # Copies of a key that is on both sides would otherwise all be compared with each other.
-            later = later.distinct() if len(versions) > 2 else later
             is_hidden = (F.col(self.key) == F.col("_key")) & (F.col(VERSION) < F.col("_version"))
-            rows = scan(versions[:-1]).join(later, is_hidden, "left_anti").union(rows)
+            rows = scan(versions[:-1]).join(later.distinct(), is_hidden, "left_anti").union(rows)
         return rows.drop(VERSION)
 
     def _used(self) -> list[int]:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from keelsync.jobs.loads import load_newer
 from keelsync.layout import CLIENTS
 from keelsync.operators.split import RESCORE_ORDER, SplitRule, rank_clients
-from keelsync.session import materialize
 from keelsync.sources.folders import Folder
+from keelsync.sources.staging import StagingArea
 from keelsync.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from keelsync.streaming.runner import StreamJob
 
@@ -25,6 +25,7 @@ class LiveSplit:
         self.clients = KeyedTable(folder / "clients", CLIENTS.key)
         self.split = SnapshotTable(folder / "split")
         self.quarantine = AppendTable(folder / "quarantine")
+        self._staging = StagingArea(folder)
 
     def follow(self, first_clients: DataFrame, rescores: DataFrame) -> StreamJob:
         """The stream job. A new table starts as `first_clients`, older than any score."""
@@ -34,7 +35,7 @@ class LiveSplit:
 
     def publish(self) -> None:
         """Split the clients as they are now. The stream does this after every micro-batch."""
-        ranked = rank_clients(materialize(self.clients.read().select(*CLIENTS.columns)))
+        ranked = rank_clients(self._staging.replace(self.clients.read().select(*CLIENTS.columns)))
         self.split.replace(self.rule.deal(ranked).drop("rn"))
 
     def _apply(self, rows: DataFrame, batch_id: str) -> None:

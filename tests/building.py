@@ -36,11 +36,11 @@ def feed(spark: SparkSession, deliveries: dict[int, tuple], landed: str = "12:00
     return local_frame(spark, rows, SCHEMAS["event_feed"])
 
 
-# Five events in cursor order, of which 3 and 4 tie on the watermark.
+# The five demo events, in cursor order. Events 3 and 4 tie on the watermark.
 FIVE_EVENTS = [
-    event(1, "09:05"),
-    event(2, "09:15"),
-    event(3, "09:20"),
-    event(4, "09:20"),
-    event(5, "09:40"),
+    (1, at("09:00"), '{"type":"signup"}', at("09:05")),
+    (2, at("09:10"), '{"type":"purchase"}', at("09:15")),
+    (3, at("09:20"), '{"type":"refund"}', at("09:20")),
+    (4, at("09:25"), '{"type":"purchase"}', at("09:20")),
+    (5, at("09:30"), '{"type":"support"}', at("09:40")),
 ]

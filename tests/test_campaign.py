@@ -1,4 +1,5 @@
 import csv
+from decimal import Decimal
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
@@ -12,8 +13,17 @@ from keelsync.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from tests.building import clients
 from tests.comparing import rows_of, values_of
 
-# Eight clients in rank order, of whom 102 and 103 tie on score.
-SCORES = {101: "99", 102: "95", 103: "95", 104: "90", 105: "88", 106: "81", 107: "75", 108: "72"}
+# The scores of the eight demo clients, in rank order. Clients 102 and 103 tie.
+SCORES = {
+    101: "99.50",
+    102: "95.00",
+    103: "95.00",
+    104: "90.25",
+    105: "88.00",
+    106: "81.30",
+    107: "75.00",
+    108: "72.10",
+}
 
 
 def test_the_report_lists_contacts_first_and_best_first(spark):
@@ -39,9 +49,9 @@ def test_equal_scores_are_dealt_in_order_of_id(spark, count):
 def test_the_group_count_and_the_contact_groups_can_be_chosen(spark):
     balance = score_balance(clients(spark, SCORES), SplitRule(groups=3, contact_groups=[2]))
     assert rows_of(balance, "split_id", "is_contact", "client_count", "median_score") == [
-        (1, False, 3, 90),
-        (2, True, 3, 88),
-        (3, False, 2, 81),
+        (1, False, 3, Decimal("90.25")),
+        (2, True, 3, Decimal("88.00")),
+        (3, False, 2, Decimal("81.30")),
     ]
 
 

@@ -51,6 +51,7 @@ def test_a_job_is_run_inspected_and_rewound(spark, tmp_path, run, job_file):
     assert run("sync", job_file, "main") == (0, "main: loaded, 3 rows committed")
     assert json.loads(run("cursor", job_file, "main")[1])["last_key"] == 3
     assert run("check", job_file, "main") == (0, "main: 3 rows passed")
+    assert "committed" in run("runs", job_file, "main")[1]
     run("reconcile", job_file, "main", "--output", tmp_path / "differences")
     differences = spark.read.parquet(str(tmp_path / "differences"))
     assert rows_of(differences, "event_id", "will_heal") == [(4, True), (5, True)]
@@ -66,6 +67,8 @@ def test_bad_data_and_bad_settings_give_a_failing_exit_code(spark, tmp_path, run
     events(spark, [event(1, "09:00")]).write.mode("append").parquet(str(tmp_path / "source"))
     assert run("sync", job_file, "main") == (1, "main: refused, 0 rows committed")
     assert run("sync", job_file, "unknown")[0] == 1
+    assert run("sync", tmp_path / "missing.toml")[0] == 1
+    assert run("backfill", job_file, "main")[0] == 1
     assert run("cursor", job_file, "main", "--set", "yesterday")[0] == 1
 
 

@@ -78,7 +78,7 @@ def test_loading_export_files_again_changes_nothing(folder, table):
     (exports / "b.jsonl").write_text(export_line(1, "07:00", "later"))
     quarantine = SnapshotTable(folder / "quarantine")
     for _ in range(2):
-        lines = read_plain_files(folder / "exports")
+        lines = read_plain_files(folder.spark, f"{exports}/*.jsonl")
         loads.load_export(lines, table, EVENTS, StagingArea(folder), quarantine)
         assert rows_of(table.read())[:2] == [
             (*event(1, "07:00", "later"), 4), (*FIVE_EVENTS[1], None)
@@ -129,7 +129,7 @@ def test_a_mirror_whose_counts_disagree_is_not_published(spark, table):
 
 
 def test_each_migration_is_applied_once_and_in_order(spark, table):
-    add = Migration(2, lambda rows: rows.withColumn("size", F.length("payload")))
+    add = Migration(2, lambda rows: rows.withColumn("size", F.lit(5)))
     double = Migration(3, lambda rows: rows.withColumn("size", F.col("size") * 2))
     assert maintenance.migrate_table(table, [double, add]) == [2, 3]
     table.upsert(events(spark, [event(5, "10:00"), event(6, "10:00")]))

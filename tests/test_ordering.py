@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelsync.operators import ordering
-from keelsync.operators.joins import salted_lookup, with_next_mark
+from keelsync.operators.joins import sized_lookup, with_next_mark
 from keelsync.operators.ordering import SLICE, SlicedOrder
 from keelsync.operators.pivots import MAX_PIVOTS, PLACE, Pivots
 from keelsync.session import local_frame
@@ -127,10 +127,10 @@ def test_each_row_gets_the_lowest_mark_at_or_above_it(spark, max_inline_marks):
     ]
 
 
-def test_a_salted_lookup_equals_a_left_join(spark):
+@pytest.mark.parametrize("max_broadcast_rows", [4, 3], ids=["broadcast", "salted"])
+def test_a_lookup_equals_a_left_join(spark, max_broadcast_rows):
     rows = local_frame(spark, skewed_rows(300), SCHEMA)
-    lookup = local_frame(
-        spark, [("hot", 1), ("a", 2), (None, 3), ("unused", 4)], "grp string, n int"
-    )
-    salted = salted_lookup(rows, lookup, ["grp"], spread_by="place")
-    assert rows_of(salted) == rows_of(rows.join(lookup, "grp", "left"))
+    numbers = [("hot", 1), ("a", 2), (None, 3), ("unused", 4)]
+    lookup = local_frame(spark, numbers, "grp string, n int")
+    looked_up = sized_lookup(rows, lookup, ["grp"], "place", max_broadcast_rows)
+    assert rows_of(looked_up) == rows_of(rows.join(lookup, "grp", "left"))

@@ -12,6 +12,14 @@ def test_sound_tables_pass_the_gate(spark, rows):
     assert enforce_gate(events(spark, rows), EVENTS) == (len(rows), 0, 0, "passed")
 
 
+@pytest.mark.parametrize("repeated", [-(2**63), -1, 0, 63, 64, 2**63 - 1])
+def test_one_repeat_is_found_among_neighbouring_keys(spark, repeated):
+    rows = [event(key, "09:00") for key in [-(2**63), *range(-130, 130), 2**63 - 1]]
+    assert enforce_gate(events(spark, rows), EVENTS).total_rows == 262
+    with pytest.raises(QualityCheckFailed, match=f"{{{repeated}: 2}}"):
+        enforce_gate(events(spark, [*rows, event(repeated, "10:00")]), EVENTS)
+
+
 def test_two_null_keys_fail_as_a_repeated_key(spark):
     with pytest.raises(QualityCheckFailed, match="repeated") as failure:
         enforce_gate(events(spark, [event(None, "09:00"), event(None, "10:00")]), EVENTS)

@@ -220,11 +220,12 @@ def test_one_failing_job_does_not_stop_the_others(spark, folder, job_over):
 def test_a_new_extract_replaces_the_old_one(spark, folder):
     extract = Extract(folder, EVENTS)
     source = events(spark, [*FIVE_EVENTS, event(0, "09:00", day=2)])
-    extract.write(source, Cursor())
-    extract.write(source, Cursor(at("09:20"), 3))
-    assert values_of(extract.rows.read(), "event_id") == [0, 4, 5]
-    assert rows_of(extract.summary.read()) == [(3, at("09:00", day=2), 0)]
-    folders = {Path(file).parent.name for file in extract.rows.read().inputFiles()}
+    extract.take(source, Cursor())
+    extract.take(source, Cursor(at("09:20"), 3))
+    assert values_of(extract.read(), "event_id") == [0, 4, 5]
+    notes = extract.notes()
+    assert (notes["row_count"], notes["last_pair"]) == (3, Cursor(at("09:00", day=2), 0).to_json())
+    folders = {Path(file).parent.name for file in extract.read().inputFiles()}
     assert folders == {"updated_date=2026-01-01", "updated_date=2026-01-02"}
 
 
@@ -237,7 +238,8 @@ def test_a_backfill_resumes_and_hands_changed_rows_to_the_regular_sync(folder, j
     finished_files = set(table.read().inputFiles())
 
     changed = [event(1, "10:00", "second", day=3), *source[1:]]
-    second = job_over(changed, destination=table)
+    too_late_for_its_date = event(9, "23:00", day=1)
+    second = job_over([*changed, too_late_for_its_date], destination=table)
     assert Backfill(second).run()
     assert finished_files < set(table.read().inputFiles())
     assert rows_of(table.read(), *EVENTS.columns) == source

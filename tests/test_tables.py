@@ -120,6 +120,15 @@ def test_rows_that_fail_their_check_are_never_published(table, changes):
     assert "remark" not in table.notes()
 
 
+def test_a_write_that_a_second_writer_overtook_is_not_published(table, changes):
+    def second_writer(_written):
+        KeyedTable(table.folder, "id").upsert(changes((3, "theirs")))
+
+    with pytest.raises(FileExistsError, match="second writer"):
+        table.replace(changes((9, "mine")), check=second_writer)
+    assert values_of(table.read(), "id") == [1, 2, 3]
+
+
 def test_a_reader_keeps_the_state_that_it_opened(table, changes):
     opened = table.read()
     table.upsert(changes((1, "new")))
@@ -219,3 +228,9 @@ def test_a_file_is_never_created_over_another(folder):
         folder.create_text("note", "second")
     assert folder.read_text("note") == "first"
     assert folder.glob("*") == ["note"]
+
+
+def test_a_path_that_would_be_read_as_a_pattern_is_refused(folder):
+    with pytest.raises(ValueError, match="wildcard"):
+        folder / "copy[1]"
+    assert folder.for_job("copy[1]").path.endswith("job-copy%5B1%5D")
