@@ -11,6 +11,11 @@ def text_digest(text: Column | str) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """A `text_digest` of several values together, in which null differs from every text."""
+    return text_digest(F.to_json(F.array(*(F.col(name).cast("string") for name in columns))))
+
+
 def set_checksum(columns: Sequence[str]) -> Column:
     """Aggregate: a 128-bit checksum of distinct rows that does not depend on their order."""
     # The hash skips nulls, so each value is followed by a flag that says whether it is one.

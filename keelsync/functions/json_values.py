@@ -1,10 +1,10 @@
 """Strict reading of JSON objects without leaving the JVM.
 
-Spark's JSON functions ignore text after the first value, and read the number 7 and the string
-"7" alike. Two small changes to the text make `from_json` tell these apart:
+Spark's JSON functions ignore text after the first value, read the number 7 and the string "7"
+alike, and pass fractions through a double. Two small changes to the text put that right:
 
-* Every string gets a mark as its first character. A *token* is a value as `from_json` then gives
-  it: a marked string, the compact text of any other value, or null.
+* Every string gets a mark in front, and every number becomes a string with the mark behind. A
+  *token* is a value as `from_json` then gives it: such a string, other compact JSON, or null.
 * The text becomes the first item of a list whose second item has an unmarked name. No text can
   forge that item, so it is found in second place only behind exactly one whole value.
 
@@ -20,8 +20,10 @@ from pyspark.sql import types as T
 _MARK = "s"
 _END = "end"
 _CORRUPT = "corrupt"
-# A string from behind its opening quote. Nothing in it backtracks, so long texts are safe.
-_STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
+# The inside of a string, and a number that is not used as a name. Neither backtracks, so texts of
+# any length are safe.
+_STRING = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"(?<![\d.])(?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?!\s*+:)"
 _ALL_FIELDS = T.MapType(T.StringType(), T.StringType())
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -82,13 +84,14 @@ def string_value(token: Column) -> Column:
 
 
 def number_text(token: Column) -> Column:
-    """The text of a JSON number, and null for any other kind."""
-    return F.when(kind_of(token) == "number", token)
+    """A JSON number exactly as it is written, and null for any other kind."""
+    return F.when(kind_of(token) == "number", F.substring_index(token, _MARK, 1))
 
 
 def compact_text(token: Column) -> Column:
     """The JSON text, without white space, of a value that is not a string."""
-    return F.regexp_replace(token, f'"{_MARK}{_STRING_REST}', '"$1')
+    marked_value = f'("){_MARK}({_STRING}")|"([^{_MARK}]++){_MARK}"'
+    return F.coalesce(number_text(token), F.regexp_replace(token, marked_value, "$1$2$3"))
 
 
 def parse_integer(text: Column, data_type: T.DataType | str = "bigint") -> Column:
@@ -102,7 +105,7 @@ def parse_matching(text: Column, pattern: str, data_type: T.DataType | str) -> C
 
 
 def _with_object(rows: DataFrame, text: Column | str, shape: T.DataType, name: str) -> DataFrame:
-    marked = F.regexp_replace(text, f'"{_STRING_REST}', f'"{_MARK}$1')
+    marked = F.regexp_replace(text, f'"({_STRING})"?|({_NUMBER})', f'"$2{_MARK}$1"')
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(f',{{"{_END}":0}}]}}'))
     schema = T.StructType().add("items", T.ArrayType(shape)).add(_CORRUPT, T.StringType())
     # Filters are not pushed through a generator, so each text is parsed only once.

@@ -1,4 +1,4 @@
-"""Fitting, judging and storing the logistic models that the other modules here use."""
+"""Fitting and rating the logistic models that the other modules here use."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -11,9 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelsync.operators.ordering import SlicedOrder, sum_before
-from keelsync.session import local_frame
-from keelsync.sources.folders import Folder
-from keelsync.sources.tables import SnapshotTable
 
 _RIDGE_PENALTY = 0.01
 
@@ -44,23 +41,6 @@ class Classifier:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
-class ModelStore:
-    """One model's stored tables: its parameters, its predictions and its held-out quality."""
-
-    def __init__(self, folder: Folder):
-        self.model = SnapshotTable(folder / "model")
-        self.predictions = SnapshotTable(folder / "predictions")
-        self.quality = SnapshotTable(folder / "quality")
-
-    def save_classifiers(self, **classifiers: Classifier) -> None:
-        rows = [(name, each.intercept, dict(each.weights)) for name, each in classifiers.items()]
-        schema = "name string, intercept double, weights map<string, double>"
-        self.model.replace(local_frame(self.model.folder.spark, rows, schema))
-
-    def load_classifiers(self) -> dict[str, Classifier]:
-        return {name: Classifier(*parameters) for name, *parameters in self.model.read().collect()}
-
-
 def areas_under_roc(scored: DataFrame, label: str, predictors: Sequence[str]) -> DataFrame:
     """Per `predictor` column, the exact area under its ROC curve; null unless both outcomes occur.
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from keelsync.functions.clock import moment
 from keelsync.functions.hashing import is_sampled
-from keelsync.models.classifier import Classifier, ModelStore, areas_under_roc
+from keelsync.models.classifier import Classifier, areas_under_roc
+from keelsync.models.store import ModelStore
 from keelsync.operators.ordering import group_size
 from keelsync.operators.outcomes import with_orders
 from keelsync.operators.split import SplitRule, rank_clients

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from keelsync.defaults import BATCH_SIZE
 from keelsync.functions.arithmetic import divide_down
 from keelsync.functions.tries import has_outcome, is_counted_load, is_decided, try_seconds
-from keelsync.models.classifier import Classifier, ModelStore, areas_under_roc
+from keelsync.models.classifier import Classifier, areas_under_roc
+from keelsync.models.store import ModelStore
 from keelsync.operators.ordering import group_size, in_order, row_number, sum_before, with_trailing
 from keelsync.session import materialize
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelsync.functions.clock import moment, window_start
-from keelsync.models.classifier import ModelStore
+from keelsync.models.store import ModelStore
 from keelsync.session import materialize
 
 _HOUR = timedelta(hours=1)

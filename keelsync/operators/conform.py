@@ -83,7 +83,7 @@ def _json_value(token: Column, data_type: T.DataType) -> Column:
         return F.coalesce(string, flag, js.compact_text(token))
     if isinstance(data_type, T.BooleanType):
         return F.when(js.kind_of(token) == "boolean", token == "true")
-    digits = F.coalesce(string, token)
+    digits = F.coalesce(string, js.number_text(token))
     if isinstance(data_type, T.IntegralType):
         return js.parse_integer(digits, data_type)
     if isinstance(data_type, T.FractionalType):

@@ -30,7 +30,7 @@ def decode_cursors(commits: DataFrame) -> DataFrame:
     watermark_token, key_token = (saved[name] for name in _FIELDS)
     watermark_text = js.string_value(watermark_token)
     watermark = js.parse_matching(watermark_text, js.DATE_AND_TIME, "timestamp_ntz")
-    key = js.parse_integer(key_token)
+    key = js.parse_integer(js.number_text(key_token))
     is_readable = (
         saved.isNotNull()
         & (watermark_token.isNull() | watermark.isNotNull())

@@ -18,7 +18,10 @@ from keelsync.operators.pivots import PLACE, Pivots
 
 SLICE = "_slice"
 
-_ROWS_PER_SLICE = 500_000
+# There is one slice per core, unless that would make slices smaller or larger than this.
+_MIN_SLICE_ROWS = 5_000
+_MAX_SLICE_ROWS = 500_000
+_FEWEST_SLICES = 8
 _ROWS_PER_BLOCK = 4_096
 
 
@@ -115,7 +118,8 @@ class SlicedOrder:
         self._group_by = list(group_by)
         row_count = like.count() if row_count is None else row_count
         cores = like.sparkSession.sparkContext.defaultParallelism
-        slices = max(cores, math.ceil(row_count / _ROWS_PER_SLICE))
+        worth_a_core = max(_FEWEST_SLICES, row_count // _MIN_SLICE_ROWS)
+        slices = max(min(cores, worth_a_core), math.ceil(row_count / _MAX_SLICE_ROWS))
         places = like.select(self._place().alias(PLACE))
         self._pivots = Pivots.of_sample(places, row_count, slices - 1)
 

@@ -13,6 +13,8 @@ ORDER_TYPE = "order"
 
 # Amounts of this size or more are taken for errors and add no revenue.
 _AMOUNT_LIMIT = 1e9
+# Smaller amounts come to no cents, and are skipped since a huge exponent is costly as a decimal.
+_NEGLIGIBLE_AMOUNT = 1e-3
 
 
 def with_orders(events: DataFrame) -> DataFrame:
@@ -22,7 +24,8 @@ def with_orders(events: DataFrame) -> DataFrame:
     candidate = F.when(payload.contains(f'"{ORDER_TYPE}"') | payload.contains("\\u"), payload)
     is_order = is_true(js.string_value(fields["type"]) == ORDER_TYPE)
     number = js.number_text(fields["amount"])
-    counts = is_order & (F.abs(number.try_cast("double")) < _AMOUNT_LIMIT)
+    size = F.abs(number.try_cast("double"))
+    counts = is_order & (size > _NEGLIGIBLE_AMOUNT) & (size < _AMOUNT_LIMIT)
     return (
         js.with_fields(events, candidate, ["type", "amount"], "_fields")
         .withColumns({"is_order": is_order, "amount": F.when(counts, number).cast("decimal(12,2)")})

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from keelsync.jobs import campaign
 from keelsync.layout import CLIENTS
-from keelsync.models.classifier import ModelStore
 from keelsync.models.clients import learn_propensity, learn_uplift
+from keelsync.models.store import ModelStore
 from keelsync.operators import outcomes, split
 from keelsync.operators.split import SplitRule
 from keelsync.plans.workspace import Workspace

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keelsync.functions.clock import time_text
 from keelsync.layout import EVENTS
-from keelsync.models.classifier import ModelStore
+from keelsync.models.store import ModelStore
 from keelsync.models.volume import forecast_week
 from keelsync.operators import capacity, feed_audit, sketches
 from keelsync.operators.stacking import stack

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelsync.layout import EVENTS
 from keelsync.models import runs
-from keelsync.models.classifier import ModelStore
+from keelsync.models.store import ModelStore
 from keelsync.operators import alerts, cursor_audit, run_metrics
 from keelsync.session import scratch_folder
 from keelsync.sources.dataset import MAIN_JOB, read_table

@@ -61,8 +61,8 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
     A large table has splits enough and is returned as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    return rows.repartition(min(cores, 8 * splits)) if 0 < 2 * splits <= cores else rows
 
 
 def local_frame(

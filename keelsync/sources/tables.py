@@ -318,8 +318,9 @@ class WatermarkDatedTable(DatedTable):
         is_touched = F.when(F.isnull(self.date_column), None in touched).otherwise(
             F.col(self.date_column).isin(touched)
         )
-        merged = merge.upsert(stored.where(is_touched), changes, key)
-        self.replace_dates(merged.drop(merge.ACTION), also_clear=touched)
+        staying = stored.where(is_touched).join(changes.select(key), key, "left_anti")
+        arriving = merge.touched_rows(replaced, changes, key).drop(merge.ACTION)
+        self.replace_dates(staying.unionByName(arriving), also_clear=touched)
 
 
 def _version_in(path: str) -> int:

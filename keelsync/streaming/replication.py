@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelsync.functions.clock import date_of
+from keelsync.functions.hashing import row_digest
 from keelsync.functions.predicates import any_null, is_after
 from keelsync.jobs.loads import load_newer, sort_lines
 from keelsync.jobs.sync import Destination, SyncJob
@@ -77,25 +78,24 @@ def validate_exports(
 def drop_redeliveries(
     stream: DataFrame, table: AppendTable, layout: Layout, state: Folder
 ) -> StreamJob:
-    """Append each distinct change once, with the date of its watermark as `change_date`.
+    """Append each distinct change once, with its `change_digest` and its `change_date`.
 
     A repeat may come at any time, so a state store could never forget anything, and would send
     all copies of a change to one task. The table is the memory instead: copies are merged where
-    they are read, and only the stored changes of the micro-batch's own dates and keys are met.
+    they are read, and only the stored digests of the micro-batch's own dates are looked at.
     """
     staging = StagingArea(state)
-    pair = layout.checked_columns
+    marks = {"change_digest": row_digest(layout.columns), "change_date": date_of(layout.watermark)}
 
     def apply(rows: DataFrame, batch_id: str) -> None:
-        distinct = project(rows, layout).where(~any_null(pair)).distinct()
-        changes = distinct.withColumn("change_date", date_of(layout.watermark))
+        placed = project(rows, layout).where(~any_null(layout.checked_columns))
+        changes = placed.distinct().withColumns(marks)
         if table.exists():
             changes = staging.replace(changes)
             first, last = changes.agg(F.min("change_date"), F.max("change_date")).first()
             nearby = table.read().where(F.col("change_date").between(first, last))
-            changes = changes.subtract(
-                nearby.join(changes.select(*pair).distinct(), pair).select(*changes.columns)
-            )
+            seen = nearby.join(changes, "change_digest", "left_semi")
+            changes = changes.join(seen, "change_digest", "left_anti").select(*changes.columns)
         table.append(changes.sortWithinPartitions("change_date"), batch_id)
 
     return StreamJob(stream, apply, state / "checkpoint")

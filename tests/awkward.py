@@ -30,7 +30,7 @@ PAYLOADS = [
     '"order"',
     "O'Brien; DROP TABLE x --",
     "Привет 😀",
-    "\uffff",
+    "\uffff\x00",
     "😀",
     "line\nbreak\r\n",
     "{}",
@@ -51,7 +51,7 @@ PAYLOADS = [
     '{"type":"order","amount":999999999.995}',
     '{"type":"order","amount":2.5e-1,"gift":true}',
     '{"type":"order","amount":1e300}',
-    '{"type":"order","amount":1e-300}',
+    '{"type":"order","amount":1e-999999999}',
     '{"type":"visit","type":"order","amount":1,"amount":null}',
     '{"type":"order","type":"visit","tags":{"a":1,"a":2}}',
     json.dumps({"type": "order", "note": 'a "long" \\ note ' * 5_000}),
@@ -69,6 +69,9 @@ ZONES = [
     "carriage\r\nreturn\r",
     "../%41=",
     "#comment",
+    "nul\x00",
+    "\\N",
+    "\ufeffmark\u2028",
     "null",
     '""',
     "__HIVE_DEFAULT_PARTITION__",

@@ -30,6 +30,12 @@ NEARLY_OBJECTS = [
     '{"a":01}',
     '{"a":1,}',
     "{a:1}",
+    "{12 :1}",
+    '{"a":1.}',
+    '{"a":.5}',
+    '{"a":+1}',
+    '{"a":--1}',
+    '{"a":"x\\\n"}',
     '{"a":1} // note',
     '{"a":"tab\there"}',
     '{"b":"x\t,"a":1}',
@@ -95,6 +101,13 @@ def test_export_values_take_their_declared_types(spark):
     ]
 
 
+@pytest.mark.parametrize("value", ["12345678.90", "-0", '[0.0001,{"1s":1E+400,"s":"2s"},true]'])
+def test_numbers_in_a_payload_keep_their_spelling(spark, value):
+    line = f'{{"payload": {value.replace(",", " , ")} }}'
+    read = conform_json(local_frame(spark, [(line,)], "line_text string"), EVENTS)
+    assert rows_of(read, "payload") == [(value,)]
+
+
 def test_other_declared_types_are_read_too(spark):
     columns = [("id", "INT"), ("day", "Date"), ("price", "numeric(5,2)"), ("paid", "boolean")]
     lines = [

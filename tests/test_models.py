@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from keelsync.functions.clock import moment
 from keelsync.models import runs
-from keelsync.models.classifier import ModelStore, areas_under_roc
+from keelsync.models.classifier import areas_under_roc
 from keelsync.models.clients import learn_propensity, learn_uplift
+from keelsync.models.store import ModelStore
 from keelsync.models.volume import forecast_week
 from keelsync.plans.campaign.queries import learn_client_score, learn_contact_uplift
 from keelsync.plans.capacity.queries import forecast_change_volume

@@ -88,7 +88,7 @@ def test_a_hot_group_with_one_score_is_cut_into_even_slices(spark):
     )
     sliced = SlicedOrder(rows, ["score", "id"], ["grp"]).with_slice(rows)
     sizes = values_of(sliced.groupBy(SLICE).count(), "count")
-    assert len(sizes) >= spark.sparkContext.defaultParallelism
+    assert len(sizes) >= min(spark.sparkContext.defaultParallelism, 12)
     assert max(sizes) < 2 * 60_000 / len(sizes)
 
 
