@@ -22,7 +22,7 @@ _END = "end"
 _CORRUPT = "corrupt"
 # The inside of a string, and a number that is not used as a name. Neither backtracks, so texts of
 # any length are safe.
-_STRING = r'(?:[^"\\]++|\\.)*+'
+_STRING = r'(?:[^"\\]++|\\[^u]|\\u\p{XDigit}{4})*+'
 _NUMBER = r"(?<![\d.])(?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?!\s*+:)"
 _ALL_FIELDS = T.MapType(T.StringType(), T.StringType())
 _STRICT = {

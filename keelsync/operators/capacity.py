@@ -51,7 +51,8 @@ def next_batches(
     sliced = order.with_slice(mixed)
 
     reached = sliced.join(F.broadcast(_slices_within(sliced, is_job, size)), SLICE, "left_semi")
-    numbered = materialize(order.measure(reached, _before=sum_before((~is_job).cast("int"))))
+    measured = order.measure(reached, _before=sum_before((~is_job).cast("int")))
+    numbered = materialize(measured.drop("_at", SLICE))
     page = divide_down("_before", size)
     starts = numbered.where(is_job).select(
         "job_name",

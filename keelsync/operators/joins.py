@@ -9,6 +9,7 @@ from keelsync.operators.ordering import following, in_order
 from keelsync.operators.pivots import MAX_PIVOTS, PLACE, Pivots
 from keelsync.session import materialize
 
+_FEWEST_SALTS = 256
 _MAX_BROADCAST_ROWS = 500_000
 
 
@@ -20,7 +21,7 @@ def salted_lookup(
     `spread_by` is a column that varies within a key. A look-up row is copied only to the salts
     that its key really has, so keys with few rows cost no extra copies.
     """
-    salts = rows.sparkSession.sparkContext.defaultParallelism
+    salts = max(_FEWEST_SALTS, rows.sparkSession.sparkContext.defaultParallelism)
     salted_key = [*on, "_salt"]
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(*salted_key).distinct().join(lookup, list(on))

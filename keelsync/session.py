@@ -1,6 +1,5 @@
 """The Spark session, its shared scratch space, and small frames built from local values."""
 
-import re
 import tempfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -88,7 +87,7 @@ def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return root
-    if not re.fullmatch(r"local(\[.*])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="keelsync-"))
     return context.getCheckpointDir()

@@ -204,7 +204,7 @@ class KeyedTable(VersionedTable):
     ) -> DataFrame:
         """Merge as `merge.upsert` describes. Columns that only `changes` has are added.
 
-        `changes` is read twice and must be the same both times. Returns the rows that were
+        `changes` is read more than once and must be the same each time. Returns the rows that were
         inserted or updated, with their `merge.ACTION`.
         """
         if len(self._used()) > self.compact_after:

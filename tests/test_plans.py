@@ -1,7 +1,9 @@
 """Every plan against the SQL beside it, on typical, awkward and empty tables."""
 
 import inspect
+import re
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -53,5 +55,7 @@ def test_only_estimates_and_models_go_without_sql():
     )
 
 
-def test_every_plan_says_what_it_does():
-    assert [name for name, plan in PLANS.items() if not inspect.getdoc(plan)] == []
+def test_the_guide_describes_every_plan_as_its_docstring_does():
+    guide = (Path(__file__).parents[1] / "docs" / "plans.md").read_text()
+    described = dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", guide, re.MULTILINE))
+    assert described == {name: inspect.getdoc(plan).splitlines()[0] for name, plan in PLANS.items()}
