@@ -37,35 +37,36 @@ _POLLS_PER_CHUNK = 4_096
 def next_batches(
     source: DataFrame, layout: Layout, cursors: DataFrame, size: int = BATCH_SIZE
 ) -> DataFrame:
-    """Each job's next batch, numbered by `row_no`, from one pass over the source for all jobs.
+    """Each job's next batch, numbered by `row_no`. All jobs share the same scans of the source.
 
-    Only the slices of the cursor order that some batch reaches are sorted. The cursors are sorted
-    in among those rows, and each takes the `size` rows that follow it. These lie on at most two
-    pages of `size` rows, which makes the match an equi-join.
+    Only pairs are sorted, and only in the slices of the cursor order that some batch reaches. The
+    cursors are sorted in among them, and each takes the `size` pairs that follow it. These lie on
+    at most two pages of `size` pairs, which makes the match an equi-join.
     """
-    rows = project(source, layout).withColumn("_at", _row_place(layout))
+    rows, pair = project(source, layout), layout.checked_columns
     jobs = cursors.select("job_name", _job_place().alias("_at"))
-    mixed = rows.unionByName(jobs, allowMissingColumns=True)
-    is_job = F.isnotnull("job_name")
+    pairs = rows.select(*pair, _row_place(layout).alias("_at"))
+    mixed, is_job = pairs.unionByName(jobs, allowMissingColumns=True), F.isnotnull("job_name")
     order = SlicedOrder(mixed, ["_at", is_job])
     sliced = order.with_slice(mixed)
-
     reached = sliced.join(F.broadcast(_slices_within(sliced, is_job, size)), SLICE, "left_semi")
     measured = order.measure(reached, _before=sum_before((~is_job).cast("int")))
     numbered = materialize(measured.drop("_at", SLICE))
+
     page = divide_down("_before", size)
     starts = numbered.where(is_job).select(
         "job_name",
         F.col("_before").alias("_start"),
         F.explode(F.array(page, page + 1)).alias("_page"),
     )
-    paged = numbered.where(~is_job).select(*layout.columns, "_before", page.alias("_page"))
+    paged = numbered.where(~is_job).select(*pair, "_before", page.alias("_page"))
     row_no = F.col("_before") - F.col("_start") + 1
-    return (
+    picked = materialize(
         paged.join(starts, "_page")
         .where(row_no.between(1, size))
-        .select("job_name", row_no.cast("int").alias("row_no"), *layout.columns)
+        .select("job_name", row_no.cast("int").alias("row_no"), *pair)
     )
+    return rows.join(picked, pair).select("job_name", "row_no", *layout.columns)
 
 
 def freshness(

@@ -11,7 +11,7 @@ from keelsync.layout import Layout
 from keelsync.operators.conform import project
 from keelsync.operators.ordering import SLICE, SlicedOrder, row_number
 
-_MAX_PAIRS_TO_SORT = 1_000_000
+_MAX_PAIRS_TO_SORT = 200_000
 _PROBES = 16
 # Spark adds the partition number to a seed, so this one is far from that of the sample.
 _PROBE_SEED = 2**40
@@ -100,7 +100,12 @@ def _nth_by_slicing(
     if candidates < position:
         return None
     while candidates > max_pairs_to_sort:
-        order = SlicedOrder(pairs, [layout.watermark, layout.key], row_count=candidates)
+        order = SlicedOrder(
+            pairs,
+            [layout.watermark, layout.key],
+            row_count=candidates,
+            max_slice_rows=max_pairs_to_sort // 2,
+        )
         sliced = order.with_slice(pairs)
         for number, slice_rows in sorted(sliced.groupBy(SLICE).count().collect()):
             if position <= slice_rows:

@@ -113,13 +113,14 @@ class SlicedOrder:
         order_by: Sequence[Column | str],
         group_by: Sequence[str] = (),
         row_count: int | None = None,
+        max_slice_rows: int = _MAX_SLICE_ROWS,
     ):
         self._order_by = list(order_by)
         self._group_by = list(group_by)
         row_count = like.count() if row_count is None else row_count
         cores = like.sparkSession.sparkContext.defaultParallelism
         worth_a_core = max(_FEWEST_SLICES, row_count // _MIN_SLICE_ROWS)
-        slices = max(min(cores, worth_a_core), math.ceil(row_count / _MAX_SLICE_ROWS))
+        slices = max(min(cores, worth_a_core), math.ceil(row_count / max_slice_rows))
         places = like.select(self._place().alias(PLACE))
         self._pivots = Pivots.of_sample(places, row_count, slices - 1)
 

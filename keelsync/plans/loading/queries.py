@@ -14,7 +14,7 @@ from keelsync.operators.extract import backlog
 from keelsync.operators.split import current_scores
 from keelsync.operators.stacking import stack
 from keelsync.plans.workspace import Workspace, with_cursor, with_label
-from keelsync.session import local_frame, side_by_side, use_all_cores
+from keelsync.session import local_frame, materialize, side_by_side, use_all_cores
 from keelsync.sources.dataset import read_table, saved_cursor
 from keelsync.sources.landing import ExportLanding
 from keelsync.sources.tables import AppendTable, KeyedTable, SnapshotTable
@@ -43,7 +43,7 @@ def init_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         layout, incoming, order = _SEEDS[name]
         table = workspace.stored_copy(name, layout.key)
         complete = workspace.table(incoming).where(is_complete(layout))
-        seeds = merge.latest_per_key(complete, [layout.key], [order])
+        seeds = materialize(merge.latest_per_key(complete, [layout.key], [order]))
         runs = {run_no: loads.seed_table(table, layout, seeds) for run_no in (1, 2)}
         return stack(runs, "run_no")
 

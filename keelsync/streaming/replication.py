@@ -13,6 +13,7 @@ from keelsync.jobs.sync import Destination, SyncJob
 from keelsync.layout import Layout
 from keelsync.operators.conform import project
 from keelsync.operators.merge import latest_per_key
+from keelsync.operators.quality import repeated_keys
 from keelsync.session import local_frame
 from keelsync.sources.folders import Folder
 from keelsync.sources.frames import FrameSource
@@ -34,7 +35,10 @@ def follow_source(
 
     def apply(rows: DataFrame, _batch_id: str) -> None:
         pending = project(rows, layout).where(is_after(job.saved_cursor(), layout))
-        job.source = FrameSource.of(latest_per_key(pending, [layout.key], newest_last))
+        # Looking at the keys first spares a shuffle of whole rows when none is repeated.
+        if not repeated_keys(pending, layout.key).isEmpty():
+            pending = latest_per_key(pending, [layout.key], newest_last)
+        job.source = FrameSource.of(pending)
         job.run()
 
     return StreamJob(stream, apply, (state / "checkpoints").for_job(name))

@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         # A zone with clock changes, so that any use of the session's zone shows up as an error.
         "spark.sql.session.timeZone": "Europe/Berlin",
     }
-    session = build_session("local[*]", settings)
+    # Each task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from keelsync.cursor import Cursor
 from keelsync.errors import UnreadableCursor
 from keelsync.layout import EVENTS, Layout
-from keelsync.operators import extract
+from keelsync.operators import extract, pivots
 from keelsync.operators.extract import batch_after, batch_cursors, batch_end
 from tests.building import FIVE_EVENTS, at, event, events, feed
 from tests.comparing import rows_of, values_of
@@ -36,7 +36,9 @@ def test_batch_after_each_shape_of_cursor(spark, cursor, size, expected):
 
 @pytest.mark.parametrize("max_pairs_to_sort", [20, 1_000], ids=["sliced", "probed"])
 @pytest.mark.parametrize("size", [1, 40, 777, 2_000])
-def test_narrowing_finds_the_same_end_as_sorting(spark, size, max_pairs_to_sort):
+def test_narrowing_finds_the_same_end_as_sorting(spark, monkeypatch, size, max_pairs_to_sort):
+    # With so few pivots it takes several steps, as it does for a very large table.
+    monkeypatch.setattr(pivots, "MAX_PIVOTS", 7)
     pick = random.Random(size).choice
     rows = [event(key, pick(["09:00", "09:00", f"10:{key % 60:02d}"])) for key in range(2_000)]
     end = batch_end(events(spark, rows), EVENTS, Cursor(), size, max_pairs_to_sort)
