@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from keelsync.functions.columns import as_column
+
 Count = Column | str | int
 
 
@@ -19,8 +21,3 @@ def divide_up(count: Count, divisor: Count) -> Column:
 def single_bit(number: Column) -> Column:
     """A 64-bit word with the one bit set that the lowest six bits of `number` name."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
-
-
-def as_column(value: Column | str | int) -> Column:
-    """A column as it is, a string as the column of that name, and a number as a constant."""
-    return F.col(value) if isinstance(value, str) else F.lit(value)

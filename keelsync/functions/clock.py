@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keelsync.functions.arithmetic import as_column
+from keelsync.functions.columns import as_column
 
 _MINUTE = timedelta(minutes=1)
 _DAY = timedelta(days=1)

@@ -17,12 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keelsync.functions.columns import computed_once
+
 _MARK = "s"
 _END = "end"
 _CORRUPT = "corrupt"
 # The inside of a string, and a number that is not used as a name. Neither backtracks, so texts of
 # any length are safe.
-_STRING = r'(?:[^"\\]++|\\[^u]|\\u\p{XDigit}{4})*+'
+_STRING = r'[^"\\]*+(?:\\(?:[^u]|u\p{XDigit}{4})[^"\\]*+)*+'
 _NUMBER = r"(?<![\d.])(?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?!\s*+:)"
 _ALL_FIELDS = T.MapType(T.StringType(), T.StringType())
 _STRICT = {
@@ -108,8 +110,7 @@ def _with_object(rows: DataFrame, text: Column | str, shape: T.DataType, name: s
     marked = F.regexp_replace(text, f'"({_STRING})"?|({_NUMBER})', f'"$2{_MARK}$1"')
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(f',{{"{_END}":0}}]}}'))
     schema = T.StructType().add("items", T.ArrayType(shape)).add(_CORRUPT, T.StringType())
-    # Filters are not pushed through a generator, so each text is parsed only once.
-    parsed = rows.withColumn(name, F.explode(F.array(F.from_json(wrapped, schema, _STRICT))))
+    parsed = rows.withColumn(name, computed_once(F.from_json(wrapped, schema, _STRICT)))
     items = F.col(name)["items"]
     is_whole = F.col(name)[_CORRUPT].isNull() & F.get(items, 1)[_END].isNotNull()
     return parsed.withColumn(name, F.when(is_whole, F.get(items, 0)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from keelsync.defaults import MAX_RETRIES, POLL_INTERVAL
 from keelsync.functions.arithmetic import divide_down, divide_up
 from keelsync.functions.clock import seconds_between
+from keelsync.functions.columns import computed_once
 from keelsync.functions.tries import RUN, has_outcome, is_counted_load, is_decided, try_end
 from keelsync.operators.ordering import (
     SlicedOrder,
@@ -92,8 +93,7 @@ def unusual_loads(
     return (
         with_trailing(numbered, _JOB, "position", rows, history_size, "history")
         .where(F.size("history") >= min_history)
-        # A generator keeps the filter below from sorting the history again for each of its values.
-        .withColumn("usual_rows", F.explode(F.array(_lower_median(F.col("history")))))
+        .withColumn("usual_rows", computed_once(_lower_median(F.col("history"))))
         .select(*loads.columns, usual, spread.alias("usual_spread"))
         .where(F.abs(rows - usual) > tolerance * F.greatest("usual_spread", F.lit(1)))
     )

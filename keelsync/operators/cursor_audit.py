@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from keelsync.defaults import POLL_INTERVAL
 from keelsync.functions import json_values as js
 from keelsync.functions.clock import seconds_between, window_start
+from keelsync.functions.columns import computed_once
 from keelsync.functions.pairs import cursor_place
-from keelsync.functions.predicates import any_null, is_true
+from keelsync.functions.predicates import any_null, any_of, is_true
 from keelsync.functions.tries import RUN, succeeded
 from keelsync.layout import Layout
 from keelsync.operators.joins import salted_lookup, with_next_mark
@@ -29,20 +30,18 @@ def decode_cursors(commits: DataFrame) -> DataFrame:
     saved = F.col("_saved")
     watermark_token, key_token = (saved[name] for name in _FIELDS)
     watermark_text = js.string_value(watermark_token)
-    watermark = js.parse_matching(watermark_text, js.DATE_AND_TIME, "timestamp_ntz")
-    key = js.parse_integer(js.number_text(key_token))
-    is_readable = (
-        saved.isNotNull()
-        & (watermark_token.isNull() | watermark.isNotNull())
-        & (key_token.isNull() | key.isNotNull())
-    )
-    decoded = {
-        "is_readable": is_readable,
-        "last_watermark": F.when(is_readable, watermark),
-        "last_key": F.when(is_readable, key),
+    values = {
+        "last_watermark": js.parse_matching(watermark_text, js.DATE_AND_TIME, "timestamp_ntz"),
+        "last_key": js.parse_integer(js.number_text(key_token)),
     }
-    parsed = js.with_fields(commits, "cursor_json", _FIELDS, "_saved")
-    return parsed.withColumns(decoded).drop("_saved")
+    has_bad_value = any_of(saved[name].isNotNull() & F.isnull(name) for name in _FIELDS)
+    readable = F.when(saved.isNotNull() & ~has_bad_value, F.struct(*_FIELDS))
+    return (
+        js.with_fields(commits, "cursor_json", _FIELDS, "_saved")
+        .withColumns(values)
+        .select(*commits.columns, computed_once(readable).alias("_cursor"))
+        .select(*commits.columns, F.isnotnull("_cursor").alias("is_readable"), "_cursor.*")
+    )
 
 
 def cursor_movements(commits: DataFrame) -> DataFrame:

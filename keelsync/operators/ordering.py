@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from keelsync.functions.arithmetic import as_column, divide_down
+from keelsync.functions.arithmetic import divide_down
+from keelsync.functions.columns import as_column
 from keelsync.operators.pivots import PLACE, Pivots
 
 SLICE = "_slice"

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keelsync.functions.columns import computed_once
+
 MAX_PIVOTS = 16_383
 PLACE = "_place"
 
@@ -66,9 +68,8 @@ class Pivots:
             goes_right = F.when(F.get(middles, node)[PLACE] < F.col(PLACE), 1).otherwise(0)
             rows = rows.withColumn(name, node * 2 + goes_right)
             node = F.col(name)
-        # A filter pushed through these projections would double in size at every level. The
-        # generator holds filters back.
-        return rows.withColumn(name, F.explode(F.array(node)))
+        # A filter pushed through these projections would double in size at every level.
+        return rows.withColumn(name, computed_once(node))
 
     def _array(self, encoded_rows: Sequence[str]) -> Column:
         text = F.lit(f"[{','.join(encoded_rows)}]")
