@@ -142,6 +142,12 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=60)
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) == 0:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a positive whole number")
+    return int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="keelsync", description="Table sync on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -169,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--try-number", type=int, default=1, help="the try, for the run log")
 
     sub = add(backfill, for_job=True)
-    sub.add_argument("--dates-per-write", type=int, default=30, help="dates to commit at a time")
+    sub.add_argument("--dates-per-write", type=_positive, default=30, help="dates per commit")
 
     sub = add(stream, for_job=True)
     sub.add_argument("landing", help="the folder in which files land, in cursor order")

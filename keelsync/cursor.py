@@ -75,6 +75,9 @@ class Cursor(NamedTuple):
 def _typed(value: Any, data_type: T.DataType) -> Any:
     if type(data_type) not in _FROM_TEXT:
         raise ValueError(f"a {data_type.simpleString()} column cannot be part of a cursor")
+    if isinstance(value, datetime) and isinstance(data_type, T.TimestampType):
+        # Spark gives local time, whose text is ambiguous in the hour when clocks go back.
+        return value.astimezone(UTC)
     return None if value is None else _FROM_TEXT[type(data_type)](str(value))
 
 

@@ -43,7 +43,7 @@ def repair_table(
     place, pass its own rows as `damaged`.
     """
     rows = damaged.drop("dropped_rows")
-    preference = dict.fromkeys([layout.watermark, *tie_break, *rows.columns])
+    preference = dict.fromkeys([*layout.checked_columns, *tie_break, *rows.columns])
     kept = (
         rows.where(is_complete(layout))
         .groupBy(layout.key)

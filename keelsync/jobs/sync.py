@@ -12,6 +12,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DatetimeType
 
 from keelsync.cursor import Cursor
 from keelsync.defaults import BATCH_SIZE
@@ -87,6 +88,9 @@ class SyncJob:
         check_batch_size(self.batch_size)
         if self.layout.watermark is None:
             raise ValueError(f"job {self.name!r} needs a layout with a watermark")
+        is_timed = isinstance(self.layout.type_of(self.layout.watermark), DatetimeType)
+        if self.lookback is not None and not (is_timed and self.lookback >= timedelta(0)):
+            raise ValueError(f"job {self.name!r} cannot look back {self.lookback} on its watermark")
         self.cursors = CursorStore(self.state)
         self.run_log = RunLog(self.state)
         self.staging = StagingArea(self.state, self.name)

@@ -1,3 +1,4 @@
+import time
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -44,6 +45,15 @@ def loaded(spark, job_over) -> SyncJob:
     return job
 
 
+@pytest.fixture
+def python_in_berlin():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv("TZ", "CET-1CEST,M3.5.0,M10.5.0/3")
+        time.tzset()
+        yield
+    time.tzset()
+
+
 def test_the_first_run_creates_the_destination_and_the_cursor(job_over):
     job = job_over(FIVE_EVENTS)
     report = job.run()
@@ -154,6 +164,7 @@ def test_the_monitoring_operators_read_a_job_s_own_records(job_over):
     assert values_of(unbacked_commits(commits, attempts), "reason") == ["manual"]
 
 
+@pytest.mark.usefixtures("python_in_berlin")
 def test_text_keys_and_zoned_watermarks_in_the_repeated_autumn_hour(spark, folder):
     layout = Layout.declare([("name", "text"), ("changed", "timestamptz")], "name", "changed")
     times = [datetime(2026, 10, 25, hour, 30, tzinfo=UTC) for hour in (0, 1)]
@@ -168,6 +179,8 @@ def test_a_rising_key_can_be_its_own_watermark(spark, folder):
     source, table = FrameSource.of(spark.range(3)), KeyedTable(folder / "table", "id")
     job = SyncJob("ids", source, table, folder, layout, batch_size=2)
     assert [run.cursor for run in job.run_until_caught_up()] == [(1, 1), (2, 2), (2, 2)]
+    with pytest.raises(ValueError, match="look back"):
+        SyncJob("ids", source, table, folder, layout, lookback=timedelta(hours=1))
 
 
 def test_a_dated_source_is_read_only_from_the_cursor_s_date(spark, tmp_path):
