@@ -19,7 +19,7 @@ from keelsync.defaults import BATCH_SIZE
 from keelsync.layout import EVENTS, Layout
 from keelsync.operators.conform import project
 from keelsync.operators.extract import check_batch_size
-from keelsync.operators.quality import GateReport, ValidBatch, enforce_constraints, enforce_gate
+from keelsync.operators.quality import GateReport, ValidBatch, enforce_constraints
 from keelsync.session import local_frame
 from keelsync.sources.folders import Folder
 from keelsync.sources.journal import CursorStore, RunLog
@@ -54,6 +54,9 @@ class Destination(Protocol):
     def upsert(self, changes: DataFrame) -> object:
         """Overwrite the columns of `changes` for known keys, and insert the other keys."""
 
+    def check(self, layout: Layout) -> GateReport:
+        """Look for repeated keys, then for null keys or watermarks, and raise at the first."""
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -138,7 +141,7 @@ class SyncJob:
     def commit(self, cursor: Cursor) -> GateReport:
         """Check the whole destination, not only the batch, and save the cursor if it passes."""
         with self.run_log.attempt(self.name, "check"):
-            report = enforce_gate(self.destination.read(), self.layout)
+            report = self.destination.check(self.layout)
         with self.run_log.attempt(self.name, "save") as record:
             self.cursors.save(self.name, cursor, record["run_ts"])
         return report

@@ -24,9 +24,9 @@ class GateReport(NamedTuple):
     """The row of `gate_report`."""
 
     total_rows: int
-    duplicate_keys: int
-    null_rows: int
-    verdict: str
+    duplicate_keys: int = 0
+    null_rows: int = 0
+    verdict: str = PASSED
 
 
 class ValidBatch(NamedTuple):
@@ -77,7 +77,7 @@ def enforce_gate(table: DataFrame, layout: Layout) -> GateReport:
     if isinstance(table.schema[layout.key].dataType, IntegralType):
         total_rows, sound_keys = _count_rows_and_sound_keys(table, layout)
         if total_rows == sound_keys:
-            return GateReport(total_rows, 0, 0, PASSED)
+            return GateReport(total_rows)
 
     report = GateReport(*gate_report(table, layout).first())
     if report.duplicate_keys:

@@ -5,6 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelsync.layout import Layout
+from keelsync.operators.quality import GateReport, enforce_gate
+
 
 @dataclass(frozen=True)
 class CatalogTable:
@@ -34,3 +37,6 @@ class CatalogTable:
         matches = F.col(f"{self.name}.{self.key}") == values[self.key]
         merge = changes.alias("changes").mergeInto(self.name, matches)
         merge.whenMatched().update(values).whenNotMatched().insert(values).merge()
+
+    def check(self, layout: Layout) -> GateReport:
+        return enforce_gate(self.read(), layout)

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from keelsync.functions.clock import date_of
 from keelsync.layout import Layout
 from keelsync.operators import merge
+from keelsync.operators.quality import GateReport, enforce_gate
 from keelsync.sources.folders import Folder
 
 VERSION = "table_version"
@@ -216,6 +217,9 @@ class KeyedTable(VersionedTable):
         version = self._write(touched.where(F.col(merge.ACTION) != merge.IGNORED), notes)
         return self._load([self._at(version)], touched.schema).drop(VERSION)
 
+    def check(self, layout: Layout) -> GateReport:
+        return enforce_gate(self.read(), layout)
+
     def compact(self, rewrite_at: float = 0.1) -> None:
         """Gather the merges into one, or into a new whole copy once they are that share of it."""
         whole_copy, *merges = self._used()
@@ -322,6 +326,9 @@ class WatermarkDatedTable(DatedTable):
         arriving = merge.touched_rows(replaced, changes, key).drop(merge.ACTION)
         self.replace_dates(staying.unionByName(arriving), also_clear=touched)
 
+    def check(self, layout: Layout) -> GateReport:
+        return enforce_gate(self.read(), layout)
+
 
 def _version_in(path: str) -> int:
     return int(path.split("/")[0].removeprefix(f"{VERSION}="))
