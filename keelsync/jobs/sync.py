@@ -28,6 +28,8 @@ from keelsync.sources.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
 
+_SMALL_BATCH_ROWS = 100_000
+
 
 class Source(Protocol):
     """A table with one current row per key, such as a `FrameSource` or a `DatabaseTable`."""
@@ -126,6 +128,9 @@ class SyncJob:
             is_unplaced = F.isnull(self.layout.watermark)
             self.quarantine.replace(project(self.source.read(), self.layout).where(is_unplaced))
             rows = rows.where(~is_unplaced)
+        if self.batch_size is not None and self.batch_size <= _SMALL_BATCH_ROWS:
+            # Its rows may be scattered over thousands of splits, each of which would write a file.
+            rows = rows.hint("rebalance")
         return enforce_constraints(self.staging.replace(rows), self.layout, cursor)
 
     def load(self) -> ValidBatch:

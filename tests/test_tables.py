@@ -100,6 +100,20 @@ def test_small_merges_are_gathered_without_rewriting_a_large_table(spark, folder
     assert large.read().count() == 20_000
 
 
+def test_the_first_load_into_an_empty_table_becomes_its_whole_copy(folder, changes):
+    new = KeyedTable(folder, "id")
+    new.create_if_absent(changes())
+    new.upsert(changes((1, "new")))
+    assert (rows_of(new.read()), len(new.unused_folders())) == ([(1, "new")], 1)
+
+
+def test_merges_that_outgrow_the_whole_copy_are_compacted_early(spark, monkeypatch, table, changes):
+    monkeypatch.setattr("keelsync.sources.tables.keyed._NEGLIGIBLE_BYTES", 0)
+    table.upsert(changes(*((key, f"row {key}") for key in range(1_000))))
+    table.upsert(changes((1, "last")))
+    assert (table.read().count(), len(table.unused_folders())) == (1_000, 2)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, changes):
     before = rows_of(table.read())
     with pytest.raises(Exception, match="lost"):
