@@ -50,8 +50,8 @@ def load_batches(
     """
     staged = staging.replace(records.select("batch_id", *layout.columns))
     verdicts = materialize(batch_verdicts(staged, layout, "batch_id"))
-    judged = sized_lookup(staged, verdicts, ["batch_id"], F.struct(*layout.checked_columns))
-    accepted = judged.where(~F.col("is_refused")).select(*staged.columns)
+    marked = sized_lookup(staged, verdicts, ["batch_id"], F.struct(*layout.checked_columns))
+    accepted = marked.where(~F.col("is_refused")).select(*staged.columns)
     last_rows = merge.latest_per_key(accepted, [layout.key], ["batch_id"])
     table.upsert(last_rows.withColumnRenamed("batch_id", "last_batch_id"))
     batch_log.append(verdicts)

@@ -72,8 +72,8 @@ def learn_propensity(
     model = Classifier.fit(weeks.select("past.*"), _FEATURES, "ordered")
     store.save_classifiers(propensity=model)
     scored = weeks.select("client_id", "coming.*").withColumn("propensity", model.probability())
-    judged = scored.withColumnRenamed("log_orders", "baseline")
-    store.quality.replace(areas_under_roc(judged, "ordered", ["propensity", "baseline"]))
+    compared = scored.withColumnRenamed("log_orders", "baseline")
+    store.quality.replace(areas_under_roc(compared, "ordered", ["propensity", "baseline"]))
     return store.predictions.replace(scored.select("client_id", "ordered", "propensity"))
 
 

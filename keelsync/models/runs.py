@@ -69,8 +69,8 @@ def learn_failure_risk(attempts: DataFrame, store: ModelStore) -> DataFrame:
     model = Classifier.fit(examples.where(~is_held_out), _FEATURES, "failed")
     store.save_classifiers(failure=model)
     scored = examples.where(is_held_out).withColumn("risk", model.probability())
-    judged = scored.withColumnRenamed(_BASELINE, "baseline")
-    store.quality.replace(areas_under_roc(judged, "failed", ["risk", "baseline"]))
+    compared = scored.withColumnRenamed(_BASELINE, "baseline")
+    store.quality.replace(areas_under_roc(compared, "failed", ["risk", "baseline"]))
     return store.predictions.replace(scored.select("attempt_id", *_JOB, "failed", "risk"))
 
 

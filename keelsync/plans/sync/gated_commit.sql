@@ -15,11 +15,11 @@ WITH merged AS (
            (SELECT count(*) FROM merged
             WHERE name = destination AND (event_id IS NULL OR updated_ts IS NULL)) AS null_rows
     FROM (VALUES ('dst_events'), ('replica_events')) names(destination)
-), judged AS (
+), with_verdicts AS (
     SELECT *,
            CASE WHEN duplicate_keys > 0 THEN 'duplicate_keys'
                 WHEN null_rows > 0 THEN 'null_rows' ELSE 'passed' END AS verdict
     FROM counted
 )
 SELECT * EXCLUDE (place)
-FROM judged JOIN cursor_steps ON place = if(verdict = 'passed', loaded_rows, 0)
+FROM with_verdicts JOIN cursor_steps ON place = if(verdict = 'passed', loaded_rows, 0)

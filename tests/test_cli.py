@@ -1,4 +1,5 @@
 import json
+import runpy
 from pathlib import Path
 
 import pytest
@@ -106,6 +107,12 @@ def test_a_plan_is_run_by_name(run, typical_dir):
     assert code == 0 and "replica_events" in shown
 
 
+@pytest.mark.usefixtures("spark")
+def test_the_quickstart_runs(capsys):
+    runpy.run_path(str(EXAMPLE.with_name("quickstart.py")), run_name="__main__")
+    assert "shipped" in capsys.readouterr().out
+
+
 def test_the_example_file_defines_its_jobs(spark, tmp_path, monkeypatch):
     monkeypatch.setenv("DATA_ROOT", str(tmp_path))
     # The logins are made up.
