@@ -44,7 +44,9 @@ class StreamJob:
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         def apply(rows: DataFrame, number: int) -> None:
-            self.apply(rows, f"{self.checkpoint.path}#{number}")
+            # A query keeps its id across restarts, but gets a new one with a new checkpoint.
+            query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            self.apply(rows, f"{query_id}/{number}")
 
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(apply)
         writer = writer.option("checkpointLocation", self.checkpoint.path).trigger(**trigger)

@@ -77,9 +77,8 @@ def test_objects_kinds_and_strings_are_those_of_a_strict_parser(spark):
     texts = [*PAYLOADS, *NEARLY_OBJECTS, *mutations(5_000)]
     rows = local_frame(spark, [(text,) for text in texts], "text string")
     read = js.with_fields(js.with_kinds(rows, "text", "kinds"), "text", ["a"], "fields")
-    for text, kinds, fields, string in read.select(
-        "*", js.string_value(F.col("fields.a"))
-    ).collect():
+    read = read.withColumn("string", js.string_value(F.col("fields.a")))
+    for text, kinds, fields, string in read.collect():
         expected = parsed_by_python(text)
         if expected is None:
             assert (kinds, fields) == (None, None), text
@@ -92,7 +91,11 @@ def test_objects_kinds_and_strings_are_those_of_a_strict_parser(spark):
 def test_export_values_take_their_declared_types(spark):
     good = {"event_id": "-7", "event_ts": "2026-01-01", "updated_ts": "2026-01-01T09:00:00.25"}
     payloads = {
-        "  x ": "  x ", "true": "true", "1": True, "0": False, '{"s":["s",1]}': {"s": ["s", 1]}
+        "  x ": "  x ",
+        "true": "true",
+        "1": True,
+        "0": False,
+        '{"s":["s",1]}': {"s": ["s", 1]},
     }
     lines = [(json.dumps(good | {"payload": value}),) for value in payloads.values()]
     read = conform_json(local_frame(spark, lines, "line_text string"), EVENTS)

@@ -52,6 +52,16 @@ def commit_at(spark, clock: str):
     )
 
 
+def test_a_batch_keeps_its_id_after_a_crash_and_shares_it_with_no_other_stream(spark, folder):
+    landing, ids = Landing(folder / "landing", EVENTS.schema), []
+    landing.land(events(spark, FIVE_EVENTS))
+    job = StreamJob(landing.stream(), lambda _, batch_id: ids.append(batch_id), folder / "first")
+    drain_with_a_crash(job)
+    replace(job, checkpoint=folder / "second").drain()
+    crashed, repeated, of_another = ids
+    assert crashed == repeated != of_another
+
+
 def test_one_file_per_micro_batch_may_cut_a_tie(spark, folder):
     landing = Landing(folder / "landing", EVENTS.schema, max_bytes_per_batch=1)
     newer = event(4, "09:50", "second")
