@@ -4,7 +4,7 @@
 times that fall into a daylight-saving gap. Nothing here does.
 """
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def calendar_day(value: date | None) -> Column:
+    """A constant date. `F.lit` would pass it through Java's old calendar, which lacks some."""
+    return F.lit(value and value.isoformat()).cast("date")
+
+
 def date_of(time: Column | str) -> Column:
     return as_column(time).cast("date")
 

@@ -115,8 +115,8 @@ def overlaps(attempts: DataFrame) -> DataFrame:
 
 def schedule_gaps(attempts: DataFrame, interval: timedelta = POLL_INTERVAL) -> DataFrame:
     """The stretches between two runs of a job in which at least one slot passed without a run."""
-    elapsed = seconds_between("last_run_ts", "run_ts").cast("bigint")
-    missed = divide_down(elapsed, int(interval.total_seconds())) - 1
+    whole_seconds = (F.col("run_ts") - F.col("last_run_ts")).cast("bigint")
+    missed = divide_down(whole_seconds, int(interval.total_seconds())) - 1
     return (
         SlicedOrder(attempts, ["run_ts"], _JOB)
         .measure(attempts.select(*RUN).distinct(), last_run_ts=previous(F.col("run_ts")))

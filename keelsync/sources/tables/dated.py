@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelsync.functions.clock import date_of
+from keelsync.functions.clock import calendar_day, date_of
 from keelsync.layout import Layout
 from keelsync.operators import merge
 from keelsync.operators.quality import GateReport, enforce_gate
@@ -84,7 +84,7 @@ class WatermarkDatedTable(DatedTable):
         dates = replaced.select(self.date_column).union(changes.select(self.date_column))
         touched = [day for (day,) in dates.distinct().collect()]
         is_touched = F.when(F.isnull(self.date_column), None in touched).otherwise(
-            F.col(self.date_column).isin(touched)
+            F.col(self.date_column).isin(*map(calendar_day, touched))
         )
         staying = stored.where(is_touched).join(changes.select(key), key, "left_anti")
         arriving = merge.touched_rows(replaced, changes, key).drop(merge.ACTION)

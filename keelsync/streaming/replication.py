@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelsync.functions.clock import date_of
+from keelsync.functions.clock import calendar_day, date_of
 from keelsync.functions.hashing import row_digest
 from keelsync.functions.predicates import any_null, is_after
 from keelsync.jobs.loads import load_newer, sort_lines
@@ -96,8 +96,8 @@ def drop_redeliveries(
         changes = placed.distinct().withColumns(marks)
         if table.exists():
             changes = staging.replace(changes)
-            first, last = changes.agg(F.min("change_date"), F.max("change_date")).first()
-            nearby = table.read().where(F.col("change_date").between(first, last))
+            ends = changes.agg(F.min("change_date"), F.max("change_date")).first()
+            nearby = table.read().where(F.col("change_date").between(*map(calendar_day, ends)))
             seen = nearby.join(changes, "change_digest", "left_semi")
             changes = changes.join(seen, "change_digest", "left_anti").select(*changes.columns)
         table.append(changes.sortWithinPartitions("change_date"), batch_id)

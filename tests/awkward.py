@@ -5,6 +5,7 @@ Everything here is made up for the tests, and much of the text is corrupted on p
 
 import json
 import random
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -111,7 +112,8 @@ _DAYS = [datetime(2026, 3, day, 2) for day in (6, 8, 14, 20, 28, 29)]
 
 
 class _Maker:
-    def __init__(self, seed: int):
+    def __init__(self, seed: int, days: Sequence[datetime]):
+        self.days = days
         self.random = random.Random(seed)
         self.pick = self.random.choice
 
@@ -120,7 +122,7 @@ class _Maker:
 
     def time(self) -> datetime:
         minutes, microseconds = self.pick([0, 0, 10, 20, 20, 40]), self.pick([0, 0, 0, 1, -1])
-        return self.pick(_DAYS) + timedelta(minutes=minutes, microseconds=microseconds)
+        return self.pick(self.days) + timedelta(minutes=minutes, microseconds=microseconds)
 
     def ids(self, count: int) -> list[int]:
         return self.random.sample(range(-5, 5 * count), count)
@@ -197,8 +199,8 @@ class _Maker:
         )
 
 
-def awkward_tables(seed: int) -> dict[str, list[tuple]]:
-    make = _Maker(seed)
+def awkward_tables(seed: int, days: Sequence[datetime] = _DAYS) -> dict[str, list[tuple]]:
+    make = _Maker(seed, days)
     source = [make.event(key) for key in KEYS if make.random.random() < 0.85]
     copied = {row[0]: row for row in source if make.random.random() < 0.6}
     retouched = {key: (*row[:3], make.time()) for key, row in copied.items() if key % 5 == 0}
@@ -207,7 +209,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         for key in [*KEYS, 1, 2, 4]
         if make.random.random() < 0.7
     ]
-    tie = _DAYS[-1]
+    tie = days[-1]
     return {
         "src_events": [(*row, make.maybe(make.pick([0, make.pick(KEYS)]))) for row in source],
         "dst_events": [(*row, make.pick([None, "", "seen"])) for row in destination],

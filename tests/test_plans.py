@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -43,6 +44,14 @@ def test_a_job_without_a_saved_cursor_starts_from_the_beginning(spark, tmp_path,
     assert_plan_matches(spark, name, write_tables(tmp_path, tables))
 
 
+@pytest.mark.parametrize(
+    "name", ["partitioned_upsert", "stream_drop_redeliveries", "alert_missed_slots"]
+)
+def test_times_from_the_first_year_to_the_last(spark, tmp_path, name):
+    days = [datetime(1, 1, 3), datetime(9999, 12, 29), datetime(1582, 10, 10)]
+    assert_plan_matches(spark, name, write_tables(tmp_path, awkward_tables(seed=3, days=days)))
+
+
 @pytest.mark.parametrize("name", ["client_split", "ordered_readback", "duplicate_key_sample"])
 def test_sorted_plans_deliver_their_rows_in_order(spark, typical_dir, name):
     rows = [tuple(row) for row in PLANS[name](spark, typical_dir).collect()]
