@@ -1,10 +1,11 @@
 """Plans that replay a standard table through a streaming job.
 
 Each lands its whole table as files in two deliveries. The stream is drained and stopped after the
-first, and restarted from its stored progress for the second.
+first. For the second the job is made anew, and so goes on from its stored progress alone.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +32,13 @@ def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     destination, source = workspace.stored_copy(), workspace.table("src_events")
     workspace.adopt_main_cursor()
     landing = Landing(workspace.folder / "landing", EVENTS.schema, max_bytes_per_batch=None)
-    files = landing.stream()
-    job = replication.follow_source(MAIN_JOB, files, destination, EVENTS, workspace.state)
+    make_job = partial(
+        replication.follow_source, MAIN_JOB, landing.stream(), destination, EVENTS, workspace.state
+    )
 
     # The first delivery ends half a batch past the saved cursor, if need be inside a tie.
     stop = batch_end(source, EVENTS, workspace.cursors.load(MAIN_JOB, EVENTS), BATCH_SIZE // 2)
-    _replay(job, {landing: _parts(source, is_between(Cursor(), stop, EVENTS))})
+    _replay(make_job, {landing: _parts(source, is_between(Cursor(), stop, EVENTS))})
     return with_cursor(destination.read(), workspace.cursors.load(MAIN_JOB, EVENTS))
 
 
@@ -46,10 +48,11 @@ def stream_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, parts = _shuffled(workspace, "event_feed", "delivery_id")
     table = KeyedTable(workspace.folder / "current", EVENTS.key)
     quarantine = AppendTable(workspace.folder / "quarantine")
-    job = replication.follow_feed(
-        landing.stream(), table, EVENTS, ["updated_ts", "delivery_id"], quarantine, workspace.state
+    order = ["updated_ts", "delivery_id"]
+    make_job = partial(
+        replication.follow_feed, landing.stream(), table, EVENTS, order, quarantine, workspace.state
     )
-    _replay(job, {landing: parts})
+    _replay(make_job, {landing: parts})
     return table.read()
 
 
@@ -58,8 +61,10 @@ def stream_validate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     landing = ExportLanding(workspace.folder / "landing")
     table, quarantine = (AppendTable(workspace.folder / name) for name in ("events", "quarantine"))
-    job = replication.validate_exports(landing.stream(), table, EVENTS, quarantine, workspace.state)
-    _replay(job, {landing: _parts(workspace.table("export_lines"), _coin("file_name"))})
+    make_job = partial(
+        replication.validate_exports, landing.stream(), table, EVENTS, quarantine, workspace.state
+    )
+    _replay(make_job, {landing: _parts(workspace.table("export_lines"), _coin("file_name"))})
 
     accepted = table.read().select("file_name", F.lit(ACCEPTED).alias("verdict"))
     verdicts = accepted.union(quarantine.read().select("file_name", "verdict"))
@@ -71,8 +76,10 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     landing, parts = _shuffled(workspace, "event_feed", "delivery_id")
     table = AppendTable(workspace.folder / "changes")
-    job = replication.drop_redeliveries(landing.stream(), table, EVENTS, workspace.state)
-    _replay(job, {landing: parts})
+    make_job = partial(
+        replication.drop_redeliveries, landing.stream(), table, EVENTS, workspace.state
+    )
+    _replay(make_job, {landing: parts})
     return table.read().select(*EVENTS.columns)
 
 
@@ -81,7 +88,8 @@ def stream_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     landing, parts = _shuffled(workspace, "event_feed", "delivery_id")
     table = KeyedTable(workspace.folder / "metrics", "window_start")
-    _replay(monitors.track_feed(landing.stream(), table, EVENTS, workspace.state), {landing: parts})
+    make_job = partial(monitors.track_feed, landing.stream(), table, EVENTS, workspace.state)
+    _replay(make_job, {landing: parts})
     return table.read()
 
 
@@ -90,7 +98,8 @@ def stream_job_health(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     landing, parts = _shuffled(workspace, "task_attempts", "attempt_id")
     health = SnapshotTable(workspace.folder / "health")
-    _replay(monitors.track_health(landing.stream(), health, workspace.state), {landing: parts})
+    make_job = partial(monitors.track_health, landing.stream(), health, workspace.state)
+    _replay(make_job, {landing: parts})
     return health.read()
 
 
@@ -100,9 +109,9 @@ def stream_uncommitted_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     tries, try_parts = _shuffled(workspace, "task_attempts", "attempt_id")
     commits, commit_parts = _shuffled(workspace, "cursor_commits", "commit_id")
     alerts = AppendTable(workspace.folder / "alerts")
-    watch = monitors.CommitWatch(tries.stream(), commits.stream(), alerts, workspace.state)
-    _replay(watch.job, {tries: try_parts, commits: commit_parts})
-    watch.close()
+    watch = partial(monitors.CommitWatch, tries.stream(), commits.stream(), alerts, workspace.state)
+    _replay(lambda: watch().job, {tries: try_parts, commits: commit_parts})
+    watch().close()
     return alerts.read()
 
 
@@ -111,15 +120,18 @@ def stream_client_split(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     landing, parts = _shuffled(workspace, "client_rescores", "rescore_id")
     live = LiveSplit(workspace.folder / "campaign")
-    _replay(live.follow(workspace.table("scored_clients"), landing.stream()), {landing: parts})
+    make_job = partial(live.follow, workspace.table("scored_clients"), landing.stream())
+    _replay(make_job, {landing: parts})
     return live.split.read()
 
 
-def _replay(job: StreamJob, deliveries: Mapping[Landing, Sequence[DataFrame]]) -> None:
+def _replay(
+    make_job: Callable[[], StreamJob], deliveries: Mapping[Landing, Sequence[DataFrame]]
+) -> None:
     for parts in zip(*deliveries.values(), strict=True):
         for landing, rows in zip(deliveries, parts, strict=True):
             landing.land(rows)
-        job.drain()
+        make_job().drain()
 
 
 def _shuffled(workspace: Workspace, name: str, row_id: str) -> tuple[Landing, list[DataFrame]]:
