@@ -16,9 +16,10 @@ from keelsync.jobs.bulk import Backfill
 from keelsync.jobs.campaign import CallLists
 from keelsync.jobs.fleet import run_jobs
 from keelsync.jobs.loads import load_export
+from keelsync.jobs.maintenance import mirror_table, repair_table
+from keelsync.jobs.sync import SyncJob
 from keelsync.layout import CLIENTS, EVENTS
 from keelsync.operators.conform import project
-from keelsync.operators.quality import enforce_gate
 from keelsync.operators.reconcile import differing_rows
 from keelsync.operators.run_metrics import summarize_runs
 from keelsync.operators.split import SplitRule, split_report
@@ -29,7 +30,7 @@ from keelsync.sources.folders import Folder
 from keelsync.sources.jdbc import DatabaseTable
 from keelsync.sources.landing import Landing
 from keelsync.sources.staging import StagingArea
-from keelsync.sources.tables import KeyedTable, SnapshotTable
+from keelsync.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from keelsync.streaming.replication import follow_source
 
 log = logging.getLogger(__name__)
@@ -80,7 +81,7 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check a job's destination for repeated keys, and then for null keys or watermarks."""
     job = JobFile(spark, options.file).job(options.job)
-    print(f"{job.name}: {enforce_gate(job.destination.read(), job.layout).total_rows} rows passed")
+    print(f"{job.name}: {job.destination.check(job.layout).total_rows} rows passed")
 
 
 def reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -90,6 +91,26 @@ def reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(differing_rows(*sides, job.layout, job.saved_cursor()), options.output)
 
 
+def repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Cut a destination that fails its check down to one complete, newest row per key."""
+    job, table = _keyed_job(spark, options)
+    repair_table(table.read(), table, job.layout, AppendTable(Folder(spark, options.quarantine)))
+
+
+def mirror(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring a destination fully in line with its source, marking the rows deleted there."""
+    job, table = _keyed_job(spark, options)
+    mirror_table(table, materialize(project(job.source.read(), job.layout)), job.layout)
+
+
+def compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compact a destination, and list the folders that it no longer needs. Deletes nothing."""
+    _, table = _keyed_job(spark, options)
+    table.compact()
+    for path in table.unused_folders():
+        print(path)
+
+
 def cursor(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show a job's cursor, or set it: to rewind the job, or to take over from another tool."""
     job = JobFile(spark, options.file).job(options.job)
@@ -135,6 +156,13 @@ def plan(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(all_plans()[options.name](spark, options.data_dir), options.output)
 
 
+def _keyed_job(spark: SparkSession, options: argparse.Namespace) -> tuple[SyncJob, KeyedTable]:
+    job = JobFile(spark, options.file).job(options.job)
+    if not isinstance(job.destination, KeyedTable) or not job.destination.exists():
+        raise ValueError(f"job {job.name!r} has no keyed Parquet table as its destination")
+    return job, job.destination
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -183,6 +211,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--poll-minutes", type=float, default=POLL_INTERVAL / timedelta(minutes=1))
 
     add(check, for_job=True)
+    sub = add(repair, for_job=True)
+    sub.add_argument("quarantine", help="the folder of the table for the rows taken out")
+    add(mirror, for_job=True)
+    add(compact, for_job=True)
     add(reconcile, for_job=True, gives_rows=True)
     add(runs, for_job=True, gives_rows=True)
     sub = add(cursor, for_job=True)

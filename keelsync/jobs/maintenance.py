@@ -69,7 +69,8 @@ def repair_table(
 def mirror_table(table: KeyedTable, snapshot: DataFrame, layout: Layout) -> None:
     """Bring the table in line with a whole snapshot of its source, marking the deleted rows.
 
-    The result is published only if its unmarked rows and the snapshot agree in number.
+    The result is published only if its unmarked rows and the snapshot agree in number. The
+    regular sync does not touch the marks, so the rows that it adds later have a null one.
     """
 
     def check_counts(written: DataFrame) -> None:

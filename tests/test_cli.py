@@ -73,6 +73,20 @@ def test_bad_data_and_bad_settings_give_a_failing_exit_code(spark, tmp_path, run
     assert run("cursor", job_file, "main", "--set", "yesterday")[0] == 1
 
 
+def test_a_damaged_destination_is_repaired_and_mirrored(spark, tmp_path, folder, run, job_file):
+    table = KeyedTable(folder / "main", EVENTS.key)
+    table.replace(events(spark, [event(9, "08:00"), event(9, "08:30")]))
+    assert run("check", job_file, "main")[0] == 1
+    assert run("repair", job_file, "main", tmp_path / "quarantine")[0] == 0
+    assert run("mirror", job_file, "main")[0] == 0
+    assert run("check", job_file, "main") == (0, "main: 6 rows passed")
+    assert rows_of(table.read().where("is_deleted"), *EVENTS.columns) == [event(9, "08:30")]
+
+    unused = run("compact", job_file, "main")[1].splitlines()
+    assert len(unused) == 2 and all(Path(path).exists() for path in unused)
+    assert run("mirror", job_file, "archive")[0] == 1
+
+
 def test_a_backfill_leaves_nothing_for_the_next_run(run, job_file):
     assert run("backfill", job_file, "archive") == (0, "archive: 1 dates are stored")
     assert run("sync", job_file, "archive") == (0, "archive: loaded, 0 rows committed")
