@@ -44,7 +44,7 @@ def with_computed(
 ) -> DataFrame:
     """Add the columns of `schema`, which `compute` derives from arrays of the inputs.
 
-    Only the inputs travel to Python. The first one, a text or bytes, sets the size of the chunks.
+    Only the inputs travel to Python. The first one sets the size of the chunks.
     """
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
@@ -95,6 +95,8 @@ def map_groups(
 
 def chunks(texts: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of rows with a moderate number of bytes each. No text is cut."""
+    if pa.types.is_primitive(texts.type) or pa.types.is_nested(texts.type):
+        return iter([slice(None)])
     chunk = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _CHUNK_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(texts)]
     return (slice(start, end) for start, end in pairwise(cuts))
@@ -112,13 +114,22 @@ def sample_ids(rows: DataFrame, id_column: str, most: int) -> DataFrame:
     return likely.distinct().orderBy(draw, id_column).limit(most)
 
 
-def sample_texts(rows: DataFrame, id_column: str, text_column: str, most: int) -> DataFrame:
-    """One text for each id of `sample_ids`. The other texts are not shuffled."""
-    ids = F.broadcast(sample_ids(rows, id_column, most))
-    sample = rows.select(id_column, text_of(text_column)).join(ids, id_column)
+def texts_for(rows: DataFrame, sampled_ids: DataFrame, text_column: str) -> DataFrame:
+    """One text for each id of a bounded sample. The other texts are not shuffled."""
+    (id_column,) = sampled_ids.columns
+    texts = rows.select(id_column, text_of(text_column))
+    sample = texts.join(F.broadcast(sampled_ids), id_column, "left_semi")
     return sample.groupBy(id_column).agg(F.max(text_column).alias(text_column))
 
 
+def repeated_sample(rows: DataFrame, id_column: str, text_column: str, total: int) -> DataFrame:
+    """An empty text and a sample of others, each with `copies`, so as to make nearly `total`."""
+    ids = sample_ids(rows, id_column, total - 1)
+    empty = rows.sparkSession.range(0, 1, numPartitions=1).select(F.lit(""))
+    texts = texts_for(rows, ids, text_column).select(text_column).union(empty)
+    return texts.withColumn("copies", F.lit(total // (ids.count() + 1)))
+
+
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         values.cast(field.type)

@@ -35,10 +35,40 @@ def minimize(loss: Loss, size: int, iterations: int, tolerance: float = 1e-5) ->
     return point
 
 
+def fit_weights(
+    loss: Loss, uses: np.ndarray, states: int, ridge: float, iterations: int
+) -> np.ndarray:
+    """Minimise `loss` and a ridge penalty over a table with one row of weights per feature.
+
+    Features with many `uses` move in smaller steps, which takes far fewer iterations.
+    """
+    scale = (1 + uses[:, None]) ** -0.25
+
+    def penalised(point: np.ndarray) -> tuple[float, np.ndarray]:
+        weights = point.reshape(-1, states) * scale
+        value, gradient = loss(weights)
+        return value + ridge * (weights**2).sum() / 2, ((gradient + ridge * weights) * scale).ravel()
+
+    return minimize(penalised, len(uses) * states, iterations).reshape(-1, states) * scale
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -log_odds))
 
 
+def sum_by_feature(columns: np.ndarray, errors: np.ndarray, feature_count: int) -> np.ndarray:
+    """Add up the errors of items by their features, of which each item has one per column.
+
+    The last axis of `errors` is the item's state. An item's errors sum to zero over its states.
+    """
+    totals = np.zeros((errors.shape[-1], feature_count))
+    for state in range(1, len(totals)):
+        own = errors[..., state].ravel()
+        totals[state] = sum(np.bincount(column.ravel(), own, feature_count) for column in columns)
+    totals[0] = -totals.sum(axis=0)
+    return totals.T
+
+
 def _scaled_by_curvature(gradient: np.ndarray, history: deque) -> np.ndarray:
     if not history:
         return gradient / max(np.linalg.norm(gradient), 1.0)

@@ -26,20 +26,25 @@ _MIXER = np.uint64(0xD6E8FEB86659FD93)
 _FEWEST_POWERS = 1 << 20
 
 
-class Tokens:
-    """The runs of letters and digits in some texts, and the single characters of kind `singles`.
-
-    The texts are laid end to end with a line feed after each. `starts` and `ends` are code point
-    positions in that string, and `offsets` says which tokens belong to which text.
-    """
+class Characters:
+    """The code points of some texts and their kinds, laid end to end with a line feed after each."""
 
-    def __init__(self, texts: pa.Array | list[str], singles: int = IDEOGRAPH):
+    def __init__(self, texts: pa.Array | list[str]):
         strings = texts if isinstance(texts, list) else texts.to_pylist()
         self.joined = "\n".join([*strings, ""])
         self.text_starts = ragged.offsets_of([len(string) + 1 for string in strings])
         self.points = np.frombuffer(self.joined.encode("utf-32-le"), "<u4").astype(np.intp)
         self.kinds = _kinds().take(self.points)
 
+
+class Tokens(Characters):
+    """The runs of letters and digits in some texts, and the single characters of kind `singles`.
+
+    `starts` and `ends` are positions in `joined`, and `offsets` groups the tokens by text.
+    """
+
+    def __init__(self, texts: pa.Array | list[str], singles: int = IDEOGRAPH):
+        super().__init__(texts)
         in_word = np.concatenate(([False], self.kinds & IN_WORD != 0, [False]))
         alone = self.kinds & singles != 0
         self.starts = np.flatnonzero((in_word[1:-1] & ~in_word[:-2]) | alone)

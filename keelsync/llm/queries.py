@@ -1,20 +1,30 @@
 """Each corpus operator, with its production settings, over the standard tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelsync.llm.chat.formatting import format_chats
 from keelsync.llm.decontamination.leaks import flag_leaks
 from keelsync.llm.dedup.lines import drop_repeated_lines
 from keelsync.llm.dedup.simhash import near_duplicate_groups
+from keelsync.llm.html_text.extraction import extract_main_text, fit_extractor, labelled_pages
+from keelsync.llm.quality.rules import fit_quality_rules, judge_quality
+from keelsync.llm.secret_scan.examples import training_examples
+from keelsync.llm.secret_scan.patterns import PATTERNS
+from keelsync.llm.secret_scan.scanner import find_secrets, fit_secret_tagger
 from keelsync.llm.tables import read_table
 from keelsync.llm.tokens.byte_bpe import ByteBpe, encode_texts
 from keelsync.llm.tokens.files import read_token_files, write_token_files
 from keelsync.llm.tokens.words import vocabulary_file
+from keelsync.llm.toxicity.classifier import fit_toxicity, score_toxicity
 from keelsync.session import scratch_folder, use_all_cores
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+SECRET_EXAMPLES = 700
+PAGE_EXAMPLES = 480
+TOXIC_SCORE = 0.3
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +41,49 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rewritten.select("doc_id", "n_lines", "n_dropped", kept_sha256)
 
 
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the secrets of each document, with counts and a digest of those that patterns match."""
+    documents = read_table(spark, data_dir, "documents")
+    tagger = fit_secret_tagger(training_examples(documents, SECRET_EXAMPLES))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        places = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(places, ",")
+
+    return find_secrets(use_all_cores(documents), tagger).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render each conversation as ChatML after the cheapest repair of its order of roles."""
+    return format_chats(read_table(spark, data_dir, "conversations"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document for toxicity. A quarter of the labels is held out of the training."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    scored = score_toxicity(use_all_cores(documents), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of each web page."""
+    pages = read_table(spark, data_dir, "pages")
+    model = fit_extractor(labelled_pages(pages, PAGE_EXAMPLES))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extract_main_text(use_all_cores(pages), model).select("page_id", "url", "text", n_chars)
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and give each document's place and checksum as read back."""
     documents = read_table(spark, data_dir, "documents")
@@ -57,3 +110,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of each document whether it passes the fixed and the learned quality rules."""
+    documents = read_table(spark, data_dir, "documents")
+    rules = fit_quality_rules(documents, read_table(spark, data_dir, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = judge_quality(use_all_cores(documents), rules)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rule")
