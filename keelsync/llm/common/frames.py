@@ -95,7 +95,7 @@ def map_groups(
 
 def chunks(texts: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of rows with a moderate number of bytes each. No text is cut."""
-    if pa.types.is_primitive(texts.type) or pa.types.is_nested(texts.type):
+    if pa.types.is_nested(texts.type):
         return iter([slice(None)])
     chunk = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _CHUNK_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(texts)]

@@ -46,6 +46,8 @@ class RandomPage:
 
     def _page(self) -> str:
         top = self._some(self._notice, self._header, self._menu, self._advert)
+        if self._design != "anonymous" and self._chance(0.15):
+            return top + self._without_article()
         main = self._article() + self._some(self._related, self._comments, self._form)
         columns = [self._perhaps("main", main), self._some(self._sidebar)]
         self._random.shuffle(columns)
@@ -55,6 +57,10 @@ class RandomPage:
         bottom = self._some(self._advert, self._footer, self._footer, self._notice)
         return self._perhaps("wrapper", top + middle + bottom)
 
+    def _without_article(self) -> str:
+        rest = self._some(self._sidebar, self._comments, self._form, chance=0.2)
+        return self._perhaps("article", "") + rest + self._some(self._footer, chance=0.8)
+
     def _article(self) -> str:
         rank = self._random.choice(["h1", "h1", "h1", "h1", "h2", None])
         title = self._perhaps("heading", self._block(rank, self._words(2, 12)), 0.2) if rank else ""
@@ -85,6 +91,9 @@ class RandomPage:
                 return f"{paragraph}<table><tr>{'<tr>'.join(map(''.join, cells))}</table>"
             case 6 | 7 | 8:
                 return paragraph + self._random.choice([self._advert, self._related, self._form])()
+            case 9 if self._design != "anonymous":
+                box = self._random.choice(["sidebar", "advert", "notice"])
+                return paragraph + self._part(box, self._line(8, 60))
         return paragraph
 
     def _block(self, tag: str, text: str) -> str:
@@ -128,9 +137,9 @@ class RandomPage:
 
     def _comments(self) -> str:
         heading = self._some(lambda: f"<h3>{self._random.choice(['Comments', 'Antworten'])}</h3>")
-        signed = self._chance(0.8)
+        signed, boxed = self._chance(0.7), self._design == "anonymous" or self._chance(0.6)
         comments = [
-            self._part("comment", self._line(1, 3, "Reply ") * signed + self._line(4, 90))
+            self._perhaps("comment", self._line(1, 3, "Reply ") * signed + self._line(4, 120), boxed)
             for _ in self._times(1, 5)
         ]
         return self._part("comments", heading + "".join(comments) + self._some(self._form))
@@ -142,7 +151,7 @@ class RandomPage:
         tag, _ = _PARTS[name]
         if self._design == "semantic" and tag != "div":
             return f"<{tag}>{inner}</{tag}>"
-        if self._design == "anonymous" or self._chance(0.05):
+        if self._design == "anonymous" or self._chance(0.03):
             return f'<div class="c{list(_PARTS).index(name)}">{inner}</div>'
         return f'<div class="{self._class_names[name]}">{inner}</div>'
 

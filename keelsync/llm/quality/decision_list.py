@@ -5,8 +5,8 @@ FOIL gain, and pruned on the other third, as in Cohen's "Fast Effective Rule Ind
 """
 
 import operator
-from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 _MAX_CONDITIONS = 4
 _MAX_FAILED_RULES = 3
+_LEAST_WORTH = 2
 
 
 class Condition(NamedTuple):
@@ -50,62 +51,66 @@ def first_match(rules: Sequence[Rule], statistics: Mapping[str, Column]) -> Colu
 
 
 def learn_rules(
-    statistics: pd.DataFrame, is_bad: np.ndarray, min_precision: float = 0.9, min_rows: int = 2
+    statistics: pd.DataFrame, is_bad: np.ndarray, false_reject_cost: float = 5, margin: float = 2
 ) -> list[Rule]:
-    """Rules that each reject at least `min_rows` more bad rows, with `min_precision` or better."""
+    """Rules that each reject more than `false_reject_cost` bad rows for every good one.
+
+    While rules grow, good rows count as lying `margin` standard deviations closer to a threshold
+    than they do. Thresholds thus keep clear of the good rows that the sample lacks.
+    """
     random, rules, failures = np.random.default_rng(0), [], 0
-    while is_bad.sum() >= min_rows and failures < _MAX_FAILED_RULES:
+    leeway = margin * statistics[~is_bad].std(ddof=0)
+    while is_bad.any() and failures < _MAX_FAILED_RULES:
         growing = random.random(len(is_bad)) < 2 / 3
-        rule = _prune(
-            _grow(statistics[growing], is_bad[growing]), statistics[~growing], is_bad[~growing]
-        )
-        covered = rule.holds(statistics).to_numpy() if rule else np.zeros_like(is_bad)
-        if is_bad[covered].sum() >= max(min_rows, min_precision * covered.sum()):
+        grown = _grow(statistics[growing], is_bad[growing], leeway)
+        held_out = partial(_worth, statistics[~growing], is_bad[~growing], false_reject_cost)
+        # Pruning keeps the beginning of the rule that does best on the held-out rows.
+        rule = max(reversed(grown), key=held_out, default=None)
+        if rule and _worth(statistics, is_bad, false_reject_cost, rule) >= _LEAST_WORTH:
             rules.append(rule)
-            statistics, is_bad = statistics[~covered], is_bad[~covered]
+            left = ~rule.holds(statistics).to_numpy()
+            statistics, is_bad = statistics[left], is_bad[left]
         else:
             failures += 1
     return rules
 
 
-def _grow(statistics: pd.DataFrame, is_bad: np.ndarray) -> list[Condition]:
-    conditions: list[Condition] = []
-    while is_bad.any() and not is_bad.all() and len(conditions) < _MAX_CONDITIONS:
-        cuts = [cut for name in statistics for cut in _best_cuts(statistics[name], is_bad)]
-        gain, _, condition = max(cuts, default=(0, 0, None))
-        if gain <= 0:
+def _worth(statistics: pd.DataFrame, is_bad: np.ndarray, cost: float, rule: Rule) -> float:
+    return np.where(is_bad, 1, -cost)[rule.holds(statistics).to_numpy()].sum()
+
+
+def _grow(statistics: pd.DataFrame, is_bad: np.ndarray, leeway: pd.Series) -> list[Rule]:
+    """Ever stricter rules. A tighter threshold on a statistic replaces the earlier one."""
+    conditions, grown = {}, []
+    while is_bad.any() and not is_bad.all() and len(grown) < _MAX_CONDITIONS:
+        cuts = [
+            _best_cut(statistics[name] + sign * leeway[name] * ~is_bad, is_bad, above=sign > 0)
+            for name in statistics
+            for sign in (1, -1)
+        ]
+        best = max(filter(None, cuts), key=lambda cut: cut.gain, default=None)
+        if best is None:
             break
-        conditions.append(condition)
-        covered = condition.holds(statistics).to_numpy()
-        statistics, is_bad = statistics[covered], is_bad[covered]
-    return conditions
+        conditions[best.condition.statistic, best.condition.above] = best.condition
+        grown.append(Rule(tuple(conditions.values())))
+        statistics, is_bad = statistics[best.covered], is_bad[best.covered]
+    return grown
+
+
+class _Cut(NamedTuple):
+    gain: float
+    condition: Condition
+    covered: np.ndarray
 
 
-def _best_cuts(column: pd.Series, is_bad: np.ndarray) -> Iterator[tuple[float, float, Condition]]:
-    """The best condition in each direction, with its gain and, for ties, the gap that it lies in."""
+def _best_cut(column: pd.Series, is_bad: np.ndarray, above: bool) -> _Cut | None:
+    """The threshold with the highest FOIL gain, in the middle of its gap, if any has a gain."""
     values, place = np.unique(column.to_numpy(), return_inverse=True)
-    if len(values) < 2:
-        return
-    bad_below = np.cumsum(np.bincount(place, is_bad))[:-1]
-    rows_below = np.cumsum(np.bincount(place))[:-1]
-    spread = column[~is_bad].std(ddof=0) + np.finfo(float).eps
-    sides = {
-        False: (bad_below, rows_below),
-        True: (is_bad.sum() - bad_below, len(is_bad) - rows_below),
-    }
-    for above, (bad, rows) in sides.items():
-        gains = bad * np.log(np.maximum(bad, 1) / rows / is_bad.mean())
-        low, high = values[gains.argmax() :][:2]
-        condition = Condition(str(column.name), above, float(low + high) / 2)
-        yield gains.max(), (high - low) / spread, condition
-
-
-def _prune(grown: list[Condition], statistics: pd.DataFrame, is_bad: np.ndarray) -> Rule | None:
-    """The shortest beginning of a rule that does best on rows that it was not grown on."""
-
-    def worth(rule: Rule) -> int:
-        covered = is_bad[rule.holds(statistics).to_numpy()]
-        return 2 * covered.sum() - len(covered)
-
-    beginnings = [Rule(tuple(grown[:length])) for length in range(1, len(grown) + 1)]
-    return max(beginnings, key=worth, default=None)
+    bad, rows = (np.cumsum(np.bincount(place, weights))[:-1] for weights in (is_bad, None))
+    if above:
+        bad, rows = is_bad.sum() - bad, len(is_bad) - rows
+    gains = bad * np.log(np.maximum(bad, 1) / rows / is_bad.mean())
+    if gains.max(initial=0) <= 0:
+        return None
+    condition = Condition(str(column.name), above, float(values[gains.argmax() :][:2].mean()))
+    return _Cut(gains.max(), condition, condition.holds(column.to_frame()).to_numpy())

@@ -13,8 +13,14 @@ from keelsync.llm.common.frames import Columns, sample_ids, text_of, texts_for,
 from keelsync.llm.common.labels import agreed_labels
 from keelsync.llm.common.optimize import minimize, sigmoid
 from keelsync.llm.toxicity.label_model import LabelModel, fit_label_model
-from keelsync.llm.toxicity.lexicon import Lexicon, TextTerms, mine_lexicon, telling_terms
-from keelsync.llm.toxicity.voters import STANDARD_VOTERS, Panel, Voter, mined_voters
+from keelsync.llm.toxicity.lexicon import (
+    Lexicon,
+    TextTerms,
+    mine_lexicon,
+    misleading_terms,
+    telling_terms,
+)
+from keelsync.llm.toxicity.voters import STANDARD_VOTERS, Panel, Voter, mined_voters, toxic_terms
 from keelsync.session import materialize, use_all_cores
 
 MAX_TRAINING_ROWS = 40_000
@@ -42,7 +48,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from texts, voters and whatever `labels` (`doc_id`, `toxic`) there are, even none.
 
-    1. Lexicons mined from labelled texts join the voters, which covers other languages.
+    1. Labelled texts weed the voters' lexicons and yield new ones, which cover other languages.
     2. The voters vote on every document, and the label model is fitted to all their ballots.
     3. The classifier is fitted to the model's posteriors, or to the label where there is one.
 
@@ -51,22 +57,16 @@ def fit_toxicity(
     """
     texts = documents.select("doc_id", "text")
     known = materialize(agreed_labels(labels, "toxic"))
-    labelled, others = (sample_ids(rows, "doc_id", max_training_rows // 2) for rows in (known, texts))
-    sample = texts_for(texts, labelled.union(others), "text").join(known, "doc_id", "left")
-    target = F.col("label").cast("double").alias("target")
-    sample = use_all_cores(materialize(sample.select("text", target)))
+    sample = use_all_cores(materialize(_training_sample(texts, known, max_training_rows)))
 
-    mined = mine_lexicon(sample.where(F.isnotnull("target")))
-    panel = Panel([*voters, *mined_voters(mined)])
+    labelled = sample.where(F.isnotnull("target"))
+    misleading = misleading_terms(labelled, toxic_terms(voters))
+    voters = [voter.without(misleading) for voter in voters] + mined_voters(mine_lexicon(labelled))
+    panel = Panel(voters)
     label_model = _fit_to_all_ballots(panel, use_all_cores(texts), known)
 
-    def infer(ballots: pa.Array) -> Columns:
-        return {"posterior": label_model.posterior(panel.votes(ballots.to_numpy()))}
-
-    inferred = with_computed(panel.with_ballots(sample), infer, "posterior double", F.col("ballot"))
-    examples = materialize(inferred.select("text", F.coalesce("target", "posterior").alias("target")))
-    voted_terms = [term for voter in voters if voter.says_toxic for term in voter.terms]
-    lexicon = Lexicon(sorted({*voted_terms, *mined, *telling_terms(examples)}))
+    examples = materialize(_with_posteriors(sample, panel, label_model))
+    lexicon = Lexicon(sorted({*toxic_terms(voters), *telling_terms(examples)}))
     return ToxicityModel(lexicon, *_fit_weights(lexicon, examples), panel, label_model)
 
 
@@ -85,10 +85,31 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_computed(documents, score, "score double", text_of())
 
 
+def _training_sample(texts: DataFrame, known: DataFrame, most: int) -> DataFrame:
+    """Rows of `text` and `target`, which is the label or null."""
+    ids = sample_ids(known, "doc_id", most // 2).union(sample_ids(texts, "doc_id", most // 2))
+    labels = F.broadcast(known.join(F.broadcast(ids), "doc_id", "left_semi"))
+    sample = texts_for(texts, ids, "text").join(labels, "doc_id", "left")
+    return sample.select("text", F.col("label").cast("double").alias("target"))
+
+
+def _with_posteriors(sample: DataFrame, panel: Panel, label_model: LabelModel) -> DataFrame:
+    def infer(texts: pa.Array) -> Columns:
+        return {"posterior": label_model.posterior(panel.votes(panel.ballots(texts)))}
+
+    inferred = with_computed(sample, infer, "posterior double", F.col("text"))
+    return inferred.select("text", F.coalesce("target", "posterior").alias("target"))
+
+
 def _fit_to_all_ballots(panel: Panel, texts: DataFrame, known: DataFrame) -> LabelModel:
-    ballots = panel.with_ballots(texts).groupBy("doc_id", "ballot").count()
+    def vote(chunk: pa.Array) -> Columns:
+        return {"ballot": panel.ballots(chunk)}
+
     tally = (
-        ballots.join(known, "doc_id", "left")
+        with_computed(texts, vote, "ballot bigint", text_of())
+        .groupBy("doc_id", "ballot")
+        .count()
+        .join(known, "doc_id", "left")
         .groupBy("ballot", F.col("label").cast("double").alias("label"))
         .agg(F.sum("count").alias("texts"))
     )

@@ -1,8 +1,8 @@
 """A generative model of how voters vote, given a text's hidden label.
 
-Each vote depends on the label and on at most one other vote. These dependencies form the Chow-Liu
-forest of the voters, so voters that echo each other are not counted twice. Accuracies, forest and
-labels are estimated together by expectation maximisation.
+Each vote depends on the label and on at most one other vote. For each label these dependencies form
+the Chow-Liu forest of the voters, so voters that echo each other are not counted twice. Accuracies,
+forests and labels are estimated together by expectation maximisation.
 """
 
 from typing import NamedTuple
@@ -14,13 +14,13 @@ from keelsync.llm.common.optimize import sigmoid
 _ITERATIONS = 30
 _SMOOTHING = 0.01
 _FIRST_GUESS_PER_VOTE = 2.5
-_LEAST_WEIGHT_OF_LABELS = 0.25
+_LEAST_WEIGHT_OF_LABELS = 2
 
 
 class LabelModel(NamedTuple):
     """`counts[label, i, j, a, b]` is the weight of texts on which voters i and j cast a and b.
 
-    `parents` has the voter that each one depends on, or the voter itself if there is none.
+    `parents[label]` has the voter that each one depends on, or the voter itself if there is none.
     """
 
     counts: np.ndarray
@@ -29,15 +29,7 @@ class LabelModel(NamedTuple):
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a text is toxic, for each row of votes."""
-        class_weights = self.counts[:, 0, 0].sum(axis=(1, 2))
-        log_joint = np.log(class_weights)[:, None] + np.zeros(len(votes))
-        for voter, parent in enumerate(self.parents):
-            table = self.counts[:, parent, voter]
-            if parent == voter:
-                table = np.broadcast_to(table.sum(axis=1, keepdims=True), table.shape)
-            chances = table / table.sum(axis=2, keepdims=True)
-            log_joint += np.log(chances)[:, votes[:, parent], votes[:, voter]]
-        return sigmoid(log_joint[1] - log_joint[0])
+        return sigmoid(self._log_joint(1, votes) - self._log_joint(0, votes))
 
     def accuracies(self) -> np.ndarray:
         """For each voter, the share of its votes that are right."""
@@ -52,14 +44,24 @@ class LabelModel(NamedTuple):
         spread = np.sqrt(np.diag(covariance)) + np.finfo(float).eps
         return covariance / np.outer(spread, spread)
 
+    def _log_joint(self, label: int, votes: np.ndarray) -> np.ndarray:
+        total = np.full(len(votes), np.log(self.counts[label, 0, 0].sum()))
+        for voter, parent in enumerate(self.parents[label]):
+            table = self.counts[label, parent, voter]
+            if parent == voter:
+                table = np.broadcast_to(table.sum(axis=0), table.shape)
+            chances = table / table.sum(axis=1, keepdims=True)
+            total += np.log(chances)[votes[:, parent], votes[:, voter]]
+        return total
+
 
 def fit_label_model(
     votes: np.ndarray, texts: np.ndarray, labels: np.ndarray, says_toxic: np.ndarray
 ) -> LabelModel:
     """Fit to distinct rows of votes, each with its number of texts and its label or NaN.
 
-    Known labels anchor the meaning of the classes. However few they are, they are given at least a
-    quarter of the weight of the unlabelled texts. Without any, a plain vote is the starting point.
+    Known labels anchor the meaning of the classes. However few they are, they are given at least
+    twice the weight of the unlabelled texts. Without any, a plain vote is the starting point.
     """
     known = ~np.isnan(labels)
     boost = max(1.0, _LEAST_WEIGHT_OF_LABELS * texts[~known].sum() / max(texts[known].sum(), 1))
@@ -68,7 +70,7 @@ def fit_label_model(
     for _ in range(_ITERATIONS):
         toxic = np.where(known, labels, toxic)
         counts = np.stack([_pair_counts(votes, weights * share) for share in (1 - toxic, toxic)])
-        model = LabelModel(counts, _dependency_forest(counts), says_toxic)
+        model = LabelModel(counts, np.stack(list(map(_dependency_forest, counts))), says_toxic)
         toxic = model.posterior(votes)
     return model
 
@@ -82,11 +84,10 @@ def _pair_counts(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _dependency_forest(counts: np.ndarray) -> np.ndarray:
-    """Prim's algorithm on mutual information given the label, less the BIC cost of an edge."""
-    totals = counts.sum(axis=(3, 4), keepdims=True)
-    independent = counts.sum(axis=4, keepdims=True) * counts.sum(axis=3, keepdims=True) / totals
-    gains = (counts * np.log(counts / independent)).sum(axis=(0, 3, 4))
-    gains -= np.log1p(totals[:, 0, 0].sum())
+    """Prim's algorithm on the mutual information of voters, less the AIC cost of an edge."""
+    totals = counts.sum(axis=(2, 3), keepdims=True)
+    independent = counts.sum(axis=3, keepdims=True) * counts.sum(axis=2, keepdims=True) / totals
+    gains = (counts * np.log(counts / independent)).sum(axis=(2, 3)) - 1
     parents = np.arange(len(gains))
     placed = parents == 0
     while not placed.all():

@@ -1,6 +1,6 @@
 """Terms of toxicity: finding them in texts, and mining them from labelled texts.
 
-A term is a word in lower case, or the beginning of words followed by an asterisk.
+A term is a word in lower case, or a stem and an asterisk, which stands for all longer words.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,9 +18,8 @@ from keelsync.llm.common.terms import HashIndex, Tokens, hash_words
 MAX_TERMS = 2_000
 
 _SHORTEST_STEM, _LONGEST_STEM = 3, 8
-_MIN_PRECISION = 0.6
+_MIN_PRECISION = 0.8
 _MIN_EVIDENCE = 7.0
-_MIN_NEW_TEXTS = 2
 
 
 class TextTerms:
@@ -33,7 +32,7 @@ class TextTerms:
         example[self._word_of_token] = np.arange(len(tokens))
         starts, ends = tokens.starts[example], tokens.ends[example]
 
-        counts = 1 + np.maximum(np.minimum(ends - starts, _LONGEST_STEM) - _SHORTEST_STEM + 1, 0)
+        counts = 1 + np.clip(ends - starts - _SHORTEST_STEM, 0, _LONGEST_STEM - _SHORTEST_STEM + 1)
         self._offsets, number = ragged.offsets_of(counts), ragged.ranges(0, counts)
         self._is_stem = number > 0
         self._starts = np.repeat(starts, counts)
@@ -96,7 +95,8 @@ def telling_terms(examples: DataFrame) -> list[str]:
         + F.zeroifnull((1 - share) * F.log((1 - share) / (1 - base_rate)))
     )
     telling = counts.where((share > max(_MIN_PRECISION, base_rate)) & (evidence >= _MIN_EVIDENCE))
-    best = telling.orderBy(F.round(evidence, 6).desc(), "term").limit(MAX_TERMS)
+    narrowest_first = [F.col("term").endswith("*"), -F.length("term"), "term"]
+    best = telling.orderBy(-F.round(evidence, 6), *narrowest_first).limit(MAX_TERMS)
     return [row.term for row in best.collect()]
 
 
@@ -109,13 +109,21 @@ def mine_lexicon(examples: DataFrame) -> list[str]:
     toxic = candidates.with_terms(examples.where(F.col("target") >= 0.5))
     offsets, terms = ragged.from_arrow(toxic.select("terms").toArrow()["terms"].combine_chunks())
     texts, chosen = ragged.owners(offsets), []
-    while (counts := np.bincount(terms, minlength=1)).max() >= _MIN_NEW_TEXTS:
-        chosen.append(candidates.terms[counts.argmax()])
-        unexplained = ~np.isin(texts, texts[terms == counts.argmax()])
+    while len(terms):
+        best = np.bincount(terms).argmax()
+        chosen.append(candidates.terms[best])
+        unexplained = ~np.isin(texts, texts[terms == best])
         texts, terms = texts[unexplained], terms[unexplained]
     return chosen
 
 
+def misleading_terms(examples: DataFrame, terms: Sequence[str]) -> set[str]:
+    """Those of `terms` that mostly occur in clean texts, such as a harmless word elsewhere."""
+    found = Lexicon(terms).with_terms(examples).select(F.explode("terms").alias("term"), "target")
+    shares = found.groupBy("term").agg(F.avg("target"))
+    return {terms[term] for term, share in shares.collect() if share < 0.5}
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in in_chunks(batches):
         found = TextTerms(batch["text"])

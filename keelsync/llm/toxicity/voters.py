@@ -1,14 +1,12 @@
 """Cheap and fallible judges of toxicity. Each either casts its one vote or abstains."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 
-from keelsync.llm.common.frames import Columns, text_of, with_computed
 from keelsync.llm.toxicity.lexicon import Lexicon, TextTerms
 
 # A ballot is a set of votes, so this bounds the table of ballots that the label model is fitted on.
@@ -25,14 +23,17 @@ class Voter(NamedTuple):
     pattern: str | None = None
     says_toxic: bool = True
 
+    def without(self, terms: set[str]) -> Self:
+        return self._replace(terms=[term for term in self.terms if term not in terms])
+
 
 # Common English abuse, by kind.
 STANDARD_VOTERS = (
-    Voter("name_calling", "idiot* moron* imbecile* loser losers clown fool jerk creep".split()),
+    Voter("name_calling", "idiot idiot* moron moron* imbecil* loser losers clown jerk".split()),
     Voter("belittling", "stupid dumb pathetic worthless useless ignorant brainless".split()),
-    Voter("disgust", "scum* trash garbage filth vermin disgusting vile repulsive".split()),
-    Voter("profanity", "fuck* shit* bitch* asshole* bastard* dickhead*".split()),
-    Voter("courtesy", "thanks thank please appreciate* grateful".split(), says_toxic=False),
+    Voter("disgust", "scum scumba* trash garbage filth vermin disgusting vile repulsive".split()),
+    Voter("profanity", "fuck fuck* shit shitt* bitch bitch* asshol* bastar* dickhea*".split()),
+    Voter("courtesy", "thank thanks please appreciat* grateful".split(), says_toxic=False),
     Voter("accusation", pattern=r"(?i)\byou(['’]re| are) (such an?|nothing but|a total|a piece)\b"),
     Voter("dismissal", pattern=r"(?i)\b(shut up|get lost|go to hell|drop dead|i hate you)\b"),
     Voter("threat", pattern=r"(?i)\b(kill|hurt|strangle|destroy) (you|yourself|your family)\b"),
@@ -42,6 +43,10 @@ STANDARD_VOTERS = (
 )
 
 
+def toxic_terms(voters: Sequence[Voter]) -> list[str]:
+    return sorted({term for voter in voters if voter.says_toxic for term in voter.terms})
+
+
 def mined_voters(terms: Sequence[str]) -> list[Voter]:
     """Mined terms, strongest first, in bands, so that each band gets an accuracy of its own."""
     bands = np.array_split(np.array(terms, object), _MINED_VOTERS)
@@ -63,19 +68,16 @@ class Panel:
         self._lexicon = Lexicon(list(ballots))
         self._term_ballots = np.array(list(ballots.values()), np.int64)
 
-    def with_ballots(self, documents: DataFrame) -> DataFrame:
-        """Add `ballot`, in which bit n is set if voter n votes."""
-        return with_computed(documents, self._cast, "ballot bigint", text_of())
-
     def votes(self, ballots: np.ndarray) -> np.ndarray:
         """Ballots as rows of 0 and 1."""
         return (ballots[:, None] >> np.arange(len(self.names))) & 1
 
-    def _cast(self, texts: pa.Array) -> Columns:
+    def ballots(self, texts: pa.Array) -> np.ndarray:
+        """For each text, a number in which bit n is set if voter n votes."""
         ballots = np.zeros(len(texts), np.int64)
         owners, terms = self._lexicon.find(TextTerms(texts))
         np.bitwise_or.at(ballots, owners, self._term_ballots[terms])
         ballots[self.votes(ballots) @ self.says_toxic == 0] |= 1 << (len(self.names) - 1)
         for bit, pattern in self._patterns.items():
             ballots[pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)] |= bit
-        return {"ballot": ballots}
+        return ballots
