@@ -101,18 +101,17 @@ def telling_terms(examples: DataFrame) -> list[str]:
 
 
 def mine_lexicon(examples: DataFrame) -> list[str]:
-    """Telling terms, each chosen for the most toxic texts that no earlier one explains.
+    """Telling terms, each chosen for the toxic texts, less the clean, that no earlier one has.
 
     This leaves out the harmless words of a toxic text that was copied many times.
     """
     candidates = Lexicon(telling_terms(examples))
-    toxic = candidates.with_terms(examples.where(F.col("target") >= 0.5))
-    offsets, terms = ragged.from_arrow(toxic.select("terms").toArrow()["terms"].combine_chunks())
-    texts, chosen = ragged.owners(offsets), []
-    while len(terms):
-        best = np.bincount(terms).argmax()
-        chosen.append(candidates.terms[best])
-        unexplained = ~np.isin(texts, texts[terms == best])
+    table = candidates.with_terms(examples).select("terms", "target").toArrow()
+    offsets, terms = ragged.from_arrow(table["terms"].combine_chunks())
+    texts, worth, chosen = ragged.owners(offsets), 2 * table["target"].to_numpy() - 1, []
+    while (gains := np.bincount(terms, worth[texts], 1)).max() > 0:
+        chosen.append(candidates.terms[gains.argmax()])
+        unexplained = ~np.isin(texts, texts[terms == gains.argmax()])
         texts, terms = texts[unexplained], terms[unexplained]
     return chosen
 
