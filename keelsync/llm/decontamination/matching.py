@@ -131,7 +131,8 @@ def common_subsequence_weight(wanted: np.ndarray, weights: np.ndarray, found: np
     """The greatest total weight of words of `wanted` that occur in `found` in the same order."""
     best = np.zeros(len(found) + 1)
     for word, weight in zip(wanted, weights, strict=True):
-        np.maximum.accumulate(np.where(found == word, best[:-1] + weight, best[1:]), out=best[1:])
+        extended = best[:-1] + weight * (found == word)
+        np.maximum.accumulate(np.maximum(extended, best[1:]), out=best[1:])
     return float(best[-1])
 
 
