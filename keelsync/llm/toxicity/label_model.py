@@ -14,6 +14,7 @@ from keelsync.llm.common.optimize import sigmoid
 _ITERATIONS = 30
 _SMOOTHING = 0.01
 _FIRST_GUESS_PER_VOTE = 2.5
+_LEAST_SHARED_ENTROPY = 0.1
 _LEAST_WEIGHT_OF_LABELS = 2
 
 
@@ -38,11 +39,7 @@ class LabelModel(NamedTuple):
 
     def correlations(self) -> np.ndarray:
         """The correlations between the voters that the label does not explain."""
-        both, totals = self.counts[..., 1, 1], self.counts.sum(axis=(3, 4))
-        first, second = both + self.counts[..., 1, 0], both + self.counts[..., 0, 1]
-        covariance = (both - first * second / totals).sum(axis=0)
-        spread = np.sqrt(np.diag(covariance)) + np.finfo(float).eps
-        return covariance / np.outer(spread, spread)
+        return _correlations(self.counts)
 
     def _log_joint(self, label: int, votes: np.ndarray) -> np.ndarray:
         total = np.full(len(votes), np.log(self.counts[label, 0, 0].sum()))
@@ -66,7 +63,7 @@ def fit_label_model(
     known = ~np.isnan(labels)
     boost = max(1.0, _LEAST_WEIGHT_OF_LABELS * texts[~known].sum() / max(texts[known].sum(), 1))
     weights = texts * np.where(known, boost, 1.0)
-    toxic = sigmoid(_FIRST_GUESS_PER_VOTE * votes @ np.where(says_toxic, 1, -1))
+    toxic = _first_guess(votes, weights, says_toxic)
     for _ in range(_ITERATIONS):
         toxic = np.where(known, labels, toxic)
         counts = np.stack([_pair_counts(votes, weights * share) for share in (1 - toxic, toxic)])
@@ -75,6 +72,22 @@ def fit_label_model(
     return model
 
 
+def _first_guess(votes: np.ndarray, weights: np.ndarray, says_toxic: np.ndarray) -> np.ndarray:
+    """A vote in which voters that agree anyway share one voice, and most texts are clean."""
+    voices = (_correlations(_pair_counts(votes, weights)[None]) ** 2).sum(axis=0)
+    lead = votes @ (np.where(says_toxic, 1, -1) / np.maximum(voices, 1))
+    return sigmoid(_FIRST_GUESS_PER_VOTE * (lead - 0.5))
+
+
+def _correlations(counts: np.ndarray) -> np.ndarray:
+    """The correlations of votes within the classes of `counts`, pooled."""
+    both, totals = counts[..., 1, 1], counts.sum(axis=(3, 4))
+    first, second = both + counts[..., 1, 0], both + counts[..., 0, 1]
+    covariance = (both - first * second / totals).sum(axis=0)
+    spread = np.sqrt(np.maximum(np.diag(covariance), _SMOOTHING))
+    return covariance / np.outer(spread, spread)
+
+
 def _pair_counts(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     both = (votes.T * weights) @ votes
     only_first = np.diag(both)[:, None] - both
@@ -84,10 +97,15 @@ def _pair_counts(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _dependency_forest(counts: np.ndarray) -> np.ndarray:
-    """Prim's algorithm on the mutual information of voters, less the AIC cost of an edge."""
+    """Prim's algorithm on the mutual information of voters.
+
+    Weak dependencies are left out: they could explain the agreement that the label should explain.
+    """
     totals = counts.sum(axis=(2, 3), keepdims=True)
     independent = counts.sum(axis=3, keepdims=True) * counts.sum(axis=2, keepdims=True) / totals
-    gains = (counts * np.log(counts / independent)).sum(axis=(2, 3)) - 1
+    shared = (counts * np.log(counts / independent)).sum(axis=(2, 3))
+    entropies = np.diag(shared)
+    gains = shared - _LEAST_SHARED_ENTROPY * np.minimum.outer(entropies, entropies) - 1
     parents = np.arange(len(gains))
     placed = parents == 0
     while not placed.all():
