@@ -17,6 +17,7 @@ from keelsync.jobs.campaign import CallLists
 from keelsync.jobs.fleet import run_jobs
 from keelsync.jobs.loads import load_export
 from keelsync.jobs.maintenance import mirror_table, repair_table
+from keelsync.jobs.setup import read_back, set_up
 from keelsync.jobs.sync import SyncJob
 from keelsync.layout import CLIENTS, EVENTS
 from keelsync.operators.conform import project
@@ -70,7 +71,7 @@ def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a job's destination current from the Parquet files that land in a folder."""
     job = JobFile(spark, options.file).job(options.job)
-    landing = Landing(Folder(spark, options.landing), job.layout.schema, max_bytes_per_batch=None)
+    landing = Landing(Folder(spark, options.landing), job.layout.schema, options.bytes_per_batch)
     follower = follow_source(job.name, landing.stream(), job.destination, job.layout, job.state)
     if options.drain:
         follower.drain()
@@ -84,6 +85,17 @@ def check(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{job.name}: {job.destination.check(job.layout).total_rows} rows passed")
 
 
+def setup(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Create a job's destination, with its namespace, unless it exists."""
+    created = set_up(JobFile(spark, options.file).job(options.job))
+    print(f"{options.job}: the destination {'was created' if created else 'exists'}")
+
+
+def readback(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List a job's source and destination in cursor order, with its saved cursor."""
+    _deliver(read_back(JobFile(spark, options.file).job(options.job)), options.output)
+
+
 def reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the keys on which a job's source and destination disagree."""
     job = JobFile(spark, options.file).job(options.job)
@@ -104,10 +116,10 @@ def mirror(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Compact a destination, and list the folders that it no longer needs. Deletes nothing."""
-    _, table = _keyed_job(spark, options)
+    """Compact a destination, and list the folders that its job no longer needs. Deletes nothing."""
+    job, table = _keyed_job(spark, options)
     table.compact()
-    for path in table.unused_folders():
+    for path in table.unused_folders() + job.staging.unused_folders():
         print(path)
 
 
@@ -208,9 +220,12 @@ def _parser() -> argparse.ArgumentParser:
     sub = add(stream, for_job=True)
     sub.add_argument("landing", help="the folder in which files land, in cursor order")
     sub.add_argument("--drain", action="store_true", help="take what has landed, then stop")
+    sub.add_argument("--bytes-per-batch", type=_positive, help="by default, all that has landed")
     sub.add_argument("--poll-minutes", type=float, default=POLL_INTERVAL / timedelta(minutes=1))
 
+    add(setup, for_job=True)
     add(check, for_job=True)
+    add(readback, for_job=True, gives_rows=True)
     sub = add(repair, for_job=True)
     sub.add_argument("quarantine", help="the folder of the table for the rows taken out")
     add(mirror, for_job=True)

@@ -8,7 +8,9 @@ alike, and pass fractions through a double. Two small changes to the text put th
 * The text becomes the first item of a list whose second item has an unmarked name. No text can
   forge that item, so it is found in second place only behind exactly one whole value.
 
-Names match exactly, and of repeated names the last counts.
+Names match exactly, and of repeated top-level names the last counts. A nested value keeps all its
+members. Text beyond the limits of Spark's parser (a depth of 1,000, or a name of 50,000 characters)
+counts as no object.
 """
 
 from collections.abc import Sequence

@@ -44,6 +44,13 @@ def is_after(cursor: Cursor, layout: Layout) -> Column:
     return (watermark >= at_watermark) & ((watermark > at_watermark) | (key > at_key))
 
 
+def is_before(pair: Cursor, layout: Layout) -> Column:
+    """Whether a row lies strictly before a cursor that has both its values."""
+    watermark, key = F.col(layout.watermark), F.col(layout.key)
+    at_watermark, at_key = pair.literals(layout)
+    return (watermark <= at_watermark) & ((watermark < at_watermark) | (key < at_key))
+
+
 def is_between(start: Cursor, end: Cursor | None, layout: Layout) -> Column:
     """Whether a row lies after `start` and, unless `end` is None, at or before `end`."""
     after_start = is_after(start, layout)

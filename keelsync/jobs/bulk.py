@@ -1,6 +1,7 @@
 """Moving more rows than a scheduled run takes: extracts for bulk loaders, and backfills."""
 
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ class Extract(SnapshotTable):
         dated = backlog(source, self.layout, cursor).withColumn(
             self.date_column, date_of(self.layout.watermark)
         )
-        self._write(dated.hint("rebalance", self.date_column), self._summary, [self.date_column])
+        balanced = dated.hint("rebalance", self.date_column)
+        self._write(self._state(), balanced, self._summary, partition_by=[self.date_column])
 
     def _summary(self, written: DataFrame) -> Notes:
         count, *last = written.agg(F.count("*"), *pair_columns(greatest_pair(self.layout))).first()
@@ -43,13 +45,15 @@ class BackfillProgress:
     """A backfill's state, with dates and cursors as text.
 
     `pending` gives the last pair of each date still to copy, `finished` the attempt that copied
-    each other date, and `copied_through` the last pair of the last of those.
+    each other date, and `copied_through` the last pair of the last of those. `handed_over` says
+    that the table has passed its check and that this pair has become the job's cursor.
     """
 
     pending: dict[str, str]
     finished: dict[str, int] = field(default_factory=dict)
     copied_through: str = Cursor().to_json()
     attempts: int = 0
+    handed_over: bool = False
 
 
 class Backfill:
@@ -77,10 +81,17 @@ class Backfill:
             self._copy(sorted(self.progress.pending)[:max_dates])
         if self.progress.pending:
             return False
-        if self.job.saved_cursor() == Cursor():
-            self.job.commit(Cursor.from_json(self.progress.copied_through, self.job.layout))
+        if not self.progress.handed_over:
+            self._hand_over()
         return True
 
+    def _hand_over(self) -> None:
+        """Any cursor that the job had before belongs to another table, and is replaced."""
+        self.job.commit(Cursor.from_json(self.progress.copied_through, self.job.layout))
+        done = replace(self.progress, handed_over=True)
+        self.table.append(self.table.read_dates([]), backfill=asdict(done))
+        self.progress = done
+
     def _copy(self, dates: list[str]) -> None:
         layout, before = self.job.layout, self.progress
         after = BackfillProgress(
@@ -90,12 +101,11 @@ class Backfill:
             attempts=before.attempts + 1,
         )
         start, end = (Cursor.from_json(state.copied_through, layout) for state in (before, after))
-        # A row that has come late for a finished date would otherwise replace that whole date.
+        # A row that has come late for a finished date is behind the cursor, as in the sync.
         is_due = F.col(self.table.date_column).cast("string").isin(dates)
         rows = self.table.with_date(self.job.source.between(layout, start, end)).where(is_due)
-        self.table.replace_dates(
-            rows, check=lambda written: enforce_constraints(written, layout), backfill=asdict(after)
-        )
+        check = partial(enforce_constraints, layout=layout)
+        self.table.replace_dates(dates, rows, check, backfill=asdict(after))
         self.progress = after
 
     def _plan(self) -> BackfillProgress:

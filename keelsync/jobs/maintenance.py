@@ -12,9 +12,9 @@ from keelsync.functions.predicates import is_complete
 from keelsync.jobs.sync import SyncJob
 from keelsync.layout import Layout
 from keelsync.operators.conform import project
-from keelsync.operators.history import undo_changes
-from keelsync.operators.merge import differs, mirror
-from keelsync.operators.quality import enforce_gate
+from keelsync.operators.history import changed_since, undo_changes
+from keelsync.operators.merge import DELETED, differs, mirror
+from keelsync.operators.quality import SAMPLE_SIZE, enforce_gate
 from keelsync.operators.reconcile import RANGE_WIDTH, key_range_matches, range_start
 from keelsync.session import materialize
 from keelsync.sources.tables import AppendTable, KeyedTable
@@ -69,12 +69,12 @@ def repair_table(
 def mirror_table(table: KeyedTable, snapshot: DataFrame, layout: Layout) -> None:
     """Bring the table in line with a whole snapshot of its source, marking the deleted rows.
 
-    The result is published only if its unmarked rows and the snapshot agree in number. The
-    regular sync does not touch the marks, so the rows that it adds later have a null one.
+    The result is published only if its unmarked rows and the snapshot agree in number. Later
+    merges, such as those of the regular sync, unmark the rows that they write.
     """
 
     def check_counts(written: DataFrame) -> None:
-        live_rows, source_rows = written.where(~F.col("is_deleted")).count(), snapshot.count()
+        live_rows, source_rows = written.where(~F.col(DELETED)).count(), snapshot.count()
         if live_rows != source_rows:
             raise DataError(f"{live_rows} rows are unmarked, but the source has {source_rows}")
 
@@ -98,11 +98,19 @@ def recopy_ranges(
 def roll_back(job: SyncJob, log: DataFrame, cursor: Cursor) -> None:
     """Undo the job's loads since `cursor` from their change log. It needs a `KeyedTable`.
 
-    The cursor goes back first, so a stop in between only makes the next run load the rows again.
+    Only the key ranges of the logged rows are rewritten. If any of those rows has changed since,
+    nothing is done and `DataError` is raised. The cursor goes back before the rows do, so a stop in
+    between only makes the next run load them again.
     """
-    job.cursors.save(job.name, cursor)
-    restored = undo_changes(job.destination.read(), log, job.layout)
-    job.destination.replace(restored, check=lambda written: enforce_gate(written, job.layout))
+
+    def undo(rows: DataFrame) -> DataFrame:
+        overtaken = changed_since(rows, log, job.layout).orderBy(job.layout.key)
+        if keys := [key for (key,) in overtaken.take(SAMPLE_SIZE)]:
+            raise DataError(f"rows have changed since this load; the lowest keys are {keys}")
+        job.cursors.save(job.name, cursor)
+        return undo_changes(rows, log, job.layout)
+
+    job.destination.revise(log, undo)
 
 
 def schema_version(table: KeyedTable) -> int:

@@ -5,7 +5,7 @@ run reads the same batch again, and merging by key makes that harmless.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from typing import Protocol
@@ -23,7 +23,7 @@ from keelsync.operators.quality import GateReport, ValidBatch, enforce_constrain
 from keelsync.session import local_frame
 from keelsync.sources.folders import Folder
 from keelsync.sources.journal import CursorStore, RunLog
-from keelsync.sources.staging import StagingArea
+from keelsync.sources.staging import Hold, StagingArea
 from keelsync.sources.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -40,8 +40,13 @@ class Source(Protocol):
     def between(self, layout: Layout, start: Cursor, end: Cursor | None) -> DataFrame:
         """The declared columns of the rows after `start`, through `end` if one is given."""
 
-    def extract(self, layout: Layout, cursor: Cursor, size: int | None, start: Cursor) -> DataFrame:
-        """The same through the row `size` places after `cursor`. A look-back starts before it."""
+    def extract(
+        self, layout: Layout, cursor: Cursor, size: int | None, start: Cursor, hold: Hold
+    ) -> DataFrame:
+        """The same through the row `size` places after `cursor`, read from a copy made by `hold`.
+
+        With a look-back, `start` lies before `cursor`.
+        """
 
 
 class Destination(Protocol):
@@ -53,8 +58,8 @@ class Destination(Protocol):
     def create_if_absent(self, rows: DataFrame) -> bool:
         """Start the table with `rows`, unless it exists. Returns whether it was created."""
 
-    def upsert(self, changes: DataFrame) -> object:
-        """Overwrite the columns of `changes` for known keys, and insert the other keys."""
+    def upsert(self, changes: DataFrame, update: Sequence[str] | None = None) -> object:
+        """Insert new keys. For known ones, overwrite the `update` columns, by default all given."""
 
     def check(self, layout: Layout) -> GateReport:
         """Look for repeated keys, then for null keys or watermarks, and raise at the first."""
@@ -123,15 +128,11 @@ class SyncJob:
     def stage(self) -> ValidBatch:
         """Copy the next batch to the staging area, and refuse it if it breaks a constraint."""
         cursor = self.saved_cursor()
-        rows = self.source.extract(self.layout, cursor, self.batch_size, self._start(cursor))
-        if self.quarantine is not None:
-            is_unplaced = F.isnull(self.layout.watermark)
-            self.quarantine.replace(project(self.source.read(), self.layout).where(is_unplaced))
-            rows = rows.where(~is_unplaced)
-        if self.batch_size is not None and self.batch_size <= _SMALL_BATCH_ROWS:
-            # Its rows may be scattered over thousands of splits, each of which would write a file.
-            rows = rows.hint("rebalance")
-        return enforce_constraints(self.staging.replace(rows), self.layout, cursor)
+        start = self._start(cursor)
+        rows = self.source.extract(self.layout, cursor, self.batch_size, start, self._hold)
+        is_bounded = self._is_small() and self.lookback is None
+        checked = enforce_constraints(rows.coalesce(1) if is_bounded else rows, self.layout, cursor)
+        return checked._replace(rows=rows)
 
     def load(self) -> ValidBatch:
         """Stage the next batch and merge it. An empty batch writes nothing."""
@@ -140,7 +141,7 @@ class SyncJob:
             batch = self.stage()
             if batch.row_count:
                 self.destination.upsert(batch.rows)
-            record["loaded_rows"] = batch.row_count
+            record |= self._counts(batch)
         return batch
 
     def commit(self, cursor: Cursor) -> GateReport:
@@ -151,6 +152,21 @@ class SyncJob:
             self.cursors.save(self.name, cursor, record["run_ts"])
         return report
 
+    def _hold(self, rows: DataFrame) -> DataFrame:
+        if self.quarantine is not None:
+            is_unplaced = F.isnull(self.layout.watermark)
+            self.quarantine.replace(project(self.source.read(), self.layout).where(is_unplaced))
+            rows = rows.where(~is_unplaced)
+        # A small batch may be scattered over thousands of splits, each of which would write a file.
+        return self.staging.replace(rows.hint("rebalance") if self._is_small() else rows)
+
+    def _is_small(self) -> bool:
+        return self.batch_size is not None and self.batch_size <= _SMALL_BATCH_ROWS
+
+    def _counts(self, batch: ValidBatch) -> dict[str, int]:
+        """What the run log records of a load."""
+        return {"loaded_rows": batch.row_count}
+
     def _start(self, cursor: Cursor) -> Cursor:
         if self.lookback is None or cursor.watermark is None:
             return cursor

@@ -8,30 +8,39 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelsync.functions.clock import moment, window_start
+from keelsync.functions.clock import moment, seconds_between, window_start
 from keelsync.models.store import ModelStore
 from keelsync.session import materialize
 
 _HOUR = timedelta(hours=1)
 _WEEK_HOURS = 168
 _SLOT = ["weekday", "hour"]
+_OUTAGE_RATIO = 0.1
+# A ridge penalty on the slope, which halves the trend of one week and hardly touches that of many.
+_TREND_DAMPING = sum((24 * day) ** 2 for day in range(-3, 4))
 
 
-def hourly_counts(rows: DataFrame, time: str, cutoff: datetime, weeks_back: int) -> DataFrame:
-    """`records` per hour, zeros included, from `weeks_back` before the cutoff to a week after it.
+def hourly_counts(rows: DataFrame, time: str, cutoff: datetime) -> DataFrame:
+    """`records` per hour, zeros included, from the first record to a week after the cutoff.
 
-    `hour_no` counts hours from the cutoff. All that follows works on this table of fixed size.
+    `hour_no` counts hours from the cutoff. Whole weeks without a record are left out, except next
+    to the cutoff, so that one record with a wrong year does not fill the history with zeros.
     """
-    counts = rows.groupBy(window_start(time, _HOUR).alias("hour_start")).count()
-    hours = rows.sparkSession.range(-weeks_back * _WEEK_HOURS, _WEEK_HOURS, numPartitions=1).select(
-        F.col("id").alias("hour_no"),
-        (moment(cutoff) + F.col("id") * F.lit(_HOUR)).alias("hour_start"),
+    hour_no = F.floor(seconds_between(moment(cutoff), window_start(time, _HOUR)) / _HOUR.seconds)
+    counts = rows.groupBy(hour_no.alias("hour_no")).count().where(F.col("hour_no") < _WEEK_HOURS)
+    counts = materialize(counts)
+    active_weeks = counts.select(F.floor(F.col("hour_no") / _WEEK_HOURS))
+    weeks = rows.sparkSession.range(-1, 1, numPartitions=1).union(active_weeks)
+    first_hour = F.col("id") * _WEEK_HOURS
+    hours = weeks.distinct().select(
+        F.explode(F.sequence(first_hour, first_hour + _WEEK_HOURS - 1)).alias("hour_no")
     )
-    return hours.join(counts, "hour_start", "left").select(
+    hour_start = moment(cutoff) + F.col("hour_no") * F.lit(_HOUR)
+    return hours.join(counts, "hour_no", "left").select(
         "hour_no",
-        "hour_start",
-        F.weekday("hour_start").alias("weekday"),
-        F.hour("hour_start").alias("hour"),
+        hour_start.alias("hour_start"),
+        F.weekday(hour_start).alias("weekday"),
+        F.hour(hour_start).alias("hour"),
         F.zeroifnull("count").alias("records"),
     )
 
@@ -59,25 +68,22 @@ def fit_volume(hours: DataFrame) -> DataFrame:
         F.avg("hour_no").alias("at"),
         F.try_divide(F.sum(without_burst), F.sum("typical")).alias("ratio"),
     )
-    has_trend = F.count("ratio") >= 14
-    trend = days.agg(
-        F.struct(
-            F.when(has_trend, F.regr_intercept("ratio", "at")).otherwise(1.0).alias("level"),
-            F.when(has_trend, F.regr_slope("ratio", "at")).otherwise(0.0).alias("growth"),
-        )
-    )
+    # A day with hardly any records was an outage, or holds a record with a wrong date.
+    days = days.where(F.col("ratio") > _OUTAGE_RATIO)
+    spread = F.regr_sxx("ratio", "at") + _TREND_DAMPING
+    growth = F.zeroifnull(F.regr_sxy("ratio", "at") / spread)
+    level = F.coalesce(F.avg("ratio") - growth * F.regr_avgx("ratio", "at"), F.lit(1.0))
+    trend = days.agg(F.struct(level.alias("level"), growth.alias("growth")))
     week = history.select(*_SLOT, "typical").distinct()
     return week.withColumn("trend", trend.scalar()).select(*_SLOT, "typical", "trend.*")
 
 
-def forecast_week(
-    rows: DataFrame, time: str, cutoff: datetime, store: ModelStore, weeks_back: int = 8
-) -> DataFrame:
-    """Forecast the 168 hours from `cutoff`, learning only from the weeks before it.
+def forecast_week(rows: DataFrame, time: str, cutoff: datetime, store: ModelStore) -> DataFrame:
+    """Forecast the 168 hours from `cutoff`, learning from all hours before it and no others.
 
     The stored quality compares the forecast with repeating the same hour of the week before.
     """
-    hours = materialize(hourly_counts(rows, time, cutoff, weeks_back))
+    hours = materialize(hourly_counts(rows, time, cutoff))
     model = store.model.replace(fit_volume(hours))
     forecast = F.col("typical") * (F.col("level") + F.col("growth") * F.col("hour_no"))
     week_before = F.lag("records").over(Window.partitionBy(*_SLOT).orderBy("hour_no"))

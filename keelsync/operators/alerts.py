@@ -13,9 +13,9 @@ from keelsync.functions.columns import computed_once
 from keelsync.functions.tries import RUN, has_outcome, is_counted_load, is_decided, try_end
 from keelsync.operators.ordering import (
     SlicedOrder,
+    following,
     in_order,
     max_before,
-    previous,
     row_number,
     sum_before,
     with_trailing,
@@ -114,15 +114,19 @@ def overlaps(attempts: DataFrame) -> DataFrame:
 
 
 def schedule_gaps(attempts: DataFrame, interval: timedelta = POLL_INTERVAL) -> DataFrame:
-    """The stretches between two runs of a job in which at least one slot passed without a run."""
-    whole_seconds = (F.col("run_ts") - F.col("last_run_ts")).cast("bigint")
-    missed = divide_down(whole_seconds, int(interval.total_seconds())) - 1
+    """The stretches in which at least one slot of a job passed without a run.
+
+    A job that has stopped has an open stretch, with a null `next_run_ts`, through the latest slot
+    of any job. The answer thus does not depend on the clock.
+    """
+    last_slot = attempts.agg(F.max("run_ts")).scalar()
+    last_missed = F.coalesce(F.col("next_run_ts") - F.lit(interval), last_slot)
+    whole_seconds = (last_missed - F.col("run_ts")).cast("bigint")
+    missed = divide_down(whole_seconds, int(interval.total_seconds())).alias("missed_slots")
     return (
         SlicedOrder(attempts, ["run_ts"], _JOB)
-        .measure(attempts.select(*RUN).distinct(), last_run_ts=previous(F.col("run_ts")))
-        .select(
-            *_JOB, "last_run_ts", F.col("run_ts").alias("next_run_ts"), missed.alias("missed_slots")
-        )
+        .measure(attempts.select(*RUN).distinct(), next_run_ts=following(F.col("run_ts")))
+        .select(*_JOB, F.col("run_ts").alias("last_run_ts"), "next_run_ts", missed)
         .where(F.col("missed_slots") > 0)
     )
 

@@ -8,11 +8,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelsync.cursor import Cursor
 from keelsync.defaults import BATCH_SIZE, POLL_INTERVAL
 from keelsync.functions.arithmetic import divide_down, divide_up
-from keelsync.functions.clock import seconds_between, window_start
+from keelsync.functions.clock import date_of, seconds_between, window_start
 from keelsync.functions.hashing import is_sampled
 from keelsync.functions.pairs import cursor_place, greatest_pair, pair_columns, pair_of
+from keelsync.functions.predicates import any_of, is_after, is_before
 from keelsync.layout import Layout
 from keelsync.operators.conform import project
 from keelsync.operators.joins import salted_lookup, with_next_mark
@@ -32,26 +34,33 @@ from keelsync.session import materialize
 # A sample of this size puts every cut within 0.5% of its target, but for odds of 4 in a billion.
 _RANGE_SAMPLE_ROWS = 400_000
 _POLLS_PER_CHUNK = 4_096
+_MAX_PUSHED_RANGES = 32
 
 
 def next_batches(
-    source: DataFrame, layout: Layout, cursors: DataFrame, size: int = BATCH_SIZE
+    source: DataFrame,
+    layout: Layout,
+    cursors: DataFrame,
+    size: int = BATCH_SIZE,
+    date_column: str | None = None,
 ) -> DataFrame:
     """Each job's next batch, numbered by `row_no`. All jobs share the same scans of the source.
 
     Only pairs are sorted, and only in the slices of the cursor order that some batch reaches. The
     cursors are sorted in among them, and each takes the `size` pairs that follow it. These lie on
-    at most two pages of `size` pairs, which makes the match an equi-join.
+    at most two pages of `size` pairs, which makes the match an equi-join. Whole rows are read only
+    in the batches' ranges, and only under their dates if the source has a `date_column`.
     """
-    rows, pair = project(source, layout), layout.checked_columns
+    pair = layout.checked_columns
     jobs = cursors.select("job_name", _job_place().alias("_at"))
-    pairs = rows.select(*pair, _row_place(layout).alias("_at"))
+    pairs = project(source, layout).select(*pair, _row_place(layout).alias("_at"))
     mixed, is_job = pairs.unionByName(jobs, allowMissingColumns=True), F.isnotnull("job_name")
-    order = SlicedOrder(mixed, ["_at", is_job])
-    sliced = order.with_slice(mixed)
-    reached = sliced.join(F.broadcast(_slices_within(sliced, is_job, size)), SLICE, "left_semi")
-    measured = order.measure(reached, _before=sum_before((~is_job).cast("int")))
-    numbered = materialize(measured.drop("_at", SLICE))
+    sliced = SlicedOrder(mixed, ["_at", is_job]).with_slice(mixed)
+    reached = sliced.join(F.broadcast(_slices_within(sliced, is_job, size)), SLICE)
+    earlier = Window.partitionBy(SLICE).orderBy("_at", is_job)
+    in_slice = F.count_if(~is_job).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    before = (F.col("_slice_start") + in_slice).alias("_before")
+    numbered = materialize(reached.select("job_name", *pair, before))
 
     page = divide_down("_before", size)
     starts = numbered.where(is_job).select(
@@ -66,6 +75,7 @@ def next_batches(
         .where(row_no.between(1, size))
         .select("job_name", row_no.cast("int").alias("row_no"), *pair)
     )
+    rows = project(source.where(_in_batch_ranges(picked, layout, date_column)), layout)
     return rows.join(picked, pair).select("job_name", "row_no", *layout.columns)
 
 
@@ -236,11 +246,29 @@ def _slices_within(sliced: DataFrame, is_job: Column, size: int) -> DataFrame:
     return (
         sizes.withColumn("end", F.sum("rows").over(along))
         .withColumn("reach", reach)
-        .where(F.col("end") - F.col("rows") < F.col("reach"))
-        .select(SLICE)
+        .withColumn("_slice_start", F.col("end") - F.col("rows"))
+        .where(F.col("_slice_start") < F.col("reach"))
+        .select(SLICE, "_slice_start")
     )
 
 
+def _in_batch_ranges(picked: DataFrame, layout: Layout, date_column: str | None) -> Column:
+    """A condition that scans can apply. Neighbouring jobs share a range if there are very many."""
+    ends = F.min("first").alias("first"), F.max("last").alias("last")
+    pairs = picked.withColumns({"first": pair_of(layout), "last": pair_of(layout)})
+    group = F.ntile(_MAX_PUSHED_RANGES).over(Window.orderBy("first"))
+    ranges = pairs.groupBy("job_name").agg(*ends).withColumn("group", group)
+    conditions = []
+    for _, *bounds in ranges.groupBy("group").agg(*ends).collect():
+        first, last = (Cursor.of(*bound, layout) for bound in bounds)
+        is_inside = ~is_before(first, layout) & ~is_after(last, layout)
+        if date_column:
+            days = (date_of(bound.literals(layout)[0]) for bound in (first, last))
+            is_inside &= F.col(date_column).between(*days)
+        conditions.append(is_inside)
+    return any_of(conditions)
+
+
 def _row_place(layout: Layout) -> Column:
     return cursor_place(layout.watermark, layout.key)
 

@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from keelsync.cursor import Cursor
 from keelsync.defaults import BATCH_SIZE
-from keelsync.functions.pairs import greatest_pair, pair_columns, pair_of
+from keelsync.functions.pairs import greatest_pair, pair_columns
 from keelsync.functions.predicates import any_null, is_after, is_between
 from keelsync.layout import Layout
 from keelsync.operators.conform import project
 from keelsync.operators.ordering import SLICE, SlicedOrder, row_number
 
 _MAX_PAIRS_TO_SORT = 200_000
-_PROBES = 16
-# Spark adds the partition number to a seed, so this one is far from that of the sample.
-_PROBE_SEED = 2**40
+# A sample with 16 pairs per batch has its 40th inside the batch less than once in a million tries.
+_PROBES_PER_BATCH = 16
+_BOUNDING_PROBE = 40
 
 
 def backlog(source: DataFrame, layout: Layout, cursor: Cursor) -> DataFrame:
@@ -43,17 +43,39 @@ def batch_end(
     end makes the batch a plain filter instead. It is found from the two cursor columns alone, and
     the backlog is first narrowed so that about `max_pairs_to_sort` pairs at most are sorted.
     """
+    bound = likely_bound(source, layout, cursor, size)
+    nearby = project(source, layout).where(is_between(cursor, bound, layout))
+    end = nth_pair(nearby, layout, cursor, size, max_pairs_to_sort)
+    if end is None and bound is not None:
+        pairs = _pairs_after(source, layout, cursor)
+        return _nth_by_slicing(pairs, layout, size, max_pairs_to_sort)
+    return end
+
+
+def likely_bound(
+    source: DataFrame, layout: Layout, cursor: Cursor, size: int | None
+) -> Cursor | None:
+    """A sampled pair two or three batches on, or None if the backlog is hardly that long."""
     if size is None:
         return None
     check_batch_size(size)
-    pairs = backlog(source, layout, cursor).select(*layout.checked_columns)
-    pairs = pairs.where(~any_null(pairs.columns))
+    sample = _pairs_after(source, layout, cursor).sample(min(1.0, _PROBES_PER_BATCH / size), seed=0)
+    return _nth_by_sorting(sample, layout, _BOUNDING_PROBE)
 
-    if size * _PROBES <= max_pairs_to_sort:
-        bound = _likely_bound(pairs, layout, size)
-        end = _nth_by_sorting(pairs.where(is_between(Cursor(), bound, layout)), layout, size)
-        if end is not None or bound is None:
-            return end
+
+def nth_pair(
+    nearby: DataFrame,
+    layout: Layout,
+    cursor: Cursor,
+    size: int | None,
+    max_pairs_to_sort: int = _MAX_PAIRS_TO_SORT,
+) -> Cursor | None:
+    """`batch_end` among rows that are already cut off at their `likely_bound`."""
+    if size is None:
+        return None
+    pairs = _pairs_after(nearby, layout, cursor)
+    if size * _BOUNDING_PROBE <= max_pairs_to_sort * _PROBES_PER_BATCH:
+        return _nth_by_sorting(pairs, layout, size)
     return _nth_by_slicing(pairs, layout, size, max_pairs_to_sort)
 
 
@@ -80,16 +102,9 @@ def in_cursor_order(rows: DataFrame, layout: Layout, group_by: tuple[str, ...] =
     return numbered.sortWithinPartitions(SLICE, *group_by, *order_by).drop(SLICE)
 
 
-def _likely_bound(pairs: DataFrame, layout: Layout, position: int) -> Cursor | None:
-    """A pair a few times further on than `position`, or None if there are hardly that many.
-
-    Each probe samples one pair in twice `position` and keeps its lowest. The highest of those
-    falls short of `position` less than once in a million tries.
-    """
-    sample = pairs.sample(min(1.0, _PROBES / (2 * position)), seed=0)
-    probes = sample.groupBy(F.floor(F.rand(seed=_PROBE_SEED) * _PROBES)).agg(F.min(pair_of(layout)))
-    lowest = [Cursor.of(*pair, layout) for _, pair in probes.collect()]
-    return max(lowest) if len(lowest) == _PROBES else None
+def _pairs_after(source: DataFrame, layout: Layout, cursor: Cursor) -> DataFrame:
+    pairs = backlog(source, layout, cursor).select(*layout.checked_columns)
+    return pairs.where(~any_null(pairs.columns))
 
 
 def _nth_by_slicing(

@@ -34,12 +34,18 @@ def change_log(target: DataFrame, changes: DataFrame, layout: Layout) -> DataFra
     )
 
 
+def changed_since(table: DataFrame, log: DataFrame, layout: Layout) -> DataFrame:
+    """The keys of a `change_log` whose rows no longer have the values that it gave them."""
+    logged = _logged_values(log, layout, "new")
+    matched = table.join(log.select(layout.key), layout.key, "left_semi")
+    pairs = paired(matched, logged, layout.key, "right")
+    return pairs.where(differs(layout.columns)).select(new(layout.key))
+
+
 def undo_changes(merged: DataFrame, log: DataFrame, layout: Layout) -> DataFrame:
     """The table as it was before the merge that a `change_log` describes."""
     is_insert = F.col("change_kind") == "insert"
-    old_rows = log.where(~is_insert).select(
-        layout.key, *(F.col(f"old_{name}").alias(name) for name in layout.value_columns)
-    )
+    old_rows = _logged_values(log.where(~is_insert), layout, "old")
     without_inserts = merged.join(log.where(is_insert), layout.key, "left_anti")
     return upsert(without_inserts, old_rows, layout.key).select(*merged.columns)
 
@@ -75,3 +81,8 @@ def as_of(versions: DataFrame, time: datetime) -> DataFrame:
     """The rows of a `version_history` that were valid at a time: at most one per key."""
     has_ended = ~F.col("is_current") & (F.col("valid_to") <= moment(time))
     return versions.where((F.col("valid_from") <= moment(time)) & ~has_ended)
+
+
+def _logged_values(log: DataFrame, layout: Layout, side: str) -> DataFrame:
+    values = (F.col(f"{side}_{name}").alias(name) for name in layout.value_columns)
+    return log.select(layout.key, *values)

@@ -1,6 +1,7 @@
 """Merging changes into a table by key."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from keelsync.functions.predicates import any_of
 from keelsync.layout import Layout
 
 ACTION = "_action"
+DELETED = "is_deleted"
 INSERTED, UPDATED, IGNORED, KEPT = "inserted", "updated", "ignored", "kept"
 
 _PRESENT = "_present"
@@ -70,20 +72,25 @@ def upsert(
     `changes` must hold each key once. A new key is inserted with all its values. Every target row
     with a matching key takes the `update` columns, by default all that `changes` has, nulls
     included; where `only_if` is given and does not hold, the change is ignored instead. Other
-    rows, other columns and the target's column types are kept.
-    """
-    return _resolve(target, changes, key, "full", update, only_if)
-
+    rows, other columns and the target's column types are kept. Where `mirror` has marked deleted
+    rows, a row that is inserted or updated is unmarked.
 
-def touched_rows(
-    target: DataFrame,
-    changes: DataFrame,
-    key: str,
-    update: Sequence[str] | None = None,
-    only_if: Column | None = None,
-) -> DataFrame:
-    """The rows of `upsert` that have a key from `changes`."""
-    return _resolve(target, changes, key, "right", update, only_if)
+    A full outer join could not be split where a damaged target repeats one key very often.
+    """
+    if DELETED in target.columns and DELETED not in changes.columns:
+        changes = changes.withColumn(DELETED, F.lit(False))
+        update = None if update is None else [*update, DELETED]
+    unknown = changes.join(target.select(key).distinct(), key, "left_anti")
+    resolve = partial(_resolve, target, changes, update, only_if)
+    known = resolve(paired(target, changes, key, "left"))
+    return known.union(resolve(paired(target.limit(0), unknown, key, "right")))
+
+
+def columns_to_update(changes: DataFrame, update: Sequence[str] | None) -> Sequence[str]:
+    """`update`, or else all columns of `changes`. Raises if it names one that they lack."""
+    if unknown := set(update or ()) - set(changes.columns):
+        raise ValueError(f"the changes lack the columns to update: {sorted(unknown)}")
+    return changes.columns if update is None else update
 
 
 def mirror(target: DataFrame, snapshot: DataFrame, layout: Layout) -> DataFrame:
@@ -93,13 +100,14 @@ def mirror(target: DataFrame, snapshot: DataFrame, layout: Layout) -> DataFrame:
     is unmarked. `action` is 'inserted', 'updated', 'unchanged' or 'deleted'.
     """
     changed = differs(layout.value_columns)
-    if "is_deleted" in target.columns:
-        changed |= old("is_deleted")
-    merged = upsert(target, snapshot.select(*layout.columns), layout.key, only_if=changed)
+    if DELETED in target.columns:
+        changed |= old(DELETED)
+    rows = snapshot.select(*layout.columns)
+    merged = _resolve(target, rows, None, changed, paired(target, rows, layout.key))
     action = F.col(ACTION)
     return merged.withColumns(
         {
-            "is_deleted": action == KEPT,
+            DELETED: action == KEPT,
             "action": F.when(action == KEPT, "deleted")
             .when(action == IGNORED, "unchanged")
             .otherwise(action),
@@ -110,14 +118,11 @@ def mirror(target: DataFrame, snapshot: DataFrame, layout: Layout) -> DataFrame:
 def _resolve(
     target: DataFrame,
     changes: DataFrame,
-    key: str,
-    how: str,
     update: Sequence[str] | None,
     only_if: Column | None,
+    pairs: DataFrame,
 ) -> DataFrame:
-    update = changes.columns if update is None else update
-    if unknown := set(update) - set(changes.columns):
-        raise ValueError(f"the changes lack the columns to update: {sorted(unknown)}")
+    update = columns_to_update(changes, update)
     accepted = exists(new) if only_if is None else exists(new) & only_if
 
     def merged(name: str) -> Column:
@@ -135,6 +140,4 @@ def _resolve(
         .otherwise(KEPT)
     )
     names = dict.fromkeys(target.columns + changes.columns)
-    return paired(target, changes, key, how).select(
-        *(merged(name).alias(name) for name in names), action.alias(ACTION)
-    )
+    return pairs.select(*(merged(name).alias(name) for name in names), action.alias(ACTION))

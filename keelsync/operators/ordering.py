@@ -194,10 +194,11 @@ def in_order(
     rows: DataFrame,
     order_by: Sequence[Column | str],
     group_by: Sequence[str] = (),
+    row_count: int | None = None,
     **measures: Measure,
 ) -> DataFrame:
-    """Add measures to rows that are cheap to read again, such as a filtered table."""
-    return SlicedOrder(rows, order_by, group_by).measure(rows, **measures)
+    """Add measures to rows that are cheap to read again. Even a rough `row_count` saves a pass."""
+    return SlicedOrder(rows, order_by, group_by, row_count).measure(rows, **measures)
 
 
 def with_trailing(

@@ -23,16 +23,24 @@ def with_orders(events: DataFrame) -> DataFrame:
     # A payload that neither spells the type out nor uses escapes is no order and is not parsed.
     candidate = F.when(payload.contains(f'"{ORDER_TYPE}"') | payload.contains("\\u"), payload)
     is_order = is_true(js.string_value(fields["type"]) == ORDER_TYPE)
-    number = js.number_text(fields["amount"])
-    size = F.abs(number.try_cast("double"))
-    counts = is_order & (size > _NEGLIGIBLE_AMOUNT) & (size < _AMOUNT_LIMIT)
+    amount = F.when(is_order, amount_of(fields["amount"]))
     return (
         js.with_fields(events, candidate, ["type", "amount"], "_fields")
-        .withColumns({"is_order": is_order, "amount": F.when(counts, number).cast("decimal(12,2)")})
+        .withColumns({"is_order": is_order, "amount": amount})
         .drop("_fields")
     )
 
 
+def amount_of(token: Column) -> Column:
+    """A JSON number of plausible size, rounded to cents, and null for any other value."""
+    number = js.number_text(token)
+    size = F.abs(number.try_cast("double"))
+    # A double rounds what is just below the limit up to it, but the digits still begin with 9.
+    is_just_below = (size == _AMOUNT_LIMIT) & number.rlike(r"\A-?[0.]*9")
+    counts = (size > _NEGLIGIBLE_AMOUNT) & ((size < _AMOUNT_LIMIT) | is_just_below)
+    return F.when(counts, number).cast("decimal(12,2)")
+
+
 def activity_per_client(events: DataFrame) -> DataFrame:
     """Events, orders and revenue per client, summed before any join so a busy client is one row."""
     return (

@@ -48,18 +48,25 @@ class SplitRule:
 
 
 def rank_clients(
-    clients: DataFrame, score: str = "client_score", within: Sequence[str] = (), **more: Measure
+    clients: DataFrame,
+    score: str = "client_score",
+    within: Sequence[str] = (),
+    row_count: int | None = None,
+    **more: Measure,
 ) -> DataFrame:
     """Add `rn`, the rank from 1 by score descending and then id, overall or `within` some columns.
 
-    Any `more` measures are taken along the same order.
+    Any `more` measures are taken along the same order. A known `row_count` saves a pass.
     """
-    return in_order(clients, [-F.col(score), CLIENTS.key], within, rn=row_number(), **more)
+    order_by = [-F.col(score), CLIENTS.key]
+    return in_order(clients, order_by, within, row_count, rn=row_number(), **more)
 
 
-def split_report(clients: DataFrame, rule: SplitRule = SplitRule()) -> DataFrame:
+def split_report(
+    clients: DataFrame, rule: SplitRule = SplitRule(), row_count: int | None = None
+) -> DataFrame:
     """Every client with its group, contacts first and best scores first."""
-    dealt = rule.deal(rank_clients(clients))
+    dealt = rule.deal(rank_clients(clients, row_count=row_count))
     return dealt.orderBy(F.desc("is_contact"), "rn").drop("rn")
 
 

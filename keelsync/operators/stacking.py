@@ -1,16 +1,16 @@
 """Treating several tables as one, so that a single aggregate can do the work of many joins."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def stack(tables: Mapping[str | int, DataFrame], label: str) -> DataFrame:
-    """The rows of all the tables, led by a `label` column that says where each came from."""
+    """The rows and columns of all the tables, led by a `label` that says where a row came from."""
     labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
-    return reduce(DataFrame.unionByName, labelled)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
 
 
 def count_each(tables: Mapping[str, DataFrame], *group_by: Column) -> DataFrame:

@@ -15,30 +15,36 @@ from keelsync.defaults import BATCH_SIZE
 from keelsync.functions.hashing import is_sampled
 from keelsync.functions.predicates import is_between
 from keelsync.layout import EVENTS
-from keelsync.operators.conform import ACCEPTED
+from keelsync.operators.conform import ACCEPTED, project
 from keelsync.operators.extract import batch_end
 from keelsync.plans.workspace import Workspace, with_cursor
+from keelsync.session import session_with
 from keelsync.sources.dataset import MAIN_JOB, SCHEMAS
 from keelsync.sources.landing import ExportLanding, Landing
-from keelsync.sources.tables import AppendTable, KeyedTable, SnapshotTable
+from keelsync.sources.tables import AppendTable, DatedTable, KeyedTable, SnapshotTable
 from keelsync.streaming import monitors, replication
 from keelsync.streaming.runner import StreamJob
 from keelsync.streaming.scores import LiveSplit
 
 
-def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The destination and cursor after the source has streamed through the gated sync in order."""
+def stream_sync(spark: SparkSession, data_dir: str, bytes_per_batch: int = 64 * 2**30) -> DataFrame:
+    """The destination and cursor after the source has streamed through the gated sync in order.
+
+    `bytes_per_batch` sets how much work a failure repeats. It has no effect on the result.
+    """
     workspace = Workspace(spark, data_dir)
     destination, source = workspace.stored_copy(), workspace.table("src_events")
     workspace.adopt_main_cursor()
-    landing = Landing(workspace.folder / "landing", EVENTS.schema, max_bytes_per_batch=None)
+    landing = Landing(workspace.folder / "landing", EVENTS.schema, bytes_per_batch)
     make_job = partial(
         replication.follow_source, MAIN_JOB, landing.stream(), destination, EVENTS, workspace.state
     )
 
     # The first delivery ends half a batch past the saved cursor, if need be inside a tie.
     stop = batch_end(source, EVENTS, workspace.cursors.load(MAIN_JOB, EVENTS), BATCH_SIZE // 2)
-    _replay(make_job, {landing: _parts(source, is_between(Cursor(), stop, EVENTS))})
+    for delivery in _parts(project(source, EVENTS), is_between(Cursor(), stop, EVENTS)):
+        landing.land_in_order(delivery, [EVENTS.watermark, EVENTS.key])
+        make_job().drain()
     return with_cursor(destination.read(), workspace.cursors.load(MAIN_JOB, EVENTS))
 
 
@@ -75,7 +81,7 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct change of the feed once, however late it is delivered again."""
     workspace = Workspace(spark, data_dir)
     landing, parts = _shuffled(workspace, "event_feed", "delivery_id")
-    table = AppendTable(workspace.folder / "changes")
+    table = DatedTable(workspace.folder / "changes", "change_date")
     make_job = partial(
         replication.drop_redeliveries, landing.stream(), table, EVENTS, workspace.state
     )
@@ -86,7 +92,8 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's volume, bad records and arrival lag per 20 minutes, kept current as it lands."""
     workspace = Workspace(spark, data_dir)
-    landing, parts = _shuffled(workspace, "event_feed", "delivery_id")
+    for_stream = Workspace(session_with(spark, {"spark.sql.shuffle.partitions": "4"}), data_dir)
+    landing, parts = _shuffled(for_stream, "event_feed", "delivery_id")
     table = KeyedTable(workspace.folder / "metrics", "window_start")
     make_job = partial(monitors.track_feed, landing.stream(), table, EVENTS, workspace.state)
     _replay(make_job, {landing: parts})
@@ -108,11 +115,11 @@ def stream_uncommitted_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     tries, try_parts = _shuffled(workspace, "task_attempts", "attempt_id")
     commits, commit_parts = _shuffled(workspace, "cursor_commits", "commit_id")
-    alerts = AppendTable(workspace.folder / "alerts")
+    alerts = DatedTable(workspace.folder / "alerts", "day")
     watch = partial(monitors.CommitWatch, tries.stream(), commits.stream(), alerts, workspace.state)
     _replay(lambda: watch().job, {tries: try_parts, commits: commit_parts})
     watch().close()
-    return alerts.read()
+    return alerts.read().drop("day")
 
 
 def stream_client_split(spark: SparkSession, data_dir: str) -> DataFrame:

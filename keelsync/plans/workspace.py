@@ -9,7 +9,7 @@ from keelsync.cursor import Cursor
 from keelsync.jobs.sync import Destination, Source, SyncJob
 from keelsync.layout import EVENTS
 from keelsync.session import scratch_folder
-from keelsync.sources.dataset import MAIN_JOB, read_table, saved_cursor, table_path
+from keelsync.sources.dataset import MAIN_JOB, read_table, saved_cursor
 from keelsync.sources.frames import FrameSource
 from keelsync.sources.journal import CursorStore
 from keelsync.sources.staging import StagingArea
@@ -50,7 +50,7 @@ class Workspace:
         **settings: Any,
     ) -> SyncJob:
         """A sync job that keeps its state here and, by default, reads `src_events`."""
-        source = source or FrameSource.parquet(self.spark, table_path(self.data_dir, "src_events"))
+        source = source or FrameSource(lambda: self.table("src_events"))
         return SyncJob(name, source, destination, self.state, **settings)
 
     def main_job(self, destination: Destination, name: str = MAIN_JOB, **settings: Any) -> SyncJob:

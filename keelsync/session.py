@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 import pyarrow as pa
@@ -39,6 +40,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for some SQL settings, which no other user of `spark` sees."""
+    own = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - own.conf.getAll.items())
+    for name, value in {**inherited, **settings}.items():
+        if spark.conf.isModifiable(name):
+            own.conf.set(name, value)
+    return own
+
+
 def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
     """A new folder that every executor can reach and that outlives any of them."""
     return ScratchFolder(Folder(spark, _shared_root(spark)), f"keelsync-{label}")
@@ -89,5 +100,10 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="keelsync-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    """Where a local session that names no checkpoint folder keeps its scratch space."""
+    return "file:" + tempfile.mkdtemp(prefix="keelsync-")

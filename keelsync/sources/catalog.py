@@ -1,11 +1,13 @@
 """A sync destination in Spark's catalog, for table formats that can merge by themselves."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelsync.layout import Layout
+from keelsync.operators.merge import columns_to_update
 from keelsync.operators.quality import GateReport, enforce_gate
 
 
@@ -25,18 +27,22 @@ class CatalogTable:
         return self.spark.table(self.name)
 
     def create_if_absent(self, rows: DataFrame) -> bool:
-        """Start the table with `rows`, unless it exists. Returns whether it was created."""
+        """Create the namespace and the table with `rows`. Returns False if it exists already."""
         absent = not self.spark.catalog.tableExists(self.name)
         if absent:
+            if namespace := self.name.rpartition(".")[0]:
+                self.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?)", [namespace])
             rows.writeTo(self.name).using(self.table_format).create()
         return absent
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Overwrite the columns of `changes` for known keys, and insert the other keys."""
+    def upsert(self, changes: DataFrame, update: Sequence[str] | None = None) -> None:
+        """Insert new keys. For known ones, overwrite the `update` columns, by default all given."""
         values = {name: F.col(f"changes.{name}") for name in changes.columns}
         matches = F.col(f"{self.name}.{self.key}") == values[self.key]
         merge = changes.alias("changes").mergeInto(self.name, matches)
-        merge.whenMatched().update(values).whenNotMatched().insert(values).merge()
+        if updates := {name: values[name] for name in columns_to_update(changes, update)}:
+            merge = merge.whenMatched().update(updates)
+        merge.whenNotMatched().insert(values).merge()
 
     def check(self, layout: Layout) -> GateReport:
         return enforce_gate(self.read(), layout)

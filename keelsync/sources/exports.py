@@ -7,6 +7,8 @@ from keelsync.operators.ordering import in_order, row_number
 from keelsync.session import materialize
 from keelsync.sources.folders import Folder
 
+# The subfolder that tells numbered files from ordinary ones.
+_NUMBERED = "numbered-lines"
 # What would break a line or its fields apart, and how each is written instead.
 _ESCAPES = [("%", "%25"), ("\t", "%09"), ("\n", "%0A"), ("\r", "%0D")]
 
@@ -30,16 +32,21 @@ def write_numbered_files(lines: DataFrame, folder: Folder) -> None:
     Such lines can be read in any order and in any number of splits, with no shuffle.
     """
     line = F.concat_ws("\t", "line_id", _escaped("file_name"), _escaped("line_text"))
-    lines.select(line).write.mode("append").text(folder.path)
+    lines.select(line).write.mode("append").text((folder / _NUMBERED).path)
 
 
-def parse_numbered_lines(text_rows: DataFrame) -> DataFrame:
-    """Undo `write_numbered_files` on the rows of a text scan or a text stream."""
-    parts = F.split("value", "\t", 3)
+def lines_of_files(text_rows: DataFrame) -> DataFrame:
+    """The lines of a text scan or stream. No content makes this fail.
+
+    Those from `write_numbered_files` are as they were given. A line of any other file has that
+    file's path and a null `line_id`, since a stream cannot count lines.
+    """
+    path, parts = F.col("_metadata.file_path"), F.split("value", "\t", 3)
+    is_numbered = path.rlike(f"/{_NUMBERED}/[^/]*$") & (F.size(parts) == 3)
     return text_rows.select(
-        parts[0].cast("bigint").alias("line_id"),
-        _unescaped(parts[1]).alias("file_name"),
-        _unescaped(parts[2]).alias("line_text"),
+        F.when(is_numbered, parts[0].try_cast("bigint")).alias("line_id"),
+        F.when(is_numbered, _unescaped(parts[1])).otherwise(path).alias("file_name"),
+        F.when(is_numbered, _unescaped(parts[2])).otherwise(F.col("value")).alias("line_text"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -36,14 +37,17 @@ class Folder:
         """The matching paths, relative to this folder and sorted."""
         return [_relative(status, pattern) for status in self._matches(pattern)]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The last path that `glob` would give, without fetching the others from the JVM."""
+    def matches_from_last(self, pattern: str) -> Iterator[str]:
+        """The paths of `glob` backwards, each fetched from the JVM only when it is needed."""
         matches = self._matches(pattern)
-        return _relative(matches[len(matches) - 1], pattern) if len(matches) else None
+        return (_relative(matches[index], pattern) for index in reversed(range(len(matches))))
 
-    def size_in_bytes(self) -> int:
-        file_system, path = self._locate()
-        return file_system.getContentSummary(path).getLength()
+    def last_match(self, pattern: str) -> str | None:
+        return next(self.matches_from_last(pattern), None)
+
+    def has(self, name: str) -> bool:
+        file_system, path = self._locate(name)
+        return file_system.exists(path)
 
     def read_text(self, name: str) -> str:
         file_system, path = self._locate(name)
@@ -92,6 +96,23 @@ class ScratchFolder(Folder):
         file_system.delete(path, True)
         file_system.cancelDeleteOnExit(path)
 
+    def stamp(self, name: str, new_name: str, milliseconds: int) -> None:
+        """Give a file here another name and time of modification."""
+        file_system, path = self._locate(new_name)
+        self._move(name, path)
+        file_system.setTimes(path, milliseconds, -1)
+
+    def keep_as(self, target: Folder) -> None:
+        """Move the folder to a place where it stays."""
+        file_system, path = self._locate()
+        self._move("", target._locate()[1])
+        file_system.cancelDeleteOnExit(path)
+
+    def _move(self, name: str, target) -> None:
+        file_system, path = self._locate(name)
+        if file_system.exists(target) or not file_system.rename(path, target):
+            raise FileExistsError(f"{target} exists; is a second writer running?")
+
 
 def _relative(status, pattern: str) -> str:
     depth = pattern.count("/") + 1

@@ -12,7 +12,8 @@ from keelsync.functions.clock import date_of
 from keelsync.functions.predicates import is_between
 from keelsync.layout import Layout
 from keelsync.operators.conform import project
-from keelsync.operators.extract import batch_end
+from keelsync.operators.extract import batch_end, likely_bound, nth_pair
+from keelsync.sources.staging import Hold, unheld
 
 
 @dataclass(frozen=True)
@@ -45,10 +46,18 @@ class FrameSource:
     def between(self, layout: Layout, start: Cursor, end: Cursor | None) -> DataFrame:
         return self._cut(self.read(), layout, start, end)
 
-    def extract(self, layout: Layout, cursor: Cursor, size: int | None, start: Cursor) -> DataFrame:
+    def extract(
+        self, layout: Layout, cursor: Cursor, size: int | None, start: Cursor, hold: Hold = unheld
+    ) -> DataFrame:
+        """Scan twice: for a bound on the batch, then for the rows, among which its end is found."""
         rows = self.read()
-        end = batch_end(self._cut(rows, layout, cursor, None), layout, Cursor(), size)
-        return self._cut(rows, layout, start, end)
+        pending = self._cut(rows, layout, cursor, None)
+        bound = likely_bound(pending, layout, cursor, size)
+        nearby = hold(self._cut(rows, layout, start, bound))
+        end = nth_pair(nearby, layout, cursor, size)
+        if end is None and bound is not None:
+            return hold(self._cut(rows, layout, start, batch_end(pending, layout, cursor, size)))
+        return nearby.where(is_between(Cursor(), end, layout))
 
     def _cut(self, rows: DataFrame, layout: Layout, start: Cursor, end: Cursor | None) -> DataFrame:
         if self.date_column and start.watermark is not None:

@@ -7,6 +7,7 @@ file. Read back, the two tables have the columns that the monitoring operators e
 import json
 import secrets
 import time
+from bisect import bisect
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -31,9 +32,9 @@ class CursorStore:
     def load(self, job_name: str, layout: Layout) -> Cursor:
         """The job's last saved cursor, or the start if it has none. Raises if it is damaged."""
         commits = self.folder.for_job(job_name)
-        newest = commits.last_match("*.json")
-        if newest is None:
+        if not (number := _last_number(commits)):
             return Cursor()
+        newest = _commit_file(number)
         try:
             text = json.loads(commits.read_text(newest))["cursor_json"]
         except (KeyError, TypeError, ValueError) as error:
@@ -43,7 +44,6 @@ class CursorStore:
     def save(self, job_name: str, cursor: Cursor, run_ts: datetime | None = None) -> None:
         """Add a commit. Without a `run_ts` it counts as an edit by hand."""
         commits = self.folder.for_job(job_name)
-        number = int((commits.last_match("*.json") or "0").removesuffix(".json")) + 1
         commit = {
             "commit_id": _new_id(),
             "job_name": job_name,
@@ -51,7 +51,8 @@ class CursorStore:
             "saved_ts": _utc_now(),
             "cursor_json": cursor.to_json(),
         }
-        commits.create_text(f"{number:010d}.json", json.dumps(commit, default=datetime.isoformat))
+        text = json.dumps(commit, default=datetime.isoformat)
+        commits.create_text(_commit_file(_last_number(commits) + 1), text)
 
     def history(self) -> DataFrame:
         return _read(self.folder, SCHEMAS["cursor_commits"])
@@ -88,7 +89,24 @@ class RunLog:
             self.folder.for_job(job_name).create_text(f"{record['attempt_id']}.json", text)
 
     def history(self) -> DataFrame:
-        return _read(self.folder, SCHEMAS["task_attempts"])
+        """The tries. Loads of a stream also say how many rows they skipped as behind the cursor."""
+        return _read(self.folder, SCHEMAS["task_attempts"] + ", skipped_rows bigint")
+
+
+def _commit_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _last_number(commits: Folder) -> int:
+    """Commits are numbered without gaps, so a search finds the last without listing them all."""
+    if not commits.has(_commit_file(1)):
+        # There are none, or the oldest have been cleared away.
+        return int((commits.last_match("*.json") or "0").removesuffix(".json"))
+    beyond = 2
+    while commits.has(_commit_file(beyond)):
+        beyond *= 2
+    numbers = range(1, beyond)
+    return bisect(numbers, False, beyond // 2, key=lambda n: not commits.has(_commit_file(n)))
 
 
 def _utc_now() -> datetime:

@@ -1,57 +1,80 @@
 """Landing folders, into which senders put files for a stream to pick up."""
 
+import time
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from keelsync.sources.exports import parse_numbered_lines, write_numbered_files
-from keelsync.sources.folders import Folder
+from keelsync.sources.exports import lines_of_files, write_numbered_files
+from keelsync.sources.folders import Folder, ScratchFolder
 
-_MAX_BYTES_PER_BATCH = 256 * 2**30
+_WITH_SUBFOLDERS = {"recursiveFileLookup": "true"}
 
 
 class Landing:
-    """Parquet files with a declared schema. Each micro-batch takes the oldest unread files.
+    """Parquet files with a declared schema, in a folder or its subfolders.
 
-    The files of one delivery are in no order. A stream that depends on order must take them
-    together, with a `max_bytes_per_batch` of None.
+    A micro-batch takes all unread files or, with a `max_bytes_per_batch`, the oldest of them.
     """
 
     def __init__(
-        self,
-        folder: Folder,
-        schema: StructType | str,
-        max_bytes_per_batch: int | None = _MAX_BYTES_PER_BATCH,
+        self, folder: Folder, schema: StructType | str, max_bytes_per_batch: int | None = None
     ):
         self.folder = folder
         self.schema = schema
         self.max_bytes_per_batch = max_bytes_per_batch
 
     def land(self, rows: DataFrame) -> None:
+        """Add files that are in no particular order."""
         rows.write.mode("append").parquet(self.folder.path)
 
+    def land_in_order(self, rows: DataFrame, order_by: Sequence[str], file_rows: int = 0) -> None:
+        """Add files that are consecutive ranges of an order, of at most `file_rows` rows if given.
+
+        They appear together, and both their times and their names rise along the order and past
+        those of earlier deliveries. So a micro-batch may end after any of them.
+        """
+        draft = ScratchFolder(self.folder, "_draft")
+        rows.orderBy(*order_by).write.option("maxRecordsPerFile", file_rows).parquet(
+            draft.path, mode="append"
+        )
+        previous = self.folder.last_match("through-*") or "through-0"
+        stamp = max(time.time_ns() // 1_000_000, int(previous.removeprefix("through-")))
+        for name in sorted(draft.glob("part-*"), key=_place_in_write):
+            stamp += 1
+            draft.stamp(name, f"{stamp}.parquet", stamp)
+        draft.keep_as(self.folder / f"through-{stamp}")
+
     def stream(self) -> DataFrame:
         return self._reader().parquet(self.folder.path)
 
     def _reader(self) -> DataStreamReader:
         self.folder.create()
-        reader = self.folder.spark.readStream.schema(self.schema)
+        reader = self.folder.spark.readStream.schema(self.schema).options(**_WITH_SUBFOLDERS)
         if self.max_bytes_per_batch is not None:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
         return reader
 
 
 class ExportLanding(Landing):
-    """Export lines in numbered text files."""
+    """Export lines, in ordinary text files or in the numbered ones that `land` writes."""
 
-    def __init__(self, folder: Folder, max_bytes_per_batch: int | None = _MAX_BYTES_PER_BATCH):
+    def __init__(self, folder: Folder, max_bytes_per_batch: int | None = None):
         super().__init__(folder, "value string", max_bytes_per_batch)
 
     def land(self, rows: DataFrame) -> None:
         write_numbered_files(rows, self.folder)
 
     def read(self) -> DataFrame:
-        return parse_numbered_lines(self.folder.spark.read.text(self.folder.path))
+        return lines_of_files(self.folder.spark.read.text(self.folder.path, **_WITH_SUBFOLDERS))
 
     def stream(self) -> DataFrame:
-        return parse_numbered_lines(self._reader().text(self.folder.path))
+        return lines_of_files(self._reader().text(self.folder.path))
+
+
+def _place_in_write(file_name: str) -> tuple[int, int]:
+    """The task that wrote a file named part-<task>-<id>-c<number>, and its number in that task."""
+    _, task, *_, number = file_name.split(".")[0].split("-")
+    return int(task), int(number.removeprefix("c"))

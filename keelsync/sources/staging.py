@@ -1,33 +1,62 @@
 """The staging area, where a batch is held still between reading and merging it."""
 
-from typing import ClassVar
+import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from keelsync.sources.folders import Folder, ScratchFolder
 
+# The file that declares a batch complete, and holds its schema.
+_MARKER = "_STAGED"
+
+# A way to hold rows still, such as `StagingArea.replace`.
+Hold = Callable[[DataFrame], DataFrame]
+
+
+def unheld(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class StagingArea:
-    """Holds one batch of one job at a time.
+    """Holds one batch of one job at a time: the highest-numbered folder that is complete.
 
     A DataFrame reads its source anew for every action, so the check, the merge and the cursor
     could each see different rows of a live table. They all read the staged copy instead.
-    """
 
-    # The batch that this process last put into each area, and so may remove.
-    _own_batches: ClassVar[dict[str, ScratchFolder]] = {}
+    A run removes only the batches that it staged itself. Those of a run that was killed are
+    superseded all the same, and `unused_folders` lists them.
+    """
 
     def __init__(self, state: Folder, job_name: str = ""):
         self.folder = (state / "staging").for_job(job_name)
+        self._to_remove: ScratchFolder | None = None
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Stage `rows` in place of the earlier batch, and return the copy.
-
-        Every batch gets a folder of its own, so what a killed process left is never read again.
-        """
-        batch = ScratchFolder(self.folder, "batch")
-        if earlier := self._own_batches.get(self.folder.path):
-            earlier.discard()
-        self._own_batches[self.folder.path] = batch
+        """Stage `rows` in place of the earlier batch, whoever left that, and return the copy."""
+        last_number = (self.folder.last_match("staged-*") or "staged-0").split("-")[1]
+        batch = ScratchFolder(self.folder, f"staged-{int(last_number) + 1:010d}")
         rows.write.mode("append").parquet(batch.path)
-        return self.folder.spark.read.schema(rows.schema).parquet(batch.path)
+        batch.create_text(_MARKER, rows.schema.json())
+        if self._to_remove is not None:
+            self._to_remove.discard()
+        self._to_remove = batch
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """The batch that is staged now."""
+        if not (current := self._current()):
+            raise FileNotFoundError(f"nothing is staged in {self.folder.path}")
+        batch = self.folder / current
+        schema = StructType.fromJson(json.loads(batch.read_text(_MARKER)))
+        return self.folder.spark.read.schema(schema).parquet(batch.path)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded and abandoned batches."""
+        current = self._current()
+        return [(self.folder / name).path for name in self.folder.glob("*") if name < current]
+
+    def _current(self) -> str:
+        names = self.folder.matches_from_last("staged-*")
+        return next((name for name in names if (self.folder / name).has(_MARKER)), "")

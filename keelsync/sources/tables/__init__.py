@@ -8,7 +8,7 @@ earlier keeps showing the table as it was. A table has one writer at a time.
 Nothing is deleted. `unused_folders` lists what a retention job may remove.
 """
 
-from keelsync.sources.tables.dated import DatedTable, WatermarkDatedTable
+from keelsync.sources.tables.dated import DatedTable, WatermarkDatedTable, days_in
 from keelsync.sources.tables.keyed import KeyedTable
 from keelsync.sources.tables.plain import AppendTable, CsvTable, SnapshotTable
 from keelsync.sources.tables.versioned import Notes
@@ -21,4 +21,5 @@ __all__ = [
     "Notes",
     "SnapshotTable",
     "WatermarkDatedTable",
+    "days_in",
 ]

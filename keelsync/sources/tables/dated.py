@@ -1,60 +1,66 @@
 """Tables that are laid out by date."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from keelsync.functions.clock import calendar_day, date_of
+from keelsync.functions.clock import date_of
 from keelsync.layout import Layout
 from keelsync.operators import merge
 from keelsync.operators.quality import GateReport, enforce_gate
 from keelsync.sources.folders import Folder
-from keelsync.sources.tables.versioned import VERSION, Check, VersionedTable, version_in
+from keelsync.sources.tables.versioned import Check, TableState, VersionedTable
 
 # The name that Spark gives the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# A date, as such or as Spark writes it.
+Day = date | str | None
+
 
 class DatedTable(VersionedTable):
-    """A table with one folder per date. A write replaces some dates and leaves the rest alone."""
+    """A table with folders per date. Reads and writes can keep to some dates."""
 
     def __init__(self, folder: Folder, date_column: str):
         super().__init__(folder)
         self.date_column = date_column
+        self.part_pattern = f"/{date_column}=*"
+
+    def read_dates(self, days: Collection[Day]) -> DataFrame:
+        """The rows of some dates. The folders of the others are not even listed."""
+        state = self._state()
+        return self._read(state, self._parts_of(state, days))
 
-    def read(self) -> DataFrame:
-        folders = [self.folder / path for path in self._date_folders()]
-        return self._load(folders, self._schema()).drop(VERSION)
+    def append(self, rows: DataFrame, batch_id: str | None = None, **notes: Any) -> None:
+        """Add rows, unless `batch_id` is the last one added, as that of a replayed batch is."""
+        self._append(self._balanced(rows), batch_id, [self.date_column], **notes)
 
     def replace_dates(
+        self, days: Collection[Day], rows: DataFrame, check: Check | None = None, **notes: Any
+    ) -> None:
+        """Put `rows` in place of all that the table holds for `days`."""
+        self._replace_dates(self._state(), days, rows, check, **notes)
+
+    def _replace_dates(
         self,
+        state: TableState,
+        days: Collection[Day],
         rows: DataFrame,
-        also_clear: Collection[date | None] = (),
         check: Check | None = None,
         **notes: Any,
     ) -> None:
-        """Replace the dates that occur in `rows`, and empty the other dates of `also_clear`."""
-        folders = (f"{self.date_column}={day or _NULL_FOLDER}" for day in also_clear)
-        cleared = self.notes().get("cleared_through", {}) | dict.fromkeys(folders, self._newest())
-        # Rebalancing gathers small dates into few files and splits a date that is too large.
-        balanced = rows.hint("rebalance", self.date_column)
-        self._write(balanced, notes | {"cleared_through": cleared}, [self.date_column], check)
-
-    def _date_folders(self) -> list[str]:
-        """The newest committed folder of each date that has not been cleared since."""
-        committed, cleared = set(self._committed()), self.notes().get("cleared_through", {})
-        newest = {}
-        for path in self.folder.glob(f"{VERSION}=*/{self.date_column}=*"):
-            version, day = version_in(path), path.split("/")[1]
-            if version in committed and version > cleared.get(day, 0):
-                newest[day] = path
-        return list(newest.values())
-
-    def _used(self) -> list[int]:
-        return sorted({version_in(path) for path in self._date_folders()})
+        kept = sorted(set(state.parts).difference(self._parts_of(state, days)))
+        self._write(state, self._balanced(rows), notes, kept, [self.date_column], check)
+
+    def _parts_of(self, state: TableState, days: Collection[Day]) -> list[str]:
+        names = {f"{self.date_column}={day or _NULL_FOLDER}" for day in days}
+        return [part for part in state.parts if part.split("/")[-1] in names]
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Gather small dates into few files, and split a date that is too large."""
+        return rows.hint("rebalance", self.date_column)
 
 
 class WatermarkDatedTable(DatedTable):
@@ -71,24 +77,26 @@ class WatermarkDatedTable(DatedTable):
         """Start the table with `rows`, unless it exists. Returns whether it was created."""
         absent = not self.exists()
         if absent:
-            self.replace_dates(self.with_date(rows))
+            self.append(self.with_date(rows))
         return absent
 
-    def upsert(self, changes: DataFrame) -> None:
+    def upsert(self, changes: DataFrame, update: Sequence[str] | None = None) -> None:
         """Merge by key, rewriting only the dates that gain a row or hold an old one.
 
         An update moves a row to a later date, so old rows are looked for under every date.
         """
-        key, stored, changes = self.layout.key, self.read(), self.with_date(changes)
-        replaced = stored.join(changes.select(key), key, "left_semi")
-        dates = replaced.select(self.date_column).union(changes.select(self.date_column))
-        touched = [day for (day,) in dates.distinct().collect()]
-        is_touched = F.when(F.isnull(self.date_column), None in touched).otherwise(
-            F.col(self.date_column).isin(*map(calendar_day, touched))
-        )
-        staying = stored.where(is_touched).join(changes.select(key), key, "left_anti")
-        arriving = merge.touched_rows(replaced, changes, key).drop(merge.ACTION)
-        self.replace_dates(staying.unionByName(arriving), also_clear=touched)
+        key, state, changes = self.layout.key, self._state(), self.with_date(changes)
+        replaced = self._read(state, state.parts).join(changes.select(key), key, "left_semi")
+        touched = days_in(replaced.select(self.date_column).union(changes.select(self.date_column)))
+        stored = self._read(state, self._parts_of(state, touched))
+        merged = merge.upsert(stored, changes, key, update).drop(merge.ACTION)
+        self._replace_dates(state, touched, self.with_date(merged))
 
     def check(self, layout: Layout) -> GateReport:
         return enforce_gate(self.read(), layout)
+
+
+def days_in(dates: DataFrame) -> set[str | None]:
+    """The distinct values of a single column of dates. The calendar bounds their number."""
+    (name,) = dates.columns
+    return {day for (day,) in dates.distinct().select(dates[name].cast("string")).collect()}

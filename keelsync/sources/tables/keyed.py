@@ -1,6 +1,7 @@
 """The table that rows are merged into by key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from posixpath import basename
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -10,103 +11,85 @@ from keelsync.layout import Layout
 from keelsync.operators import merge
 from keelsync.operators.quality import GateReport, enforce_gate
 from keelsync.sources.folders import Folder
-from keelsync.sources.tables.versioned import VERSION, Check, VersionedTable
-
-_NEGLIGIBLE_BYTES = 256 * 2**20
+from keelsync.sources.tables.versioned import Check, TableState, VersionedTable
 
 
 class KeyedTable(VersionedTable):
-    """A table that is merged into by key.
+    """A table whose files are ranges of keys, with at most `file_rows` rows each.
 
-    A merge writes only the rows that it touches, so its cost follows the batch and not the table.
-    Reads take the last whole copy and let the rows of later merges hide those with the same key.
-    The table is compacted after `compact_after` merges, which by default is a day of polls, or
-    sooner if they outgrow the whole copy.
+    A merge rewrites only the files that hold its keys, and a read is a plain scan.
     """
 
-    def __init__(self, folder: Folder, key: str, compact_after: int = 72):
-        super().__init__(folder)
-        self.key = key
-        self.compact_after = compact_after
+    part_pattern = "/part-*"
 
-    def read(self) -> DataFrame:
-        return self._visible(self._used())
+    def __init__(self, folder: Folder, key: str, file_rows: int = 2_000_000):
+        super().__init__(folder)
+        self.key, self.file_rows = key, file_rows
+        self.file_options = {"maxRecordsPerFile": str(file_rows)}
 
     def create_if_absent(self, rows: DataFrame) -> bool:
         """Start the table with `rows`, unless it exists. Returns whether it was created."""
-        absent = not self.exists()
-        if absent:
-            self.replace(rows)
-        return absent
+        if not (state := self._state()).version:
+            self._write(state, self._in_key_ranges(rows), {})
+        return not state.version
 
     def replace(self, rows: DataFrame, check: Check | None = None, **notes: Any) -> None:
         """Write a new whole copy, and publish it unless `check` raises on it."""
-        self._write(rows, notes | {"on_top_of": []}, check=check)
+        self._write(self._state(), self._in_key_ranges(rows), notes, check=check)
 
     def upsert(
-        self,
-        changes: DataFrame,
-        update: Sequence[str] | None = None,
-        only_if: Column | None = None,
+        self, changes: DataFrame, update: Sequence[str] | None = None, only_if: Column | None = None
     ) -> DataFrame:
         """Merge as `merge.upsert` describes. Columns that only `changes` has are added.
 
         `changes` is read more than once and must be the same each time. Returns the rows that were
         inserted or updated, with their `merge.ACTION`.
         """
-        if self._is_due_for_compaction():
-            self.compact()
-        used = self._used()
-        matched = self._visible(used, only_keys=changes.select(self.key))
-        touched = merge.touched_rows(matched, changes, self.key, update, only_if)
-        # A first load becomes the whole copy, so that reads never have to match its keys.
-        is_first_load = len(used) == 1 and self._visible(used).isEmpty()
-        notes = {
-            "schema": touched.drop(merge.ACTION).schema.jsonValue(),
-            "on_top_of": [] if is_first_load else used,
-        }
-        version = self._write(touched.where(F.col(merge.ACTION) != merge.IGNORED), notes)
-        return self._load([self._at(version)], touched.schema).drop(VERSION)
+        state = self._state()
+        files = self._files_with(state, changes)
+        merged = merge.upsert(self._rows_in(state, files), changes, self.key, update, only_if)
+        written = self._replace_files(state, files, merged)
+        return written.where(F.col(merge.ACTION).isin(merge.INSERTED, merge.UPDATED))
+
+    def revise(self, keys: DataFrame, revision: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass the rows of the files that hold any of `keys` through `revision`."""
+        state = self._state()
+        files = self._files_with(state, keys)
+        self._replace_files(state, files, revision(self._rows_in(state, files)))
+
+    def compact(self) -> None:
+        """Gather the files that are less than half full, as merges of new keys leave them."""
+        state = self._state()
+        sizes = dict(self._keys_by_file(state).groupBy("_file").count().collect())
+        small = {f for f in map(basename, state.parts) if 2 * sizes.get(f, 0) < self.file_rows}
+        if len(small) > 1:
+            self._replace_files(state, small, self._rows_in(state, small))
 
     def check(self, layout: Layout) -> GateReport:
         return enforce_gate(self.read(), layout)
 
-    def compact(self, rewrite_at: float = 0.1) -> None:
-        """Gather the merges into one, or into a new whole copy once they are that share of it."""
-        whole_copy, *merges = self._used()
-        if self._bytes_in(merges) > rewrite_at * self._bytes_in([whole_copy]):
-            self.replace(self.read())
-        elif len(merges) > 1:
-            self._write(self._visible(merges), {"on_top_of": [whole_copy]})
-
-    def _is_due_for_compaction(self) -> bool:
-        used = self._used()
-        allowed_bytes = max(self._bytes_in(used[:1]), _NEGLIGIBLE_BYTES)
-        return len(used) > self.compact_after or self._bytes_in(used[1:]) > allowed_bytes
-
-    def _bytes_in(self, versions: Sequence[int]) -> int:
-        return sum(self._at(version).size_in_bytes() for version in versions)
-
-    def _visible(self, versions: Sequence[int], only_keys: DataFrame | None = None) -> DataFrame:
-        """The rows of some versions that no later one of them hides.
-
-        `only_keys` is applied first, so looking up a small batch shuffles nothing else.
-        """
-        schema = self._schema()
-
-        def scan(some: Sequence[int]) -> DataFrame:
-            rows = self._load([self._at(version) for version in some], schema)
-            if only_keys is None:
-                return rows
-            return rows.join(only_keys, self.key, "left_semi").select(*rows.columns)
-
-        rows = scan(versions[-1:])
-        if len(versions) > 1:
-            later = scan(versions[1:]).select(self.key, VERSION).toDF("_key", "_version")
-            is_hidden = (F.col(self.key) == F.col("_key")) & (F.col(VERSION) < F.col("_version"))
-            rows = scan(versions[:-1]).join(later.distinct(), is_hidden, "left_anti").union(rows)
-        return rows.drop(VERSION)
-
-    def _used(self) -> list[int]:
-        newest = self._newest()
-        return [*self._notes_of(newest)["on_top_of"], newest] if newest else []
+    def _keys_by_file(self, state: TableState) -> DataFrame:
+        file = F.col("_metadata.file_name").alias("_file")
+        return self._read(state, state.parts).select(self.key, file)
+
+    def _files_with(self, state: TableState, keys: DataFrame) -> set[str]:
+        found = self._keys_by_file(state).join(keys.select(self.key), self.key, "left_semi")
+        return {file for (file,) in found.select("_file").distinct().collect()}
+
+    def _rows_in(self, state: TableState, files: set[str]) -> DataFrame:
+        parts = [part for part in state.parts if basename(part) in files]
+        origin = F.xxhash64("_metadata.file_name", "_metadata.row_index") if parts else F.lit(0)
+        return self._read(state, parts).withColumn("_origin", origin)
+
+    def _replace_files(self, state: TableState, files: set[str], rows: DataFrame) -> DataFrame:
+        kept = [part for part in state.parts if basename(part) not in files]
+        rows = self._in_key_ranges(rows)
+        schema = rows.drop(merge.ACTION).schema
+        return self._write(state, rows, {"schema": schema.jsonValue()}, kept)
+
+    def _in_key_ranges(self, rows: DataFrame) -> DataFrame:
+        """Ranges are cut inside a repeated key too, by where each of its rows came from."""
+        if "_origin" not in rows.columns:
+            rows = rows.withColumn("_origin", F.spark_partition_id())
+        ranges = rows.repartitionByRange(self.key, "_origin").sortWithinPartitions(self.key)
+        return ranges.drop("_origin")

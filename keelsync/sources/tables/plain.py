@@ -13,12 +13,7 @@ class SnapshotTable(VersionedTable):
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Publish `rows` in place of the current content, and return them as stored."""
-        self._write(rows, notes, partition_by)
-        return self.read()
-
-    def _used(self) -> list[int]:
-        newest = self._newest()
-        return [newest] if newest else []
+        return self._write(self._state(), rows, notes, partition_by=partition_by)
 
 
 class CsvTable(SnapshotTable):
@@ -42,13 +37,9 @@ class AppendTable(VersionedTable):
 
     def append(self, rows: DataFrame, batch_id: str | None = None) -> None:
         """Add rows, unless `batch_id` is the last one added, as that of a replayed batch is."""
-        if batch_id is None or self.notes().get("batch_id") != batch_id:
-            self._write(rows, {"batch_id": batch_id} if batch_id else {})
+        self._append(rows, batch_id)
 
     def compact(self) -> None:
         """Gather everything that has been appended into one folder."""
-        self._write(self.read(), {"replaces_through": self._newest()})
-
-    def _used(self) -> list[int]:
-        replaced = self.notes().get("replaces_through", 0)
-        return [version for version in self._committed() if version > replaced]
+        state = self._state()
+        self._write(state, self._read(state, state.parts), {})

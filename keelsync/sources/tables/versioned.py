@@ -1,16 +1,17 @@
 """What all the tables share: numbered folders, each published by a small file of notes."""
 
 import json
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from typing import Any
+from itertools import count
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from keelsync.session import local_frame
 from keelsync.sources.folders import Folder
 
-VERSION = "table_version"
+_VERSION = "table_version"
 
 # The first file of a version claims its number, and the last publishes it and holds its notes.
 _CLAIM = "_STARTED"
@@ -20,95 +21,125 @@ Notes = dict[str, Any]
 Check = Callable[[DataFrame], object]
 
 
-class VersionedTable(ABC):
-    """A folder of versions. Each kind of table says which of them are in use."""
+class TableState(NamedTuple):
+    """The last published version, or 0, with its notes, and the last version that was begun."""
+
+    version: int
+    notes: Notes
+    last_started: int
+
+    @property
+    def parts(self) -> list[str]:
+        """The folders or files that make up the table, relative to it."""
+        return self.notes.get("parts", [])
+
+
+class VersionedTable:
+    """A folder of versions. An operation looks up the `TableState` once and then works from it."""
 
     file_format = "parquet"
     file_options: Mapping[str, str] = {}
+    # What can be replaced separately within a version's folder. By default it is a single part.
+    part_pattern = ""
 
     def __init__(self, folder: Folder):
         self.folder = folder
 
     def exists(self) -> bool:
-        return self._newest() > 0
+        return self._state().version > 0
 
     def read(self) -> DataFrame:
-        folders = [self._at(version) for version in self._used()]
-        return self._load(folders, self._schema()).drop(VERSION)
+        state = self._state()
+        return self._read(state, state.parts)
 
     def notes(self) -> Notes:
         """What writes have recorded. Notes are published with their rows and kept until changed."""
-        newest = self._newest()
-        return self._notes_of(newest) if newest else {}
+        return self._state().notes
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and abandoned writes, which new reads no longer need."""
-        newest, used = self._newest(), set(self._used())
-        started = map(version_in, self.folder.glob(f"{VERSION}=*"))
-        return [self._at(n).path for n in started if n < newest and n not in used]
-
-    @abstractmethod
-    def _used(self) -> list[int]:
-        """The versions that make up the table now."""
-
-    def _committed(self) -> list[int]:
-        return [version_in(path) for path in self.folder.glob(f"{VERSION}=*/{_MARKER}")]
-
-    def _newest(self) -> int:
-        """The last committed version, or 0 if there is none."""
-        path = self.folder.last_match(f"{VERSION}=*/{_MARKER}")
-        return version_in(path) if path else 0
-
-    def _notes_of(self, version: int) -> Notes:
-        return json.loads(self._at(version).read_text(_MARKER))
-
-    def _at(self, version: int) -> Folder:
-        return self.folder / f"{VERSION}={version:08d}"
+        state = self._state()
+        used = set(map(_version_in, state.parts))
+        started = map(_version_in, self.folder.glob(f"{_VERSION}=*"))
+        return [self._at(n).path for n in started if n < state.version and n not in used]
+
+    def _state(self) -> TableState:
+        last_started = 0
+        for version in map(_version_in, self.folder.matches_from_last(f"{_VERSION}=*")):
+            last_started = last_started or version
+            if self._at(version).has(_MARKER):
+                notes = json.loads(self._at(version).read_text(_MARKER))
+                return TableState(version, notes, last_started)
+        return TableState(0, {}, last_started)
+
+    def _read(self, state: TableState, parts: Sequence[str]) -> DataFrame:
+        if not state.version:
+            raise FileNotFoundError(f"there is no table at {self.folder.path}")
+        return self._load(parts, T.StructType.fromJson(state.notes["schema"]))
 
     def _write(
         self,
+        state: TableState,
         rows: DataFrame,
         notes: Notes | Callable[[DataFrame], Notes],
+        kept_parts: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         check: Check | None = None,
-    ) -> int:
-        """Write a new version, and publish it unless `check` raises on the rows as written."""
-        builds_on, started = self._newest(), self.folder.last_match(f"{VERSION}=*")
-        version = version_in(started) + 1 if started else 1
+    ) -> DataFrame:
+        """Publish `kept_parts` and `rows`, unless `check` raises on the rows as written.
+
+        Returns the rows as written.
+        """
+        version = state.last_started + 1
         target = self._at(version)
         target.create_text(_CLAIM, "")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         writer = writer.format(self.file_format).options(**self.file_options)
         writer.mode("append").partitionBy(*partition_by).save(target.path)
 
-        def written() -> DataFrame:
-            return self._load([target], rows.schema).drop(VERSION)
-
+        new_parts = self.folder.glob(_folder_name(version) + self.part_pattern)
+        written = self._load(new_parts, rows.schema)
         if check is not None:
-            check(written())
-        if callable(notes):
-            notes = notes(written())
-        if self._newest() != builds_on:
+            check(written)
+        contents = {"schema": rows.schema.jsonValue(), "parts": [*kept_parts, *new_parts]}
+        all_notes = state.notes | contents | (notes(written) if callable(notes) else notes)
+        if self._was_overtaken(state):
             raise FileExistsError(f"a second writer has changed {self.folder.path} meanwhile")
-        all_notes = self.notes() | {"schema": rows.schema.jsonValue()} | notes
         target.create_text(_MARKER, json.dumps(all_notes))
-        return version
+        return written
+
+    def _append(
+        self, rows: DataFrame, batch_id: str | None, partition_by: Sequence[str] = (), **notes: Any
+    ) -> None:
+        """Add rows, unless `batch_id` is the last one added, as that of a replayed batch is."""
+        state = self._state()
+        if batch_id is None or state.notes.get("batch_id") != batch_id:
+            notes |= {"batch_id": batch_id} if batch_id else {}
+            self._write(state, rows, notes, state.parts, partition_by)
+
+    def _was_overtaken(self, state: TableState) -> bool:
+        for version in count(state.version + 1):
+            if self._at(version).has(_MARKER):
+                return True
+            if version > state.last_started and not self._at(version).has(_CLAIM):
+                return False
 
-    def _schema(self) -> T.StructType:
-        notes = self.notes()
-        if not notes:
-            raise FileNotFoundError(f"there is no table at {self.folder.path}")
-        return T.StructType.fromJson(notes["schema"])
+    def _at(self, version: int) -> Folder:
+        return self.folder / _folder_name(version)
 
-    def _load(self, folders: Sequence[Folder], schema: T.StructType) -> DataFrame:
-        """The rows of some folders, with the `VERSION` that wrote each."""
-        schema = T.StructType([*schema, T.StructField(VERSION, T.IntegerType())])
+    def _load(self, parts: Sequence[str], schema: T.StructType) -> DataFrame:
+        if not parts:
+            return local_frame(self.folder.spark, [], schema.toNullable())
         reader = self.folder.spark.read.options(basePath=self.folder.path, **self.file_options)
-        rows = reader.load([folder.path for folder in folders], self.file_format, schema)
-        # Spark moves partition columns to the end.
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
+        paths = [f"{self.folder.path}/{part}" for part in parts]
+        # Spark adds the version as a column, and moves partition columns to the end.
+        return reader.load(paths, self.file_format, schema).select(*schema.names)
+
+
+def _folder_name(version: int) -> str:
+    return f"{_VERSION}={version:08d}"
 
 
-def version_in(path: str) -> int:
+def _version_in(path: str) -> int:
     """The number of the version in which a path, relative to its table, lies."""
-    return int(path.split("/")[0].removeprefix(f"{VERSION}="))
+    return int(path.split("/")[0].removeprefix(f"{_VERSION}="))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelsync.defaults import POLL_INTERVAL
+from keelsync.functions.clock import date_of
 from keelsync.functions.tries import RUN, has_outcome, succeeded
 from keelsync.layout import Layout
 from keelsync.operators.cursor_audit import unconfirmed_loads
@@ -14,7 +15,7 @@ from keelsync.operators.joins import salted_lookup
 from keelsync.session import local_frame
 from keelsync.sources.folders import Folder
 from keelsync.sources.staging import StagingArea
-from keelsync.sources.tables import AppendTable, KeyedTable, SnapshotTable
+from keelsync.sources.tables import DatedTable, KeyedTable, SnapshotTable, days_in
 from keelsync.streaming.runner import StreamJob
 
 
@@ -22,7 +23,8 @@ def track_feed(feed: DataFrame, table: KeyedTable, layout: Layout, state: Folder
     """Keep `window_metrics` current in a table keyed by `window_start`.
 
     The stream's state is one small row per clock window. Changed windows are merged as whole
-    totals, not as increments, so a repeated micro-batch counts nothing twice.
+    totals, not as increments, so a repeated micro-batch counts nothing twice. Spark opens one
+    state store per shuffle partition, so `feed` is best read in a `session_with` only a few.
     """
     metrics = window_metrics(feed, layout)
     table.create_if_absent(local_frame(state.spark, [], metrics.schema))
@@ -31,7 +33,7 @@ def track_feed(feed: DataFrame, table: KeyedTable, layout: Layout, state: Folder
     def apply(changed_windows: DataFrame, _batch_id: str) -> None:
         table.upsert(staging.replace(changed_windows))
 
-    return StreamJob(metrics, apply, state / "checkpoint", output_mode="update", state_partitions=4)
+    return StreamJob(metrics, apply, state / "checkpoint", output_mode="update")
 
 
 def track_health(
@@ -82,13 +84,16 @@ class CommitWatch:
     can no longer come: when the commits have moved `lateness` past its deadline, or at `close`.
     A watermarked stream join could do the first, but would drop late rows and never decide the
     last loads.
+
+    Commits, waiting loads and alerts are stored by date. New loads meet only the commits of their
+    own dates, and waiting loads only the new commits, so a micro-batch never reads all history.
     """
 
     def __init__(
         self,
         tries: DataFrame,
         commits: DataFrame,
-        alerts: AppendTable,
+        alerts: DatedTable,
         state: Folder,
         within: timedelta = POLL_INTERVAL,
         lateness: timedelta | None = None,
@@ -96,40 +101,55 @@ class CommitWatch:
         self.alerts = alerts
         self.within = within
         self.lateness = lateness
-        self._waiting = SnapshotTable(state / "waiting_loads")
-        self._commits = AppendTable(state / "commits")
+        self._day = alerts.date_column
+        self._waiting = DatedTable(state / "waiting_loads", self._day)
+        self._commits = DatedTable(state / "commits", self._day)
         self._loads = tries.where(succeeded("load") & F.isnotnull("ended_ts")).select(
-            "attempt_id", *RUN, "ended_ts", "loaded_rows"
+            "attempt_id", *RUN, "ended_ts", "loaded_rows", date_of("ended_ts").alias(self._day)
+        )
+        self._saves = commits.where(F.isnotnull("run_ts")).select(
+            *RUN, "saved_ts", date_of("saved_ts").alias(self._day)
         )
-        saves = commits.where(F.isnotnull("run_ts")).select(*RUN, "saved_ts")
-        both = self._loads.unionByName(saves, allowMissingColumns=True)
+        both = self._loads.unionByName(self._saves, allowMissingColumns=True)
         self.job = StreamJob(both, self._apply, state / "checkpoint")
+        for table in (self._waiting, alerts):
+            if not table.exists():
+                table.append(local_frame(state.spark, [], self._loads.schema))
 
     def close(self) -> None:
         """Declare that everything has arrived, which decides all loads that are still waiting."""
-        if not self._waiting.exists():
-            self._waiting.replace(local_frame(self.alerts.folder.spark, [], self._loads.schema))
         self._raise_alerts(F.lit(True))
 
     def _apply(self, rows: DataFrame, batch_id: str) -> None:
-        is_load = F.isnotnull("attempt_id")
-        self._commits.append(rows.where(~is_load).select(*RUN, "saved_ts"), batch_id)
-        commits = self._commits.read()
-        loads = _with_stored(rows.where(is_load).select(*self._loads.columns), self._waiting)
-        loads = self._not_yet_reported(loads)
-        recent = commits.where(F.col("saved_ts") >= loads.agg(F.min("ended_ts")).scalar())
-        self._waiting.replace(unconfirmed_loads(loads.distinct(), recent, self.within))
+        loads = rows.where(F.isnotnull("ended_ts")).select(*self._loads.columns)
+        saves = rows.where(F.isnotnull("saved_ts")).select(*self._saves.columns)
+        known = F.lit(self._commits.notes().get("last_save")).cast("timestamp_ntz")
+        (last_save,) = saves.agg(F.greatest(F.max("saved_ts"), known).cast("string")).first()
+        self._commits.append(saves, batch_id, last_save=last_save)
+
+        stored = self._commits.read_dates(_days_spanned(loads, "ended_ts", self.within))
+        reached = _days_spanned(saves, "saved_ts", -self.within)
+        still_waiting = unconfirmed_loads(self._waiting.read_dates(reached), saves, self.within)
+        newly_waiting = unconfirmed_loads(loads, stored, self.within)
+        self._waiting.replace_dates(reached, still_waiting.union(newly_waiting))
+
         if self.lateness is not None:
-            given_up_at = F.col("ended_ts") + F.lit(self.within + self.lateness)
-            self._raise_alerts(given_up_at < commits.agg(F.max("saved_ts")).scalar())
+            cutoff = F.lit(last_save).cast("timestamp_ntz") - F.lit(self.within + self.lateness)
+            self._raise_alerts((F.col(self._day) <= date_of(cutoff)) & (F.col("ended_ts") < cutoff))
 
     def _raise_alerts(self, is_overdue: Column) -> None:
-        self.alerts.append(self._not_yet_reported(self._waiting.read().where(is_overdue)))
-
-    def _not_yet_reported(self, loads: DataFrame) -> DataFrame:
-        if not self.alerts.exists():
-            return loads
-        return loads.join(self.alerts.read(), "attempt_id", "left_anti")
+        """Move overdue loads to the alerts. A replayed micro-batch may have left some twice."""
+        overdue = self._waiting.read().where(is_overdue)
+        if days := days_in(overdue.select(self._day)):
+            reported = self.alerts.read_dates(days)
+            self.alerts.append(overdue.distinct().join(reported, "attempt_id", "left_anti"))
+            self._waiting.replace_dates(days, self._waiting.read_dates(days).where(~is_overdue))
+
+
+def _days_spanned(rows: DataFrame, time: str, span: timedelta) -> set[str | None]:
+    """The dates from each row's time to at most a day before or after it."""
+    ends = F.array(date_of(time), date_of(F.col(time) + F.lit(span)))
+    return days_in(rows.select(F.explode(ends)))
 
 
 def _with_stored(rows: DataFrame, table: SnapshotTable) -> DataFrame:

@@ -3,42 +3,57 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from keelsync.functions.clock import calendar_day, date_of
+from keelsync.errors import ConstraintViolation
+from keelsync.functions.clock import date_of
 from keelsync.functions.hashing import row_digest
-from keelsync.functions.predicates import any_null, is_after
+from keelsync.functions.predicates import any_null, is_after, is_true
 from keelsync.jobs.loads import load_newer, sort_lines
 from keelsync.jobs.sync import Destination, SyncJob
 from keelsync.layout import Layout
 from keelsync.operators.conform import project
 from keelsync.operators.merge import latest_per_key
-from keelsync.operators.quality import repeated_keys
+from keelsync.operators.quality import ValidBatch, enforce_constraints
 from keelsync.session import local_frame
 from keelsync.sources.folders import Folder
 from keelsync.sources.frames import FrameSource
 from keelsync.sources.staging import StagingArea
-from keelsync.sources.tables import AppendTable, KeyedTable
+from keelsync.sources.tables import AppendTable, DatedTable, KeyedTable, days_in
 from keelsync.streaming.runner import StreamJob
 
 
+class _MicroBatchSync(SyncJob):
+    """The sync of landed rows, which may hold several versions of a key."""
+
+    def stage(self) -> ValidBatch:
+        try:
+            return super().stage()
+        except ConstraintViolation:
+            # Whole rows are shuffled only now that the batch has shown a need for it.
+            layout = self.layout
+            newest_last = [layout.watermark, *layout.content_columns]
+            newest = latest_per_key(self.staging.read(), [layout.key], newest_last)
+            return enforce_constraints(self.staging.replace(newest), layout, self.saved_cursor())
+
+    def _counts(self, batch: ValidBatch) -> dict[str, int]:
+        skipped = self.source.read().where(~is_true(is_after(self.saved_cursor(), self.layout)))
+        return super()._counts(batch) | {"skipped_rows": skipped.count()}
+
+
 def follow_source(
     name: str, stream: DataFrame, destination: Destination, layout: Layout, state: Folder
 ) -> StreamJob:
-    """The gated sync with each micro-batch as its source. Files must land in cursor order.
+    """The gated sync with each micro-batch as its source.
 
-    A micro-batch may hold several versions of a key, of which the newest is loaded. It is loaded
-    whole, since its files are not offered again.
+    Files must land in cursor order, as `Landing.land_in_order` lands them; a micro-batch may then
+    end anywhere. Rows at or behind the cursor are skipped, and counted in the run log. Of several
+    versions of a key the newest is loaded. A micro-batch is loaded whole, since its files are not
+    offered again.
     """
-    job = SyncJob(name, FrameSource.of(stream), destination, state, layout, batch_size=None)
-    newest_last = [layout.watermark, *layout.content_columns]
+    job = _MicroBatchSync(name, FrameSource.of(stream), destination, state, layout, batch_size=None)
 
     def apply(rows: DataFrame, _batch_id: str) -> None:
-        pending = project(rows, layout).where(is_after(job.saved_cursor(), layout))
-        # Looking at the keys first spares a shuffle of whole rows when none is repeated.
-        if not repeated_keys(pending, layout.key).isEmpty():
-            pending = latest_per_key(pending, [layout.key], newest_last)
-        job.source = FrameSource.of(pending)
+        job.source = FrameSource.of(rows)
         job.run()
 
     return StreamJob(stream, apply, (state / "checkpoints").for_job(name))
@@ -80,26 +95,24 @@ def validate_exports(
 
 
 def drop_redeliveries(
-    stream: DataFrame, table: AppendTable, layout: Layout, state: Folder
+    stream: DataFrame, table: DatedTable, layout: Layout, state: Folder
 ) -> StreamJob:
-    """Append each distinct change once, with its `change_digest` and its `change_date`.
+    """Append each distinct change once, with its `change_digest`, under the date of its watermark.
 
     A repeat may come at any time, so a state store could never forget anything, and would send
     all copies of a change to one task. The table is the memory instead: copies are merged where
     they are read, and only the stored digests of the micro-batch's own dates are looked at.
     """
-    staging = StagingArea(state)
-    marks = {"change_digest": row_digest(layout.columns), "change_date": date_of(layout.watermark)}
+    staging, day = StagingArea(state), table.date_column
+    marks = {"change_digest": row_digest(layout.columns), day: date_of(layout.watermark)}
 
     def apply(rows: DataFrame, batch_id: str) -> None:
         placed = project(rows, layout).where(~any_null(layout.checked_columns))
         changes = placed.distinct().withColumns(marks)
         if table.exists():
             changes = staging.replace(changes)
-            ends = changes.agg(F.min("change_date"), F.max("change_date")).first()
-            nearby = table.read().where(F.col("change_date").between(*map(calendar_day, ends)))
-            seen = nearby.join(changes, "change_digest", "left_semi")
+            seen = table.read_dates(days_in(changes.select(day)))
             changes = changes.join(seen, "change_digest", "left_anti").select(*changes.columns)
-        table.append(changes.sortWithinPartitions("change_date"), batch_id)
+        table.append(changes, batch_id)
 
     return StreamJob(stream, apply, state / "checkpoint")

@@ -3,7 +3,6 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
-from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -11,9 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from keelsync.defaults import POLL_INTERVAL
 from keelsync.sources.folders import Folder
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_CHANGING_SETTINGS = Lock()
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -22,16 +18,12 @@ class StreamJob:
     Spark records a micro-batch in `checkpoint` only after `apply` has returned, and after a stop
     offers it again under the same id. So `apply` must be safe to repeat, and can halt the stream
     without recording progress by raising.
-
-    A stream with state opens one store per shuffle partition. Where the state is small,
-    `state_partitions` keeps that from following a setting that was meant for large joins.
     """
 
     stream: DataFrame
     apply: Callable[[DataFrame, str], None]
     checkpoint: Folder
     output_mode: str = "append"
-    state_partitions: int | None = None
 
     def poll(self, interval: timedelta = POLL_INTERVAL) -> StreamingQuery:
         """Start taking whatever has landed once per `interval`, until the query is stopped."""
@@ -49,16 +41,4 @@ class StreamJob:
             self.apply(rows, f"{query_id}/{number}")
 
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(apply)
-        writer = writer.option("checkpointLocation", self.checkpoint.path).trigger(**trigger)
-        if self.state_partitions is None:
-            return writer.start()
-
-        # A query copies the session's settings as it starts, so the change need not last.
-        settings = self.stream.sparkSession.conf
-        with _CHANGING_SETTINGS:
-            usual = settings.get(_SHUFFLE_PARTITIONS)
-            settings.set(_SHUFFLE_PARTITIONS, self.state_partitions)
-            try:
-                return writer.start()
-            finally:
-                settings.set(_SHUFFLE_PARTITIONS, usual)
+        return writer.option("checkpointLocation", self.checkpoint.path).trigger(**trigger).start()

@@ -34,6 +34,8 @@ def folder(spark, tmp_path) -> Folder:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the standard tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelsync.jobs.campaign import CallLists, enrol, resplit
+from keelsync.operators.outcomes import with_orders
 from keelsync.operators.split import SplitRule, score_balance, split_report
+from keelsync.session import local_frame
 from keelsync.sources.dataset import read_table
 from keelsync.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from tests.building import clients
@@ -108,3 +110,11 @@ def test_a_new_export_replaces_the_old_one(spark, folder):
     lists.export(clients(spark, {1: "2", 2: "1"}))
     assert rows_of(lists.read()) == [(1, 2, "UTC", 1, 1)]
     assert values_of(lists.holdouts.read(), "client_id") == [2]
+
+
+def test_an_amount_counts_up_to_the_last_digit_below_a_billion(spark):
+    nines = "999999999." + "9" * 40
+    expected = {nines: 10**9, "-0.99999999999999999e9": -(10**9), "1e9": None, "1000000000.1": None}
+    payloads = [(text, f'{{"type": "order", "amount": {text}}}') for text in expected]
+    orders = with_orders(local_frame(spark, payloads, "written string, payload string"))
+    assert dict(rows_of(orders, "written", "amount")) == expected

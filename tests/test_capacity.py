@@ -7,10 +7,10 @@ from datetime import timedelta
 import pytest
 
 from keelsync.layout import EVENTS
-from keelsync.operators import capacity
+from keelsync.operators import capacity, feed_audit
 from keelsync.session import local_frame
 from keelsync.sources.dataset import SCHEMAS
-from tests.building import at, event, events
+from tests.building import at, event, events, feed
 from tests.comparing import rows_of
 
 CLOCKS = [*["09:00"] * 5, "09:19:59.999999", "09:20", "10:05", "23:59"]
@@ -55,3 +55,23 @@ def test_the_queue_equals_that_of_polling_step_by_step(spark, copies, size):
             expected.append((midnight + poll * POLL, due[poll], loaded, waiting))
         poll += 1
     assert rows_of(capacity.queue_per_poll(events(spark, ROWS * copies), EVENTS, size)) == expected
+
+
+def test_a_lookback_recovers_the_harmful_late_records_that_it_reaches(spark):
+    on_time = feed(spark, {1: event(1, "11:00")}, landed="11:05")
+    late = [event(1, "10:30"), event(2, "10:00"), event(3, "09:59:59.999999"), event(4, "05:00")]
+    records = on_time.union(feed(spark, dict(enumerate(late, start=2)), landed="11:20"))
+    gains = feed_audit.lookback_gains(feed_audit.late_arrivals(records, EVENTS), hours=(1, 3))
+    assert rows_of(gains) == [(1, 3, 1, 1 / 3), (3, 3, 2, 2 / 3)]
+
+
+def test_many_jobs_share_ranges_and_other_dates_are_not_read(spark, tmp_path):
+    rows = events(spark, [event(key, "09:00", day=1 + key // 50) for key in range(150)])
+    rows.withColumn("day", rows.updated_ts.cast("date")).write.parquet(f"{tmp_path}/t", None, "day")
+    cursors = [(f"job {key:02d}", at("09:00"), key) for key in range(50)]
+    jobs, source = local_frame(spark, cursors, SCHEMAS["sync_cursors"]), f"{tmp_path}/t"
+    batches = capacity.next_batches(spark.read.parquet(source), EVENTS, jobs, 1, date_column="day")
+    # Made-up damage: reading the last date would now fail.
+    for file in tmp_path.glob("t/day=2026-01-03/*.parquet"):
+        file.write_text("not parquet")
+    assert rows_of(batches, "job_name", "event_id") == [(name, key + 1) for name, _, key in cursors]

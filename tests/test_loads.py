@@ -10,6 +10,7 @@ from keelsync.errors import DataError
 from keelsync.jobs import loads, maintenance
 from keelsync.jobs.maintenance import Migration
 from keelsync.layout import EVENTS
+from keelsync.operators import history
 from keelsync.session import local_frame
 from keelsync.sources.dataset import SCHEMAS, read_table
 from keelsync.sources.exports import read_plain_files
@@ -137,3 +138,26 @@ def test_each_migration_is_applied_once_and_in_order(spark, table):
     assert maintenance.migrate_table(table, [add, double]) == []
     assert (maintenance.schema_version(table), table.folder.glob("*")) == (3, folders)
     assert values_of(table.read(), "size") == [None, 10, 10, 10, 10, 10]
+
+
+def test_recopying_heals_edits_and_gaps_but_deletes_nothing(spark, table):
+    edited, missed = (*FIVE_EVENTS[2][:2], "edited", FIVE_EVENTS[2][3]), event(9, "07:00")
+    source = events(spark, [*FIVE_EVENTS[:2], edited, FIVE_EVENTS[3], missed])
+    written = maintenance.recopy_ranges(table, source, EVENTS, width=2)
+    assert rows_of(written) == [(*edited, "updated"), (*missed, "inserted")]
+    assert rows_of(table.read()) == [*FIVE_EVENTS[:2], edited, *FIVE_EVENTS[3:], missed]
+
+
+def test_a_past_time_sees_the_versions_that_had_begun_and_not_yet_ended(spark):
+    records = [event(1, "09:00"), event(1, "10:00", "second"), event(2, "09:30"), event(2, "09:45")]
+    landed = feed(spark, dict(enumerate(records)))
+    versions = history.version_history(landed, EVENTS, ["delivery_id"])
+    seen = {
+        clock: rows_of(history.as_of(versions, at(clock)), "event_id", "payload", "version_no")
+        for clock in ("08:59:59.999999", "09:00", "10:00")
+    }
+    assert seen == {
+        "08:59:59.999999": [],
+        "09:00": [(1, "first", 1)],
+        "10:00": [(1, "second", 2), (2, "first", 1)],
+    }

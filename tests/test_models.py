@@ -124,6 +124,19 @@ def test_the_forecast_keeps_a_weekly_peak_but_not_a_single_burst_or_the_future(s
     assert [row[2] for row in rows_of(week)] == pytest.approx(expected, rel=0.03)
 
 
+def test_the_oldest_of_twelve_weeks_counts_but_a_stray_year_adds_no_zeros(spark, store):
+    def fitted(oldest_week_rate: int) -> list[tuple]:
+        rates = {n: oldest_week_rate if n < -11 * 168 else 4 for n in range(-12 * 168, 0)}
+        times = [(CUTOFF + timedelta(hours=n),) for n, rate in rates.items() for _ in range(rate)]
+        rows = local_frame(spark, [*times, (CUTOFF.replace(year=1970),)], "at timestamp_ntz")
+        forecast_week(rows, "at", CUTOFF, store)
+        return rows_of(store.model.read().select("typical", "growth").distinct())
+
+    ((steady_typical, steady_growth),), ((_, growth),) = fitted(4), fitted(1)
+    assert (steady_typical, steady_growth) == (4, pytest.approx(0, abs=1e-9))
+    assert growth > 1e-4
+
+
 @pytest.mark.parametrize("tables", ["typical_dir", "large_dir"])
 def test_the_client_score_beats_counting_orders(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -60,6 +60,12 @@ def test_slots_without_a_run_are_counted(spark):
     assert rows_of(gaps) == [("main", at("00:20"), at("01:20"), 2)]
 
 
+def test_a_job_that_has_stopped_misses_every_slot_through_the_end_of_the_log(spark):
+    number, _, *rest = load(5)
+    gaps = alerts.schedule_gaps(run_log(spark, [load(0), load(1), (number, "other", *rest)]))
+    assert rows_of(gaps) == [("main", at("00:20"), None, 4)]
+
+
 def test_the_95th_percentile_of_twenty_one_loads_is_the_twentieth(spark):
     metrics = daily_metrics(run_log(spark, [load(slot, seconds=slot) for slot in range(1, 22)]))
     assert values_of(metrics, "p95_load_seconds") == [20]

@@ -7,11 +7,11 @@ from contextlib import redirect_stdout
 import pytest
 
 from keelsync.layout import EVENTS
-from keelsync.operators import merge
 from keelsync.plans.catalog import all_plans
-from keelsync.session import CHECKPOINT_SETTING, materialize
-from keelsync.sources.dataset import read_table
-from tests.building import FIVE_EVENTS, events
+from keelsync.session import CHECKPOINT_SETTING, materialize, session_with
+from keelsync.sources.folders import Folder
+from keelsync.sources.tables import KeyedTable
+from tests.building import FIVE_EVENTS, event, events
 
 
 def explained(frame) -> str:
@@ -92,10 +92,18 @@ def test_a_payload_is_parsed_once(plan_of):
     assert plan_of("split_outcomes").count("from_json") == 1
 
 
-def test_a_merge_reads_only_the_stored_columns_that_it_keeps(spark, typical_dir):
-    stored = read_table(spark, typical_dir, "dst_events")
-    plan = explained(merge.touched_rows(stored, events(spark, FIVE_EVENTS), EVENTS.key))
-    assert scanned_columns(plan) == "struct<event_id:bigint,review_note:string>"
+def test_a_keyed_table_is_read_by_a_plain_scan_after_several_merges(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = KeyedTable(Folder(session, str(tmp_path)), EVENTS.key, file_rows=2)
+    table.replace(events(session, FIVE_EVENTS))
+    for key in (1, 6):
+        table.upsert(events(session, [event(key, "10:00")]))
+    assert not re.search("Exchange|Join|Union", explained(table.read()))
+
+
+def test_payloads_are_scanned_only_in_the_ranges_of_the_next_batches(plan_of):
+    (pushed,) = re.findall(r"PushedFilters: (.*)\nReadSchema: .*payload", plan_of("next_batch"))
+    assert "GreaterThanOrEqual(updated_ts" in pushed and "LessThanOrEqual(event_id" in pushed
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):

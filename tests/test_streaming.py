@@ -3,17 +3,19 @@
 from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from keelsync.cursor import Cursor
+from keelsync.functions.predicates import is_after
 from keelsync.layout import EVENTS
-from keelsync.session import local_frame
+from keelsync.session import local_frame, session_with
 from keelsync.sources.dataset import SCHEMAS, read_table
-from keelsync.sources.journal import CursorStore
+from keelsync.sources.journal import CursorStore, RunLog
 from keelsync.sources.landing import ExportLanding, Landing
-from keelsync.sources.tables import AppendTable, KeyedTable, SnapshotTable
+from keelsync.sources.tables import AppendTable, DatedTable, KeyedTable, SnapshotTable
 from keelsync.streaming import monitors, replication
 from keelsync.streaming.runner import StreamJob
 from keelsync.streaming.scores import LiveSplit
@@ -33,22 +35,30 @@ def drain_with_a_crash(job: StreamJob) -> None:
     job.drain()
 
 
+def damage(folder, day: str) -> None:
+    """Made-up damage to the files of one date, so that any read of them fails."""
+    files = list(Path(folder.path).rglob(f"*={day}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_text("not parquet")
+
+
 def landing_for(folder, name: str) -> Landing:
     return Landing(folder / name, SCHEMAS[name])
 
 
-def tries(spark, *rows):
+def tries(spark, *rows, day: int = 1):
     """Tries of one run of one job, each given as (attempt_id, task_name, clock, outcome)."""
     full = [
-        (number, "main", at("09:00"), task, 1, at(clock), at(clock), outcome, None, None)
+        (number, "main", at("09:00"), task, 1, at(clock, day), at(clock, day), outcome, None, None)
         for number, task, clock, outcome in rows
     ]
     return local_frame(spark, full, SCHEMAS["task_attempts"])
 
 
-def commit_at(spark, clock: str):
+def commit_at(spark, clock: str, day: int = 1):
     return local_frame(
-        spark, [(1, "main", at("09:00"), at(clock), None)], SCHEMAS["cursor_commits"]
+        spark, [(1, "main", at("09:00"), at(clock, day), None)], SCHEMAS["cursor_commits"]
     )
 
 
@@ -73,6 +83,29 @@ def test_one_file_per_micro_batch_may_cut_a_tie(spark, folder):
     assert CursorStore(folder).load("main", EVENTS) == (at("09:50"), 4)
 
 
+@pytest.mark.parametrize(("bytes_per_batch", "loads"), [(1, 4), (None, 2)])
+def test_an_unordered_source_streams_whole_wherever_batches_end(
+    spark, folder, bytes_per_batch, loads
+):
+    rows = [event(key, f"09:0{key * 5 % 3}") for key in range(12)]
+    events(spark, rows).repartition(4).write.parquet((folder / "source").path)
+    source = spark.read.parquet((folder / "source").path)
+    landing = Landing(folder / "landing", EVENTS.schema, bytes_per_batch)
+    table = KeyedTable(folder / "table", EVENTS.key)
+    CursorStore(folder).save("main", Cursor(at("09:00"), 3))
+
+    # Both the restart and every file end inside a tie.
+    is_later = is_after(Cursor(at("09:01"), 5), EVENTS)
+    for delivery in (source.where(~is_later), source.where(is_later)):
+        landing.land_in_order(delivery, [EVENTS.watermark, EVENTS.key], file_rows=3)
+        replication.follow_source("main", landing.stream(), table, EVENTS, folder).drain()
+
+    assert rows_of(table.read()) == [row for row in rows if row[0] not in (0, 3)]
+    assert CursorStore(folder).load("main", EVENTS) == (at("09:02"), 10)
+    logged = RunLog(folder).history().where("task_name = 'load'")
+    assert values_of(logged, "skipped_rows") == [0] * (loads - 1) + [2]
+
+
 def test_a_failed_check_stops_the_stream_until_the_table_is_repaired(spark, folder):
     landing = Landing(folder / "landing", EVENTS.schema)
     landing.land(events(spark, FIVE_EVENTS))
@@ -125,8 +158,31 @@ def test_each_export_line_is_stored_once_across_a_crash(spark, folder, awkward_d
     assert quarantine.read().select(*lines.columns).subtract(lines).isEmpty()
 
 
+def test_ordinary_json_lines_files_are_stored_once_across_a_restart(spark, folder):
+    landing = ExportLanding(folder / "files")
+    table, quarantine = AppendTable(folder / "table"), AppendTable(folder / "rest")
+    job = replication.validate_exports(landing.stream(), table, EVENTS, quarantine, folder)
+    # Made-up exports. The bad lines are cut off, tab-separated or beyond the parser's limits.
+    good = '{"event_id": %d, "event_ts": "2026-01-01", "payload": %s, "updated_ts": "2026-01-01"}'
+    too_deep, too_long_a_name = "[" * 1_100 + "]" * 1_100, '{"%s": 1}' % ("n" * 60_000)
+    bad = ['{"event_id":', "", "7\tx\t{}", good % (3, too_deep), good % (4, too_long_a_name)]
+    Path(landing.folder.path, "a.jsonl").write_text("\n".join([good % (1, '"text"'), *bad]))
+    drain_with_a_crash(job)
+    Path(landing.folder.path, "b.jsonl").write_text(good % (2, '{"a": 1, "a": 2}'))
+    replication.validate_exports(landing.stream(), table, EVENTS, quarantine, folder).drain()
+
+    stored = rows_of(table.read(), "file_name", "event_id", "payload")
+    assert [(Path(name).name, *rest) for name, *rest in stored] == [
+        ("a.jsonl", 1, "text"),
+        ("b.jsonl", 2, '{"a":1,"a":2}'),
+    ]
+    assert rows_of(quarantine.read(), "line_text", "verdict") == [
+        (line, "not_object") for line in sorted(bad)
+    ]
+
+
 def test_a_change_is_remembered_across_restarts(spark, folder):
-    landing, table = landing_for(folder, "event_feed"), AppendTable(folder / "table")
+    landing, table = landing_for(folder, "event_feed"), DatedTable(folder / "table", "day")
     job = replication.drop_redeliveries(landing.stream(), table, EVENTS, folder)
     blank, edited, much_later = event(1, "09:00", None), event(1, "09:00"), event(
         2, "09:00", day=30
@@ -138,6 +194,25 @@ def test_a_change_is_remembered_across_restarts(spark, folder):
     assert rows_of(table.read(), *EVENTS.columns) == [blank, edited, much_later]
 
 
+def test_redeliveries_are_looked_up_under_their_own_dates_only(spark, folder):
+    landing, table = landing_for(folder, "event_feed"), DatedTable(folder / "table", "day")
+    job = replication.drop_redeliveries(landing.stream(), table, EVENTS, folder)
+    first, middle, last = (event(day, "09:00", day=day) for day in (1, 15, 30))
+    landing.land(feed(spark, {1: first, 2: middle}))
+    job.drain()
+    damage(table.folder, "2026-01-15")
+    landing.land(feed(spark, {3: first, 4: last}))
+    job.drain()
+    assert values_of(table.read_dates(["2026-01-01", "2026-01-30"]), "event_id") == [1, 30]
+
+
+def test_a_session_of_its_own_inherits_settings_and_changes_none(spark):
+    zoned = session_with(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"})
+    own = session_with(zoned, {"spark.sql.shuffle.partitions": "2"})
+    assert own.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert [one.conf.get("spark.sql.shuffle.partitions") for one in (own, zoned)] == ["2", "8"]
+
+
 def test_metrics_count_a_late_record_and_nothing_twice(spark, folder):
     landing, table = landing_for(folder, "event_feed"), KeyedTable(folder / "table", "window_start")
     job = monitors.track_feed(landing.stream(), table, EVENTS, folder)
@@ -165,7 +240,7 @@ def test_a_late_commit_forgives_only_the_failures_before_it(spark, folder):
 
 def test_an_overdue_load_is_reported_once_while_the_streams_go_on(spark, folder):
     loads, commits = landing_for(folder, "task_attempts"), landing_for(folder, "cursor_commits")
-    alerts = AppendTable(folder / "alerts")
+    alerts = DatedTable(folder / "alerts", "day")
     watch = monitors.CommitWatch(
         loads.stream(), commits.stream(), alerts, folder, lateness=timedelta(hours=1)
     )
@@ -181,6 +256,26 @@ def test_an_overdue_load_is_reported_once_while_the_streams_go_on(spark, folder)
     assert values_of(alerts.read(), "attempt_id") == [2, 3]
 
 
+def test_late_records_meet_across_midnight_without_a_read_of_other_dates(spark, folder):
+    loads, commits = landing_for(folder, "task_attempts"), landing_for(folder, "cursor_commits")
+    alerts = DatedTable(folder / "alerts", "day")
+    watch = monitors.CommitWatch(loads.stream(), commits.stream(), alerts, folder)
+    for day in (1, 20):
+        loads.land(tries(spark, (day, "load", "23:55", "success"), day=day))
+    commits.land(commit_at(spark, "09:00", day=10).union(commit_at(spark, "00:05", day=26)))
+    watch.job.drain()
+    damage(folder / "commits", "2026-01-10")
+    waiting = DatedTable(folder / "waiting_loads", "day")
+    oldest_files = waiting.read_dates(["2026-01-01"]).inputFiles()
+
+    loads.land(tries(spark, (25, "load", "23:55", "success"), day=25))
+    commits.land(commit_at(spark, "00:05", day=21))
+    watch.job.drain()
+    assert waiting.read().inputFiles() == oldest_files
+    watch.close()
+    assert values_of(alerts.read(), "attempt_id") == [1]
+
+
 def test_the_split_follows_the_newest_score_not_the_last_to_arrive(spark, folder):
     def rescores(*rows):
         full = [(n, key, Decimal(score), "UTC", at(clock)) for n, key, score, clock in rows]

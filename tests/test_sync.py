@@ -7,16 +7,20 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from keelsync.cursor import Cursor
-from keelsync.errors import ConstraintViolation, QualityCheckFailed, UnreadableCursor
+from keelsync.errors import ConstraintViolation, DataError, QualityCheckFailed, UnreadableCursor
 from keelsync.jobs.bulk import Backfill, Extract
 from keelsync.jobs.fleet import run_jobs
+from keelsync.jobs.maintenance import mirror_table, roll_back
+from keelsync.jobs.setup import read_back, set_up
 from keelsync.jobs.sync import SyncJob
 from keelsync.layout import EVENTS, Layout
 from keelsync.operators.cursor_audit import cursor_movements, unbacked_commits
+from keelsync.operators.history import change_log
 from keelsync.operators.run_metrics import summarize_runs
-from keelsync.session import local_frame
+from keelsync.session import local_frame, materialize
 from keelsync.sources.catalog import CatalogTable
 from keelsync.sources.frames import FrameSource
+from keelsync.sources.journal import CursorStore
 from keelsync.sources.tables import KeyedTable, SnapshotTable, WatermarkDatedTable
 from tests.building import FIVE_EVENTS, at, event, events
 from tests.comparing import rows_of, values_of
@@ -270,3 +274,87 @@ def test_a_backfill_of_bad_rows_hands_over_no_cursor(folder, job_over, bad_row):
     with pytest.raises(ConstraintViolation):
         Backfill(job).run()
     assert (job.destination.exists(), job.saved_cursor()) == (False, Cursor())
+
+
+def test_a_backfill_under_an_older_cursor_is_checked_and_saves_its_own(spark, folder, job_over):
+    table = WatermarkDatedTable(folder / "dated", EVENTS)
+    job = job_over([event(1, "09:00"), event(1, "09:00", day=2)], destination=table)
+    job.cursors.save(job.name, Cursor(at("08:00"), 0))
+    assert not Backfill(job).run(max_dates=1)
+    with pytest.raises(QualityCheckFailed):
+        Backfill(job).run()
+    assert job.saved_cursor() == (at("08:00"), 0)
+
+    table.replace_dates(["2026-01-01"], table.read_dates([]))
+    assert Backfill(job).run()
+    assert job.saved_cursor() == (at("09:00", day=2), 1)
+
+
+def test_a_batch_scans_its_source_twice(spark, folder):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    rows = events(spark, [event(key, "09:00") for key in range(500)])
+    source = FrameSource.of(rows.mapInArrow(count_rows, rows.schema))
+    job = SyncJob("main", source, KeyedTable(folder / "table", EVENTS.key), folder, batch_size=50)
+    assert (job.run().cursor.key, scanned.value) == (49, 2 * 500)
+
+
+def test_a_batch_is_whole_even_if_its_sampled_bound_falls_short(monkeypatch, job_over):
+    monkeypatch.setattr("keelsync.operators.extract._BOUNDING_PROBE", 1)
+    assert values_of(job_over(FIVE_EVENTS, batch_size=3).stage().rows, "event_id") == [1, 2, 3]
+
+
+def test_the_last_of_many_cursors_is_found_even_after_the_oldest_are_gone(folder):
+    cursors = CursorStore(folder)
+    for key in range(18):
+        cursors.save("main", Cursor(at("09:00"), key))
+        assert cursors.load("main", EVENTS).key == key
+    Path(cursors.folder.path, "job-main", "0000000001.json").unlink()
+    assert cursors.load("main", EVENTS).key == 17
+
+
+def test_a_sync_after_a_mirror_unmarks_the_rows_that_it_loads(spark, loaded, job_over):
+    mirror_table(loaded.destination, events(spark, FIVE_EVENTS[2:]), EVENTS)
+    job_over([event(2, "10:00"), event(6, "10:00")]).run()
+    marks = dict(rows_of(loaded.destination.read(), "event_id", "is_deleted"))
+    assert marks == {1: True, 2: False, 3: False, 4: False, 5: False, 6: False}
+
+
+def test_a_roll_back_restores_only_its_ranges_and_not_over_a_later_load(spark, folder, job_over):
+    table = KeyedTable(folder / "table", EVENTS.key, file_rows=2)
+    table.replace(events(spark, FIVE_EVENTS))
+    job = job_over([event(1, "10:00", "second"), event(6, "10:00")], destination=table)
+    job.cursors.save(job.name, CAUGHT_UP)
+    original_files = set(table.read().inputFiles())
+    first_log = materialize(change_log(table.read(), job.run().batch, EVENTS))
+    later = job_over([event(6, "11:00", "second")], destination=table)
+    later_log = materialize(change_log(table.read(), later.run().batch, EVENTS))
+
+    with pytest.raises(DataError, match=r"the lowest keys are \[6\]"):
+        roll_back(job, first_log, CAUGHT_UP)
+    assert (table.read().count(), job.saved_cursor()) == (6, (at("11:00"), 6))
+
+    roll_back(job, later_log, Cursor(at("10:00"), 6))
+    assert rows_of(table.read())[-1] == event(6, "10:00")
+    roll_back(job, first_log, CAUGHT_UP)
+    assert (rows_of(table.read()), job.saved_cursor()) == (FIVE_EVENTS, CAUGHT_UP)
+    assert len(original_files & set(table.read().inputFiles())) == 2
+
+
+def test_a_catalog_destination_creates_its_namespace_and_reads_back_in_order(spark, job_over):
+    table = CatalogTable(spark, "brand_new.events", EVENTS.key, "parquet")
+    job = job_over([FIVE_EVENTS[3], FIVE_EVENTS[2]], destination=table)
+    assert set_up(job)
+    events(spark, FIVE_EVENTS[:1]).write.insertInto(table.name)
+    job.cursors.save(job.name, Cursor(at("09:05"), 1))
+    assert not set_up(job)
+    assert [tuple(row) for row in read_back(job).collect()] == [
+        ("destination", 1, *FIVE_EVENTS[0], at("09:05"), 1),
+        ("source", 1, *FIVE_EVENTS[2], at("09:05"), 1),
+        ("source", 2, *FIVE_EVENTS[3], at("09:05"), 1),
+    ]

@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -6,7 +7,8 @@ from pyspark.sql import functions as F
 
 from keelsync.layout import EVENTS
 from keelsync.operators import merge
-from keelsync.session import local_frame
+from keelsync.session import local_frame, session_with
+from keelsync.sources.folders import Folder
 from keelsync.sources.staging import StagingArea
 from keelsync.sources.tables import (
     AppendTable,
@@ -21,7 +23,7 @@ from tests.comparing import rows_of, values_of
 
 @pytest.fixture
 def table(spark, folder) -> KeyedTable:
-    table = KeyedTable(folder / "table", "id", compact_after=2)
+    table = KeyedTable(folder / "table", "id")
     rows = [(1, "old", "note"), (2, "old", None)]
     table.create_if_absent(local_frame(spark, rows, "id long, value string, note string"))
     return table
@@ -33,8 +35,9 @@ def changes(spark):
 
 
 def failing_midway(spark):
-    value = F.when(F.col("id") == 90, F.raise_error(F.lit("lost"))).otherwise("new")
-    return spark.range(100, numPartitions=4).withColumn("value", value)
+    """Changes that can be looked up and sorted, but not written."""
+    too_old_to_store = F.when(F.col("id") == 90, F.lit("1000-01-01").cast("date"))
+    return spark.range(100, numPartitions=4).withColumn("day", too_old_to_store)
 
 
 def test_a_merge_overwrites_inserts_and_keeps(table, changes):
@@ -70,54 +73,68 @@ def test_changes_take_the_types_of_the_stored_columns(spark, folder):
     assert rows_of(narrow.read()) == [(1, "7"), (2, "8")]
 
 
-def test_a_merge_writes_only_the_rows_that_it_touches(spark, table, changes):
-    before = set(table.read().inputFiles())
-    table.upsert(changes((2, "new")))
-    after = set(table.read().inputFiles())
-    assert before < after
-    assert values_of(spark.read.parquet(*(after - before)), "id") == [2]
+def test_a_merge_rewrites_only_the_key_ranges_that_it_touches(spark, folder, changes):
+    ranged = KeyedTable(folder, "id", file_rows=10)
+    ranged.replace(changes(*((key * 37 % 100, "old") for key in range(100))))
+    before = set(ranged.read().inputFiles())
+    ranged.upsert(changes((42, "new"), (100, "new")))
+    after = set(ranged.read().inputFiles())
+    assert len(before - after) == 1
+    assert values_of(spark.read.parquet(*(after - before)), "id") == [*range(40, 50), 100]
+    assert values_of(ranged.read(), "id") == list(range(101))
+    assert values_of(ranged.read().where("value = 'new'"), "id") == [42, 100]
 
 
 def test_compaction_keeps_the_rows_and_frees_the_older_folders(table, changes):
-    for step in range(3, 6):
-        table.upsert(changes((1, f"step {step}"), (step, "new")))
-    assert values_of(table.read(), "id") == [1, 2, 3, 4, 5]
-    assert rows_of(table.read())[0] == (1, "step 5", "note")
+    for key in range(3, 6):
+        table.upsert(changes((key, "new")))
+    before = rows_of(table.read())
+    table.compact()
+    assert (rows_of(table.read()), len(table.read().inputFiles())) == (before, 1)
     unused = table.unused_folders()
-    assert len(unused) == 3
+    assert len(unused) == 4
     assert not any(path in file for path in unused for file in table.read().inputFiles())
 
 
-def test_small_merges_are_gathered_without_rewriting_a_large_table(spark, folder, changes):
-    large = KeyedTable(folder, "id", compact_after=2)
-    large.replace(spark.range(20_000).withColumn("value", F.md5(F.col("id").cast("string"))))
-    whole_copy = set(large.read().inputFiles())
-    for step in range(3):
-        large.upsert(changes((7, f"step {step}"), (step, f"step {step}")))
-    assert whole_copy < set(large.read().inputFiles()) and len(large.unused_folders()) == 2
-    merged = large.read().where("value LIKE 'step%'")
-    assert rows_of(merged) == [(0, "step 0"), (1, "step 1"), (2, "step 2"), (7, "step 2")]
-    assert large.read().count() == 20_000
-
-
-def test_the_first_load_into_an_empty_table_becomes_its_whole_copy(folder, changes):
-    new = KeyedTable(folder, "id")
-    new.create_if_absent(changes())
-    new.upsert(changes((1, "new")))
-    assert (rows_of(new.read()), len(new.unused_folders())) == ([(1, "new")], 1)
-
-
-def test_merges_that_outgrow_the_whole_copy_are_compacted_early(spark, monkeypatch, table, changes):
-    monkeypatch.setattr("keelsync.sources.tables.keyed._NEGLIGIBLE_BYTES", 0)
-    table.upsert(changes(*((key, f"row {key}") for key in range(1_000))))
-    table.upsert(changes((1, "last")))
-    assert (table.read().count(), len(table.unused_folders())) == (1_000, 2)
+def test_compaction_leaves_full_files_alone(folder, changes):
+    large = KeyedTable(folder, "id", file_rows=10)
+    large.replace(changes(*((key, "old") for key in range(30))))
+    full_files = set(large.read().inputFiles())
+    for key in (30, 31):
+        large.upsert(changes((key, "new")))
+    large.compact()
+    assert len(set(large.read().inputFiles()) ^ full_files) == 1
+    assert values_of(large.read(), "id") == list(range(32))
+
+
+def test_a_key_that_holds_half_the_table_is_rewritten_by_several_tasks(spark, tmp_path):
+    without_shortcuts = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    session = session_with(spark, without_shortcuts)
+    damaged = KeyedTable(Folder(session, str(tmp_path)), "id")
+    damaged.replace(session.range(4_000).select(F.least("id", F.lit(2_000)).alias("id")))
+    written = damaged.upsert(local_frame(session, [(2_000, "new")], "id long, value string"))
+    rows_per_file = values_of(written.groupBy(F.input_file_name()).count(), "count")
+    assert sum(rows_per_file) == 2_000 and max(rows_per_file) < 1_000
+
+
+def test_an_operation_lists_the_versions_once(monkeypatch, table, changes):
+    listings, list_matches = [], table.folder.matches_from_last
+    monkeypatch.setattr(
+        table.folder, "matches_from_last", lambda text: listings.append(text) or list_matches(text)
+    )
+    table.upsert(changes((1, "new")))
+    table.read()
+    assert len(listings) == 2
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, changes):
     before = rows_of(table.read())
-    with pytest.raises(Exception, match="lost"):
-        table.upsert(failing_midway(spark))
+    strict = session_with(spark, {"spark.sql.parquet.datetimeRebaseModeInWrite": "EXCEPTION"})
+    with pytest.raises(Exception, match="WRITE_ANCIENT_DATETIME"):
+        KeyedTable(Folder(strict, table.folder.path), "id").upsert(failing_midway(strict))
     assert rows_of(table.read()) == before
     table.upsert(changes((3, "new")))
     assert values_of(table.read(), "id") == [1, 2, 3]
@@ -188,10 +205,10 @@ def test_compacting_appends_keeps_the_rows_and_the_last_batch_id(spark, folder):
 def test_writing_a_date_again_replaces_only_that_date(spark, folder):
     first, second = date(2026, 1, 1), date(2026, 1, 2)
     dated = DatedTable(folder, "day")
-    dated.replace_dates(
-        local_frame(spark, [(first, 1), (second, 2), (second, 3)], "day date, n int")
-    )
-    dated.replace_dates(local_frame(spark, [(second, 4)], "day date, n int"))
+    dated.append(local_frame(spark, [(first, 1), (second, 2)], "day date, n int"))
+    dated.append(local_frame(spark, [(second, 3)], "day date, n int"))
+    assert rows_of(dated.read_dates([second])) == [(second, 2), (second, 3)]
+    dated.replace_dates([second], local_frame(spark, [(second, 4)], "day date, n int"))
     assert rows_of(dated.read()) == [(first, 1), (second, 4)]
 
 
@@ -223,17 +240,26 @@ def test_a_row_without_a_watermark_moves_out_of_its_folder_too(spark, folder):
     assert rows_of(dated.read(), *EVENTS.columns) == [event(1, "10:00"), event(2, "10:00")]
 
 
-def test_staging_holds_a_batch_still_and_removes_only_what_this_process_staged(spark, folder):
-    StagingArea(folder, "main").replace(spark.range(1))
+def test_staging_holds_a_batch_still_and_clears_away_its_own_earlier_one(spark, folder):
+    staging = StagingArea(folder, "main")
+    staging.replace(spark.range(1))
     of_another_job = StagingArea(folder, "other").replace(spark.range(2))
-    restarted = StagingArea(folder, "main")
-    left_by_a_killed_process = Path(restarted.folder.path, "batch-0")
-    left_by_a_killed_process.mkdir()
-
-    staged = restarted.replace(spark.range(3).withColumn("now", F.current_timestamp()))
+    staged = staging.replace(spark.range(3).withColumn("now", F.current_timestamp()))
     assert rows_of(staged) == rows_of(staged.select("*"))
-    assert (staged.count(), of_another_job.count()) == (3, 2)
-    assert left_by_a_killed_process.exists() and len(restarted.folder.glob("*")) == 2
+    assert (staged.count(), of_another_job.count(), staging.unused_folders()) == (3, 2, [])
+
+
+def test_staging_supersedes_and_lists_what_another_process_left(spark, folder):
+    StagingArea(folder / "elsewhere", "main").replace(spark.range(1))
+    shutil.copytree((folder / "elsewhere").path, (folder / "state").path)
+    restarted = StagingArea(folder / "state", "main")
+    Path(restarted.folder.path, "staged-0000000002-halfwritten").mkdir()
+    leftovers = sorted(map(str, Path(restarted.folder.path).iterdir()))
+    assert values_of(restarted.read(), "id") == [0]
+
+    restarted.replace(spark.range(5, 7))
+    assert values_of(StagingArea(folder / "state", "main").read(), "id") == [5, 6]
+    assert restarted.unused_folders() == leftovers
 
 
 def test_a_file_is_never_created_over_another(folder):
