@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from keelsync.defaults import BATCH_SIZE
 from keelsync.jobs.sync import Destination, Source, SyncJob
 from keelsync.layout import EVENT_COLUMNS, EVENTS, Layout
-from keelsync.sources.catalog import CatalogTable
+from keelsync.sources.catalog import CatalogTable, RepointedTable
 from keelsync.sources.folders import Folder
 from keelsync.sources.frames import FrameSource
 from keelsync.sources.jdbc import Database, DatabaseTable
@@ -88,6 +88,8 @@ class JobFile:
     def _destination(self, settings: Section, layout: Layout) -> Destination:
         if "database" in settings:
             return self._database_table(settings, layout)
+        if settings.keys() == {"table", "path"}:
+            return RepointedTable(self._folder(settings["path"]), settings["table"], layout.key)
         if "table" in settings:
             _check(settings, "a catalog destination", {"table", "format"})
             return CatalogTable(self.spark, settings["table"], layout.key, settings["format"])

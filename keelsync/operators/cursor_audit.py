@@ -22,7 +22,7 @@ from keelsync.operators.merge import latest_per_key
 from keelsync.operators.ordering import SlicedOrder, max_before, previous
 
 _FIELDS = ("last_watermark", "last_key")
-_SAVE_ORDER = ("saved_ts", "commit_id")
+SAVE_ORDER = ("saved_ts", "commit_id")
 
 
 def decode_cursors(commits: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def decode_cursors(commits: DataFrame) -> DataFrame:
 def cursor_movements(commits: DataFrame) -> DataFrame:
     """Each commit as 'corrupt', or 'first', 'forward', 'same' or 'back' among the readable ones."""
     place, before = cursor_place(*_FIELDS), F.col("before")
-    compared = SlicedOrder(commits, _SAVE_ORDER, ["job_name"]).measure(
+    compared = SlicedOrder(commits, SAVE_ORDER, ["job_name"]).measure(
         decode_cursors(commits), before=previous(F.when(F.col("is_readable"), place))
     )
     movement = (
@@ -73,7 +73,7 @@ def cursor_statuses(commits: DataFrame, stale_after: timedelta = 3 * POLL_INTERV
         .otherwise("fresh")
     )
     return (
-        decode_cursors(latest_per_key(commits, ["job_name"], _SAVE_ORDER))
+        decode_cursors(latest_per_key(commits, ["job_name"], SAVE_ORDER))
         .withColumn("lag_seconds", seconds_between("last_watermark", now))
         .select("job_name", "commit_id", *_FIELDS, "lag_seconds", status.alias("status"))
     )
@@ -88,7 +88,7 @@ def load_lineage(table: DataFrame, layout: Layout, commits: DataFrame, job_name:
     own = commits.where(F.col("job_name") == job_name)
     place = cursor_place(*_FIELDS)
     advances = (
-        SlicedOrder(own, _SAVE_ORDER)
+        SlicedOrder(own, SAVE_ORDER)
         .measure(decode_cursors(own).where(~any_null(_FIELDS)), furthest=max_before(place))
         .where(F.isnull("furthest") | (place > F.col("furthest")))
         .select("commit_id", "saved_ts", *_FIELDS)
@@ -105,20 +105,19 @@ def load_lineage(table: DataFrame, layout: Layout, commits: DataFrame, job_name:
 
 def unbacked_commits(commits: DataFrame, attempts: DataFrame) -> DataFrame:
     """Commits made by hand, or before their run had both a good load and a passed check."""
-    first_passes = attempts.groupBy(*RUN).agg(
-        F.min(F.when(succeeded("load"), F.col("ended_ts"))).alias("load"),
-        F.min(F.when(succeeded("check"), F.col("ended_ts"))).alias("check"),
-    )
-    reason = (
-        F.when(F.isnull("run_ts"), "manual")
-        .when(~is_true(F.col("load") <= F.col("saved_ts")), "no_load")
-        .when(~is_true(F.col("check") <= F.col("saved_ts")), "no_check")
-    )
-    return (
-        salted_lookup(commits, first_passes, RUN, spread_by="commit_id")
-        .select("commit_id", *RUN, "saved_ts", reason.alias("reason"))
-        .where(F.isnotnull("reason"))
-    )
+    judged = _with_missing_backing(commits, attempts)
+    return judged.select("commit_id", *RUN, "saved_ts", "reason").where(F.isnotnull("reason"))
+
+
+def with_distrust(commits: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Each commit's cursor, with the `reason` not to resume from it, or null if there is none.
+
+    The reasons are 'unreadable', 'no_load' and 'no_check'. A readable edit by hand is trusted.
+    """
+    reason = F.when(~F.col("is_readable"), "unreadable")
+    reason = reason.when(F.isnotnull("run_ts"), F.col("reason"))
+    judged = decode_cursors(_with_missing_backing(commits, attempts))
+    return judged.select("job_name", *SAVE_ORDER, *_FIELDS, reason.alias("reason"))
 
 
 def unconfirmed_loads(
@@ -147,3 +146,17 @@ def unconfirmed_loads(
         .where(~is_true(is_confirmed))
         .select(*loads.columns)
     )
+
+
+def _with_missing_backing(commits: DataFrame, attempts: DataFrame) -> DataFrame:
+    first_passes = attempts.groupBy(*RUN).agg(
+        F.min(F.when(succeeded("load"), F.col("ended_ts"))).alias("load"),
+        F.min(F.when(succeeded("check"), F.col("ended_ts"))).alias("check"),
+    )
+    reason = (
+        F.when(F.isnull("run_ts"), "manual")
+        .when(~is_true(F.col("load") <= F.col("saved_ts")), "no_load")
+        .when(~is_true(F.col("check") <= F.col("saved_ts")), "no_check")
+    )
+    backed = salted_lookup(commits, first_passes, RUN, spread_by="commit_id")
+    return backed.select(*commits.columns, reason.alias("reason"))

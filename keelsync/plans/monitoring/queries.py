@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keelsync.jobs import recovery
 from keelsync.layout import EVENTS
 from keelsync.models import runs
 from keelsync.models.store import ModelStore
 from keelsync.operators import alerts, cursor_audit, run_metrics
+from keelsync.plans.workspace import Workspace
 from keelsync.session import scratch_folder
 from keelsync.sources.dataset import MAIN_JOB, read_table
+from keelsync.sources.tables import SnapshotTable
 from keelsync.sources.tables import DatedTable, SnapshotTable
 
 
@@ -69,6 +72,14 @@ def ungated_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return cursor_audit.unbacked_commits(_commits(spark, data_dir), _attempts(spark, data_dir))
 
 
+def restore_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new cursor table in which each job resumes from its last commit that can be trusted."""
+    workspace = Workspace(spark, data_dir)
+    history = workspace.table("cursor_commits"), workspace.table("task_attempts")
+    skipped = SnapshotTable(workspace.folder / "skipped_commits")
+    return recovery.restore_cursors(*history, workspace.cursors, skipped)
+
+
 def row_load_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each destination row with the main job's commit that first covered it, and the lag to it."""
     destination = read_table(spark, data_dir, "dst_events")

@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date, datetime, timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,9 @@ from keelsync.functions.pairs import greatest_pair, pair_columns
 from keelsync.functions.predicates import is_after, is_complete
 from keelsync.jobs.bulk import Backfill
 from keelsync.jobs.fleet import JobOutcome, run_jobs
+from keelsync.jobs.setup import read_back, seed, set_up
 from keelsync.jobs.sync import RunReport, SyncJob
+from keelsync.jobs.totals import GROUP, DailyTotals
 from keelsync.layout import EVENTS, Layout
 from keelsync.operators.extract import backlog
 from keelsync.operators.merge import differs, latest_per_key, new, old, paired
@@ -22,6 +26,7 @@ from keelsync.operators.reconcile import comparable, source_statuses
 from keelsync.operators.stacking import count_each, stack
 from keelsync.plans.workspace import CURSOR_COLUMNS, Workspace, with_cursor, with_label
 from keelsync.session import local_frame, materialize, side_by_side
+from keelsync.sources.catalog import RepointedTable
 from keelsync.sources.dataset import table_path
 from keelsync.sources.embedded import embedded_database
 from keelsync.sources.frames import FrameSource
@@ -274,6 +279,46 @@ def database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
         return _marking_batch(materialize(destination.read()), run)
 
 
+def provision_and_verify_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create and seed a job's catalog tables, sync, seed again, catch up, and read both back."""
+    workspace, run_id = Workspace(spark, data_dir), uuid4().hex
+    source, destination = (
+        RepointedTable(workspace.folder / side, f"keelsync_{side}_{run_id}.events", EVENTS.key)
+        for side in ("source", "destination")
+    )
+    job = workspace.job(destination, source=FrameSource(source.read))
+    events, feed = workspace.table("src_events"), workspace.table("event_feed")
+    newest = latest_per_key(feed.where(is_complete(EVENTS)), [EVENTS.key], ["delivery_id"])
+    layout = Layout.like(events.schema, EVENTS.key, EVENTS.watermark)
+
+    seed(source, layout, events)
+    set_up(job)
+    job.run()
+    seed(source, layout, newest, overwrite=EVENTS.value_columns)
+    set_up(job)
+    list(replace(job, batch_size=None).run_until_caught_up())
+
+    listing = read_back(job)
+    for table in (source, destination):
+        spark.sql("DROP NAMESPACE IDENTIFIER(?) CASCADE", [table.name.removesuffix(".events")])
+    return listing
+
+
+def refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily counts and amounts per event type, updated from what loading the backlog changes."""
+    workspace = Workspace(spark, data_dir)
+    job = workspace.main_job(workspace.stored_copy(), batch_size=None)
+    totals = DailyTotals(job, SnapshotTable(workspace.folder / "totals"))
+    before = totals.refresh()
+    totals.run()
+
+    count, group = F.col("event_count"), F.struct(*GROUP)
+    start = before.select(group.alias("group"), count.alias("count_before"))
+    change = (count - F.zeroifnull("count_before")).alias("count_change")
+    after = totals.table.read().withColumn("group", group)
+    return after.join(start, "group", "left").select(*GROUP, count, change, "amount_total")
+
+
 def _marking_batch(destination: DataFrame, run: RunReport) -> DataFrame:
     batch_keys = run.batch.select(EVENTS.key, F.lit(True).alias("in_batch"))
     return with_label(destination, batch_keys, default=False)

@@ -1,4 +1,4 @@
-"""A sync destination in Spark's catalog, for table formats that can merge by themselves."""
+"""Sync destinations in Spark's catalog."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelsync.layout import Layout
-from keelsync.operators.merge import columns_to_update
+from keelsync.operators import merge
 from keelsync.operators.quality import GateReport, enforce_gate
+from keelsync.sources.folders import Folder
+from keelsync.sources.jdbc import check_names
+from keelsync.sources.tables import SnapshotTable
 
 
 @dataclass(frozen=True)
 class CatalogTable:
     """A table whose format, such as Iceberg or Delta Lake, supports MERGE INTO.
 
-    Plain Parquet does not; use a `KeyedTable` for that.
+    Plain Parquet does not; use a `KeyedTable` or a `RepointedTable` for that.
     """
 
     spark: SparkSession
@@ -30,8 +33,7 @@ class CatalogTable:
         """Create the namespace and the table with `rows`. Returns False if it exists already."""
         absent = not self.spark.catalog.tableExists(self.name)
         if absent:
-            if namespace := self.name.rpartition(".")[0]:
-                self.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?)", [namespace])
+            _create_namespace_of(self.spark, self.name)
             rows.writeTo(self.name).using(self.table_format).create()
         return absent
 
@@ -39,10 +41,53 @@ class CatalogTable:
         """Insert new keys. For known ones, overwrite the `update` columns, by default all given."""
         values = {name: F.col(f"changes.{name}") for name in changes.columns}
         matches = F.col(f"{self.name}.{self.key}") == values[self.key]
-        merge = changes.alias("changes").mergeInto(self.name, matches)
-        if updates := {name: values[name] for name in columns_to_update(changes, update)}:
-            merge = merge.whenMatched().update(updates)
-        merge.whenNotMatched().insert(values).merge()
+        writer = changes.alias("changes").mergeInto(self.name, matches)
+        if updates := {name: values[name] for name in merge.columns_to_update(changes, update)}:
+            writer = writer.whenMatched().update(updates)
+        writer.whenNotMatched().insert(values).merge()
 
     def check(self, layout: Layout) -> GateReport:
         return enforce_gate(self.read(), layout)
+
+
+class RepointedTable:
+    """A plain Parquet table in the session's catalog, which any tool can read by its name.
+
+    A merge writes a whole new copy under `folder` and then points the catalog's entry at it. That
+    suits few, large loads; for frequent small ones use a `KeyedTable` or a `CatalogTable`.
+    """
+
+    def __init__(self, folder: Folder, name: str, key: str):
+        check_names(*name.split("."))
+        self.spark, self.name, self.key = folder.spark, name, key
+        self.copies = SnapshotTable(folder)
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def create_if_absent(self, rows: DataFrame) -> bool:
+        """Create the namespace and the table with `rows`. Returns False if it exists already."""
+        absent = not self.spark.catalog.tableExists(self.name)
+        if absent:
+            check_names(*rows.columns)
+            _create_namespace_of(self.spark, self.name)
+            schema = self.copies.replace(rows).schema
+            self.spark.catalog.createTable(self.name, self.copies.location(), "parquet", schema)
+        return absent
+
+    def upsert(self, changes: DataFrame, update: Sequence[str] | None = None) -> None:
+        """Insert new keys. For known ones, overwrite the `update` columns, by default all given."""
+        stored = self.read()
+        if unknown := set(changes.columns) - set(stored.columns):
+            raise ValueError(f"{self.name} lacks the columns {sorted(unknown)}")
+        self.copies.replace(merge.upsert(stored, changes, self.key, update).drop(merge.ACTION))
+        repoint = f"ALTER TABLE {self.name} SET LOCATION {{location}}"
+        self.spark.sql(repoint, location=self.copies.location())
+
+    def check(self, layout: Layout) -> GateReport:
+        return enforce_gate(self.read(), layout)
+
+
+def _create_namespace_of(spark: SparkSession, table: str) -> None:
+    if namespace := table.rpartition(".")[0]:
+        spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?)", [namespace])

@@ -29,6 +29,11 @@ class Folder:
         """The subfolder of a job, whatever characters its name holds."""
         return self / f"job-{quote(job_name, safe='')}"
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, for readers that have another working directory."""
+        file_system, path = self._locate()
+        return file_system.makeQualified(path).toString()
+
     def create(self) -> None:
         file_system, path = self._locate()
         file_system.mkdirs(path)

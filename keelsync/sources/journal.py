@@ -14,6 +14,7 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keelsync.cursor import Cursor
 from keelsync.errors import UnreadableCursor
@@ -21,19 +22,25 @@ from keelsync.layout import Layout
 from keelsync.session import local_frame
 from keelsync.sources.dataset import SCHEMAS
 from keelsync.sources.folders import Folder
+from keelsync.sources.tables import SnapshotTable
 
 
 class CursorStore:
-    """A table of cursors, shared by any number of jobs, that keeps each job's whole history."""
+    """A table of cursors, shared by any number of jobs, that keeps each job's whole history.
+
+    A job that has saved none yet begins at its row of `starts`, if there is one. That table has
+    `job_name`, `last_watermark` and `last_key`, and sets the cursors of many jobs in one write.
+    """
 
     def __init__(self, state: Folder):
         self.folder = state / "cursors"
+        self.starts = SnapshotTable(state / "starting_cursors")
 
     def load(self, job_name: str, layout: Layout) -> Cursor:
         """The job's last saved cursor, or the start if it has none. Raises if it is damaged."""
         commits = self.folder.for_job(job_name)
         if not (number := _last_number(commits)):
-            return Cursor()
+            return self._start_of(job_name, layout)
         newest = _commit_file(number)
         try:
             text = json.loads(commits.read_text(newest))["cursor_json"]
@@ -57,6 +64,12 @@ class CursorStore:
     def history(self) -> DataFrame:
         return _read(self.folder, SCHEMAS["cursor_commits"])
 
+    def _start_of(self, job_name: str, layout: Layout) -> Cursor:
+        if not self.starts.exists():
+            return Cursor()
+        row = self.starts.read().where(F.col("job_name") == job_name).first()
+        return Cursor.of(row.last_watermark, row.last_key, layout) if row else Cursor()
+
 
 class RunLog:
     """A table with one row per try of a task."""

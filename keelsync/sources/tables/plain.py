@@ -15,6 +15,11 @@ class SnapshotTable(VersionedTable):
         """Publish `rows` in place of the current content, and return them as stored."""
         return self._write(self._state(), rows, notes, partition_by=partition_by)
 
+    def location(self) -> str:
+        """The folder that holds the current content."""
+        (part,) = self._state().parts
+        return (self.folder / part).uri()
+
 
 class CsvTable(SnapshotTable):
     """A snapshot in CSV files with a header, for readers outside Spark. Text is kept exactly."""

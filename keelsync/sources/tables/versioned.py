@@ -34,6 +34,14 @@ class TableState(NamedTuple):
         return self.notes.get("parts", [])
 
 
+class Changes(NamedTuple):
+    """What leads to `version`. A row that was rewritten as it was is both removed and added."""
+
+    removed: DataFrame
+    added: DataFrame
+    version: int
+
+
 class VersionedTable:
     """A folder of versions. An operation looks up the `TableState` once and then works from it."""
 
@@ -56,6 +64,13 @@ class VersionedTable:
         """What writes have recorded. Notes are published with their rows and kept until changed."""
         return self._state().notes
 
+    def changes_since(self, version: int) -> Changes:
+        """The rows of the parts that were dropped and added after a version, or after none if 0."""
+        state = self._state()
+        before = set(self._notes_of(version)["parts"] if version else ())
+        removed, added = sorted(before - set(state.parts)), sorted(set(state.parts) - before)
+        return Changes(self._read(state, removed), self._read(state, added), state.version)
+
     def unused_folders(self) -> list[str]:
         """The folders of replaced and abandoned writes, which new reads no longer need."""
         state = self._state()
@@ -68,10 +83,12 @@ class VersionedTable:
         for version in map(_version_in, self.folder.matches_from_last(f"{_VERSION}=*")):
             last_started = last_started or version
             if self._at(version).has(_MARKER):
-                notes = json.loads(self._at(version).read_text(_MARKER))
-                return TableState(version, notes, last_started)
+                return TableState(version, self._notes_of(version), last_started)
         return TableState(0, {}, last_started)
 
+    def _notes_of(self, version: int) -> Notes:
+        return json.loads(self._at(version).read_text(_MARKER))
+
     def _read(self, state: TableState, parts: Sequence[str]) -> DataFrame:
         if not state.version:
             raise FileNotFoundError(f"there is no table at {self.folder.path}")
