@@ -1,6 +1,7 @@
 """Lists of unequal length, held as one flat array and the offsets at which the lists start."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -53,5 +54,19 @@ def from_binary(items: Sequence[bytes], dtype: np.dtype) -> tuple[np.ndarray, np
     return offsets, np.frombuffer(b"".join(items), dtype)
 
 
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and bytes of texts that are not null, without a copy of the bytes."""
+    texts = texts.cast(pa.large_binary())
+    _, ends, data = texts.buffers()
+    offsets = np.frombuffer(ends, np.int64, len(texts) + 1, 8 * texts.offset)
+    return offsets - offsets[0], np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+
+
+def split_bytes(offsets: np.ndarray, values: np.ndarray) -> list[bytes]:
+    """The bytes of each list of numbers."""
+    data = values.tobytes()
+    return [data[start:end] for start, end in pairwise((offsets * values.itemsize).tolist())]
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
-    return texts.cast(pa.large_binary()).to_pylist()
+    return split_bytes(*bytes_of(texts))

@@ -60,10 +60,10 @@ class ByteBpe:
         data = self._token_bytes.take(ragged.ranges(self._token_starts.take(ids), lengths))
         return ragged.to_binary(ragged.offsets_of(lengths)[offsets], data)
 
-    def _encode_each(self, words: list[bytes]) -> list[bytes]:
+    def _encode_each(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         split = [list(map(str.encode, self._pattern.findall(word.decode()))) for word in words]
         ids = self._merger.encode(set(chain.from_iterable(split)))
-        return [b"".join(map(ids.get, pieces)) for pieces in split]
+        return ragged.from_binary([b"".join(map(ids.get, pieces)) for pieces in split], TOKEN_ID)
 
 
 def encode_texts(documents: DataFrame, vocabulary: ByteBpe, decode: bool = False) -> DataFrame:

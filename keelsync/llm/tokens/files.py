@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 from keelsync.llm.common import ragged
 from keelsync.llm.common.frames import Columns, in_chunks, map_batches, text_of, with_computed
 from keelsync.llm.tokens import simple8b
-from keelsync.llm.tokens.words import TOKEN_ID, WordCache, split_bytes
+from keelsync.llm.tokens.words import TOKEN_ID, WordCache
 from keelsync.operators.joins import sized_lookup
 
 _SHARD_SCHEMA = (
@@ -99,16 +99,16 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._words is None:
-            return ragged.from_binary(self._encode_each(ragged.as_bytes(texts)), TOKEN_ID)
+            return self._encode_each(ragged.as_bytes(texts))
         words = pc.ascii_split_whitespace(texts)
         return self._words.encode(words.offsets.to_numpy(), words.flatten())
 
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
+    def _encode_each(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         strings = list(map(bytes.decode, texts))
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
         flat = np.fromiter(chain.from_iterable(ids), TOKEN_ID)
-        return split_bytes(ragged.offsets_of(list(map(len, ids))), flat)
+        return ragged.offsets_of(list(map(len, ids))), flat
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

@@ -7,7 +7,7 @@ import numpy as np
 
 from keelsync.llm.common import ragged
 from keelsync.llm.common.terms import scramble
-from keelsync.llm.tokens.words import TOKEN_ID, split_bytes
+from keelsync.llm.tokens.words import TOKEN_ID
 
 # Pads the rows, and is the rank of a pair that does not merge.
 _NONE = np.iinfo(np.int32).max
@@ -99,7 +99,8 @@ class Merger:
             ranks[rows, at - 1] = self._pairs.ranks(tokens[rows, at - 1], merged)
             ranks[rows, at] = self._pairs.ranks(merged, tokens[rows, at + 1])
         present = finished != _NONE
-        return split_bytes(ragged.offsets_of(present.sum(axis=1)), finished[present].astype(TOKEN_ID))
+        offsets = ragged.offsets_of(present.sum(axis=1))
+        return ragged.split_bytes(offsets, finished[present].astype(TOKEN_ID))
 
     def _merge_long(self, piece: bytes) -> bytes:
         """The same merges in the same order, from a heap: a row costs the square of its width."""

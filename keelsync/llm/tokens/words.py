@@ -1,57 +1,79 @@
 """Encoding each distinct word of a corpus once per worker instead of at every occurrence."""
 
 import os
-from collections.abc import Callable, Sequence
-from itertools import islice, pairwise
+from collections.abc import Callable
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from keelsync.llm.common import ragged
+from keelsync.llm.common.terms import scramble
 
 TOKEN_ID = np.dtype("<u4")
 
-_MAX_CACHED_WORDS = 500_000
-_MAX_CACHED_WORD_BYTES = 64
+# An entry fills one 64-byte cache line: a short word with its length, a count, and up to nine ids.
+_KEY_BYTES = 24
+_COUNT = _KEY_BYTES // TOKEN_ID.itemsize
+_FIRST_ID, _ENTRY = _COUNT + 1, 16
+_SLOTS = 1 << 20
 
 
 class WordCache:
-    """Remembers what `encode` gave for words: the ids of each, as the bytes of `TOKEN_ID`s."""
+    """Remembers the ids that `encode` gave for words, in a table of fixed size.
 
-    def __init__(self, encode: Callable[[list[bytes]], Sequence[bytes]]):
+    Each word has one slot, which it takes over from any other. Look-ups compare the words
+    themselves, and a word that does not fit an entry is simply encoded again.
+    """
+
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
 
     def encode(self, word_offsets: np.ndarray, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offsets and ids of texts that are given as the offsets of their words."""
         coded = words.dictionary_encode()
-        offsets, ids = ragged.from_binary(self._look_up(ragged.as_bytes(coded.dictionary)), TOKEN_ID)
+        starts, counts, ids = self._look_up(coded.dictionary)
         codes = coded.indices.to_numpy()
-        lengths = np.diff(offsets).take(codes)
-        positions = ragged.ranges(offsets.take(codes), lengths)
-        return ragged.offsets_of(lengths)[word_offsets], ids.take(positions)
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _MAX_CACHED_WORDS:
-            # Frequent words turn up early, so the older entries are the ones worth keeping.
-            self._known = dict(islice(self._known.items(), _MAX_CACHED_WORDS * 2 // 3))
-        found = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        encoded = self._encode([words[index] for index in missing])
-        for index, ids in zip(missing, encoded, strict=True):
-            found[index] = ids
-            if len(words[index]) <= _MAX_CACHED_WORD_BYTES:
-                self._known[words[index]] = ids
-        return found
-
-
-def split_bytes(offsets: np.ndarray, values: np.ndarray) -> list[bytes]:
-    """The bytes of each list of numbers."""
-    data = values.tobytes()
-    return [data[start:end] for start, end in pairwise((offsets * values.itemsize).tolist())]
+        counts = counts.take(codes)
+        positions = ragged.ranges(starts.take(codes), counts)
+        return ragged.offsets_of(counts)[word_offsets], ids.take(positions)
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the ids of each word start, how many they are, and the array that holds them."""
+        keys, is_short = _keys(words)
+        low, middle, high = keys.view(np.uint64).T
+        slots = (scramble(scramble(scramble(low) + middle) + high) % _SLOTS).astype(np.intp)
+        entries = self._table.take(slots, axis=0)
+        starts = np.arange(len(words)) * _ENTRY + _FIRST_ID
+        counts = entries[:, _COUNT].astype(np.int64)
+
+        missing = np.flatnonzero((entries[:, :_COUNT] != keys).any(axis=1))
+        offsets, new_ids = self._encode(ragged.as_bytes(words.take(missing)))
+        starts[missing], counts[missing] = entries.size + offsets[:-1], np.diff(offsets)
+        ids = np.concatenate([entries.ravel(), new_ids, np.zeros(_ENTRY, TOKEN_ID)])
+
+        new = missing[is_short[missing] & (counts[missing] <= _ENTRY - _FIRST_ID)]
+        values = sliding_window_view(ids, _ENTRY - _FIRST_ID)[starts[new]]
+        self._table[slots[new]] = np.column_stack([keys[new], counts[new], values])
+        return starts, counts, ids
+
+    @cached_property
+    def _table(self) -> np.ndarray:
+        return np.zeros((_SLOTS, _ENTRY), TOKEN_ID)
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
     """A file in `folder`, or else in the folder that the variable TOKENIZER_DIR names."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def _keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word padded with zeros and ended by its length plus one, and whether that holds it."""
+    offsets, data = ragged.bytes_of(words)
+    lengths = np.minimum(np.diff(offsets), _KEY_BYTES)
+    keys = sliding_window_view(np.pad(data, (0, _KEY_BYTES)), _KEY_BYTES)[offsets[:-1]]
+    keys *= np.arange(_KEY_BYTES) < lengths[:, None]
+    keys[:, -1] = lengths + 1
+    return keys.view(TOKEN_ID), lengths < _KEY_BYTES
