@@ -22,15 +22,19 @@ class Thresholds:
     A passage is a candidate for an item at `min_cosine`. The *overlap* is the share of the item in
     its longest common subsequence with the text around that passage, with words weighted by their
     IDF. A candidate is a leak at `copy_overlap`, or at `paraphrase_overlap` if that text also holds
-    the item's answer to `answer_overlap`. Items of under `min_words` words would match by chance
-    and are not looked for.
+    the item's answer to `answer_overlap`.
+
+    Short or commonplace wording matches by chance in a large corpus. So the IDFs of the common
+    words must add up to `min_evidence`, unless the whole item is there word for word, and items of
+    under `min_words` words are not looked for.
     """
 
     min_cosine: float = 0.35
     copy_overlap: float = 0.6
     paraphrase_overlap: float = 0.4
     answer_overlap: float = 0.7
-    min_words: int = 5
+    min_evidence: float = 36.0
+    min_words: int = 7
 
 
 class Leak(NamedTuple):
@@ -109,22 +113,28 @@ class ItemIndex:
         return project(features, self._tf_idf.weigh(features), self._basis)
 
     def _verify(self, item: int, nearby: np.ndarray) -> tuple[float, bool] | None:
-        limits = self._thresholds
-        overlap = self._overlap(self._words[item], nearby, limits.paraphrase_overlap)
+        limits, words = self._thresholds, self._words[item]
+        overlap = self._overlap(words, nearby, limits.paraphrase_overlap)
         if overlap < limits.paraphrase_overlap:
             return None
+        is_verbatim = words.tobytes() in nearby.tobytes()
+        if not is_verbatim and overlap * self._weights(words).sum() < limits.min_evidence:
+            return None
         answer = self._overlap(self._answers[item], nearby, limits.answer_overlap)
         answer_found = answer >= limits.answer_overlap
         return (overlap, answer_found) if answer_found or overlap >= limits.copy_overlap else None
 
     def _overlap(self, wanted: np.ndarray, nearby: np.ndarray, needed: float) -> float:
         """The weighted share of `wanted` found in order, or 0 if it cannot reach `needed`."""
-        weights = self._tf_idf.idf[self._tf_idf.shape.features_of(wanted)].astype(np.float64)
+        shares = self._weights(wanted)
+        shares /= shares.sum()
         present = np.fromiter(map(set(nearby.tolist()).__contains__, wanted.tolist()), bool)
-        total = weights.sum()
-        if weights[present].sum() < needed * total:
+        if shares[present].sum() < needed:
             return 0.0
-        return common_subsequence_weight(wanted[present], weights[present], nearby) / float(total)
+        return round(common_subsequence_weight(wanted[present], shares[present], nearby), 6)
+
+    def _weights(self, words: np.ndarray) -> np.ndarray:
+        return self._tf_idf.idf[self._tf_idf.shape.features_of(words)].astype(np.float64)
 
 
 def common_subsequence_weight(wanted: np.ndarray, weights: np.ndarray, found: np.ndarray) -> float:
