@@ -49,7 +49,7 @@ class TurnRules:
 
     @cached_property
     def states(self) -> list[str]:
-        """`START`, the roles and `END`. A turn is labelled by its role's number, or 0 if unknown."""
+        """`START`, the roles and `END`. A turn's label is its role's number, or 0 if unknown."""
         return [START, *(role for role in self.order if role != START), END]
 
     @cached_property

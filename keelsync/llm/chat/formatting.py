@@ -20,6 +20,7 @@ PART_TURNS = 1_024
 
 _PART = ["conversation", "part"]
 _TURN_ORDER = ["unnumbered", "turn", "label", "text_hash"]
+_COSTS_SCHEMA = "costs array<array<double>>"
 _PARTS_PER_CHUNK = 64
 
 
@@ -80,12 +81,12 @@ def _from_start_to_end(rows: DataFrame, rules: TurnRules) -> DataFrame:
 
 def _split(turns: DataFrame, rules: TurnRules, part_turns: int) -> DataFrame:
     """Cut long conversations into parts, each with the states in which the best repair meets it."""
-    distinct = materialize(turns.distinct())
-    placed = in_order(distinct, _TURN_ORDER, ["conversation"], place=row_number(), size=group_size())
+    place = F.col("place")
+    measures = {"place": row_number(), "size": group_size()}
     parts = materialize(
-        placed.groupBy("conversation", divide_down(F.col("place") - 1, part_turns).alias("part")).agg(
-            _sorted_turns(), F.bool_or(F.col("place") == F.col("size")).alias("is_last")
-        )
+        in_order(materialize(turns.distinct()), _TURN_ORDER, ["conversation"], **measures)
+        .groupBy("conversation", divide_down(place - 1, part_turns).alias("part"))
+        .agg(_sorted_turns(), F.bool_or(place == F.col("size")).alias("is_last"))
     )
     labels = F.col("turns.label")
     ended = F.array_append(labels, len(rules.states) - 1)
@@ -94,7 +95,7 @@ def _split(turns: DataFrame, rules: TurnRules, part_turns: int) -> DataFrame:
     def cost(lists: pa.Array) -> Columns:
         return {"costs": [total_costs(rules.costs[own]).tolist() for own in lists.to_pylist()]}
 
-    costed = with_computed(parts, cost, "costs array<array<double>>", labels).select(*_PART, "costs")
+    costed = with_computed(parts, cost, _COSTS_SCHEMA, labels).select(*_PART, "costs")
     return parts.drop("is_last").join(_boundary_states(costed, rules, part_turns), _PART)
 
 
@@ -117,9 +118,10 @@ def _boundary_states(costed: DataFrame, rules: TurnRules, fan_in: int) -> DataFr
     if groups.where(F.col("part") > 0).isEmpty():
         bounded = _from_start_to_end(groups, rules)
     else:
-        coarser = with_computed(groups, cost, "costs array<array<double>>", F.col("steps"))
+        coarser = with_computed(groups, cost, _COSTS_SCHEMA, F.col("steps"))
         bounded = groups.join(_boundary_states(coarser.drop("steps"), rules, fan_in), _PART)
-    solved = with_computed(bounded, solve, "path array<int>", *map(F.col, ["steps", "first", "last"]))
+    problem = map(F.col, ["steps", "first", "last"])
+    solved = with_computed(bounded, solve, "path array<int>", *problem)
     index = F.col("index")
     return solved.withColumn("index", F.explode(F.sequence(F.lit(0), F.size("steps") - 1))).select(
         "conversation",

@@ -57,9 +57,9 @@ def repair_and_render(
     path = cheapest_path(rules.costs[[label for label, _ in turns]], first, last)
     pieces, length = [], 0
     for (label, text), (state, target) in zip(turns, pairwise(path), strict=True):
-        move, role = rules.moves[state][target], rules.states[target]
+        move, before, role = rules.moves[state][target], rules.states[state], rules.states[target]
         opened = [] if move.merges else [*move.inserted, role]
-        lead = template.separator if move.merges else _between(rules.states[state], opened, template)
+        lead = template.separator if move.merges else _between(before, opened, template)
         pieces += [lead, body := template.disarm(text)]
         length += len(lead) + len(body)
         if body and role == template.trained_role:

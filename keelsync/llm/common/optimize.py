@@ -47,7 +47,8 @@ def fit_weights(
     def penalised(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = point.reshape(-1, states) * scale
         value, gradient = loss(weights)
-        return value + ridge * (weights**2).sum() / 2, ((gradient + ridge * weights) * scale).ravel()
+        penalty = ridge * (weights**2).sum() / 2
+        return value + penalty, ((gradient + ridge * weights) * scale).ravel()
 
     return minimize(penalised, len(uses) * states, iterations).reshape(-1, states) * scale
 

@@ -13,7 +13,7 @@ from keelsync.llm.common import ragged
 LOWER, UPPER, DIGIT, IDEOGRAPH, SYMBOL, NON_ASCII, NON_HEX = (1 << bit for bit in range(7))
 IN_WORD = LOWER | UPPER | DIGIT
 
-# Later patterns override earlier ones. Letters without case and combining marks count as lower case.
+# Later patterns override earlier ones. Caseless letters and combining marks count as lower case.
 _KIND_PATTERNS = [
     (LOWER, r"[\p{L}\p{M}]+"),
     (UPPER, r"\p{Lu}+"),
@@ -27,7 +27,7 @@ _FEWEST_POWERS = 1 << 20
 
 
 class Characters:
-    """The code points of some texts and their kinds, laid end to end with a line feed after each."""
+    """The code points of some texts and their kinds, end to end with a line feed after each."""
 
     def __init__(self, texts: pa.Array | list[str]):
         strings = texts if isinstance(texts, list) else texts.to_pylist()

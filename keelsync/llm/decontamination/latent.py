@@ -89,12 +89,13 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Columns:
     band, total = None, np.float32(0)
     for batch in batches:
         band = batch["band"][:1]
-        total = total + sum(np.frombuffer(part.as_buffer(), np.float32) for part in batch["entries"])
+        for entries in batch["entries"]:
+            total = total + np.frombuffer(entries.as_buffer(), np.float32)
     return {"band": band, "entries": [total.tobytes()]}
 
 
 def _principal_directions(sketch: np.ndarray) -> np.ndarray:
-    """The left singular vectors of a tall matrix, strongest first, through its small Gram matrix."""
+    """The left singular vectors of a tall matrix, strongest first, through its Gram matrix."""
     strengths, rotation = np.linalg.eigh((sketch.T @ sketch).astype(np.float64))
     kept = np.flatnonzero(strengths > _NEGLIGIBLE * strengths[-1])[::-1]
     return sketch @ (rotation[:, kept] / np.sqrt(strengths[kept])).astype(np.float32)

@@ -91,7 +91,7 @@ class ItemIndex:
         ]
 
     def candidates(self, tokens: Tokens) -> dict[tuple[int, int, int], float]:
-        """The cosine for each text, item and rough position in the text where the item may start."""
+        """The cosine for each text, item and rough place in the text where the item may start."""
         stride, found = self._tf_idf.shape.words // 2, {}
         passages = self._tf_idf.shape.cut(tokens)
         for rows, probes, cosines in self._similar(passages.features):

@@ -137,7 +137,7 @@ class _TreeBuilder(HTMLParser):
         self._styles: dict[tuple, int] = {}
         self._pieces: list[str] = []
         self._link_chars = 0
-        self.feed(html.removeprefix("﻿"))
+        self.feed(html.removeprefix("\ufeff"))
         # What is left over from a "<" is a tag or comment that was cut off, and not text.
         if not self.rawdata.startswith("<"):
             self.close()
@@ -169,8 +169,9 @@ class _TreeBuilder(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         """End the innermost element of this name. An inline end tag cannot end a block."""
+        is_inline = tag not in _NODE_NUMBERS and tag not in _UNSEEN
         while self._open_tags[tag]:
-            if tag not in _NODE_NUMBERS and tag not in _UNSEEN and self._stack[-1].tag in _NODE_NUMBERS:
+            if is_inline and self._stack[-1].tag in _NODE_NUMBERS:
                 return
             if self._pop() == tag:
                 return
@@ -198,7 +199,7 @@ class _TreeBuilder(HTMLParser):
     def _add_element(self, tag: str, values: dict[str, str | None]) -> int:
         self._end_block()
         style = self._styles.setdefault((tag, values.get("class")), len(self._styles) + 1)
-        return self._add(tag, _hint(values.get("class"), values.get("id"), values.get("role")), style)
+        return self._add(tag, _hint(*map(values.get, ["class", "id", "role"])), style)
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):

@@ -21,7 +21,9 @@ MAX_TRAINING_PAGE_BYTES = 200_000
 _SHARE_KEPT_AS_THEY_ARE = 0.25
 
 
-def extract_main_text(pages: DataFrame, model: TreeModel, min_probability: float = 0.5) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, model: TreeModel, min_probability: float = 0.5
+) -> DataFrame:
     """Add `text`: the blocks of `html` whose content marginal is above `min_probability`.
 
     Character references are decoded, white space inside a block becomes one space, and the blocks

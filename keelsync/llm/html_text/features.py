@@ -106,9 +106,7 @@ def _properties(forest: Forest) -> dict[str, np.ndarray]:
     chars = forest.subtree_sums(nodes.chars)
     link_shares = forest.subtree_sums(nodes.link_chars) / np.maximum(chars, 1)
     has_phrase = np.zeros(len(forest), bool)
-    has_phrase[forest.leaves] = [
-        len(text) <= _LONGEST_STOCK_BLOCK and bool(_STOCK_PHRASE.search(text)) for text in forest.texts
-    ]
+    has_phrase[forest.leaves] = list(map(_is_stock_block, forest.texts))
     _, alike, copies = np.unique(
         nodes.parent << 32 | nodes.style, return_inverse=True, return_counts=True
     )
@@ -135,6 +133,10 @@ def _properties(forest: Forest) -> dict[str, np.ndarray]:
     }
 
 
+def _is_stock_block(text: str) -> bool:
+    return len(text) <= _LONGEST_STOCK_BLOCK and bool(_STOCK_PHRASE.search(text))
+
+
 def _text_shares(forest: Forest) -> np.ndarray:
     """The share of its page's text, links aside, that each node holds."""
     plain = forest.subtree_sums(forest.nodes.chars - forest.nodes.link_chars)

@@ -24,6 +24,7 @@ _PARTS = {
     "wrapper": ("div", ("page", "container", "wrap", "layout has-sidebar")),
 }
 _DESIGNS = ("semantic", "named", "anonymous")
+_LINE_FORMS = ("<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{}<br>")
 _FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor"
 _MOST_PARAGRAPHS = 10
 _LONGEST_PARAGRAPH = 1_200
@@ -65,10 +66,9 @@ class RandomPage:
         rank = self._random.choice(["h1", "h1", "h1", "h1", "h2", None])
         title = self._perhaps("heading", self._block(rank, self._words(2, 12)), 0.2) if rank else ""
         tag = self._random.choice(["p", "p", "p", "p", "div", "br"])
-        count, sections = self._random.randint(1, _MOST_PARAGRAPHS), self._random.choice([1, 1, 1, 3])
-        parts = [
-            "".join(self._passage(tag) for _ in range(count // sections or 1)) for _ in range(sections)
-        ]
+        sections = self._random.choice([1, 1, 1, 3])
+        passages = self._times(1, _MOST_PARAGRAPHS // sections)
+        parts = ["".join(self._passage(tag) for _ in passages) for _ in range(sections)]
         body = "".join(self._part("section", part) for part in parts) if sections > 1 else parts[0]
         after = self._some(self._related, self._comments, self._footer, chance=0.15)
         return self._part("article", title + self._perhaps("body", body, 0.4) + after)
@@ -87,8 +87,9 @@ class RandomPage:
                 quote = self._random.choice(["blockquote", "pre"])
                 return paragraph + self._block(quote, self._words(5, 40))
             case 5:
-                cells = [[self._block("td", self._words(1, 4)) for _ in "ab"] for _ in self._times(1, 3)]
-                return f"{paragraph}<table><tr>{'<tr>'.join(map(''.join, cells))}</table>"
+                cells = [self._block("td", self._words(1, 4)) for _ in self._times(2, 6)]
+                rows = ("".join(cells[first : first + 2]) for first in range(0, len(cells), 2))
+                return f"{paragraph}<table><tr>{'<tr>'.join(rows)}</table>"
             case 6 | 7 | 8:
                 return paragraph + self._random.choice([self._advert, self._related, self._form])()
             case 9 if self._design != "anonymous":
@@ -138,10 +139,9 @@ class RandomPage:
     def _comments(self) -> str:
         heading = self._some(lambda: f"<h3>{self._random.choice(['Comments', 'Antworten'])}</h3>")
         signed, boxed = self._chance(0.7), self._design == "anonymous" or self._chance(0.6)
-        comments = [
-            self._perhaps("comment", self._line(1, 3, "Reply ") * signed + self._line(4, 120), boxed)
-            for _ in self._times(1, 5)
-        ]
+        names = [self._line(1, 3, "Reply ") if signed else "" for _ in self._times(1, 5)]
+        texts = [name + self._line(4, 120) for name in names]
+        comments = [self._part("comment", text) if boxed else text for text in texts]
         return self._part("comments", heading + "".join(comments) + self._some(self._form))
 
     def _footer(self) -> str:
@@ -163,7 +163,7 @@ class RandomPage:
 
     def _line(self, fewest: int, most: int, stock_phrase: str = "") -> str:
         text = stock_phrase * self._chance(0.5) + escape(self._words(fewest, most))
-        return self._random.choice(["<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{}<br>"]).format(text)
+        return self._random.choice(_LINE_FORMS).format(text)
 
     def _link(self, most_words: int) -> str:
         return f'<a href="/">{escape(self._words(1, most_words))}</a>'

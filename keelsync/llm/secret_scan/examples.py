@@ -11,7 +11,6 @@ from random import Random
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from keelsync.llm.common.frames import Columns, map_batches, repeated_sample
 from keelsync.llm.secret_scan.patterns import Span, pattern_spans

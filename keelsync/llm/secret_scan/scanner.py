@@ -59,8 +59,9 @@ def tagged_spans(tokens: Tokens, tagger: ChainCrf) -> list[list[Span]]:
     tags = tagger.decode(tagger.emissions(feature_columns(tokens)), tokens.offsets)
     spans: list[list[Span]] = [[] for _ in tokens.offsets[1:]]
     tagged = np.flatnonzero(tags != OUTSIDE)
-    for token, text in zip(tagged, tokens.owner_of(tagged), strict=True):
-        start, end = (int(at[token] - tokens.text_starts[text]) for at in (tokens.starts, tokens.ends))
+    owners = tokens.owner_of(tagged)
+    places = np.stack([tokens.starts[tagged], tokens.ends[tagged]]) - tokens.text_starts[owners]
+    for token, text, start, end in zip(tagged, owners, *places.tolist(), strict=True):
         if tags[token] == INSIDE and token > tokens.offsets[text] and tags[token - 1] != OUTSIDE:
             start = spans[text].pop().start
         spans[text].append(Span(TAGGED, start, end))

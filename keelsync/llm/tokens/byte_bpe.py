@@ -91,6 +91,7 @@ def decode_ids(rows: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     def decode(token_ids: pa.Array) -> Columns:
-        return {"decoded": shared.value.decode(*ragged.from_binary(token_ids.to_pylist(), TOKEN_ID))}
+        offsets, ids = ragged.from_binary(ragged.as_bytes(token_ids), TOKEN_ID)
+        return {"decoded": shared.value.decode(offsets, ids)}
 
     return with_computed(rows, decode, "decoded binary", F.coalesce("token_ids", F.lit(b"")))

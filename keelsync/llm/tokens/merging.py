@@ -64,13 +64,13 @@ class Merger:
     def encode(self, pieces: set[bytes]) -> dict[bytes, bytes]:
         """The ids of each piece. A piece that is itself a token is taken whole."""
         whole = [piece for piece in pieces if piece in self._ranks]
-        encoded = {piece: self._ranks[piece].to_bytes(TOKEN_ID.itemsize, "little") for piece in whole}
+        encoded = {piece: np.array(self._ranks[piece], TOKEN_ID).tobytes() for piece in whole}
         others = sorted(pieces.difference(whole), key=len)
         lengths = np.fromiter(map(len, others), np.int64)
         start = 0
         for end in np.searchsorted(lengths, _WIDTHS, side="right"):
             if bucket := others[start:end]:
-                encoded.update(zip(bucket, self._merge_rows(bucket, lengths[start:end]), strict=True))
+                encoded |= zip(bucket, self._merge_rows(bucket, lengths[start:end]), strict=True)
             start = end
         return encoded | {piece: self._merge_long(piece) for piece in others[start:]}
 

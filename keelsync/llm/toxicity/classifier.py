@@ -124,7 +124,8 @@ def _fit_weights(lexicon: Lexicon, examples: DataFrame) -> tuple[np.ndarray, flo
     table = alike.agg(F.count("*").alias("texts"), F.round(F.sum("target"), 6).alias("toxic"))
     table = table.withColumn("order", F.xxhash64("terms")).toArrow().sort_by("order")
     offsets, terms = ragged.from_arrow(table["terms"].combine_chunks())
-    rows, texts, toxic = ragged.owners(offsets), table["texts"].to_numpy(), table["toxic"].to_numpy()
+    rows = ragged.owners(offsets)
+    texts, toxic = table["texts"].to_numpy(), table["toxic"].to_numpy()
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         log_odds = _PRIOR_LOG_ODDS + point[-1] + np.bincount(rows, point[terms], len(texts))

@@ -88,7 +88,7 @@ def telling_terms(examples: DataFrame) -> list[str]:
     if not base_rate or base_rate == 1:
         return []
     partial = map_batches(examples, _count_terms, "term string, texts bigint, toxic double")
-    counts = partial.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    counts = partial.groupBy("term").sum("texts", "toxic").toDF(*partial.columns)
     share = F.col("toxic") / F.col("texts")
     evidence = F.col("texts") * (
         share * F.log(share / base_rate)
