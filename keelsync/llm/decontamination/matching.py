@@ -22,17 +22,18 @@ class Thresholds:
     A passage is a candidate for an item at `min_cosine`. The *overlap* is the share of the item in
     its longest common subsequence with the text around that passage, with words weighted by their
     IDF. A candidate is a leak at `copy_overlap`, or at `paraphrase_overlap` if that text also holds
-    the item's answer to `answer_overlap`.
+    the item's answer to `answer_overlap`, or at any overlap if it quotes `quote_words` in a row.
 
     Short or commonplace wording matches by chance in a large corpus. So the IDFs of the common
     words must add up to `min_evidence`, unless the whole item is there word for word, and items of
     under `min_words` words are not looked for.
     """
 
-    min_cosine: float = 0.35
+    min_cosine: float = 0.25
     copy_overlap: float = 0.6
     paraphrase_overlap: float = 0.4
     answer_overlap: float = 0.7
+    quote_words: int = 13
     min_evidence: float = 36.0
     min_words: int = 7
 
@@ -114,15 +115,16 @@ class ItemIndex:
 
     def _verify(self, item: int, nearby: np.ndarray) -> tuple[float, bool] | None:
         limits, words = self._thresholds, self._words[item]
-        overlap = self._overlap(words, nearby, limits.paraphrase_overlap)
-        if overlap < limits.paraphrase_overlap:
-            return None
-        is_verbatim = words.tobytes() in nearby.tobytes()
-        if not is_verbatim and overlap * self._weights(words).sum() < limits.min_evidence:
+        is_quoted = shares_run(words, nearby, min(limits.quote_words, len(words)))
+        needed = 0.0 if is_quoted else limits.paraphrase_overlap
+        overlap = self._overlap(words, nearby, needed)
+        is_telling = overlap * self._weights(words).sum() >= limits.min_evidence
+        if overlap < needed or not (is_telling or shares_run(words, nearby, len(words))):
             return None
         answer = self._overlap(self._answers[item], nearby, limits.answer_overlap)
         answer_found = answer >= limits.answer_overlap
-        return (overlap, answer_found) if answer_found or overlap >= limits.copy_overlap else None
+        is_leak = is_quoted or answer_found or overlap >= limits.copy_overlap
+        return (overlap, answer_found) if is_leak else None
 
     def _overlap(self, wanted: np.ndarray, nearby: np.ndarray, needed: float) -> float:
         """The weighted share of `wanted` found in order, or 0 if it cannot reach `needed`."""
@@ -146,5 +148,16 @@ def common_subsequence_weight(wanted: np.ndarray, weights: np.ndarray, found: np
     return float(best[-1])
 
 
+def shares_run(wanted: np.ndarray, found: np.ndarray, length: int) -> bool:
+    """Whether some `length` consecutive words of `wanted` are consecutive in `found` too."""
+    present, haystack = set(found.tolist()), found.tobytes()
+    run = 0
+    for end, word in enumerate(wanted.tolist(), start=1):
+        run = run + 1 if word in present else 0
+        if run >= length and wanted[end - length : end].tobytes() in haystack:
+            return True
+    return False
+
+
 def _words_by_text(tokens: Tokens) -> list[np.ndarray]:
     return np.split(tokens.hashes, tokens.offsets[1:])[:-1]
