@@ -14,6 +14,7 @@ last, so a folder without it is incomplete.
 """
 
 import os
+import string
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
@@ -39,6 +40,11 @@ _SHARD_SCHEMA = (
 )
 _INDEX_SCHEMA = "shard int, shard_start bigint"
 
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
+_DIVIDER = b" \x01 "
+_GROUP_WORDS = 50
+
 
 def write_token_files(
     documents: DataFrame, path: str, tokenizer_file: str | Path, end_id: int, by_word: bool = False
@@ -46,7 +52,8 @@ def write_token_files(
     """Encode every text with a `tokenizers` file, append `end_id`, and write a new folder.
 
     No special tokens are added, and their spellings in a text are ordinary text. Set `by_word` if
-    the tokenizer splits at white space and drops it: each distinct word is then encoded only once.
+    the tokenizer splits at white space, drops it, and parts punctuation from the letter before.
+    Words are then encoded once and remembered, which is several times faster.
 
     A null or empty text is the end id alone. Every row is written, repeated ones too. Null ids come
     first, and rows with equal ids are ordered by a hash of their text. Other columns are ignored.
@@ -95,14 +102,25 @@ class _Encoder:
 
     def __init__(self, definition: bytes, by_word: bool):
         self._definition = definition
-        self._words = WordCache(self._encode_each) if by_word else None
+        self._words = WordCache(self._encode_words) if by_word else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._words is None:
             return self._encode_each(ragged.as_bytes(texts))
-        words = pc.ascii_split_whitespace(texts)
+        words = pc.ascii_split_whitespace(_with_punctuation_apart(texts))
         return self._words.encode(words.offsets.to_numpy(), words.flatten())
 
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Each input has a high fixed cost, so words go together, with a divider after each."""
+        firsts = range(0, len(words), _GROUP_WORDS)
+        groups = (_DIVIDER.join(words[at : at + _GROUP_WORDS]) + _DIVIDER for at in firsts)
+        offsets, ids = self._encode_each([_DIVIDER, *groups])
+        dividers = np.flatnonzero(ids == ids[:1])
+        if offsets[1] != 1 or len(dividers) != len(words) + 1:
+            # The divider is not a single token, or some word holds it too.
+            return self._encode_each(words)
+        return dividers - np.arange(len(dividers)), np.delete(ids, dividers)
+
     def _encode_each(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         strings = list(map(bytes.decode, texts))
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
@@ -121,6 +139,15 @@ class _Encoder:
         return tokenizer
 
 
+def _with_punctuation_apart(texts: pa.Array) -> pa.Array:
+    """Put a space between an ASCII letter and punctuation, which leaves fewer distinct words."""
+    offsets, data = ragged.bytes_of(texts)
+    marks = np.flatnonzero(_IS_PUNCTUATION.take(data))
+    cuts = marks[_IS_LETTER[data[marks - 1]]]
+    spaced = np.insert(data, cuts, ord(" "))
+    return ragged.to_binary(offsets + np.searchsorted(cuts, offsets), spaced).view(pa.string())
+
+
 def _shards(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_SHARD_SCHEMA).parquet(f"{path}/shards")
 
