@@ -13,6 +13,8 @@ from keelsync.operators.quality import GateReport, enforce_gate
 from keelsync.sources.folders import Folder
 from keelsync.sources.tables.versioned import Check, TableState, VersionedTable
 
+_SMALL_FILE_BYTES = 16 * 2**20
+
 
 class KeyedTable(VersionedTable):
     """A table whose files are ranges of keys, with at most `file_rows` rows each.
@@ -58,11 +60,12 @@ class KeyedTable(VersionedTable):
         self._replace_files(state, files, revision(self._rows_in(state, files)))
 
     def compact(self) -> None:
-        """Gather the files that are less than half full, as merges of new keys leave them."""
+        """Gather the small files that merges of new keys leave behind."""
         state = self._state()
-        sizes = dict(self._keys_by_file(state).groupBy("_file").count().collect())
-        small = {f for f in map(basename, state.parts) if 2 * sizes.get(f, 0) < self.file_rows}
-        if len(small) > 1:
+        sizes = self._keys_by_file(state).groupBy("_file", "_bytes").count()
+        is_full = (2 * F.col("count") >= self.file_rows) | (F.col("_bytes") >= _SMALL_FILE_BYTES)
+        full = {file for file, *_ in sizes.where(is_full).collect()}
+        if len(small := set(map(basename, state.parts)) - full) > 1:
             self._replace_files(state, small, self._rows_in(state, small))
 
     def check(self, layout: Layout) -> GateReport:
@@ -70,7 +73,8 @@ class KeyedTable(VersionedTable):
 
     def _keys_by_file(self, state: TableState) -> DataFrame:
         file = F.col("_metadata.file_name").alias("_file")
-        return self._read(state, state.parts).select(self.key, file)
+        size = F.col("_metadata.file_size").alias("_bytes")
+        return self._read(state, state.parts).select(self.key, file, size)
 
     def _files_with(self, state: TableState, keys: DataFrame) -> set[str]:
         found = self._keys_by_file(state).join(keys.select(self.key), self.key, "left_semi")

@@ -87,6 +87,19 @@ def test_a_damaged_destination_is_repaired_and_mirrored(spark, tmp_path, folder,
     assert run("mirror", job_file, "archive")[0] == 1
 
 
+def test_a_job_is_set_up_loaded_and_read_back(spark, tmp_path, run, job_file):
+    job_file.write_text(JOBS.replace('/main" }', '/main", table = "reporting.events" }'))
+    assert run("setup", job_file, "main") == (0, "main: the destination was created")
+    run("sync", job_file, "main")
+    assert run("setup", job_file, "main") == (0, "main: the destination exists")
+    run("readback", job_file, "main", "--output", tmp_path / "listing")
+    listing = spark.read.parquet(str(tmp_path / "listing"))
+    assert rows_of(listing, "side", "row_no", "event_id", "cursor_key") == [
+        *(("destination", key, key, 3) for key in range(1, 4)),
+        *(("source", key, key, 3) for key in range(1, 6)),
+    ]
+
+
 def test_a_backfill_leaves_nothing_for_the_next_run(run, job_file):
     assert run("backfill", job_file, "archive") == (0, "archive: 1 dates are stored")
     assert run("sync", job_file, "archive") == (0, "archive: loaded, 0 rows committed")
@@ -133,12 +146,13 @@ def test_the_example_file_defines_its_jobs(spark, tmp_path, monkeypatch):
     for name in ("SOURCE_USER", "SOURCE_PASSWORD", "WAREHOUSE_USER", "WAREHOUSE_PASSWORD"):
         monkeypatch.setenv(name, "made up")
     file = JobFile(spark, str(EXAMPLE))
-    between_databases, archive, invoices, lake = map(file.job, file.job_names)
+    between_databases, archive, invoices, lake, reporting = map(file.job, file.job_names)
     assert (between_databases.layout, between_databases.batch_size) == (EVENTS, 10_000)
     assert between_databases.source.database.properties["password"] == "made up"
     assert isinstance(archive.destination, WatermarkDatedTable) and archive.batch_size is None
     assert invoices.layout.required_columns == ["number", "total", "changed"]
     assert lake.destination.table_format == "iceberg"
+    assert reporting.destination.name == "reporting.events"
 
 
 @pytest.mark.parametrize(
