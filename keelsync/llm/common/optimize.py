@@ -40,17 +40,24 @@ def fit_weights(
 ) -> np.ndarray:
     """Minimise `loss` and a ridge penalty over a table with one row of weights per feature.
 
-    Features with many `uses` move in smaller steps, which takes far fewer iterations.
+    Features with many `uses` move in smaller steps, which takes far fewer iterations. Those with
+    none keep a weight of zero.
     """
-    scale = (1 + uses[:, None]) ** -0.25
+    used = np.flatnonzero(uses)
+    scale = uses[used, None] ** -0.25
+
+    def table(point: np.ndarray) -> np.ndarray:
+        weights = np.zeros((len(uses), states))
+        weights[used] = point.reshape(-1, states) * scale
+        return weights
 
     def penalised(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights = point.reshape(-1, states) * scale
+        weights = table(point)
         value, gradient = loss(weights)
         penalty = ridge * (weights**2).sum() / 2
-        return value + penalty, ((gradient + ridge * weights) * scale).ravel()
+        return value + penalty, ((gradient + ridge * weights)[used] * scale).ravel()
 
-    return minimize(penalised, len(uses) * states, iterations).reshape(-1, states) * scale
+    return table(minimize(penalised, len(used) * states, iterations))
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:

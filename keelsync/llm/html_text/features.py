@@ -60,10 +60,11 @@ _TEMPLATES = (
     ("text_share", "kind"),
     ("has_twin", "blocks", "kind"),
     ("has_control", "text_share"),
-    ("has_phrase", "blocks", "kind"),
+    ("has_phrase", "blocks", "zone"),
     ("by_body", "kind"),
-    ("by_title", "kind"),
-    ("by_body", "by_title"),
+    ("by_title", "kind", "zone"),
+    ("by_body", "zone"),
+    ("by_body", "by_title", "zone"),
 )
 _SHAPES = [tuple(_SIZES[name] for name in template) for template in _TEMPLATES]
 _FIRST_FEATURES = np.cumsum([0, *map(np.prod, _SHAPES)])
@@ -93,10 +94,11 @@ def zones(forest: Forest) -> np.ndarray:
     holds_title = forest.subtree_sums(is_title) > 0
     is_header = forest.has_tag("header") | (hint == HINT_NAMES.index("header"))
     is_wrapper = holds_title & (forest.subtree_sums(is_article) > 0)
-    is_wrapper |= _text_shares(forest) > np.where(holds_title, 0.5, 0.95)
+    is_wrapper |= holds_title & ~is_header & (_text_shares(forest) > 0.5)
     is_boilerplate = forest.has_tag("nav", "aside", "header", "footer", "form", "dialog", "menu")
     is_boilerplate |= (hint > 0) & (hint != HINT_NAMES.index("article"))
-    is_boilerplate &= ~is_wrapper & ~(is_header & holds_title & in_article)
+    heads_article = is_header & in_article & (forest.subtree_sums(forest.has_tag("h1", "h2")) > 0)
+    is_boilerplate &= ~is_wrapper & ~heads_article
     in_boilerplate = forest.inherited_max(is_boilerplate | forest.has_tag("nav", *CONTROLS))
     return np.select([in_boilerplate, in_article], [MARKED_BOILERPLATE, MARKED_ARTICLE], UNMARKED)
 

@@ -26,7 +26,8 @@ _PARTS = {
 _DESIGNS = ("semantic", "named", "anonymous")
 _LINE_FORMS = ("<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{}<br>")
 _FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor"
-_MOST_PARAGRAPHS = 10
+_ARTICLE_LENGTHS = (3, 3, 6, 6, 10, 10, 10, 60)
+_SOURCE_PARAGRAPHS = 10
 _LONGEST_PARAGRAPH = 1_200
 
 
@@ -39,14 +40,17 @@ class RandomPage:
 
     def __init__(self, paragraphs: list[str], random: Random):
         self._random, self._design = random, random.choice(_DESIGNS)
-        chosen = random.choices(paragraphs or [_FILLER], k=_MOST_PARAGRAPHS)
+        chosen = random.choices(paragraphs or [_FILLER], k=_SOURCE_PARAGRAPHS)
         self._paragraphs = [paragraph[:_LONGEST_PARAGRAPH].split() for paragraph in chosen]
         self._class_names = {name: random.choice(names) for name, (_, names) in _PARTS.items()}
+        self._paragraphs_per_extra = random.choice([2, 2, 20])
         self.blocks: list[str] = []
         self.html = f"<html><body>{self._page()}</body></html>"
 
     def _page(self) -> str:
         top = self._some(self._notice, self._header, self._menu, self._advert)
+        if self._chance(0.1):
+            return self._article(wrapped=self._chance(0.5))
         if self._design != "anonymous" and self._chance(0.15):
             return top + self._without_article()
         main = self._article() + self._some(self._related, self._comments, self._form)
@@ -62,14 +66,16 @@ class RandomPage:
         rest = self._some(self._sidebar, self._comments, self._form, chance=0.2)
         return self._perhaps("article", "") + rest + self._some(self._footer, chance=0.8)
 
-    def _article(self) -> str:
-        rank = self._random.choice(["h1", "h1", "h1", "h1", "h2", None])
+    def _article(self, wrapped: bool = True) -> str:
+        rank = self._random.choice(["h1", "h1", "h1", "h2", None] if wrapped else ["h1", None])
         title = self._perhaps("heading", self._block(rank, self._words(2, 12)), 0.2) if rank else ""
         tag = self._random.choice(["p", "p", "p", "p", "div", "br"])
         sections = self._random.choice([1, 1, 1, 3])
-        passages = self._times(1, _MOST_PARAGRAPHS // sections)
+        passages = self._times(1, self._random.choice(_ARTICLE_LENGTHS) // sections)
         parts = ["".join(self._passage(tag) for _ in passages) for _ in range(sections)]
         body = "".join(self._part("section", part) for part in parts) if sections > 1 else parts[0]
+        if not wrapped:
+            return title + body
         after = self._some(self._related, self._comments, self._footer, chance=0.15)
         return self._part("article", title + self._perhaps("body", body, 0.4) + after)
 
@@ -77,7 +83,7 @@ class RandomPage:
         """A paragraph, and now and then another element or an interruption after it."""
         words = self._random.choice(self._paragraphs)
         paragraph = self._block(tag, self._words(10, 90) if self._chance(0.3) else " ".join(words))
-        match self._random.randrange(24):
+        match self._random.randrange(self._paragraphs_per_extra * 10):
             case 0 | 1:
                 return paragraph + self._block(self._random.choice(["h2", "h3"]), self._words(1, 8))
             case 2 | 3:
@@ -93,6 +99,8 @@ class RandomPage:
             case 6 | 7 | 8:
                 return paragraph + self._random.choice([self._advert, self._related, self._form])()
             case 9 if self._design != "anonymous":
+                return paragraph + self._block("p", f"{self._words(1, 20)} privacy")
+            case 10 if self._design != "anonymous":
                 box = self._random.choice(["sidebar", "advert", "notice"])
                 return paragraph + self._part(box, self._line(8, 60))
         return paragraph
@@ -100,7 +108,7 @@ class RandomPage:
     def _block(self, tag: str, text: str) -> str:
         self.blocks.append(text)
         words = escape(text).split(" ")
-        if tag in ("p", "li", "div") and self._chance(0.2):
+        if tag in ("p", "li", "div") and len(words) > 6 and self._chance(0.3):
             start = self._random.randrange(len(words))
             words[start : start + 4] = [f'<a href="/">{" ".join(words[start : start + 4])}</a>']
         return f"{' '.join(words)}<br>" if tag == "br" else f"<{tag}>{' '.join(words)}</{tag}>"
@@ -150,7 +158,7 @@ class RandomPage:
     def _part(self, name: str, inner: str) -> str:
         tag, _ = _PARTS[name]
         if self._design == "semantic" and tag != "div":
-            return f"<{tag}>{inner}</{tag}>"
+            return f"<{tag}{' id=comments' * (name == 'comments')}>{inner}</{tag}>"
         if self._design == "anonymous" or self._chance(0.03):
             return f'<div class="c{list(_PARTS).index(name)}">{inner}</div>'
         return f'<div class="{self._class_names[name]}">{inner}</div>'

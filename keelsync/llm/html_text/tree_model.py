@@ -15,6 +15,7 @@ from keelsync.llm.html_text.features import FEATURE_COUNT, KINDS, feature_column
 
 BOILERPLATE, MIXED, CONTENT = STATES = range(3)
 
+_DISAGREEING = 1 - np.eye(len(STATES))
 _RIDGE = 1.0
 _ITERATIONS = 80
 
@@ -62,7 +63,11 @@ def sum_product(forest: Forest, potentials: np.ndarray, couplings: np.ndarray) -
 
 
 def fit_tree_model(forest: Forest, is_content: np.ndarray) -> TreeModel:
-    """Maximise the likelihood of the states that follow from the labels of the leaves."""
+    """Maximise the likelihood of the states that follow from the labels of the leaves.
+
+    Each node's potentials must also predict its state alone, and agreeing with the parent is free
+    in every state. Otherwise a slight bias per paragraph would add up and overturn a long article.
+    """
     labels = np.zeros(len(forest), bool)
     labels[forest.leaves] = is_content
     content, blocks = forest.subtree_sums(labels), forest.subtree_sums(forest.nodes.chars > 0)
@@ -82,9 +87,11 @@ def fit_tree_model(forest: Forest, is_content: np.ndarray) -> TreeModel:
         model = unpack(parameters)
         potentials = model.potentials(columns)
         beliefs = sum_product(forest, potentials, model.couplings[kind])
-        score = (potentials * observed).sum() + (model.couplings * observed_edges).sum()
-        by_feature = sum_by_feature(columns, beliefs.nodes - observed, FEATURE_COUNT)
-        by_edge = np.tensordot(by_kind, beliefs.edges, 1) - observed_edges
-        return beliefs.log_partition - score, np.concatenate([by_feature, *by_edge])
+        log_totals = np.logaddexp.reduce(potentials, axis=1, keepdims=True)
+        errors = beliefs.nodes + np.exp(potentials - log_totals) - 2 * observed
+        score = 2 * (potentials * observed).sum() + (model.couplings * observed_edges).sum()
+        by_edge = np.einsum("kn,nps->kps", by_kind, beliefs.edges) - observed_edges
+        gradient = [sum_by_feature(columns, errors, FEATURE_COUNT), *(by_edge * _DISAGREEING)]
+        return beliefs.log_partition + log_totals.sum() - score, np.concatenate(gradient)
 
     return unpack(fit_weights(loss, uses, len(STATES), _RIDGE, _ITERATIONS))

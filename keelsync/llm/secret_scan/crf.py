@@ -98,7 +98,7 @@ def forward_backward(
     forward, totals = factors.copy(), np.ones((*factors.shape[:2], 1))
     for position in range(1, len(factors)):
         forward[position] *= forward[position - 1] @ moves
-        totals[position] = forward[position] @ np.ones((len(TAGS), 1))
+        totals[position] = np.einsum("ct->c", forward[position])[:, None]
         forward[position] /= totals[position]
     backward, steps = np.ones_like(factors), np.zeros_like(moves)
     for position in reversed(range(1, len(factors))):

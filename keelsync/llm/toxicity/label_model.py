@@ -13,7 +13,7 @@ from keelsync.llm.common.optimize import sigmoid
 
 _ITERATIONS = 30
 _SMOOTHING = 0.01
-_FIRST_GUESS_PER_VOTE = 2.5
+_FIRST_GUESS_PER_VOTE = 5.0
 _LEAST_SHARED_ENTROPY = 0.1
 _LEAST_WEIGHT_OF_LABELS = 2
 
