@@ -3,10 +3,14 @@
 Cut into `distance // 2 + 1` segments, two fingerprints within `distance` bits have a segment that
 differs in at most one bit. That segment is equal as it stands, or with one bit made a wildcard, so
 an equality join on these variants finds every link.
+
+Among billions of fingerprints, a segment alone is shared by thousands that are not alike. Each one
+is then paired with each of `distance + 1` pieces of the other bits, of which one must be equal too.
 """
 
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,23 +25,37 @@ from keelsync.operators.joins import sized_lookup
 from keelsync.session import materialize
 
 BLOCK_SIZE = 512
+MAX_CHANCE_MEETINGS = 4_096
 
 _TILE = ["segment", "wildcard", "variant", "left_block", "right_block"]
 _MAX_PAIRS_CHECKED_IN_JOIN = 64
 
 
-def near_links(fingerprints: DataFrame, distance: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+class _Segment(NamedTuple):
+    """The bits that are compared, and those of them that may be the wildcard."""
+
+    mask: int
+    wildcards: np.ndarray
+
+
+def near_links(
+    fingerprints: DataFrame,
+    distance: int,
+    block_size: int = BLOCK_SIZE,
+    max_chance_meetings: float = MAX_CHANCE_MEETINGS,
+) -> DataFrame:
     """Links that connect the same values of `fingerprint` as all pairs within `distance` would.
 
     Fingerprints with the same segment value travel together, in blocks of about `block_size`. The
     join pairs up blocks under keys of their own, so a crowded value is spread over many tasks, and
-    each task reduces the pairs that it verifies to a spanning forest.
+    each task reduces the pairs that it verifies to a spanning forest. Segments are lengthened once
+    more than `max_chance_meetings` fingerprints would share a value. Neither changes the groups.
     """
     if not 0 <= distance < 64:
         raise ValueError(f"the distance must be from 0 to 63 bits, not {distance}")
-    segments = np.array_split(np.int64(1) << np.arange(64), distance // 2 + 1)
-    values = F.array(*(F.col("fingerprint").bitwiseAND(_long(bits.sum())) for bits in segments))
     distinct = materialize(fingerprints.select("fingerprint").distinct())
+    segments = _segments(distance, distinct.count(), max_chance_meetings)
+    values = F.array(*(F.col("fingerprint").bitwiseAND(_long(mask)) for mask, _ in segments))
     members = distinct.select("fingerprint", F.posexplode(values).alias("segment", "value"))
     crowded = materialize(
         members.groupBy("segment", "value")
@@ -67,15 +85,27 @@ def near_links(fingerprints: DataFrame, distance: int, block_size: int = BLOCK_S
     return map_batches(tiles.select("left", "right"), verify, LINK_SCHEMA)
 
 
+def _segments(distance: int, fingerprints: int, max_chance_meetings: float) -> list[_Segment]:
+    all_bits = np.int64(1) << np.arange(64)
+    parts = np.array_split(all_bits, distance // 2 + 1)
+    if fingerprints <= max_chance_meetings * 2 ** len(parts[-1]):
+        return [_Segment(bits.sum(), bits) for bits in parts]
+    return [
+        _Segment(bits.sum() | piece.sum(), bits)
+        for bits in parts
+        for piece in np.array_split(np.setdiff1d(all_bits, bits), distance + 1)
+    ]
+
+
 def _variants(
-    blocks: DataFrame, crowded: DataFrame, segments: list[np.ndarray], side: str
+    blocks: DataFrame, crowded: DataFrame, segments: list[_Segment], side: str
 ) -> DataFrame:
     """Each block under its signatures, once for every block of the value that it meets there.
 
     The left side makes wildcards of its 0 bits and the right side of its 1 bits, so two values meet
     once. Both sides also go without a wildcard, where a value meets itself.
     """
-    wildcards = F.array(*(F.array(*map(_long, [0, *bits])) for bits in segments))
+    wildcards = F.array(*(F.array(*map(_long, [0, *bits])) for _, bits in segments))
     value, wildcard = F.col("value"), F.col("wildcard")
     other_side, hidden_bit = ("right", F.lit(0)) if side == "left" else ("left", wildcard)
     variants = (

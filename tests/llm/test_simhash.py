@@ -48,8 +48,11 @@ def smallest_reachable(links) -> dict[int, int]:
     return {node: min(group) for node, group in groups.items() if node != min(group)}
 
 
-@pytest.mark.parametrize(("distance", "block_size"), [(4, 512), (4, 5), (1, 512), (7, 12)])
-def test_links_connect_what_all_near_pairs_would(spark, distance, block_size):
+@pytest.mark.parametrize(
+    ("distance", "settings"),
+    [(4, {}), (4, {"block_size": 5}), (4, {"max_chance_meetings": 0}), (1, {}), (7, {})],
+)
+def test_links_connect_what_all_near_pairs_would(spark, distance, settings):
     random, values = Random(distance), [0, -1, -(2**63), 2**63 - 1]
 
     def flipped(value: int, bits: range, count: int) -> int:
@@ -59,7 +62,7 @@ def test_links_connect_what_all_near_pairs_would(spark, distance, block_size):
         values += [centre := signed(random.getrandbits(64)), flipped(centre, range(64), count)]
     values += [flipped(values[-1], range(30), random.randrange(9)) for _ in range(200)]
     prints = local_frame(spark, zip(values), "fingerprint bigint")
-    links = rows_of(near_links(prints, distance, block_size))
+    links = rows_of(near_links(prints, distance, **settings))
     assert smallest_reachable(links) == smallest_reachable(pairs_within(values, distance))
 
 
