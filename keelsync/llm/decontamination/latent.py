@@ -27,14 +27,14 @@ def right_singular_vectors(
 ) -> np.ndarray:
     """The leading `rank` right singular vectors, or fewer if the matrix has a lower rank.
 
-    `matrix` holds sparse rows of equal length in `ROW_SCHEMA`. It is read once for the random
-    sketch and once per power iteration.
+    `matrix` holds sparse rows of equal length in `ROW_SCHEMA`. It is read once for a sketch with
+    random signs and once per power iteration. Bases are broadcast, and so kept in half precision.
     """
     shape = (columns, rank + _OVERSAMPLING)
-    basis = np.random.default_rng(seed).standard_normal(shape, np.float32)
+    basis = 2 * np.random.default_rng(seed).integers(0, 2, shape, np.int8) - 1
     for _ in range(1 + power_iterations):
         if basis.size:
-            basis = _principal_directions(_gram_times(matrix, basis))
+            basis = _principal_directions(_gram_times(matrix, basis)).astype(np.float16)
     return np.ascontiguousarray(basis[:, :rank])
 
 
@@ -53,14 +53,14 @@ def _gram_times(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
     bands = np.linspace(0, basis.size, _BANDS + 1).astype(np.int64)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        total = None
+        dense, total = shared.value.astype(np.float32), None
         for batch in batches:
             features, weights = (
                 batch[name].flatten().to_numpy().reshape(len(batch), -1)
                 for name in ("features", "weights")
             )
-            total = np.zeros_like(shared.value) if total is None else total
-            _add_transposed(total, features, weights, project(features, weights, shared.value))
+            total = np.zeros_like(dense) if total is None else total
+            _add_transposed(total, features, weights, project(features, weights, dense))
         if total is not None:
             for band, entries in enumerate(np.split(total.ravel(), bands[1:-1])):
                 yield {"band": [band], "entries": [entries.tobytes()]}

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -71,7 +72,7 @@ class ItemIndex:
 
         # Truncation shortens every vector, and a short item fills only part of a passage. Dividing
         # both out makes the latent product an estimate of the cosine, with 1 for a copy.
-        vectors = self._embed(passages.features[wanted])
+        vectors = self._embed(passages.features[wanted], basis)
         kept_share = np.maximum((vectors**2).sum(axis=1), np.finfo(np.float32).eps)
         fill = np.sqrt(np.minimum(lengths[wanted] / tf_idf.shape.words, 1))
         self._probes = (vectors / (kept_share * fill)[:, None]).T.astype(np.float32)
@@ -105,13 +106,17 @@ class ItemIndex:
     def _similar(self, features: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         step = min(_MAX_PASSAGES_AT_ONCE, _MAX_SCORES_AT_ONCE // max(len(self._items), 1) + 1)
         for first in range(0, len(features), step):
-            cosines = self._embed(features[first : first + step]) @ self._probes
+            cosines = self._embed(features[first : first + step], self._fast_basis) @ self._probes
             close = np.flatnonzero(cosines >= self._thresholds.min_cosine)
             rows, probes = np.divmod(close, max(len(self._items), 1))
             yield first + rows, probes, cosines[rows, probes]
 
-    def _embed(self, features: np.ndarray) -> np.ndarray:
-        return project(features, self._tf_idf.weigh(features), self._basis)
+    def _embed(self, features: np.ndarray, basis: np.ndarray) -> np.ndarray:
+        return project(features, self._tf_idf.weigh(features), basis)
+
+    @cached_property
+    def _fast_basis(self) -> np.ndarray:
+        return self._basis.astype(np.float32)
 
     def _verify(self, item: int, nearby: np.ndarray) -> tuple[float, bool] | None:
         limits, words = self._thresholds, self._words[item]
