@@ -46,7 +46,7 @@ def test_narrowing_finds_the_same_end_as_sorting(spark, monkeypatch, size, max_p
 
 
 def test_a_bound_that_falls_short_does_not_cut_the_batch(spark, monkeypatch):
-    monkeypatch.setattr(extract, "_likely_bound", lambda *_: Cursor(at("09:05"), 1))
+    monkeypatch.setattr(extract, "likely_bound", lambda *_: Cursor(at("09:05"), 1))
     assert batch_end(events(spark, FIVE_EVENTS), EVENTS, Cursor(), 3) == (at("09:20"), 3)
 
 

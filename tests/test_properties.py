@@ -42,7 +42,7 @@ def test_ranks_do_not_depend_on_how_the_input_is_partitioned(spark, scores, part
 @a_few_times
 @given(st.lists(st.dictionaries(st.integers(0, 5), st.none() | st.text()), min_size=3, max_size=6))
 def test_a_keyed_table_behaves_like_a_dictionary(spark, batches):
-    table, expected = KeyedTable(scratch_folder(spark, "test"), "id", compact_after=3), {}
+    table, expected = KeyedTable(scratch_folder(spark, "test"), "id", file_rows=2), {}
     for batch in batches:
         rows = local_frame(spark, batch.items(), "id long, value string")
         if not table.create_if_absent(rows):
