@@ -75,6 +75,12 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(min(cores, 8 * splits)) if 0 < 2 * splits <= cores else rows
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of their size lets it broadcast these rows in a join."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

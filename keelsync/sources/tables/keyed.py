@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from keelsync.layout import Layout
 from keelsync.operators import merge
 from keelsync.operators.quality import GateReport, enforce_gate
+from keelsync.session import fits_broadcast
 from keelsync.sources.folders import Folder
 from keelsync.sources.tables.versioned import Check, TableState, VersionedTable
 
@@ -50,14 +51,17 @@ class KeyedTable(VersionedTable):
         state = self._state()
         files = self._files_with(state, changes)
         merged = merge.upsert(self._rows_in(state, files), changes, self.key, update, only_if)
-        written = self._replace_files(state, files, merged)
+        # Changes that are broadcast leave the stored rows in their ranges, with no shuffle.
+        ranges = merged if fits_broadcast(changes) else self._in_key_ranges(merged)
+        written = self._replace_files(state, files, ranges)
         return written.where(F.col(merge.ACTION).isin(merge.INSERTED, merge.UPDATED))
 
     def revise(self, keys: DataFrame, revision: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the rows of the files that hold any of `keys` through `revision`."""
         state = self._state()
         files = self._files_with(state, keys)
-        self._replace_files(state, files, revision(self._rows_in(state, files)))
+        revised = revision(self._rows_in(state, files))
+        self._replace_files(state, files, self._in_key_ranges(revised))
 
     def compact(self) -> None:
         """Gather the small files that merges of new keys leave behind."""
@@ -66,7 +70,7 @@ class KeyedTable(VersionedTable):
         is_full = (2 * F.col("count") >= self.file_rows) | (F.col("_bytes") >= _SMALL_FILE_BYTES)
         full = {file for file, *_ in sizes.where(is_full).collect()}
         if len(small := set(map(basename, state.parts)) - full) > 1:
-            self._replace_files(state, small, self._rows_in(state, small))
+            self._replace_files(state, small, self._in_key_ranges(self._rows_in(state, small)))
 
     def check(self, layout: Layout) -> GateReport:
         return enforce_gate(self.read(), layout)
@@ -87,7 +91,7 @@ class KeyedTable(VersionedTable):
 
     def _replace_files(self, state: TableState, files: set[str], rows: DataFrame) -> DataFrame:
         kept = [part for part in state.parts if basename(part) not in files]
-        rows = self._in_key_ranges(rows)
+        rows = rows.drop("_origin")
         schema = rows.drop(merge.ACTION).schema
         return self._write(state, rows, {"schema": schema.jsonValue()}, kept)
 
