@@ -21,7 +21,7 @@ from keelsync.llm.toxicity.lexicon import (
     telling_terms,
 )
 from keelsync.llm.toxicity.voters import STANDARD_VOTERS, Panel, Voter, mined_voters, toxic_terms
-from keelsync.session import materialize, use_all_cores
+from keelsync.session import local_frame, materialize, use_all_cores
 
 MAX_TRAINING_ROWS = 40_000
 
@@ -65,6 +65,9 @@ def fit_toxicity(
     panel = Panel(voters)
     label_model = _fit_to_all_ballots(panel, use_all_cores(texts), known)
 
+    # Insults come in company, so each term is also shown alone, to earn a weight of its own.
+    alone = [(term.replace("*", "x"), None) for term in toxic_terms(voters)]
+    sample = sample.union(local_frame(texts.sparkSession, alone, "text string, target double"))
     examples = materialize(_with_posteriors(sample, panel, label_model))
     lexicon = Lexicon(sorted({*toxic_terms(voters), *telling_terms(examples)}))
     return ToxicityModel(lexicon, *_fit_weights(lexicon, examples), panel, label_model)
