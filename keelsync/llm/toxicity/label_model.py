@@ -13,9 +13,10 @@ from keelsync.llm.common.optimize import sigmoid
 
 _ITERATIONS = 30
 _SMOOTHING = 0.01
+_INDEPENDENT_SHARE = 0.01
 _FIRST_GUESS_PER_VOTE = 5.0
 _LEAST_SHARED_ENTROPY = 0.1
-_LEAST_WEIGHT_OF_LABELS = 2
+_LEAST_WEIGHT_OF_LABELS = 20
 
 
 class LabelModel(NamedTuple):
@@ -57,18 +58,20 @@ def fit_label_model(
 ) -> LabelModel:
     """Fit to distinct rows of votes, each with its number of texts and its label or NaN.
 
-    Known labels anchor the meaning of the classes. However few they are, they are given at least
-    twice the weight of the unlabelled texts. Without any, a plain vote is the starting point.
+    Known labels anchor the meaning of the classes. However few they are, together they far outweigh
+    the unlabelled texts, which would otherwise drift into whichever class fits their ballot better.
+    They alone give the first estimate. Without labels of both kinds, a plain vote does.
     """
     known = ~np.isnan(labels)
     boost = max(1.0, _LEAST_WEIGHT_OF_LABELS * texts[~known].sum() / max(texts[known].sum(), 1))
     weights = texts * np.where(known, boost, 1.0)
     toxic = _first_guess(votes, weights, says_toxic)
+    counted = weights * known if {0, 1} <= set(labels[known]) else weights
     for _ in range(_ITERATIONS):
         toxic = np.where(known, labels, toxic)
-        counts = np.stack([_pair_counts(votes, weights * share) for share in (1 - toxic, toxic)])
+        counts = np.stack([_pair_counts(votes, counted * share) for share in (1 - toxic, toxic)])
         model = LabelModel(counts, np.stack(list(map(_dependency_forest, counts))), says_toxic)
-        toxic = model.posterior(votes)
+        toxic, counted = model.posterior(votes), weights
     return model
 
 
@@ -89,11 +92,16 @@ def _correlations(counts: np.ndarray) -> np.ndarray:
 
 
 def _pair_counts(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Smoothed towards independence, so that common votes are likely even in a new combination."""
     both = (votes.T * weights) @ votes
     only_first = np.diag(both)[:, None] - both
     neither = weights.sum() - both - only_first - only_first.T
-    table = np.array([[neither, only_first.T], [only_first, both]])
-    return np.maximum(table.transpose(2, 3, 0, 1), 0) + _SMOOTHING
+    table = np.array([[neither, only_first.T], [only_first, both]]).transpose(2, 3, 0, 1)
+
+    rates = (np.diag(both) + _SMOOTHING) / (weights.sum() + 2 * _SMOOTHING)
+    chances = np.column_stack([1 - rates, rates])
+    independent = np.einsum("ia,jb->ijab", chances, chances)
+    return np.maximum(table, 0) + (1 + _INDEPENDENT_SHARE * weights.sum()) * independent
 
 
 def _dependency_forest(counts: np.ndarray) -> np.ndarray:
