@@ -16,7 +16,7 @@ from keelsync.llm.common.frames import Columns, map_batches, map_groups
 ROW_SCHEMA = "features array<int>, weights array<float>"
 
 _BAND_SCHEMA = "band int, entries binary"
-_BANDS = 64
+_BANDS = 16
 _OVERSAMPLING = 8
 _ROWS_IN_CACHE = 16
 _NEGLIGIBLE = 1e-6
@@ -28,13 +28,13 @@ def right_singular_vectors(
     """The leading `rank` right singular vectors, or fewer if the matrix has a lower rank.
 
     `matrix` holds sparse rows of equal length in `ROW_SCHEMA`. It is read once for a sketch with
-    random signs and once per power iteration. Bases are broadcast, and so kept in half precision.
+    random signs and once per power iteration. Bases and sums travel in 16 bits per entry.
     """
     shape = (columns, rank + _OVERSAMPLING)
     basis = 2 * np.random.default_rng(seed).integers(0, 2, shape, np.int8) - 1
     for _ in range(1 + power_iterations):
         if basis.size:
-            basis = _principal_directions(_gram_times(matrix, basis)).astype(np.float16)
+            basis = _principal_directions(_gram_times(matrix, basis), basis.shape[1])
     return np.ascontiguousarray(basis[:, :rank])
 
 
@@ -47,10 +47,9 @@ def project(features: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.
     return result[:, 0]
 
 
-def _gram_times(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """A'A times the basis. The tasks' partial sums are added up band by band in a shuffle."""
+def _gram_times(matrix: DataFrame, basis: np.ndarray) -> list[bytes]:
+    """A'A times the basis, as packed bands of rows. A shuffle adds up the tasks' partial sums."""
     shared = matrix.sparkSession.sparkContext.broadcast(basis)
-    bands = np.linspace(0, basis.size, _BANDS + 1).astype(np.int64)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         dense, total = shared.value.astype(np.float32), None
@@ -62,15 +61,14 @@ def _gram_times(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
             total = np.zeros_like(dense) if total is None else total
             _add_transposed(total, features, weights, project(features, weights, dense))
         if total is not None:
-            for band, entries in enumerate(np.split(total.ravel(), bands[1:-1])):
-                yield {"band": [band], "entries": [entries.tobytes()]}
+            for band, entries in enumerate(np.array_split(total, _BANDS)):
+                yield {"band": [band], "entries": [_pack(entries)]}
 
     partial_sums = map_batches(matrix, multiply, _BAND_SCHEMA)
-    product = np.zeros(basis.size, np.float32)
-    for band, entries in map_groups(partial_sums, "band", _add_up, _BAND_SCHEMA).collect():
-        product[bands[band] : bands[band + 1]] = np.frombuffer(entries, np.float32)
+    sums = dict(map_groups(partial_sums, "band", _add_up, _BAND_SCHEMA).collect())
     shared.destroy()
-    return product.reshape(basis.shape)
+    bands = enumerate(np.array_split(basis, _BANDS))
+    return [sums.get(band) or _pack(np.zeros_like(rows)) for band, rows in bands]
 
 
 def _add_transposed(
@@ -90,12 +88,27 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Columns:
     for batch in batches:
         band = batch["band"][:1]
         for entries in batch["entries"]:
-            total = total + np.frombuffer(entries.as_buffer(), np.float32)
-    return {"band": band, "entries": [total.tobytes()]}
+            total = total + _unpack(entries.as_py())
+    return {"band": band, "entries": [_pack(total)]}
 
 
-def _principal_directions(sketch: np.ndarray) -> np.ndarray:
+def _principal_directions(bands: list[bytes], width: int) -> np.ndarray:
     """The left singular vectors of a tall matrix, strongest first, through its Gram matrix."""
-    strengths, rotation = np.linalg.eigh((sketch.T @ sketch).astype(np.float64))
+
+    def each_band() -> Iterator[np.ndarray]:
+        return (_unpack(band).reshape(-1, width) for band in bands)
+
+    gram = sum((rows.T @ rows).astype(np.float64) for rows in each_band())
+    strengths, rotation = np.linalg.eigh(gram)
     kept = np.flatnonzero(strengths > _NEGLIGIBLE * strengths[-1])[::-1]
-    return sketch @ (rotation[:, kept] / np.sqrt(strengths[kept])).astype(np.float32)
+    rotation = (rotation[:, kept] / np.sqrt(strengths[kept])).astype(np.float32)
+    return np.concatenate([(rows @ rotation).astype(np.float16) for rows in each_band()])
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Round to bfloat16, which keeps the range that sums need."""
+    return ((values.astype(np.float32).view(np.uint32) + 0x8000) >> 16).astype(np.uint16).tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return (np.frombuffer(packed, np.uint16).astype(np.uint32) << 16).view(np.float32)
