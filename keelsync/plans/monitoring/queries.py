@@ -8,10 +8,9 @@ from keelsync.models import runs
 from keelsync.models.store import ModelStore
 from keelsync.operators import alerts, cursor_audit, run_metrics
 from keelsync.plans.workspace import Workspace
-from keelsync.session import scratch_folder
+from keelsync.session import materialize, scratch_folder
 from keelsync.sources.dataset import MAIN_JOB, read_table
-from keelsync.sources.tables import SnapshotTable
-from keelsync.sources.tables import DatedTable, SnapshotTable
+from keelsync.sources.tables import DatedTable, SnapshotTable, days_in
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +22,8 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's metrics per day, stored by date so that a day can be computed again alone."""
     table = DatedTable(scratch_folder(spark, "metrics"), "run_date")
-    table.replace_dates(run_metrics.daily_metrics(_attempts(spark, data_dir)))
+    metrics = materialize(run_metrics.daily_metrics(_attempts(spark, data_dir)))
+    table.replace_dates(days_in(metrics.select(table.date_column)), metrics)
     return table.read()
 
 
