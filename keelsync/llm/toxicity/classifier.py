@@ -25,6 +25,7 @@ from keelsync.session import local_frame, materialize, use_all_cores
 
 MAX_TRAINING_ROWS = 40_000
 
+_EXAMPLE = "text string, target double"
 _RIDGE = 0.03
 _PRIOR_LOG_ODDS = -3.0
 _ITERATIONS = 300
@@ -65,11 +66,13 @@ def fit_toxicity(
     panel = Panel(voters)
     label_model = _fit_to_all_ballots(panel, use_all_cores(texts), known)
 
-    # Insults come in company, so each term is also shown alone, to earn a weight of its own.
-    alone = [(term.replace("*", "x"), None) for term in toxic_terms(voters)]
-    sample = sample.union(local_frame(texts.sparkSession, alone, "text string, target double"))
     examples = materialize(_with_posteriors(sample, panel, label_model))
-    lexicon = Lexicon(sorted({*toxic_terms(voters), *telling_terms(examples)}))
+    telling = telling_terms(examples)
+    # A voter's term that the sample hardly has is shown alone, so that it gets a weight too.
+    rare = sorted(set(toxic_terms(voters)).difference(telling))
+    alone = local_frame(texts.sparkSession, [(t.replace("*", "x"), None) for t in rare], _EXAMPLE)
+    examples = examples.union(_with_posteriors(alone, panel, label_model))
+    lexicon = Lexicon(telling + rare)
     return ToxicityModel(lexicon, *_fit_weights(lexicon, examples), panel, label_model)
 
 

@@ -82,7 +82,8 @@ class Lexicon:
 def telling_terms(examples: DataFrame) -> list[str]:
     """The `MAX_TERMS` terms that best point to a high `target`, a probability, in a `text`.
 
-    A term must mostly occur in toxic texts, and too often for that to be chance.
+    A term must mostly occur in toxic texts, and too often for that to be chance. A stem must occur
+    in more texts than any narrower term, or it would only add false alarms.
     """
     base_rate = examples.agg(F.avg("target")).first()[0]
     if not base_rate or base_rate == 1:
@@ -97,7 +98,9 @@ def telling_terms(examples: DataFrame) -> list[str]:
     telling = counts.where((share > max(_MIN_PRECISION, base_rate)) & (evidence >= _MIN_EVIDENCE))
     narrowest_first = [F.col("term").endswith("*"), -F.length("term"), "term"]
     best = telling.orderBy(-F.round(evidence, 6), *narrowest_first).limit(MAX_TERMS)
-    return [row.term for row in best.collect()]
+    found = [(row.term, row.texts) for row in best.collect()]
+    idle = {(term[:n] + "*", texts) for term, texts in found for n in range(len(term.rstrip("*")))}
+    return [term for term, texts in found if (term, texts) not in idle]
 
 
 def mine_lexicon(examples: DataFrame) -> list[str]:
