@@ -5,13 +5,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelsync.llm.common import ragged
 from keelsync.llm.common.frames import Columns, sample_ids, text_of, texts_for, with_computed
 from keelsync.llm.common.labels import agreed_labels
 from keelsync.llm.common.optimize import minimize, sigmoid
+from keelsync.llm.toxicity.copies import NearCopies, find_near_copies, with_marks
 from keelsync.llm.toxicity.label_model import LabelModel, fit_label_model
 from keelsync.llm.toxicity.lexicon import (
     Lexicon,
@@ -25,7 +26,7 @@ from keelsync.session import local_frame, materialize, use_all_cores
 
 MAX_TRAINING_ROWS = 40_000
 
-_EXAMPLE = "text string, target double"
+_EXAMPLE = "text string, target double, weight double"
 _RIDGE = 0.03
 _PRIOR_LOG_ODDS = -3.0
 _ITERATIONS = 300
@@ -53,24 +54,28 @@ def fit_toxicity(
     2. The voters vote on every document, and the label model is fitted to all their ballots.
     3. The classifier is fitted to the model's posteriors, or to the label where there is one.
 
-    Steps 1 and 3 use at most `max_training_rows` documents, half of them drawn from the labelled
-    ones. With nothing to learn from, the model gives every text the same low score.
+    Steps 1 and 3 use at most `max_training_rows` distinct texts, half of them drawn from the
+    labelled ones. In every step a text counts once, and near copies share their weight. With
+    nothing to learn from, the model gives every text the same low score.
     """
-    texts = documents.select("doc_id", "text")
-    known = materialize(agreed_labels(labels, "toxic"))
-    sample = use_all_cores(materialize(_training_sample(texts, known, max_training_rows)))
+    texts = documents.select("doc_id", text_of(), F.xxhash64(text_of()).alias("text_hash"))
+    known = materialize(_labels_by_text(texts, labels))
+    drawn = materialize(with_marks(_training_sample(texts, known, max_training_rows)))
+    copies = find_near_copies(drawn)
+    sample = copies.with_weights(use_all_cores(drawn))
 
     labelled = sample.where(F.isnotnull("target"))
     misleading = misleading_terms(labelled, toxic_terms(voters))
     voters = [voter.without(misleading) for voter in voters] + mined_voters(mine_lexicon(labelled))
     panel = Panel(voters)
-    label_model = _fit_to_all_ballots(panel, use_all_cores(texts), known)
+    label_model = _fit_to_all_ballots(panel, use_all_cores(texts), known, copies)
 
     examples = materialize(_with_posteriors(sample, panel, label_model))
     telling = telling_terms(examples)
     # A voter's term that the sample hardly has is shown alone, so that it gets a weight too.
     rare = sorted(set(toxic_terms(voters)).difference(telling))
-    alone = local_frame(texts.sparkSession, [(t.replace("*", "x"), None) for t in rare], _EXAMPLE)
+    shown = [(term.replace("*", "x"), None, 1.0) for term in rare]
+    alone = local_frame(texts.sparkSession, shown, _EXAMPLE)
     examples = examples.union(_with_posteriors(alone, panel, label_model))
     lexicon = Lexicon(telling + rare)
     return ToxicityModel(lexicon, *_fit_weights(lexicon, examples), panel, label_model)
@@ -91,12 +96,21 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_computed(documents, score, "score double", text_of())
 
 
+def _labels_by_text(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """For each labelled `text_hash` its `target`, the mean of the labels of its copies."""
+    labelled = texts.select("doc_id", "text_hash").join(agreed_labels(labels, "toxic"), "doc_id")
+    # Rounding bounds the table of ballots and targets that the label model is fitted on.
+    target = F.round(F.avg(F.col("label").cast("double")), 2)
+    return labelled.groupBy("text_hash").agg(target.alias("target"))
+
+
 def _training_sample(texts: DataFrame, known: DataFrame, most: int) -> DataFrame:
-    """Rows of `text` and `target`, which is the label or null."""
-    ids = sample_ids(known, "doc_id", most // 2).union(sample_ids(texts, "doc_id", most // 2))
-    labels = F.broadcast(known.join(F.broadcast(ids), "doc_id", "left_semi"))
-    sample = texts_for(texts, ids, "text").join(labels, "doc_id", "left")
-    return sample.select("text", F.col("label").cast("double").alias("target"))
+    """Rows of a distinct `text` and its `target`, which is the label or null."""
+    distinct = materialize(texts.select("text_hash").distinct())
+    labelled, others = (sample_ids(rows, "text_hash", most // 2) for rows in (known, distinct))
+    ids = materialize(labelled.union(others))
+    labels = F.broadcast(known.join(F.broadcast(ids), "text_hash", "left_semi"))
+    return texts_for(texts, ids, "text").join(labels, "text_hash", "left").select("text", "target")
 
 
 def _with_posteriors(sample: DataFrame, panel: Panel, label_model: LabelModel) -> DataFrame:
@@ -104,22 +118,23 @@ def _with_posteriors(sample: DataFrame, panel: Panel, label_model: LabelModel) -
         return {"posterior": label_model.posterior(panel.votes(panel.ballots(texts)))}
 
     inferred = with_computed(sample, infer, "posterior double", F.col("text"))
-    return inferred.select("text", F.coalesce("target", "posterior").alias("target"))
+    return inferred.select("text", F.coalesce("target", "posterior").alias("target"), "weight")
 
 
-def _fit_to_all_ballots(panel: Panel, texts: DataFrame, known: DataFrame) -> LabelModel:
+def _fit_to_all_ballots(
+    panel: Panel, texts: DataFrame, known: DataFrame, copies: NearCopies
+) -> LabelModel:
     def vote(chunk: pa.Array) -> Columns:
         return {"ballot": panel.ballots(chunk)}
 
-    tally = (
-        with_computed(texts, vote, "ballot bigint", text_of())
-        .groupBy("doc_id", "ballot")
-        .count()
-        .join(known, "doc_id", "left")
-        .groupBy("ballot", F.col("label").cast("double").alias("label"))
-        .agg(F.sum("count").alias("texts"))
+    distinct = (
+        with_computed(with_marks(texts), vote, "ballot bigint", F.col("text"))
+        .select("text_hash", "ballot", "marks")
+        .distinct()
+        .join(known, "text_hash", "left")
     )
-    table = tally.toArrow().sort_by([("ballot", "ascending"), ("label", "ascending")])
+    tally = copies.with_weights(distinct).groupBy("ballot", "target").agg(_total("weight"))
+    table = tally.toArrow().sort_by([("ballot", "ascending"), ("target", "ascending")])
     ballots, labels, counts = (column.to_numpy() for column in table.columns)
     return fit_label_model(panel.votes(ballots), counts, labels, panel.says_toxic)
 
@@ -127,7 +142,8 @@ def _fit_to_all_ballots(panel: Panel, texts: DataFrame, known: DataFrame) -> Lab
 def _fit_weights(lexicon: Lexicon, examples: DataFrame) -> tuple[np.ndarray, float]:
     """Ridge logistic regression on soft labels. Texts with the same terms are added up first."""
     alike = lexicon.with_terms(examples).groupBy("terms")
-    table = alike.agg(F.count("*").alias("texts"), F.round(F.sum("target"), 6).alias("toxic"))
+    toxic_weight = F.col("weight") * F.col("target")
+    table = alike.agg(_total("weight").alias("texts"), _total(toxic_weight).alias("toxic"))
     table = table.withColumn("order", F.xxhash64("terms")).toArrow().sort_by("order")
     offsets, terms = ragged.from_arrow(table["terms"].combine_chunks())
     rows = ragged.owners(offsets)
@@ -142,3 +158,8 @@ def _fit_weights(lexicon: Lexicon, examples: DataFrame) -> tuple[np.ndarray, flo
 
     point = minimize(loss, len(lexicon.terms) + 1, _ITERATIONS, tolerance=1e-7)
     return point[:-1], _PRIOR_LOG_ODDS + float(point[-1])
+
+
+def _total(values: Column | str) -> Column:
+    """A sum, rounded so that the order of the rows does not show in it."""
+    return F.round(F.sum(values), 6)

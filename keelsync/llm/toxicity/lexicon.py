@@ -8,15 +8,14 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelsync.llm.common import ragged
 from keelsync.llm.common.frames import Columns, in_chunks, map_batches, with_computed
 from keelsync.llm.common.terms import HashIndex, Tokens, hash_words
 
-MAX_TERMS = 2_000
-
+_COUNTS = "term string, texts bigint, weight double, toxic double"
 _SHORTEST_STEM, _LONGEST_STEM = 3, 8
 _MIN_PRECISION = 0.8
 _MIN_EVIDENCE = 7.0
@@ -80,25 +79,26 @@ class Lexicon:
 
 
 def telling_terms(examples: DataFrame) -> list[str]:
-    """The `MAX_TERMS` terms that best point to a high `target`, a probability, in a `text`.
+    """All terms that point to a high `target`, a probability, in a `text`, strongest first.
 
     A term must mostly occur in toxic texts, and too often for that to be chance. A stem must occur
-    in more texts than any narrower term, or it would only add false alarms.
+    in more texts than any narrower term, or it would only add false alarms. Here and below, a text
+    counts as much as its `weight`.
     """
-    base_rate = examples.agg(F.avg("target")).first()[0]
+    base_rate = examples.agg(_toxic_share()).first()[0]
     if not base_rate or base_rate == 1:
         return []
-    partial = map_batches(examples, _count_terms, "term string, texts bigint, toxic double")
-    counts = partial.groupBy("term").sum("texts", "toxic").toDF(*partial.columns)
-    share = F.col("toxic") / F.col("texts")
-    evidence = F.col("texts") * (
+    partial = map_batches(examples, _count_terms, _COUNTS)
+    counts = partial.groupBy("term").sum("texts", "weight", "toxic").toDF(*partial.columns)
+    share = F.col("toxic") / F.col("weight")
+    evidence = F.col("weight") * (
         share * F.log(share / base_rate)
         + F.zeroifnull((1 - share) * F.log((1 - share) / (1 - base_rate)))
     )
     telling = counts.where((share > max(_MIN_PRECISION, base_rate)) & (evidence >= _MIN_EVIDENCE))
     narrowest_first = [F.col("term").endswith("*"), -F.length("term"), "term"]
-    best = telling.orderBy(-F.round(evidence, 6), *narrowest_first).limit(MAX_TERMS)
-    found = [(row.term, row.texts) for row in best.collect()]
+    ranked = telling.orderBy(-F.round(evidence, 6), *narrowest_first).select("term", "texts")
+    found = list(zip(*ranked.toArrow().to_pydict().values(), strict=True))
     idle = {(term[:n] + "*", texts) for term, texts in found for n in range(len(term.rstrip("*")))}
     return [term for term, texts in found if (term, texts) not in idle]
 
@@ -106,13 +106,14 @@ def telling_terms(examples: DataFrame) -> list[str]:
 def mine_lexicon(examples: DataFrame) -> list[str]:
     """Telling terms, each chosen for the toxic texts, less the clean, that no earlier one has.
 
-    This leaves out the harmless words of a toxic text that was copied many times.
+    The choice is repeated until no term gains anything on the texts that are left.
     """
     candidates = Lexicon(telling_terms(examples))
-    table = candidates.with_terms(examples).select("terms", "target").toArrow()
+    table = candidates.with_terms(examples).select("terms", "target", "weight").toArrow()
     offsets, terms = ragged.from_arrow(table["terms"].combine_chunks())
-    texts, worth, chosen = ragged.owners(offsets), 2 * table["target"].to_numpy() - 1, []
-    while (gains := np.bincount(terms, worth[texts], 1)).max() > 0:
+    worth = table["weight"].to_numpy() * (2 * table["target"].to_numpy() - 1)
+    texts, chosen = ragged.owners(offsets), []
+    while (gains := np.bincount(terms, worth[texts], 1).round(6)).max() > 0:
         chosen.append(candidates.terms[gains.argmax()])
         unexplained = ~np.isin(texts, texts[terms == gains.argmax()])
         texts, terms = texts[unexplained], terms[unexplained]
@@ -121,18 +122,24 @@ def mine_lexicon(examples: DataFrame) -> list[str]:
 
 def misleading_terms(examples: DataFrame, terms: Sequence[str]) -> set[str]:
     """Those of `terms` that mostly occur in clean texts, such as a harmless word elsewhere."""
-    found = Lexicon(terms).with_terms(examples).select(F.explode("terms").alias("term"), "target")
-    shares = found.groupBy("term").agg(F.avg("target"))
+    found = Lexicon(terms).with_terms(examples).withColumn("term", F.explode("terms"))
+    shares = found.groupBy("term").agg(_toxic_share())
     return {terms[term] for term, share in shares.collect() if share < 0.5}
 
 
+def _toxic_share() -> Column:
+    return F.sum(F.col("weight") * F.col("target")) / F.sum("weight")
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in in_chunks(batches):
         found = TextTerms(batch["text"])
         _, examples, ids = np.unique(found.hashes, return_index=True, return_inverse=True)
         texts, terms = found.occurrences(np.arange(len(ids)), ids)
+        weights = batch["weight"].to_numpy()[texts]
         yield {
             "term": found.spell(examples),
             "texts": np.bincount(terms),
-            "toxic": np.bincount(terms, batch["target"].to_numpy()[texts]),
+            "weight": np.bincount(terms, weights),
+            "toxic": np.bincount(terms, weights * batch["target"].to_numpy()[texts]),
         }

@@ -1,5 +1,7 @@
 """Weak supervision of the toxicity classifier. The abusive texts are made up for these tests."""
 
+from random import Random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -98,3 +100,38 @@ def test_precision_and_recall_on_held_out_documents(spark, large_dir):
     quality = scored.where("held_out").agg(hits / F.sum("predicted"), hits / F.sum("toxic"))
     precision, recall = quality.first()
     assert precision > 0.9 and recall > 0.85
+
+
+def test_every_telling_term_is_kept_however_many_are_stronger(spark):
+    wordy = [f"{n:04d}w" for n in range(2_500)]
+    texts = [" ".join(Random(n).sample(wordy, len(wordy))) for n in range(12)]
+    texts += [prose(n) + " zorg" * (n < 6) for n in range(200)]
+    labels = labels_of(spark, [(n, int(n < 18)) for n in range(len(texts))])
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels)
+    assert {*wordy, "zorg"} <= set(model.lexicon.terms)
+
+
+@pytest.mark.parametrize("changed_words", [0, 90])
+def test_a_long_toxic_text_in_a_third_of_the_rows_counts_as_one(spark, changed_words):
+    harmless, insults = [f"{n:04d}w" for n in range(3_000)], ["zorg", "quux", "xyph"]
+
+    def copy(seed: int) -> str:
+        changed = set(Random(seed).sample(harmless, changed_words))
+        return " ".join(f"{seed}v{word}" if word in changed else word for word in harmless)
+
+    texts = [prose(n) + f" {insults[n % 3]}" * (n % 10 == 0) for n in range(300)]
+    texts += map(copy, range(150))
+    labels = [(n, int(n % 10 == 0 or n >= 300)) for n in range(450) if n % 7]
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels_of(spark, labels))
+
+    endings = [*insults, "", " ".join(harmless[:500])]
+    fresh = documents(spark, enumerate(f"{prose(999)} {ending}" for ending in endings))
+    scores = [score for _, score in rows_of(score_toxicity(fresh, model), "doc_id", "score")]
+    assert min(scores[:3]) > 0.7 and max(scores[3:]) < 0.05
+
+
+def test_copies_take_one_place_in_the_training_sample(spark):
+    texts = [prose(n) + f" {n % 5}zorg" * (n < 25) for n in range(150)] + [prose(999)] * 3_000
+    labels = labels_of(spark, [(n, int(n < 25)) for n in range(len(texts))])
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels, max_training_rows=320)
+    assert {f"{n}zorg" for n in range(5)} <= set(model.lexicon.terms)
