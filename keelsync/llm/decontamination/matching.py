@@ -10,6 +10,7 @@ import numpy as np
 from keelsync.llm.common.terms import Tokens
 from keelsync.llm.decontamination.latent import project
 from keelsync.llm.decontamination.passages import TfIdf
+from keelsync.llm.decontamination.phrases import Phrases
 
 _MAX_SCORES_AT_ONCE = 1 << 22
 _MAX_PASSAGES_AT_ONCE = 1 << 13
@@ -26,8 +27,9 @@ class Thresholds:
     the item's answer to `answer_overlap`, or at any overlap if it quotes `quote_words` in a row.
 
     Short or commonplace wording matches by chance in a large corpus. So the IDFs of the common
-    words must add up to `min_evidence`, unless the whole item is there word for word, and items of
-    under `min_words` words are not looked for.
+    words must add up to `min_evidence`, unless the whole item is there word for word. An item of
+    under `min_words` words needs both: it must be there word for word, and reach `min_evidence`
+    alone or together with a given answer that stands beside it.
     """
 
     min_cosine: float = 0.25
@@ -61,9 +63,10 @@ class ItemIndex:
         self._tf_idf, self._basis, self._thresholds = tf_idf, basis, thresholds
         tokens = Tokens(texts)
         self._words = _words_by_text(tokens)
+        self._given_answers = _words_by_text(Tokens(answers))
         self._answers = [
             answer if len(answer) else words[-max(_FEWEST_CLOSING_WORDS, len(words) // 5) :]
-            for words, answer in zip(self._words, _words_by_text(Tokens(answers)), strict=True)
+            for words, answer in zip(self._words, self._given_answers, strict=True)
         ]
         passages = tf_idf.shape.cut(tokens)
         lengths = np.diff(tokens.offsets)[passages.owners]
@@ -77,6 +80,16 @@ class ItemIndex:
         fill = np.sqrt(np.minimum(lengths[wanted] / tf_idf.shape.words, 1))
         self._probes = (vectors / (kept_share * fill)[:, None]).T.astype(np.float32)
 
+        # A few words hardly move a passage's vector, so the shortest items are looked up exactly.
+        self._short_items = Phrases(
+            {
+                item: words
+                for item, words in enumerate(self._words)
+                if 0 < len(words) < thresholds.min_words
+                and self._evidence(item, 1.0) >= thresholds.min_evidence
+            }
+        )
+
     def leaks(self, tokens: Tokens) -> list[Leak]:
         """The best verified match of each text with each item."""
         words, best = _words_by_text(tokens), {}
@@ -87,6 +100,9 @@ class ItemIndex:
             nearby = words[text][max(start - slack, 0) : max(start + reach, 0)]
             if verdict := self._verify(item, nearby):
                 best[text, item] = max((*verdict, cosine), best.get((text, item), ()))
+        for text, item, start in self._short_items.find(tokens):
+            if verdict := self._verify_short(item, words[text], start):
+                best[text, item] = max((*verdict, 1.0), best.get((text, item), ()))
         return [
             Leak(text, item, cosine, overlap, answer_found)
             for (text, item), (overlap, answer_found, cosine) in best.items()
@@ -131,6 +147,21 @@ class ItemIndex:
         is_leak = is_quoted or answer_found or overlap >= limits.copy_overlap
         return (overlap, answer_found) if is_leak else None
 
+    def _verify_short(self, item: int, text: np.ndarray, start: int) -> tuple[float, bool] | None:
+        """Judge a copy of a short item. Its own words do not count again as its answer."""
+        limits, answer = self._thresholds, self._given_answers[item]
+        end, reach = start + len(self._words[item]), self._tf_idf.shape.words + len(answer)
+        beside = np.concatenate([text[max(start - reach, 0) : start], text[end : end + reach]])
+        share = self._overlap(answer, beside, limits.answer_overlap) if len(answer) else 1.0
+        answer_found = share >= limits.answer_overlap
+        is_leak = self._evidence(item, share * answer_found) >= limits.min_evidence
+        return (1.0, answer_found) if is_leak else None
+
+    def _evidence(self, item: int, answer_share: float) -> float:
+        """The total IDF of a whole item and of a share of its given answer."""
+        answer = self._weights(self._given_answers[item]).sum()
+        return self._weights(self._words[item]).sum() + answer_share * answer
+
     def _overlap(self, wanted: np.ndarray, nearby: np.ndarray, needed: float) -> float:
         """The weighted share of `wanted` found in order, or 0 if it cannot reach `needed`."""
         shares = self._weights(wanted)
