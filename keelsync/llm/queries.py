@@ -53,7 +53,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         places = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(places, ",")
 
-    return find_secrets(use_all_cores(documents), tagger).select(
+    return find_secrets(use_all_cores(documents), tagger, whole_matches=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),

@@ -26,12 +26,16 @@ class Span(NamedTuple):
     end: int
 
 
-def pattern_spans(texts: pa.Array) -> list[list[Span]]:
-    """For each text, its matches by start and then by kind. Different kinds may overlap."""
+def pattern_spans(texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
+    """For each text, its matches by start and then by kind. Different kinds may overlap.
+
+    An assignment's span is its value or, with `whole_matches`, starts at its name.
+    """
     found: list[list[Span]] = [[] for _ in range(len(texts))]
     for kind, (pattern, group, fewest) in PATTERNS.items():
+        shown = 0 if whole_matches else group
         # RE2 rules most texts out much faster, but cannot say where its matches are.
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
             matches = re.finditer(pattern, texts[row].as_py(), re.ASCII)
-            found[row] += [Span(kind, *m.span(group)) for m in matches if len(m[group]) >= fewest]
+            found[row] += [Span(kind, *m.span(shown)) for m in matches if len(m[group]) >= fewest]
     return [sorted(spans, key=lambda span: span.start) for spans in found]

@@ -40,16 +40,18 @@ def fit_secret_tagger(examples: DataFrame, max_windows: int = MAX_TRAINING_WINDO
     return fit_chain_crf(features.reshape(-1, _WINDOW, FEATURES_PER_TOKEN), tags, FEATURE_COUNT)
 
 
-def find_secrets(documents: DataFrame, tagger: ChainCrf) -> DataFrame:
+def find_secrets(documents: DataFrame, tagger: ChainCrf, whole_matches: bool = False) -> DataFrame:
     """Add `secrets`, the `kind`, `start` and `end` of each one, in order of start and then kind.
 
     Every match of `patterns.PATTERNS` is there under its kind. What the tagger finds beyond them
     has the kind `TAGGED`. Places are in code points, with the end excluded. A null or empty text
     has none. Each row is scanned whole and by itself, repeated or not, and nothing is shuffled.
+    An assignment's span is its value or, with `whole_matches`, starts at its name.
     """
 
     def scan(texts: pa.Array) -> Columns:
-        found = zip(pattern_spans(texts), tagged_spans(tokenize(texts), tagger), strict=True)
+        matches = pattern_spans(texts, whole_matches)
+        found = zip(matches, tagged_spans(tokenize(texts), tagger), strict=True)
         return {"secrets": [_combined(matched, tagged) for matched, tagged in found]}
 
     return with_computed(documents, scan, f"secrets {SPANS_TYPE}", text_of())

@@ -1,11 +1,13 @@
 """Secret scans. Every credential here is made up and opens nothing."""
 
+from hashlib import sha256
 from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from keelsync.llm.queries import secret_scan
 from keelsync.llm.secret_scan.crf import OUTSIDE, TAGS, ChainCrf, forward_backward, viterbi
 from keelsync.llm.secret_scan.examples import training_examples
 from keelsync.llm.secret_scan.features import FEATURE_COUNT, feature_columns, tokenize
@@ -17,6 +19,7 @@ from tests.llm.corpus import (
     keeps_clashing_columns,
     prose,
     with_clashing_columns,
+    write_corpus,
 )
 
 HEX = "0123456789abcdef01234567"
@@ -116,3 +119,12 @@ def test_whole_texts_are_scanned_and_pattern_matches_stay_as_they_are(spark, tag
     expected = [("assign", 7, 31), ("hex", 7, 31), ("tagged", 36, 72)]
     assert places == [[]] * len(ODD_TEXTS) + [expected] * 2
     assert keeps_clashing_columns(found)
+
+
+def test_the_listing_and_its_digest_cover_an_assignment_from_its_name(spark, tmp_path):
+    text = f"🙂 Token = '{HEX}' passwd=short api_key:AKIA{'7' * 16}"
+    corpus = write_corpus(spark, tmp_path, {"documents": [(1, text, None, None, None)]})
+    (row,) = secret_scan(spark, corpus).collect()
+    matches = ["assign:2:35", "hex:11:35", "assign:50:78", "access:58:78"]
+    assert [span for span in row.spans.split(",") if not span.startswith("tagged")] == matches
+    assert row[1:5] == (2, 1, 1, sha256(",".join(matches).encode()).hexdigest())
