@@ -4,37 +4,53 @@ This is the subspace iteration of Halko, Martinsson and Tropp (2011). The passag
 the executors. They compute A'A times a thin basis, whose size depends on the settings alone.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from keelsync.llm.common import ragged
 from keelsync.llm.common.frames import Columns, map_batches, map_groups
 
 ROW_SCHEMA = "features array<int>, weights array<float>"
 
+# Turns the batches of a partition into blocks of sparse rows, as their features and weights.
+SparseRows = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]
+
 _BAND_SCHEMA = "band int, entries binary"
 _BANDS = 16
 _OVERSAMPLING = 8
 _ROWS_IN_CACHE = 16
+_ROWS_PER_BLOCK = 8
 _NEGLIGIBLE = 1e-6
 
 
+def _stored_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        features, weights = (batch[name].flatten().to_numpy() for name in ("features", "weights"))
+        yield features.reshape(len(batch), -1), weights.reshape(len(batch), -1)
+
+
 def right_singular_vectors(
-    matrix: DataFrame, columns: int, rank: int, power_iterations: int = 1, seed: int = 0
+    matrix: DataFrame,
+    columns: int,
+    rank: int,
+    power_iterations: int = 1,
+    seed: int = 0,
+    sparse_rows: SparseRows = _stored_rows,
 ) -> np.ndarray:
     """The leading `rank` right singular vectors, or fewer if the matrix has a lower rank.
 
-    `matrix` holds sparse rows of equal length in `ROW_SCHEMA`. It is read once for a sketch with
-    random signs and once per power iteration. Bases and sums travel in 16 bits per entry.
+    `matrix` holds sparse rows of equal length in `ROW_SCHEMA`, or whatever `sparse_rows` makes
+    them from. It is read once for a sketch with random signs and once per power iteration. Bases
+    and sums travel in 16 bits per entry, one sum from each partition.
     """
     shape = (columns, rank + _OVERSAMPLING)
     basis = 2 * np.random.default_rng(seed).integers(0, 2, shape, np.int8) - 1
     for _ in range(1 + power_iterations):
         if basis.size:
-            basis = _principal_directions(_gram_times(matrix, basis), basis.shape[1])
+            basis = _principal_directions(_gram_times(matrix, sparse_rows, basis), basis.shape[1])
     return np.ascontiguousarray(basis[:, :rank])
 
 
@@ -47,19 +63,15 @@ def project(features: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.
     return result[:, 0]
 
 
-def _gram_times(matrix: DataFrame, basis: np.ndarray) -> list[bytes]:
+def _gram_times(matrix: DataFrame, sparse_rows: SparseRows, basis: np.ndarray) -> list[bytes]:
     """A'A times the basis, as packed bands of rows. A shuffle adds up the tasks' partial sums."""
     shared = matrix.sparkSession.sparkContext.broadcast(basis)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         dense, total = shared.value.astype(np.float32), None
-        for batch in batches:
-            features, weights = (
-                batch[name].flatten().to_numpy().reshape(len(batch), -1)
-                for name in ("features", "weights")
-            )
+        for features, weights in sparse_rows(batches):
             total = np.zeros_like(dense) if total is None else total
-            _add_transposed(total, features, weights, project(features, weights, dense))
+            _add_gram_times(total, features, weights, dense)
         if total is not None:
             for band, entries in enumerate(np.array_split(total, _BANDS)):
                 yield {"band": [band], "entries": [_pack(entries)]}
@@ -71,16 +83,27 @@ def _gram_times(matrix: DataFrame, basis: np.ndarray) -> list[bytes]:
     return [sums.get(band) or _pack(np.zeros_like(rows)) for band, rows in bands]
 
 
-def _add_transposed(
-    total: np.ndarray, features: np.ndarray, weights: np.ndarray, dense: np.ndarray
+def _add_gram_times(
+    total: np.ndarray, features: np.ndarray, weights: np.ndarray, basis: np.ndarray
 ) -> None:
-    """Add the transpose of the sparse rows times `dense`, one column of theirs at a time."""
-    order = np.argsort(features, axis=None)
-    rows, entries = order // features.shape[1], weights.ravel()[order]
-    used, counts = np.unique(features, return_counts=True)
-    offsets = ragged.offsets_of(counts).tolist()
-    for column, start, end in zip(used.tolist(), offsets, offsets[1:], strict=False):
-        total[column] += entries[start:end] @ dense.take(rows[start:end], axis=0)
+    """Add A'A times the basis for some sparse rows A.
+
+    Neighbouring passages share most of their words, so a few rows at a time are multiplied as one
+    dense block over the columns that they use.
+    """
+    block_of, row_in_block = np.divmod(np.arange(len(features))[:, None], _ROWS_PER_BLOCK)
+    used, slots = np.unique((block_of * len(basis) + features).ravel(), return_inverse=True)
+    cells = slots.reshape(features.shape) * _ROWS_PER_BLOCK + row_in_block
+    transposed = np.zeros((len(used), _ROWS_PER_BLOCK), np.float32)
+    np.add.at(transposed.ravel(), cells.ravel(), weights.astype(np.float32).ravel())
+
+    blocks, columns = np.divmod(used, len(basis))
+    cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(used)]
+    for start, end in pairwise(cuts):
+        block, at = transposed[start:end], columns[start:end]
+        sums = block @ (block.T @ basis.take(at, axis=0))
+        sums += total.take(at, axis=0)
+        total[at] = sums
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Columns:

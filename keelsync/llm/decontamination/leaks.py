@@ -1,7 +1,7 @@
 """Benchmark decontamination by latent semantic retrieval.
 
 Every passage of the corpus is projected into a latent space and compared with the benchmark's
-passages by cosine. The few candidates are then verified word by word. No text is shuffled.
+passages by cosine. The few candidates are then verified word by word. The search shuffles no text.
 """
 
 import math
@@ -14,33 +14,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelsync.llm.common import ragged
 from keelsync.llm.common.frames import Columns, in_chunks, map_batches, row_key, spare_name, text_of
 from keelsync.llm.common.terms import Tokens
-from keelsync.llm.decontamination.latent import ROW_SCHEMA, right_singular_vectors
+from keelsync.llm.decontamination.latent import right_singular_vectors
 from keelsync.llm.decontamination.matching import ItemIndex, Leak, Thresholds
 from keelsync.llm.decontamination.passages import PassageShape, TfIdf, fit_tf_idf
 from keelsync.session import materialize, use_all_cores
 
-_PASSAGES_PER_TASK = 20_000
-_DRAWS = 1 << 52
+# Each task of the fit emits a sum as large as the basis. There is one task per core, unless that
+# would make tasks smaller or larger than this.
+_MIN_TASK_PASSAGES = 20_000
+_MAX_TASK_PASSAGES = 1_000_000
 
 
 @dataclass(frozen=True)
 class LeakSearch:
     """The settings of a search.
 
-    Word weights come from all passages, and all passages are searched. Only the latent space, of
-    `rank` dimensions, is fitted on a sample: about `fit_passages` passages of the corpus, and the
-    benchmark's, which weigh as much in total so that the space covers their words. The benchmark
-    is taken in blocks of about `block_bytes`, each with its own space and pass over the corpus.
+    Word weights and the latent space, of `rank` dimensions, come from all passages, and all
+    passages are searched. In that space copies of a text count once, and the benchmark weighs as
+    much as the corpus so that its words are covered. The benchmark is taken in blocks of about
+    `block_bytes`, each with its own space and passes over the corpus.
     """
 
     shape: PassageShape = PassageShape()
     thresholds: Thresholds = Thresholds()
     rank: int = 256
     power_iterations: int = 1
-    fit_passages: int = 50_000
     block_bytes: int = 1 << 20
 
 
@@ -89,10 +89,7 @@ def drop_leaks(
 def _leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     texts = use_all_cores(documents.select(row_key(), text_of()))
     tf_idf = fit_tf_idf(texts, search.shape)
-
-    share = min(1.0, search.fit_passages / max(tf_idf.passages, 1))
-    drawn = texts.where(F.pmod("row_key.text_hash", F.lit(_DRAWS)) < share * _DRAWS)
-    sample = materialize(drawn.select("text").distinct())
+    corpus = _scaled_for_copies(texts)
 
     answer = text_of("answer") if "answer" in benchmark.columns else F.lit("").alias("answer")
     items = benchmark.select("item_id", text_of(), answer).distinct()
@@ -101,18 +98,26 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Da
     found = []
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == number)
-        found.append(_search_block(texts, block, sample, tf_idf, search))
+        found.append(_search_block(texts, block, corpus, tf_idf, search))
     return reduce(DataFrame.unionByName, found).groupBy("row_key", "item_id").agg(
         *(F.max(name).alias(name) for name in ("cosine", "overlap", "answer_found"))
     )
 
 
+def _scaled_for_copies(texts: DataFrame) -> DataFrame:
+    """Every `text`, with the `scale` at which its copies add up to one text in a Gram matrix."""
+    hashed = texts.select("row_key.text_hash", "text")
+    copied = materialize(hashed.groupBy("text_hash").count().where(F.col("count") > 1))
+    scale = F.coalesce(1 / F.sqrt("count"), F.lit(1.0))
+    return hashed.join(copied, "text_hash", "left").select("text", scale.alias("scale"))
+
+
 def _search_block(
-    texts: DataFrame, block: DataFrame, sample: DataFrame, tf_idf: TfIdf, search: LeakSearch
+    texts: DataFrame, block: DataFrame, corpus: DataFrame, tf_idf: TfIdf, search: LeakSearch
 ) -> DataFrame:
     items = block.toArrow().sort_by("text").to_pydict()
     item_passages = len(search.shape.cut(Tokens(items["text"])).owners)
-    basis = _latent_basis(sample, block, item_passages, tf_idf, search)
+    basis = _latent_basis(corpus, block, item_passages, tf_idf, search)
     index = ItemIndex(items["text"], items["answer"], tf_idf, basis, search.thresholds)
     shared = texts.sparkSession.sparkContext.broadcast((index, items["item_id"]))
 
@@ -137,22 +142,24 @@ def _search_block(
 
 
 def _latent_basis(
-    sample: DataFrame, block: DataFrame, item_passages: int, tf_idf: TfIdf, search: LeakSearch
+    corpus: DataFrame, block: DataFrame, item_passages: int, tf_idf: TfIdf, search: LeakSearch
 ) -> np.ndarray:
-    corpus_passages = min(tf_idf.passages, search.fit_passages)
-    item_scale = math.sqrt(max(corpus_passages / max(item_passages, 1), 1.0))
-    texts = sample.withColumn("scale", F.lit(1.0)).union(block.select("text", F.lit(item_scale)))
+    """The passage matrix is larger than the texts, so each pass builds it anew from them."""
+    item_scale = math.sqrt(max(tf_idf.passages / max(item_passages, 1), 1.0))
+    texts = corpus.union(block.select("text", F.lit(item_scale)))
 
-    def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in in_chunks(batches):
             owners, _, features = tf_idf.shape.cut(Tokens(batch["text"]))
-            weights = tf_idf.weigh(features) * batch["scale"].to_numpy()[owners, None]
-            offsets = np.arange(len(features) + 1) * tf_idf.shape.words
-            yield {
-                "features": ragged.to_arrow(offsets, features.ravel()),
-                "weights": ragged.to_arrow(offsets, weights.astype(np.float32).ravel()),
-            }
-
-    tasks = 1 + (corpus_passages + item_passages) // _PASSAGES_PER_TASK
-    matrix = materialize(map_batches(texts.repartition(tasks), vectorize, ROW_SCHEMA))
-    return right_singular_vectors(matrix, len(tf_idf.idf), search.rank, search.power_iterations)
+            yield features, tf_idf.weigh(features) * batch["scale"].to_numpy()[owners, None]
+
+    passages = tf_idf.passages + item_passages
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, 1 + passages // _MIN_TASK_PASSAGES), 1 + passages // _MAX_TASK_PASSAGES)
+    return right_singular_vectors(
+        texts.coalesce(tasks),
+        len(tf_idf.idf),
+        search.rank,
+        search.power_iterations,
+        sparse_rows=vectorize,
+    )

@@ -8,7 +8,7 @@ import pytest
 from keelsync.llm.common.terms import Tokens
 from keelsync.llm.decontamination.latent import ROW_SCHEMA, right_singular_vectors
 from keelsync.llm.decontamination.leaks import LeakSearch, drop_leaks, find_leaks, flag_leaks
-from keelsync.llm.decontamination.matching import Thresholds, common_subsequence_weight
+from keelsync.llm.decontamination.matching import ItemIndex, Thresholds, common_subsequence_weight
 from keelsync.llm.decontamination.passages import PassageShape, fit_tf_idf
 from keelsync.llm.decontamination.phrases import Phrases
 from keelsync.session import local_frame
@@ -155,3 +155,22 @@ def test_phrases_are_found_at_every_place_but_not_across_texts():
     found = phrases.find(Tokens(["A b, a b a", "b", ""]))
     assert sorted(found) == [(0, 7, 0), (0, 7, 2), (0, 8, 1), (0, 8, 3), (1, 8, 0)]
     assert not list(phrases.find(Tokens([""])))
+
+
+def words_outside_the_latent_space(spark, monkeypatch, operator) -> list[str]:
+    """Run `operator` on 120,000 passages, in 24 texts that each repeat a word of their own."""
+    shape, words, bases = PassageShape(words=4, features=4_096), WORDS[:24], []
+
+    def index(texts, answers, tf_idf, basis, thresholds):
+        bases.append(basis)
+        return ItemIndex(texts, answers, tf_idf, basis, thresholds)
+
+    monkeypatch.setattr("keelsync.llm.decontamination.leaks.ItemIndex", index)
+    rows = documents(spark, enumerate(f"{word} " * 10_002 for word in words))
+    operator(rows, benchmark(spark, [" ".join(WORDS[-8:])]), LeakSearch(shape, rank=32))
+    vectors = bases[0][shape.features_of(Tokens(words).hashes)].astype(np.float64)
+    return [word for word, size in zip(words, (vectors**2).sum(axis=1), strict=True) if size < 0.99]
+
+
+def test_every_text_of_a_large_corpus_shapes_the_latent_space(spark, monkeypatch):
+    assert words_outside_the_latent_space(spark, monkeypatch, flag_leaks) == []
