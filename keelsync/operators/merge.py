@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from keelsync.functions.predicates import any_of
 from keelsync.layout import Layout
+from keelsync.operators.joins import having_keys
+from keelsync.session import fits_broadcast
 
 ACTION = "_action"
 DELETED = "is_deleted"
@@ -80,7 +82,11 @@ def upsert(
     if DELETED in target.columns and DELETED not in changes.columns:
         changes = changes.withColumn(DELETED, F.lit(False))
         update = None if update is None else [*update, DELETED]
-    unknown = changes.join(target.select(key).distinct(), key, "left_anti")
+    stored_keys = target.select(key)
+    if not fits_broadcast(stored_keys):
+        # Only the keys that match are then grouped and sorted, however large the target is.
+        stored_keys = having_keys(stored_keys, changes, key)
+    unknown = changes.join(stored_keys.distinct(), key, "left_anti")
     resolve = partial(_resolve, target, changes, update, only_if)
     known = resolve(paired(target, changes, key, "left"))
     return known.union(resolve(paired(target.limit(0), unknown, key, "right")))

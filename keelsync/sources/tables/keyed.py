@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keelsync.layout import Layout
 from keelsync.operators import merge
+from keelsync.operators.joins import having_keys
 from keelsync.operators.quality import GateReport, enforce_gate
 from keelsync.session import fits_broadcast
 from keelsync.sources.folders import Folder
@@ -81,7 +82,7 @@ class KeyedTable(VersionedTable):
         return self._read(state, state.parts).select(self.key, file, size)
 
     def _files_with(self, state: TableState, keys: DataFrame) -> set[str]:
-        found = self._keys_by_file(state).join(keys.select(self.key), self.key, "left_semi")
+        found = having_keys(self._keys_by_file(state), keys, self.key)
         return {file for (file,) in found.select("_file").distinct().collect()}
 
     def _rows_in(self, state: TableState, files: set[str]) -> DataFrame:

@@ -7,11 +7,13 @@ from contextlib import redirect_stdout
 import pytest
 
 from keelsync.layout import EVENTS
+from keelsync.operators import merge
 from keelsync.plans.catalog import all_plans
 from keelsync.session import CHECKPOINT_SETTING, materialize, session_with
 from keelsync.sources.folders import Folder
 from keelsync.sources.tables import KeyedTable
 from tests.building import FIVE_EVENTS, event, events
+from tests.comparing import rows_of
 
 
 def explained(frame) -> str:
@@ -112,3 +114,11 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp
     session.conf.set(CHECKPOINT_SETTING, str(tmp_path))
     files = materialize(session.range(3)).inputFiles()
     assert files and all(str(tmp_path) in file for file in files)
+
+
+def test_a_merge_into_a_large_table_groups_only_the_keys_that_match(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    merged = merge.upsert(session.range(10_000), session.range(9_990, 10_005), "id")
+    assert re.search(r"HashAggregate \(\d+\)\n.*ShuffledHashJoin LeftSemi", explained(merged))
+    actions = rows_of(merged.groupBy(merge.ACTION).count())
+    assert actions == [("inserted", 5), ("kept", 9_990), ("updated", 10)]
