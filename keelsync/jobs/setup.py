@@ -10,17 +10,25 @@ from keelsync.operators.extract import in_cursor_order
 from keelsync.operators.quality import enforce_constraints
 from keelsync.operators.stacking import stack
 from keelsync.session import local_frame, materialize
+from keelsync.sources.staging import Hold
 
 
 def seed(
-    table: Destination, layout: Layout, seeds: DataFrame, overwrite: Sequence[str] | None = None
+    table: Destination,
+    layout: Layout,
+    seeds: DataFrame,
+    overwrite: Sequence[str] | None = None,
+    hold: Hold = materialize,
 ) -> None:
     """Create any kind of table, with its namespace, if it is absent, and upsert `seeds` by key.
 
     Known keys take the `overwrite` columns, by default all that the seeds have. Seeds may lack the
     optional columns of `layout`. They are refused whole if they break one of its constraints.
+
+    Seeds are read more than once, from a copy made by `hold`. Pass `unheld` for a plain scan of
+    files that do not change.
     """
-    given = materialize(seeds.select(*(name for name in layout.columns if name in seeds.columns)))
+    given = hold(seeds.select(*(name for name in layout.columns if name in seeds.columns)))
     typed = local_frame(seeds.sparkSession, [], layout.schema)
     whole = typed.unionByName(given, allowMissingColumns=True)
     enforce_constraints(whole, layout)
@@ -33,11 +41,14 @@ def set_up(job: SyncJob) -> bool:
     return job.destination.create_if_absent(local_frame(job.state.spark, [], job.layout.schema))
 
 
-def read_back(job: SyncJob) -> DataFrame:
-    """Both tables in cursor order, by `side` and `row_no`, with the saved cursor on every row."""
+def read_back(job: SyncJob, hold: Hold = materialize) -> DataFrame:
+    """Both tables in cursor order, by `side` and `row_no`, with the saved cursor on every row.
+
+    Numbering reads the rows more than once, from a copy made by `hold`. Pass `unheld` where a read
+    of either table keeps the state that it opened, as that of a `RepointedTable` does.
+    """
     sides = {"source": job.source.read(), "destination": job.destination.read()}
-    # Numbering reads its rows more than once, and these tables may be changing.
-    rows = materialize(stack(sides, "side"))
+    rows = hold(stack(sides, "side"))
     watermark, key = job.saved_cursor().literals(job.layout)
     return in_cursor_order(rows, job.layout, group_by=("side",)).select(
         "side",

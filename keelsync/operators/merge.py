@@ -82,13 +82,16 @@ def upsert(
     if DELETED in target.columns and DELETED not in changes.columns:
         changes = changes.withColumn(DELETED, F.lit(False))
         update = None if update is None else [*update, DELETED]
-    stored_keys = target.select(key)
+    stored_keys, matching = target.select(key), changes
     if not fits_broadcast(stored_keys):
         # Only the keys that match are then grouped and sorted, however large the target is.
         stored_keys = having_keys(stored_keys, changes, key)
+    elif not fits_broadcast(changes):
+        # A left join cannot broadcast its left side, and would shuffle the new keys' rows too.
+        matching = having_keys(changes, stored_keys.distinct(), key)
     unknown = changes.join(stored_keys.distinct(), key, "left_anti")
     resolve = partial(_resolve, target, changes, update, only_if)
-    known = resolve(paired(target, changes, key, "left"))
+    known = resolve(paired(target, matching, key, "left"))
     return known.union(resolve(paired(target.limit(0), unknown, key, "right")))
 
 

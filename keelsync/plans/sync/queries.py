@@ -31,6 +31,7 @@ from keelsync.sources.dataset import table_path
 from keelsync.sources.embedded import embedded_database
 from keelsync.sources.frames import FrameSource
 from keelsync.sources.jdbc import DatabaseTable
+from keelsync.sources.staging import unheld
 from keelsync.sources.tables import AppendTable, KeyedTable, SnapshotTable, WatermarkDatedTable
 
 # The tables that `sync_many_tables` copies, each with its key and its watermark.
@@ -291,14 +292,15 @@ def provision_and_verify_job(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = latest_per_key(feed.where(is_complete(EVENTS)), [EVENTS.key], ["delivery_id"])
     layout = Layout.like(events.schema, EVENTS.key, EVENTS.watermark)
 
-    seed(source, layout, events)
+    seed(source, layout, events, hold=unheld)
     set_up(job)
     job.run()
     seed(source, layout, newest, overwrite=EVENTS.value_columns)
     set_up(job)
     list(replace(job, batch_size=None).run_until_caught_up())
 
-    listing = read_back(job)
+    # The tables' files are never changed, and they outlive their entries in the catalog.
+    listing = read_back(job, hold=unheld)
     for table in (source, destination):
         spark.sql("DROP NAMESPACE IDENTIFIER(?) CASCADE", [table.name.removesuffix(".events")])
     return listing
