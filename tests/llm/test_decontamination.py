@@ -174,3 +174,7 @@ def words_outside_the_latent_space(spark, monkeypatch, operator) -> list[str]:
 
 def test_every_text_of_a_large_corpus_shapes_the_latent_space(spark, monkeypatch):
     assert words_outside_the_latent_space(spark, monkeypatch, flag_leaks) == []
+
+
+def test_leaks_are_dropped_by_a_latent_space_of_every_text(spark, monkeypatch):
+    assert words_outside_the_latent_space(spark, monkeypatch, drop_leaks) == []
