@@ -21,6 +21,7 @@ SparseRows = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.
 _BAND_SCHEMA = "band int, entries binary"
 _BANDS = 16
 _OVERSAMPLING = 8
+_ROWS_AT_ONCE = 4096
 _ROWS_IN_CACHE = 16
 _ROWS_PER_BLOCK = 8
 _NEGLIGIBLE = 1e-6
@@ -57,9 +58,10 @@ def right_singular_vectors(
 def project(features: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """Sparse rows times a dense basis."""
     result = np.empty((len(features), 1, basis.shape[1]), np.float32)
+    features, weights = features.astype(np.intp, copy=False), weights[:, None, :]
     for start in range(0, len(features), _ROWS_IN_CACHE):
         rows = slice(start, start + _ROWS_IN_CACHE)
-        np.matmul(weights[rows, None, :], basis.take(features[rows], axis=0), out=result[rows])
+        np.matmul(weights[rows], basis.take(features[rows], axis=0), out=result[rows])
     return result[:, 0]
 
 
@@ -86,24 +88,47 @@ def _gram_times(matrix: DataFrame, sparse_rows: SparseRows, basis: np.ndarray) -
 def _add_gram_times(
     total: np.ndarray, features: np.ndarray, weights: np.ndarray, basis: np.ndarray
 ) -> None:
-    """Add A'A times the basis for some sparse rows A.
-
-    Neighbouring passages share most of their words, so a few rows at a time are multiplied as one
-    dense block over the columns that they use.
+    """Add A'A times the basis for some sparse rows A."""
+    features, weights = features.astype(np.intp), weights.astype(np.float32)
+    # Rows are written back faster as single values than through an index on two axes.
+    whole_row = np.dtype((np.void, total[0].nbytes))
+    total_rows = total.view(whole_row)
+    for start in range(0, len(features), _ROWS_AT_ONCE):
+        rows = slice(start, start + _ROWS_AT_ONCE)
+        projected = project(features[rows], weights[rows], basis)
+        for number, (at, block) in enumerate(_transposed_blocks(features[rows], weights[rows])):
+            sums = block @ projected[number * _ROWS_PER_BLOCK : (number + 1) * _ROWS_PER_BLOCK]
+            sums += total.take(at, axis=0)
+            total_rows.put(at, sums.view(whole_row))
+
+
+def _transposed_blocks(
+    features: np.ndarray, weights: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a few sparse rows at a time, the columns that they use and their dense transpose there.
+
+    Neighbouring passages share most of their words, so a block has far fewer columns than entries.
     """
-    block_of, row_in_block = np.divmod(np.arange(len(features))[:, None], _ROWS_PER_BLOCK)
-    used, slots = np.unique((block_of * len(basis) + features).ravel(), return_inverse=True)
-    cells = slots.reshape(features.shape) * _ROWS_PER_BLOCK + row_in_block
+    count, length = features.shape
+    size = _ROWS_PER_BLOCK * length
+    bits = size.bit_length()
+    padding = ((0, -count % _ROWS_PER_BLOCK), (0, 0))
+
+    # With each entry's place in the low bits, a plain sort does the work of a much slower argsort.
+    keys = np.pad(features, padding, "edge").reshape(-1, size).astype(np.int64) << bits
+    keys |= np.arange(size)
+    keys.sort(axis=1)
+    columns, places = keys >> bits, keys & ((1 << bits) - 1)
+    is_first = np.ones(keys.shape, bool)
+    np.not_equal(columns[:, 1:], columns[:, :-1], out=is_first[:, 1:])
+    used, slots = columns.take(np.flatnonzero(is_first)), np.cumsum(is_first) - 1
+
+    entries = np.pad(weights, padding).take(places + np.arange(0, keys.size, size)[:, None])
+    cells = slots * _ROWS_PER_BLOCK + places.ravel() // length
     transposed = np.zeros((len(used), _ROWS_PER_BLOCK), np.float32)
-    np.add.at(transposed.ravel(), cells.ravel(), weights.astype(np.float32).ravel())
-
-    blocks, columns = np.divmod(used, len(basis))
-    cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(used)]
-    for start, end in pairwise(cuts):
-        block, at = transposed[start:end], columns[start:end]
-        sums = block @ (block.T @ basis.take(at, axis=0))
-        sums += total.take(at, axis=0)
-        total[at] = sums
+    np.add.at(transposed.ravel(), cells, entries.ravel())
+    for number, (start, end) in enumerate(pairwise([*slots[::size].tolist(), len(used)])):
+        yield used[start:end], transposed[start:end, : count - number * _ROWS_PER_BLOCK]
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Columns:

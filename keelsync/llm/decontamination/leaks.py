@@ -18,8 +18,8 @@ from keelsync.llm.common.frames import Columns, in_chunks, map_batches, row_key,
 from keelsync.llm.common.terms import Tokens
 from keelsync.llm.decontamination.latent import right_singular_vectors
 from keelsync.llm.decontamination.matching import ItemIndex, Leak, Thresholds
-from keelsync.llm.decontamination.passages import PassageShape, TfIdf, fit_tf_idf
-from keelsync.session import materialize, use_all_cores
+from keelsync.llm.decontamination.passages import PassageShape, TfIdf, fit_tf_idf, pack_words
+from keelsync.session import local_frame, materialize, use_all_cores
 
 # Each task of the fit emits a sum as large as the basis. There is one task per core, unless that
 # would make tasks smaller or larger than this.
@@ -88,8 +88,9 @@ def drop_leaks(
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     texts = use_all_cores(documents.select(row_key(), text_of()))
-    tf_idf = fit_tf_idf(texts, search.shape)
-    corpus = _scaled_for_copies(texts)
+    words = materialize(pack_words(texts.select("row_key.text_hash", "text"), search.shape))
+    tf_idf = fit_tf_idf(words, search.shape, packed=True)
+    corpus = _scaled_for_copies(words)
 
     answer = text_of("answer") if "answer" in benchmark.columns else F.lit("").alias("answer")
     items = benchmark.select("item_id", text_of(), answer).distinct()
@@ -104,20 +105,18 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Da
     )
 
 
-def _scaled_for_copies(texts: DataFrame) -> DataFrame:
-    """Every `text`, with the `scale` at which its copies add up to one text in a Gram matrix."""
-    hashed = texts.select("row_key.text_hash", "text")
-    copied = materialize(hashed.groupBy("text_hash").count().where(F.col("count") > 1))
+def _scaled_for_copies(words: DataFrame) -> DataFrame:
+    """Every text's `words`, with the `scale` at which its copies add up to one in a Gram matrix."""
+    copied = materialize(words.groupBy("text_hash").count().where(F.col("count") > 1))
     scale = F.coalesce(1 / F.sqrt("count"), F.lit(1.0))
-    return hashed.join(copied, "text_hash", "left").select("text", scale.alias("scale"))
+    return words.join(copied, "text_hash", "left").select("words", scale.alias("scale"))
 
 
 def _search_block(
     texts: DataFrame, block: DataFrame, corpus: DataFrame, tf_idf: TfIdf, search: LeakSearch
 ) -> DataFrame:
     items = block.toArrow().sort_by("text").to_pydict()
-    item_passages = len(search.shape.cut(Tokens(items["text"])).owners)
-    basis = _latent_basis(corpus, block, item_passages, tf_idf, search)
+    basis = _latent_basis(corpus, Tokens(items["text"]), tf_idf, search)
     index = ItemIndex(items["text"], items["answer"], tf_idf, basis, search.thresholds)
     shared = texts.sparkSession.sparkContext.broadcast((index, items["item_id"]))
 
@@ -142,15 +141,17 @@ def _search_block(
 
 
 def _latent_basis(
-    corpus: DataFrame, block: DataFrame, item_passages: int, tf_idf: TfIdf, search: LeakSearch
+    corpus: DataFrame, items: Tokens, tf_idf: TfIdf, search: LeakSearch
 ) -> np.ndarray:
-    """The passage matrix is larger than the texts, so each pass builds it anew from them."""
+    """The passage matrix is larger than the texts, so each pass builds it anew from their words."""
+    item_passages = len(search.shape.cut(items).owners)
     item_scale = math.sqrt(max(tf_idf.passages / max(item_passages, 1), 1.0))
-    texts = corpus.union(block.select("text", F.lit(item_scale)))
+    block = [(words, item_scale) for words in search.shape.pack(items).to_pylist()]
+    texts = corpus.union(local_frame(corpus.sparkSession, block, corpus.schema).coalesce(1))
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for batch in in_chunks(batches):
-            owners, _, features = tf_idf.shape.cut(Tokens(batch["text"]))
+        for batch in in_chunks(batches, "words"):
+            owners, _, features = tf_idf.shape.cut_packed(batch["words"])
             yield features, tf_idf.weigh(features) * batch["scale"].to_numpy()[owners, None]
 
     passages = tf_idf.passages + item_passages

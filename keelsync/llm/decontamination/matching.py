@@ -14,6 +14,7 @@ from keelsync.llm.decontamination.phrases import Phrases
 
 _MAX_SCORES_AT_ONCE = 1 << 22
 _MAX_PASSAGES_AT_ONCE = 1 << 13
+_MAX_GAINS_AT_ONCE = 1 << 15
 _FEWEST_CLOSING_WORDS = 4
 
 
@@ -122,11 +123,18 @@ class ItemIndex:
     def _similar(self, features: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         step = min(_MAX_PASSAGES_AT_ONCE, _MAX_SCORES_AT_ONCE // max(len(self._items), 1) + 1)
         for first in range(0, len(features), step):
-            cosines = self._embed(features[first : first + step], self._fast_basis) @ self._probes
+            cosines = self._cosines(features[first : first + step])
             close = np.flatnonzero(cosines >= self._thresholds.min_cosine)
             rows, probes = np.divmod(close, max(len(self._items), 1))
             yield first + rows, probes, cosines[rows, probes]
 
+    def _cosines(self, features: np.ndarray) -> np.ndarray:
+        """Passages times basis times probes, multiplied in the order that costs less."""
+        rank, probes = self._probes.shape
+        if probes < 2 * rank:
+            return self._embed(features, self._basis_times_probes)
+        return self._embed(features, self._fast_basis) @ self._probes
+
     def _embed(self, features: np.ndarray, basis: np.ndarray) -> np.ndarray:
         return project(features, self._tf_idf.weigh(features), basis)
 
@@ -134,6 +142,10 @@ class ItemIndex:
     def _fast_basis(self) -> np.ndarray:
         return self._basis.astype(np.float32)
 
+    @cached_property
+    def _basis_times_probes(self) -> np.ndarray:
+        return self._basis.astype(np.float32) @ self._probes
+
     def _verify(self, item: int, nearby: np.ndarray) -> tuple[float, bool] | None:
         limits, words = self._thresholds, self._words[item]
         is_quoted = shares_run(words, nearby, min(limits.quote_words, len(words)))
@@ -178,9 +190,12 @@ class ItemIndex:
 def common_subsequence_weight(wanted: np.ndarray, weights: np.ndarray, found: np.ndarray) -> float:
     """The greatest total weight of words of `wanted` that occur in `found` in the same order."""
     best = np.zeros(len(found) + 1)
-    for word, weight in zip(wanted, weights, strict=True):
-        extended = best[:-1] + weight * (found == word)
-        np.maximum.accumulate(np.maximum(extended, best[1:]), out=best[1:])
+    before, after = best[:-1], best[1:]
+    step = _MAX_GAINS_AT_ONCE // len(best) + 1
+    for first in range(0, len(wanted), step):
+        words = slice(first, first + step)
+        for gains in weights[words, None] * (wanted[words, None] == found):
+            np.maximum.accumulate(np.maximum(before + gains, after), out=after)
     return float(best[-1])
 
 

@@ -38,14 +38,32 @@ class PassageShape:
 
     def cut(self, tokens: Tokens) -> Passages:
         """Passages that cover every word. The last one of a text ends with the text."""
-        lengths, stride = np.diff(tokens.offsets), self.words // 2
+        return self._cut(tokens.offsets, self.features_of(tokens.hashes))
+
+    def pack(self, tokens: Tokens) -> pa.BinaryArray:
+        """For each text, the features of all its words as bytes."""
+        features = self.features_of(tokens.hashes)
+        return ragged.to_binary(tokens.offsets, features.astype(self._packed_type))
+
+    def cut_packed(self, packed: pa.Array) -> Passages:
+        """The passages that `cut` gives for the texts that were packed."""
+        offsets, data = ragged.bytes_of(packed)
+        features = data.view(self._packed_type)
+        return self._cut(offsets // features.itemsize, features.astype(np.int32))
+
+    @property
+    def _packed_type(self) -> np.dtype:
+        return np.min_scalar_type(self.features)
+
+    def _cut(self, offsets: np.ndarray, word_features: np.ndarray) -> Passages:
+        lengths, stride = np.diff(offsets), self.words // 2
         last_start = np.maximum(lengths - self.words, 0)
         counts = np.where(lengths > 0, -(-last_start // stride) + 1, 0)
         owners = np.repeat(np.arange(len(counts)), counts)
         starts = np.minimum(stride * ragged.ranges(0, counts), last_start[owners])
 
-        padded = np.pad(self.features_of(tokens.hashes), (0, self.words))
-        features = sliding_window_view(padded, self.words)[tokens.offsets[owners] + starts]
+        padded = np.pad(word_features, (0, self.words))
+        features = sliding_window_view(padded, self.words)[offsets[owners] + starts]
         short = np.flatnonzero(lengths[owners] < self.words)
         inside = np.arange(self.words) < lengths[owners[short], None]
         features[short] = np.where(inside, features[short], self.features)
@@ -71,19 +89,36 @@ class TfIdf(NamedTuple):
         return weights / np.sqrt(np.einsum("ij,ij->i", weights, weights))[:, None]
 
 
-def fit_tf_idf(texts: DataFrame, shape: PassageShape) -> TfIdf:
-    """Count every passage of every `text`. Only one total per feature leaves the cluster."""
+def pack_words(texts: DataFrame, shape: PassageShape) -> DataFrame:
+    """Replace `text` by `words`, which is smaller and is cut into passages without tokenising."""
+    others = dict(texts.drop("text").dtypes)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in in_chunks(batches):
+            words = shape.pack(Tokens(batch["text"]))
+            yield {"words": words} | {name: batch[name] for name in others}
+
+    fields = ["words binary", *(f"{name} {kind}" for name, kind in others.items())]
+    return map_batches(texts, pack, ", ".join(fields))
+
+
+def fit_tf_idf(texts: DataFrame, shape: PassageShape, packed: bool = False) -> TfIdf:
+    """Count every passage of every `text`. Only one total per feature leaves the cluster.
+
+    With `packed`, the rows are those of `pack_words`.
+    """
+    words = texts if packed else pack_words(texts.select("text"), shape)
     everything = shape.features + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         totals = np.zeros(everything + 1, np.int64)
-        for batch in in_chunks(batches):
-            features = shape.cut(Tokens(batch["text"])).features
+        for batch in in_chunks(batches, "words"):
+            features = shape.cut_packed(batch["words"]).features
             totals += np.bincount(features[~_is_repeat(features)], minlength=len(totals))
             totals[everything] += len(features)
         yield {"feature": np.flatnonzero(totals), "passages": totals[totals > 0]}
 
-    counts = map_batches(texts.select("text"), count, "feature int, passages bigint")
+    counts = map_batches(words.select("words"), count, "feature int, passages bigint")
     table = counts.groupBy("feature").agg(F.sum("passages").alias("passages")).toArrow()
     totals = np.zeros(everything + 1)
     totals[table["feature"].to_numpy()] = table["passages"].to_numpy()

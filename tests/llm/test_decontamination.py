@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 from keelsync.llm.common.terms import Tokens
-from keelsync.llm.decontamination.latent import ROW_SCHEMA, right_singular_vectors
+from keelsync.llm.decontamination.latent import ROW_SCHEMA, _add_gram_times, right_singular_vectors
 from keelsync.llm.decontamination.leaks import LeakSearch, drop_leaks, find_leaks, flag_leaks
 from keelsync.llm.decontamination.matching import ItemIndex, Thresholds, common_subsequence_weight
-from keelsync.llm.decontamination.passages import PassageShape, fit_tf_idf
+from keelsync.llm.decontamination.passages import PassageShape, TfIdf, fit_tf_idf
 from keelsync.llm.decontamination.phrases import Phrases
 from keelsync.session import local_frame
 from tests.comparing import rows_of
@@ -178,3 +178,50 @@ def test_every_text_of_a_large_corpus_shapes_the_latent_space(spark, monkeypatch
 
 def test_leaks_are_dropped_by_a_latent_space_of_every_text(spark, monkeypatch):
     assert words_outside_the_latent_space(spark, monkeypatch, drop_leaks) == []
+
+
+def test_the_texts_are_read_once_for_the_whole_fit_and_once_for_the_search(spark):
+    item, rows_read = prose(10_000, 30), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = documents(spark, [(0, around(item, 5)), *((n, prose(n)) for n in range(1, 50))])
+    found = find_leaks(rows.mapInArrow(counting, rows.schema), benchmark(spark, [item]), SMALL)
+    assert rows_of(found, "doc_id", "item_id") == [(0, 0)]
+    assert rows_read.value == 2 * 50
+
+
+@pytest.mark.parametrize("features", [255, 256, 1 << 15, 1 << 16, 1 << 24])
+def test_packed_words_give_the_passages_of_their_texts(features):
+    shape = PassageShape(features=features)
+    texts = [prose(1, 33), *(text or "" for text in ODD_TEXTS), prose(2, 500)]
+    packed = shape.pack(Tokens(texts))
+    for part in (slice(None), slice(5, None), slice(1, 3), slice(0, 0)):
+        np.testing.assert_equal(shape.cut_packed(packed[part]), shape.cut(Tokens(texts[part])))
+
+
+@pytest.mark.parametrize("size", [(0, 4), (1, 1), (8, 32), (13, 5), (4_099, 32)])
+def test_the_product_in_blocks_equals_the_dense_one(size):
+    random = np.random.default_rng(0)
+    features, weights = random.integers(0, 300, size), random.integers(-2, 3, size)
+    basis, dense = random.integers(-2, 3, (300, 6)).astype(np.float32), np.zeros((size[0], 300))
+    np.add.at(dense, (np.arange(size[0])[:, None], features), weights)
+    total = np.ones_like(basis)
+    _add_gram_times(total, features, weights, basis)
+    np.testing.assert_array_equal(total, 1 + dense.T @ (dense @ basis))
+
+
+def test_candidates_are_the_same_with_few_and_with_many_items():
+    basis = np.random.default_rng(0).normal(size=(4_097, 16)).astype(np.float16)
+    tf_idf = TfIdf(SMALL.shape, np.ones(len(basis), np.float32), 100)
+    items = [prose(10_000 + n, 32) for n in range(100)]
+    texts = Tokens([around(items[n], n) for n in range(5)])
+    few, many = (
+        ItemIndex(items[:size], [""] * size, tf_idf, basis, Thresholds()).candidates(texts)
+        for size in (5, 100)
+    )
+    assert {(n, n) for n in range(5)} <= {place[:2] for place in few}
+    assert few == pytest.approx({place: many[place] for place in many if place[1] < 5}, abs=1e-5)
