@@ -93,17 +93,19 @@ def map_groups(
     return rows.groupBy(key).applyInArrow(run, schema)
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of rows with a moderate number of bytes each. No text is cut."""
+def chunks(texts: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of rows with about `size` bytes each. No text is cut."""
     if pa.types.is_nested(texts.type):
         return iter([slice(None)])
-    chunk = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _CHUNK_BYTES
+    chunk = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
     cuts = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(texts)]
     return (slice(start, end) for start, end in pairwise(cuts))
 
 
-def in_chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in chunks(batch[column]))
+def in_chunks(
+    batches: Iterator[pa.RecordBatch], column: str = "text", size: int = _CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in chunks(batch[column], size))
 
 
 def sample_ids(rows: DataFrame, id_column: str, most: int) -> DataFrame:

@@ -5,7 +5,7 @@ the executors. They compute A'A times a thin basis, whose size depends on the se
 """
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +15,8 @@ from keelsync.llm.common.frames import Columns, map_batches, map_groups
 
 ROW_SCHEMA = "features array<int>, weights array<float>"
 
-# Turns the batches of a partition into blocks of sparse rows, as their features and weights.
-SparseRows = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]
+# Gives A'A times a basis for the rows A that the batches of a partition stand for.
+PartialProduct = Callable[[Iterator[pa.RecordBatch], np.ndarray], np.ndarray]
 
 _BAND_SCHEMA = "band int, entries binary"
 _BANDS = 16
@@ -27,10 +27,22 @@ _ROWS_PER_BLOCK = 8
 _NEGLIGIBLE = 1e-6
 
 
-def _stored_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+class GramProduct:
+    """The `total` of A'A times a basis, where A has all sparse rows that are added."""
+
+    def __init__(self, basis: np.ndarray):
+        self.basis, self.total = basis.astype(np.float32), np.zeros(basis.shape, np.float32)
+
+    def add(self, features: np.ndarray, weights: np.ndarray) -> None:
+        _add_gram_times(self.total, features, weights, self.basis)
+
+
+def _of_stored_rows(batches: Iterator[pa.RecordBatch], basis: np.ndarray) -> np.ndarray:
+    product = GramProduct(basis)
     for batch in batches:
         features, weights = (batch[name].flatten().to_numpy() for name in ("features", "weights"))
-        yield features.reshape(len(batch), -1), weights.reshape(len(batch), -1)
+        product.add(features.reshape(len(batch), -1), weights.reshape(len(batch), -1))
+    return product.total
 
 
 def right_singular_vectors(
@@ -39,11 +51,11 @@ def right_singular_vectors(
     rank: int,
     power_iterations: int = 1,
     seed: int = 0,
-    sparse_rows: SparseRows = _stored_rows,
+    product: PartialProduct = _of_stored_rows,
 ) -> np.ndarray:
     """The leading `rank` right singular vectors, or fewer if the matrix has a lower rank.
 
-    `matrix` holds sparse rows of equal length in `ROW_SCHEMA`, or whatever `sparse_rows` makes
+    `matrix` holds sparse rows of equal length in `ROW_SCHEMA`, or whatever `product` makes
     them from. It is read once for a sketch with random signs and once per power iteration. Bases
     and sums travel in 16 bits per entry, one sum from each partition.
     """
@@ -51,7 +63,7 @@ def right_singular_vectors(
     basis = 2 * np.random.default_rng(seed).integers(0, 2, shape, np.int8) - 1
     for _ in range(1 + power_iterations):
         if basis.size:
-            basis = _principal_directions(_gram_times(matrix, sparse_rows, basis), basis.shape[1])
+            basis = _principal_directions(_gram_times(matrix, product, basis), basis.shape[1])
     return np.ascontiguousarray(basis[:, :rank])
 
 
@@ -65,16 +77,13 @@ def project(features: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.
     return result[:, 0]
 
 
-def _gram_times(matrix: DataFrame, sparse_rows: SparseRows, basis: np.ndarray) -> list[bytes]:
+def _gram_times(matrix: DataFrame, product: PartialProduct, basis: np.ndarray) -> list[bytes]:
     """A'A times the basis, as packed bands of rows. A shuffle adds up the tasks' partial sums."""
     shared = matrix.sparkSession.sparkContext.broadcast(basis)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        dense, total = shared.value.astype(np.float32), None
-        for features, weights in sparse_rows(batches):
-            total = np.zeros_like(dense) if total is None else total
-            _add_gram_times(total, features, weights, dense)
-        if total is not None:
+        if (first := next(batches, None)) is not None:
+            total = product(chain([first], batches), shared.value)
             for band, entries in enumerate(np.array_split(total, _BANDS)):
                 yield {"band": [band], "entries": [_pack(entries)]}
 

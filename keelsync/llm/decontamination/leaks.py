@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from keelsync.llm.common.frames import Columns, in_chunks, map_batches, row_key, spare_name, text_of
 from keelsync.llm.common.terms import Tokens
+from keelsync.llm.decontamination.halves import PassageProduct
 from keelsync.llm.decontamination.latent import right_singular_vectors
 from keelsync.llm.decontamination.matching import ItemIndex, Leak, Thresholds
 from keelsync.llm.decontamination.passages import PassageShape, TfIdf, fit_tf_idf, pack_words
@@ -25,6 +26,8 @@ from keelsync.session import local_frame, materialize, use_all_cores
 # would make tasks smaller or larger than this.
 _MIN_TASK_PASSAGES = 20_000
 _MAX_TASK_PASSAGES = 1_000_000
+# Each chunk of a task adds to all of that sum, which takes many words to pay off.
+_FIT_CHUNK_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -149,10 +152,12 @@ def _latent_basis(
     block = [(words, item_scale) for words in search.shape.pack(items).to_pylist()]
     texts = corpus.union(local_frame(corpus.sparkSession, block, corpus.schema).coalesce(1))
 
-    def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for batch in in_chunks(batches, "words"):
-            owners, _, features = tf_idf.shape.cut_packed(batch["words"])
-            yield features, tf_idf.weigh(features) * batch["scale"].to_numpy()[owners, None]
+    def multiply(batches: Iterator[pa.RecordBatch], basis: np.ndarray) -> np.ndarray:
+        product = PassageProduct(tf_idf, basis)
+        for batch in in_chunks(batches, "words", _FIT_CHUNK_BYTES):
+            cut = tf_idf.shape.cut_packed(batch["words"])
+            product.add(cut, batch["scale"].to_numpy()[cut.owners])
+        return product.finish()
 
     passages = tf_idf.passages + item_passages
     cores = texts.sparkSession.sparkContext.defaultParallelism
@@ -162,5 +167,5 @@ def _latent_basis(
         len(tf_idf.idf),
         search.rank,
         search.power_iterations,
-        sparse_rows=vectorize,
+        product=multiply,
     )

@@ -8,14 +8,17 @@ from typing import NamedTuple
 import numpy as np
 
 from keelsync.llm.common.terms import Tokens
+from keelsync.llm.decontamination.halves import ProductBounds
 from keelsync.llm.decontamination.latent import project
-from keelsync.llm.decontamination.passages import TfIdf
+from keelsync.llm.decontamination.passages import Passages, TfIdf
 from keelsync.llm.decontamination.phrases import Phrases
 
 _MAX_SCORES_AT_ONCE = 1 << 22
 _MAX_PASSAGES_AT_ONCE = 1 << 13
 _MAX_GAINS_AT_ONCE = 1 << 15
 _FEWEST_CLOSING_WORDS = 4
+_PROBE_GROUPS = 64
+_ROUNDING_SLACK = 1e-3
 
 
 @dataclass(frozen=True)
@@ -80,6 +83,7 @@ class ItemIndex:
         kept_share = np.maximum((vectors**2).sum(axis=1), np.finfo(np.float32).eps)
         fill = np.sqrt(np.minimum(lengths[wanted] / tf_idf.shape.words, 1))
         self._probes = (vectors / (kept_share * fill)[:, None]).T.astype(np.float32)
+        self._cosine_bounds = ProductBounds(tf_idf, self._most_by_group())
 
         # A few words hardly move a passage's vector, so the shortest items are looked up exactly.
         self._short_items = Phrases(
@@ -95,6 +99,8 @@ class ItemIndex:
         """The best verified match of each text with each item."""
         words, best = _words_by_text(tokens), {}
         for (text, item, start), cosine in self.candidates(tokens).items():
+            if best.get((text, item), ()) >= (1.0, True, cosine):
+                continue
             length = len(self._words[item])
             slack = self._tf_idf.shape.words + length // 2
             reach = length + len(self._answers[item]) + slack
@@ -113,20 +119,24 @@ class ItemIndex:
         """The cosine for each text, item and rough place in the text where the item may start."""
         stride, found = self._tf_idf.shape.words // 2, {}
         passages = self._tf_idf.shape.cut(tokens)
-        for rows, probes, cosines in self._similar(passages.features):
+        for rows, probes, cosines in self._similar(passages):
             starts = (passages.starts[rows] - self._starts[probes] + stride // 2) // stride * stride
             places = np.stack([passages.owners[rows], self._items[probes], starts], axis=1)
             for place, cosine in zip(map(tuple, places.tolist()), cosines.tolist(), strict=True):
                 found[place] = max(min(cosine, 1.0), found.get(place, 0.0))
         return found
 
-    def _similar(self, features: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _similar(self, passages: Passages) -> Iterator[tuple[np.ndarray, ...]]:
+        """A cheap upper bound on its cosines rules most passages out, and never a close one."""
+        limit = self._thresholds.min_cosine - _ROUNDING_SLACK
+        possible = np.flatnonzero(self._cosine_bounds(passages) >= limit)
+        features = passages.features[possible]
         step = min(_MAX_PASSAGES_AT_ONCE, _MAX_SCORES_AT_ONCE // max(len(self._items), 1) + 1)
         for first in range(0, len(features), step):
             cosines = self._cosines(features[first : first + step])
             close = np.flatnonzero(cosines >= self._thresholds.min_cosine)
             rows, probes = np.divmod(close, max(len(self._items), 1))
-            yield first + rows, probes, cosines[rows, probes]
+            yield possible[first + rows], probes, cosines[rows, probes]
 
     def _cosines(self, features: np.ndarray) -> np.ndarray:
         """Passages times basis times probes, multiplied in the order that costs less."""
@@ -138,6 +148,14 @@ class ItemIndex:
     def _embed(self, features: np.ndarray, basis: np.ndarray) -> np.ndarray:
         return project(features, self._tf_idf.weigh(features), basis)
 
+    def _most_by_group(self) -> np.ndarray:
+        """For each word and group of probes, the most that it adds to any of their cosines."""
+        probes = self._probes.shape[1]
+        groups = np.arange(0, probes, probes // _PROBE_GROUPS + 1)
+        bands = np.array_split(self._basis, len(self._basis) * probes // _MAX_SCORES_AT_ONCE + 1)
+        products = (band.astype(np.float32) @ self._probes for band in bands)
+        return np.concatenate([np.maximum.reduceat(part, groups, axis=1) for part in products])
+
     @cached_property
     def _fast_basis(self) -> np.ndarray:
         return self._basis.astype(np.float32)
@@ -176,6 +194,8 @@ class ItemIndex:
 
     def _overlap(self, wanted: np.ndarray, nearby: np.ndarray, needed: float) -> float:
         """The weighted share of `wanted` found in order, or 0 if it cannot reach `needed`."""
+        if wanted.tobytes() in nearby.tobytes():
+            return 1.0
         shares = self._weights(wanted)
         shares /= shares.sum()
         present = np.fromiter(map(set(nearby.tolist()).__contains__, wanted.tolist()), bool)

@@ -14,13 +14,20 @@ from keelsync.llm.common import ragged
 from keelsync.llm.common.frames import Columns, in_chunks, map_batches
 from keelsync.llm.common.terms import Tokens
 
+# Hashing has no cost per chunk to spread, so its chunks are small enough to stay in cache.
+_PACK_CHUNK_BYTES = 1 << 17
+
 
 class Passages(NamedTuple):
-    """For each passage its text, its first word there, and a sorted row of its words' features."""
+    """For each passage its text, its first word there, and a sorted row of its words' features.
+
+    `windows` has the same rows in the order of the text.
+    """
 
     owners: np.ndarray
     starts: np.ndarray
     features: np.ndarray
+    windows: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -67,8 +74,7 @@ class PassageShape:
         short = np.flatnonzero(lengths[owners] < self.words)
         inside = np.arange(self.words) < lengths[owners[short], None]
         features[short] = np.where(inside, features[short], self.features)
-        features.sort(axis=1)
-        return Passages(owners, starts, features)
+        return Passages(owners, starts, np.sort(features, axis=1), features)
 
 
 class TfIdf(NamedTuple):
@@ -88,13 +94,28 @@ class TfIdf(NamedTuple):
         flat[repeats] = 0
         return weights / np.sqrt(np.einsum("ij,ij->i", weights, weights))[:, None]
 
+    def lengths(self, features: np.ndarray, repeats: tuple[np.ndarray, ...]) -> np.ndarray:
+        """What `weigh` divides each row by, given the rows' `repeated_words`."""
+        weights, (rows, words, times) = self.idf.take(features), repeats
+        excess = (np.square(1 + np.log(times)) - times) * np.square(self.idf.take(words))
+        squares = np.einsum("ij,ij->i", weights, weights)
+        return np.sqrt(squares + np.bincount(rows, excess, len(features)))
+
+
+def repeated_words(features: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each feature that a sorted row holds more than once: the row, the feature and how often."""
+    repeats = np.flatnonzero(_is_repeat(features))
+    run_starts = np.flatnonzero(np.diff(repeats, prepend=-1) != 1)
+    places, times = repeats[run_starts], 1 + np.diff(run_starts, append=len(repeats))
+    return places // features.shape[1], features.take(places), times
+
 
 def pack_words(texts: DataFrame, shape: PassageShape) -> DataFrame:
     """Replace `text` by `words`, which is smaller and is cut into passages without tokenising."""
     others = dict(texts.drop("text").dtypes)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in in_chunks(batches):
+        for batch in in_chunks(batches, size=_PACK_CHUNK_BYTES):
             words = shape.pack(Tokens(batch["text"]))
             yield {"words": words} | {name: batch[name] for name in others}
 

@@ -225,3 +225,21 @@ def test_candidates_are_the_same_with_few_and_with_many_items():
     )
     assert {(n, n) for n in range(5)} <= {place[:2] for place in few}
     assert few == pytest.approx({place: many[place] for place in many if place[1] < 5}, abs=1e-5)
+
+
+def test_cosines_are_computed_for_few_passages_and_no_candidate_is_lost(monkeypatch):
+    shape = PassageShape(features=1_024)
+    tf_idf = TfIdf(shape, np.ones(1_025, np.float32), 100)
+    words = [f"w{n}" for n in np.random.default_rng(0).integers(0, 10**6, 32_000)]
+    items = [" ".join(words[start : start + 32]) for start in range(5, len(words), 1_601)]
+    texts = Tokens([" ".join(words[start : start + 800]) for start in range(0, len(words), 800)])
+    index, brute_force = (
+        ItemIndex(items, [""] * len(items), tf_idf, np.eye(1_025), Thresholds(min_cosine=limit))
+        for limit in (0.25, -np.inf)
+    )
+    close = {at: cosine for at, cosine in brute_force.candidates(texts).items() if cosine >= 0.25}
+
+    cosines, counts = index._cosines, []
+    monkeypatch.setattr(index, "_cosines", lambda rows: counts.append(len(rows)) or cosines(rows))
+    assert index.candidates(texts) == close and len(close) >= len(items)
+    assert sum(counts) < len(shape.cut(texts).owners) / 10
