@@ -68,6 +68,7 @@ def upsert(
     key: str,
     update: Sequence[str] | None = None,
     only_if: Column | None = None,
+    may_be_skewed: bool = True,
 ) -> DataFrame:
     """The target after a merge, with an `ACTION` column that says what happened to each row.
 
@@ -77,12 +78,17 @@ def upsert(
     rows, other columns and the target's column types are kept. Where `mirror` has marked deleted
     rows, a row that is inserted or updated is unmarked.
 
-    A full outer join could not be split where a damaged target repeats one key very often.
+    A full outer join reads two large tables once each, but cannot be split where a damaged target
+    repeats one key very often. It is used only if the caller rules that out with `may_be_skewed`,
+    which never changes the result.
     """
     if DELETED in target.columns and DELETED not in changes.columns:
         changes = changes.withColumn(DELETED, F.lit(False))
         update = None if update is None else [*update, DELETED]
+    resolve = partial(_resolve, target, changes, update, only_if)
     stored_keys, matching = target.select(key), changes
+    if not (may_be_skewed or fits_broadcast(changes) or fits_broadcast(stored_keys)):
+        return resolve(paired(target, changes, key, "full"))
     if not fits_broadcast(stored_keys):
         # Only the keys that match are then grouped and sorted, however large the target is.
         stored_keys = having_keys(stored_keys, changes, key)
@@ -90,7 +96,6 @@ def upsert(
         # A left join cannot broadcast its left side, and would shuffle the new keys' rows too.
         matching = having_keys(changes, stored_keys.distinct(), key)
     unknown = changes.join(stored_keys.distinct(), key, "left_anti")
-    resolve = partial(_resolve, target, changes, update, only_if)
     known = resolve(paired(target, matching, key, "left"))
     return known.union(resolve(paired(target.limit(0), unknown, key, "right")))
 

@@ -50,8 +50,9 @@ class KeyedTable(VersionedTable):
         inserted or updated, with their `merge.ACTION`.
         """
         state = self._state()
-        files = self._files_with(state, changes)
-        merged = merge.upsert(self._rows_in(state, files), changes, self.key, update, only_if)
+        files, is_skewed = self._files_with(state, changes)
+        stored = self._rows_in(state, files)
+        merged = merge.upsert(stored, changes, self.key, update, only_if, may_be_skewed=is_skewed)
         # Changes that are broadcast leave the stored rows in their ranges, with no shuffle.
         ranges = merged if fits_broadcast(changes) else self._in_key_ranges(merged)
         written = self._replace_files(state, files, ranges)
@@ -60,7 +61,7 @@ class KeyedTable(VersionedTable):
     def revise(self, keys: DataFrame, revision: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the rows of the files that hold any of `keys` through `revision`."""
         state = self._state()
-        files = self._files_with(state, keys)
+        files, _ = self._files_with(state, keys)
         revised = revision(self._rows_in(state, files))
         self._replace_files(state, files, self._in_key_ranges(revised))
 
@@ -81,9 +82,16 @@ class KeyedTable(VersionedTable):
         size = F.col("_metadata.file_size").alias("_bytes")
         return self._read(state, state.parts).select(self.key, file, size)
 
-    def _files_with(self, state: TableState, keys: DataFrame) -> set[str]:
+    def _files_with(self, state: TableState, keys: DataFrame) -> tuple[set[str], bool]:
+        """The files that hold any of `keys`, and whether the matches in one are mostly repeats.
+
+        Files are ranges, so a key that spans more than two of them has one to itself. That file
+        is either found here as repeats, or left alone by the merge.
+        """
         found = having_keys(self._keys_by_file(state), keys, self.key)
-        return {file for (file,) in found.select("_file").distinct().collect()}
+        mostly_repeats = F.count("*") > 2 * F.approx_count_distinct(self.key)
+        files = dict(found.groupBy("_file").agg(mostly_repeats).collect())
+        return set(files), any(files.values())
 
     def _rows_in(self, state: TableState, files: set[str]) -> DataFrame:
         parts = [part for part in state.parts if basename(part) in files]
