init_source_tables: count first, and write only if a seed changes a row

Symptom: Repeating a setup rewrote both tables although nothing changed, and each report scanned its table three more times.
Evidence: At 0.09 GB the query read 33,122,830 rows in 44 scans and 75 stages, ten of the scans for the reports. The second run shuffled and wrote as much as the first.
Fix: seed_table takes its counts from a trial merge that writes nothing, and upserts only if that finds a new or changed row. A run that does change rows pays for one more join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 843 -> 677 s, shuffle 8.25 -> 6.92 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 4.69 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 336 -> 277 MB; at 6 GB of input CPU 3401 -> 2215 s, shuffle 49.91 -> 41.41 GB, spill 0.00 -> 0.00 GB, read 26.36 -> 27.82 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 816 -> 627 s, shuffle 8.21 -> 6.90 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 4.67 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 336 -> 277 MB.

@@ -19,20 +19,23 @@ from keelsync.sources.tables import AppendTable, KeyedTable, SnapshotTable
 def seed_table(table: KeyedTable, layout: Layout, seeds: DataFrame) -> DataFrame:
     """Create the table if it is absent and upsert the seeds, which must hold each key once.
 
-    Seeds that change nothing are not written, so a setup can be run any number of times. Returns
-    one row: `rows_before`, `inserted_rows`, `changed_rows` and `rows_after`.
+    If no seed changes anything, no file is rewritten, so a setup can be run any number of times.
+    Returns one row: `rows_before`, `inserted_rows`, `changed_rows` and `rows_after`.
     """
     table.create_if_absent(local_frame(seeds.sparkSession, [], layout.schema))
-    before = table.read()
-    written = table.upsert(project(seeds, layout), only_if=merge.differs(layout.value_columns))
+    changes, differs = project(seeds, layout), merge.differs(layout.value_columns)
+    rows_before, is_skewed = table.size_and_skew()
+    trial = merge.upsert(table.read(), changes, table.key, only_if=differs, may_be_skewed=is_skewed)
     action = F.col(merge.ACTION)
-    return written.agg(
-        F.count_if(action == merge.INSERTED).alias("inserted_rows"),
-        F.count_if(action == merge.UPDATED).alias("changed_rows"),
-    ).select(
-        before.agg(F.count("*")).scalar().alias("rows_before"),
-        "*",
-        table.read().agg(F.count("*")).scalar().alias("rows_after"),
+    inserted, changed, rows_after = trial.agg(
+        F.count_if(action == merge.INSERTED), F.count_if(action == merge.UPDATED), F.count("*")
+    ).first()
+    if inserted or changed:
+        table.upsert(changes, only_if=differs)
+    return local_frame(
+        seeds.sparkSession,
+        [(rows_before, inserted, changed, rows_after)],
+        "rows_before bigint, inserted_rows bigint, changed_rows bigint, rows_after bigint",
     )
 
 

@@ -77,6 +77,13 @@ class KeyedTable(VersionedTable):
     def check(self, layout: Layout) -> GateReport:
         return enforce_gate(self.read(), layout)
 
+    def size_and_skew(self) -> tuple[int, bool]:
+        """The number of rows, and whether a repeated key has a whole file to itself."""
+        rows = F.count("*")
+        is_one_key = (rows > 1) & F.min(self.key).eqNullSafe(F.max(self.key))
+        files = self._keys_by_file(self._state()).groupBy("_file").agg(rows, is_one_key).collect()
+        return sum(count for _, count, _ in files), any(one_key for *_, one_key in files)
+
     def _keys_by_file(self, state: TableState) -> DataFrame:
         file = F.col("_metadata.file_name").alias("_file")
         size = F.col("_metadata.file_size").alias("_bytes")

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelsync.jobs.loads import seed_table
+from keelsync.layout import Layout
 from keelsync.operators import merge
 from keelsync.session import local_frame, materialize, session_with
 from keelsync.sources.folders import Folder
@@ -14,11 +16,16 @@ from keelsync.sources.tables.versioned import VersionedTable
 from tests.comparing import rows_of
 
 SCHEMA = "id long, value string"
+LAYOUT = Layout.declare([("id", "bigint"), ("value", "text")], key="id")
 # Made-up rows with null keys, null and empty texts, and repeated keys.
 ODD_STORED = [(1, "a"), (1, "b"), (2, None), (3, ""), (4, "same"), (5, "kept"), (None, "c")]
 ODD_CHANGES = [(1, "a"), (2, ""), (3, None), (4, "same"), (6, None), (None, "c")]
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().sparkPlan().toString()
+
+
 @pytest.fixture
 def session(spark) -> SparkSession:
     """A session in which every table counts as large."""
@@ -44,7 +51,7 @@ def written_plans(monkeypatch) -> list[str]:
     plans, write = [], VersionedTable._write
 
     def recording(table, state, rows, *args, **kwargs):
-        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        plans.append(plan_of(rows))
         return write(table, state, rows, *args, **kwargs)
 
     monkeypatch.setattr(VersionedTable, "_write", recording)
@@ -80,3 +87,49 @@ def test_both_shapes_of_merge_treat_odd_rows_alike(session, stored, changes):
             for may_be_skewed in (True, False)
         )
         assert (whole.schema, rows_of(whole)) == (split.schema, rows_of(split))
+
+
+def test_seeding_again_rewrites_no_file(folder, numbered):
+    table, seeds = KeyedTable(folder, "id"), numbered(990, 1_005, "new")
+    table.replace(numbered(0, 1_000, "old"))
+    assert rows_of(seed_table(table, LAYOUT, seeds)) == [(1_000, 5, 10, 1_005)]
+    files = set(table.read().inputFiles())
+    assert rows_of(seed_table(table, LAYOUT, seeds)) == [(1_005, 0, 0, 1_005)]
+    assert set(table.read().inputFiles()) == files
+
+
+def test_the_report_of_a_seeding_reads_no_table_again(folder, numbered):
+    report = seed_table(KeyedTable(folder, "id"), LAYOUT, numbered(0, 10, "new"))
+    assert "FileScan" not in plan_of(report)
+    assert rows_of(report) == [(0, 10, 0, 10)]
+
+
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_a_table_tells_when_one_key_holds_a_fifth_of_its_rows(folder, numbered, hot_key):
+    table, rows = KeyedTable(folder, "id", file_rows=50), numbered(0, 1_000, "old")
+    table.replace(rows)
+    assert table.size_and_skew() == (1_000, False)
+    skewed_key = F.when(F.col("id") % 5 == 0, hot_key).otherwise(F.col("id"))
+    table.replace(rows.withColumn("id", skewed_key))
+    assert table.size_and_skew() == (1_000, True)
+
+
+@pytest.mark.parametrize(
+    "stored, seeds, report",
+    [
+        (ODD_STORED, ODD_CHANGES, (7, 2, 3, 9)),
+        (ODD_STORED, ODD_CHANGES * 2, (7, 4, 6, 16)),
+        (ODD_STORED, [(1, "a")], (7, 0, 1, 7)),
+        (ODD_STORED, [(2, None), (3, "")], (7, 0, 0, 7)),
+        (ODD_STORED, [(None, "c")], (7, 1, 0, 8)),
+        ([(1, "a"), (1, "a")], [(1, "a"), (2, None)], (2, 1, 0, 3)),
+        (ODD_STORED, [], (7, 0, 0, 7)),
+        ([], [], (0, 0, 0, 0)),
+    ],
+)
+def test_seeding_counts_and_stores_odd_rows_as_a_merge_does(session, folder, stored, seeds, report):
+    stored, seeds = (local_frame(session, rows, SCHEMA) for rows in (stored, seeds))
+    table = KeyedTable(folder, "id")
+    table.replace(stored)
+    assert rows_of(seed_table(table, LAYOUT, seeds)) == [report]
+    assert rows_of(table.read()) == rows_of(merge.upsert(stored, seeds, "id"), "id", "value")
