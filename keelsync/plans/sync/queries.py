@@ -283,8 +283,14 @@ def database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def provision_and_verify_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and seed a job's catalog tables, sync, seed again, catch up, and read both back."""
     workspace, run_id = Workspace(spark, data_dir), uuid4().hex
+    # Both tables are new, and seeding and syncing refuse repeated keys.
     source, destination = (
-        RepointedTable(workspace.folder / side, f"keelsync_{side}_{run_id}.events", EVENTS.key)
+        RepointedTable(
+            workspace.folder / side,
+            f"keelsync_{side}_{run_id}.events",
+            EVENTS.key,
+            may_be_skewed=False,
+        )
         for side in ("source", "destination")
     )
     job = workspace.job(destination, source=FrameSource(source.read))

@@ -55,11 +55,15 @@ class RepointedTable:
 
     A merge writes a whole new copy under `folder` and then points the catalog's entry at it. That
     suits few, large loads; for frequent small ones use a `KeyedTable` or a `CatalogTable`.
+
+    Turn off `may_be_skewed` if only checked loads, which never repeat a key, write to the table.
+    A large merge then reads the stored rows and the changes once each.
     """
 
-    def __init__(self, folder: Folder, name: str, key: str):
+    def __init__(self, folder: Folder, name: str, key: str, may_be_skewed: bool = True):
         check_names(*name.split("."))
         self.spark, self.name, self.key = folder.spark, name, key
+        self.may_be_skewed = may_be_skewed
         self.copies = SnapshotTable(folder)
 
     def read(self) -> DataFrame:
@@ -80,7 +84,8 @@ class RepointedTable:
         stored = self.read()
         if unknown := set(changes.columns) - set(stored.columns):
             raise ValueError(f"{self.name} lacks the columns {sorted(unknown)}")
-        self.copies.replace(merge.upsert(stored, changes, self.key, update).drop(merge.ACTION))
+        merged = merge.upsert(stored, changes, self.key, update, may_be_skewed=self.may_be_skewed)
+        self.copies.replace(merged.drop(merge.ACTION))
         repoint = f"ALTER TABLE {self.name} SET LOCATION {{location}}"
         self.spark.sql(repoint, location=self.copies.location())
 

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelsync.jobs.loads import seed_table
+from keelsync.jobs.setup import seed
 from keelsync.layout import Layout
 from keelsync.operators import merge
 from keelsync.session import local_frame, materialize, session_with
+from keelsync.sources.catalog import RepointedTable
 from keelsync.sources.folders import Folder
 from keelsync.sources.tables import KeyedTable
 from keelsync.sources.tables.versioned import VersionedTable
@@ -133,3 +135,22 @@ def test_seeding_counts_and_stores_odd_rows_as_a_merge_does(session, folder, sto
     table.replace(stored)
     assert rows_of(seed_table(table, LAYOUT, seeds)) == [report]
     assert rows_of(table.read()) == rows_of(merge.upsert(stored, seeds, "id"), "id", "value")
+
+
+def test_a_checked_catalog_table_is_seeded_from_one_scan_of_each_side(
+    folder, numbered, written_plans
+):
+    table = RepointedTable(folder, "passes.checked", "id", may_be_skewed=False)
+    seed(table, LAYOUT, numbered(0, 1_000, "old"))
+    seed(table, LAYOUT, numbered(900, 1_050, "new"), overwrite=["value"])
+    assert written_plans[-1].count("FileScan") == 2
+    assert rows_of(table.read().groupBy("value").count()) == [("new", 150), ("old", 900)]
+
+
+def test_other_catalog_tables_are_merged_by_joins_that_can_be_split(
+    folder, numbered, written_plans
+):
+    table = RepointedTable(folder, "passes.unchecked", "id")
+    table.create_if_absent(numbered(0, 10, "old"))
+    table.upsert(numbered(5, 15, "new"))
+    assert "LeftOuter" in written_plans[-1] and "FullOuter" not in written_plans[-1]
