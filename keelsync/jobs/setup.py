@@ -19,21 +19,22 @@ def seed(
     seeds: DataFrame,
     overwrite: Sequence[str] | None = None,
     hold: Hold = materialize,
-) -> None:
+) -> int:
     """Create any kind of table, with its namespace, if it is absent, and upsert `seeds` by key.
 
     Known keys take the `overwrite` columns, by default all that the seeds have. Seeds may lack the
     optional columns of `layout`. They are refused whole if they break one of its constraints.
 
     Seeds are read more than once, from a copy made by `hold`. Pass `unheld` for a plain scan of
-    files that do not change.
+    files that do not change. Returns the number of seeds.
     """
     given = hold(seeds.select(*(name for name in layout.columns if name in seeds.columns)))
     typed = local_frame(seeds.sparkSession, [], layout.schema)
     whole = typed.unionByName(given, allowMissingColumns=True)
-    enforce_constraints(whole, layout)
+    checked = enforce_constraints(whole, layout)
     if not table.create_if_absent(whole):
         table.upsert(given, overwrite)
+    return checked.row_count
 
 
 def set_up(job: SyncJob) -> bool:
@@ -41,16 +42,19 @@ def set_up(job: SyncJob) -> bool:
     return job.destination.create_if_absent(local_frame(job.state.spark, [], job.layout.schema))
 
 
-def read_back(job: SyncJob, hold: Hold = materialize) -> DataFrame:
+def read_back(job: SyncJob, hold: Hold = materialize, row_count: int | None = None) -> DataFrame:
     """Both tables in cursor order, by `side` and `row_no`, with the saved cursor on every row.
 
     Numbering reads the rows more than once, from a copy made by `hold`. Pass `unheld` where a read
     of either table keeps the state that it opened, as that of a `RepointedTable` does.
+
+    A rough `row_count` of both tables together saves counting them. It only sizes the tasks, so
+    it should err on the high side.
     """
     sides = {"source": job.source.read(), "destination": job.destination.read()}
     rows = hold(stack(sides, "side"))
     watermark, key = job.saved_cursor().literals(job.layout)
-    return in_cursor_order(rows, job.layout, group_by=("side",)).select(
+    return in_cursor_order(rows, job.layout, group_by=("side",), row_count=row_count).select(
         "side",
         "row_no",
         *rows.columns[1:],

@@ -93,10 +93,15 @@ def batch_cursors(rows: DataFrame, layout: Layout, batch: str) -> DataFrame:
     )
 
 
-def in_cursor_order(rows: DataFrame, layout: Layout, group_by: tuple[str, ...] = ()) -> DataFrame:
-    """The rows sorted by group, watermark and key, and numbered from 1 per group as `row_no`."""
+def in_cursor_order(
+    rows: DataFrame, layout: Layout, group_by: tuple[str, ...] = (), row_count: int | None = None
+) -> DataFrame:
+    """The rows sorted by group, watermark and key, and numbered from 1 per group as `row_no`.
+
+    Even a rough `row_count` saves a pass.
+    """
     order_by = [layout.watermark, layout.key]
-    order = SlicedOrder(rows, order_by, group_by)
+    order = SlicedOrder(rows, order_by, group_by, row_count)
     numbered = order.measure(order.with_slice(rows), row_no=row_number())
     # The partitions are consecutive ranges already, so no second shuffle is needed to sort them.
     return numbered.sortWithinPartitions(SLICE, *group_by, *order_by).drop(SLICE)

@@ -298,15 +298,15 @@ def provision_and_verify_job(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = latest_per_key(feed.where(is_complete(EVENTS)), [EVENTS.key], ["delivery_id"])
     layout = Layout.like(events.schema, EVENTS.key, EVENTS.watermark)
 
-    seed(source, layout, events, hold=unheld)
+    seeded_rows = seed(source, layout, events, hold=unheld)
     set_up(job)
     job.run()
-    seed(source, layout, newest, overwrite=EVENTS.value_columns)
+    seeded_rows += seed(source, layout, newest, overwrite=EVENTS.value_columns)
     set_up(job)
-    list(replace(job, batch_size=None).run_until_caught_up())
+    *_, last_run = replace(job, batch_size=None).run_until_caught_up()
 
     # The tables' files are never changed, and they outlive their entries in the catalog.
-    listing = read_back(job, hold=unheld)
+    listing = read_back(job, hold=unheld, row_count=seeded_rows + last_run.destination_rows)
     for table in (source, destination):
         spark.sql("DROP NAMESPACE IDENTIFIER(?) CASCADE", [table.name.removesuffix(".events")])
     return listing

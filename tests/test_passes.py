@@ -7,15 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelsync.jobs.loads import seed_table
-from keelsync.jobs.setup import seed
-from keelsync.layout import Layout
+from keelsync.jobs.setup import read_back, seed
+from keelsync.jobs.sync import SyncJob
+from keelsync.layout import EVENTS, Layout
 from keelsync.operators import merge
+from keelsync.plans.catalog import equivalent_sql
+from keelsync.plans.sync.queries import provision_and_verify_job
 from keelsync.session import local_frame, materialize, session_with
 from keelsync.sources.catalog import RepointedTable
 from keelsync.sources.folders import Folder
+from keelsync.sources.frames import FrameSource
 from keelsync.sources.tables import KeyedTable
 from keelsync.sources.tables.versioned import VersionedTable
-from tests.comparing import rows_of
+from tests.building import FIVE_EVENTS, event, events
+from tests.comparing import assert_matches_sql, rows_of
 
 SCHEMA = "id long, value string"
 LAYOUT = Layout.declare([("id", "bigint"), ("value", "text")], key="id")
@@ -154,3 +159,19 @@ def test_other_catalog_tables_are_merged_by_joins_that_can_be_split(
     table.create_if_absent(numbered(0, 10, "old"))
     table.upsert(numbered(5, 15, "new"))
     assert "LeftOuter" in written_plans[-1] and "FullOuter" not in written_plans[-1]
+
+
+def test_a_provisioned_job_is_read_back_without_counting_again(session, awkward_dir, monkeypatch):
+    monkeypatch.setattr(type(session.range(0)), "count", lambda _: pytest.fail("counted again"))
+    listing = provision_and_verify_job(session, awkward_dir)
+    assert_matches_sql(listing, awkward_dir, equivalent_sql(provision_and_verify_job))
+
+
+def test_a_wrong_row_count_does_not_change_a_listing(session, folder):
+    odd = [event(None, "09:20"), event(6, None), event(7, "09:00", None), FIVE_EVENTS[0]]
+    destination = KeyedTable(folder / "destination", EVENTS.key)
+    assert seed(destination, EVENTS, events(session, FIVE_EVENTS)) == 5
+    job = SyncJob("main", FrameSource.of(events(session, FIVE_EVENTS + odd)), destination, folder)
+    counted = rows_of(read_back(job))
+    for row_count in (0, 3, 1_000_000):
+        assert rows_of(read_back(job, row_count=row_count)) == counted
