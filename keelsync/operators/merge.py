@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from keelsync.functions.predicates import any_of
 from keelsync.layout import Layout
 from keelsync.operators.joins import having_keys
-from keelsync.session import fits_broadcast
+from keelsync.session import estimated_bytes, fits_broadcast
 
 ACTION = "_action"
 DELETED = "is_deleted"
 INSERTED, UPDATED, IGNORED, KEPT = "inserted", "updated", "ignored", "kept"
 
 _PRESENT = "_present"
+_SMALL_SHARE = 0.1
 
 
 def old(name: str) -> Column:
@@ -87,7 +88,7 @@ def upsert(
         update = None if update is None else [*update, DELETED]
     resolve = partial(_resolve, target, changes, update, only_if)
     stored_keys, matching = target.select(key), changes
-    if not (may_be_skewed or fits_broadcast(changes) or fits_broadcast(stored_keys)):
+    if not (may_be_skewed or _is_small(changes, target) or fits_broadcast(stored_keys)):
         return resolve(paired(target, changes, key, "full"))
     if not fits_broadcast(stored_keys):
         # Only the keys that match are then grouped and sorted, however large the target is.
@@ -129,6 +130,12 @@ def mirror(target: DataFrame, snapshot: DataFrame, layout: Layout) -> DataFrame:
     ).drop(ACTION)
 
 
+def _is_small(changes: DataFrame, target: DataFrame) -> bool:
+    """Small changes are cheap to read again, and a left join may broadcast them at run time."""
+    is_small_share = estimated_bytes(changes) < _SMALL_SHARE * estimated_bytes(target)
+    return is_small_share or fits_broadcast(changes)
+
+
 def _resolve(
     target: DataFrame,
     changes: DataFrame,
